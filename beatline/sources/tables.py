@@ -44,3 +44,27 @@ def read_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_beat_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, BEAT_SHEET)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a directory, on any Hadoop-supported file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
+def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None):
+    """A streaming read of one landing table, with the schema taken from the table.
+
+    A table stored as a folder is streamed file by file as files land in it;
+    a table stored as a single file is picked out of its folder by name.
+    """
+    path = table_path(tables_dir, name)
+    schema = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)

@@ -55,8 +55,10 @@ def to_wide(beats: DataFrame, n: int = N_SAMPLES) -> DataFrame:
 
 def to_vector(beats: DataFrame, features: str = "features") -> DataFrame:
     """Replace the feature array by an MLlib dense vector, and cast the label to double."""
-    return (beats.withColumn(features, array_to_vector(F.col(features)))
-            .withColumn("label", F.col("label").cast("double")))
+    out = beats.withColumn(features, array_to_vector(F.col(features)))
+    if "label" in beats.columns:
+        out = out.withColumn("label", F.col("label").cast("double"))
+    return out
 
 
 def round_features(beats: DataFrame, digits: int = 5, features: str = "features") -> DataFrame:
