@@ -10,7 +10,7 @@ from beatline.functions.joins import broadcast_if_small
 from beatline.operators import beats as bt
 from beatline.operators import wavelets as wv
 from beatline.operators.series import record_series
-from beatline.plans.landing import paired_annotation_counts
+from beatline.plans.landing import FILES_SQL, paired_annotation_counts
 from beatline.session import new_output_path
 from beatline.sources import files as fl
 from beatline.sources import lines as ln
@@ -118,3 +118,73 @@ def first_beat_job(spark: SparkSession, tables_dir: str, w: int = W) -> DataFram
 
 def all_classes(spark: SparkSession) -> DataFrame:
     return all_labels_frame(spark)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  SERIES_SQL extends the landing steps with record
+# lengths, the denoised length ``m``, flatness and the gap-filled series.
+
+SERIES_SQL = FILES_SQL + """
+, lengths AS (
+  SELECT record_name, max(sample_no) + 1 AS n, coalesce(min(amp) = max(amp), true) AS flat
+  FROM sig GROUP BY record_name
+), bounded AS (
+  SELECT *, CASE WHEN n % 2 = 1 AND n >= 14 THEN n + 1 ELSE n END AS m FROM lengths
+), vals AS (
+  SELECT record_name, sample_no AS i, first(amp ORDER BY (amp IS NULL), line_no) AS amp
+  FROM sig WHERE sample_no IS NOT NULL GROUP BY record_name, sample_no
+), grid AS (
+  SELECT record_name, unnest(range(n)) AS i FROM lengths
+), filled AS (
+  SELECT g.record_name, g.i, v.amp FROM grid g LEFT JOIN vals v ON v.record_name = g.record_name AND v.i = g.i
+), series AS (
+  SELECT record_name, i AS sample_idx,
+    coalesce(last_value(amp IGNORE NULLS) OVER (PARTITION BY record_name ORDER BY i
+                                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+             first_value(amp IGNORE NULLS) OVER (PARTITION BY record_name ORDER BY i
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)) AS x
+  FROM filled
+), bounds_ok AS (
+  SELECT c.record_name, c.line_no, c.pos, c.label, b.flat
+  FROM classified c JOIN bounded b USING (record_name)
+  WHERE c.pos >= 140 AND c.pos < b.m - 140
+), usable AS (
+  SELECT record_name, line_no, pos, label FROM bounds_ok WHERE NOT flat
+)
+"""
+
+FILTER_BOUNDS_SQL = SERIES_SQL + """
+SELECT record_name, line_no, pos, label FROM bounds_ok
+"""
+
+USABLE_BEATS_PER_CLASS_SQL = SERIES_SQL + """
+, usable_counts AS (SELECT label, count(*) AS n FROM usable GROUP BY label)
+SELECT l.label, coalesce(a.n, 0) AS annotations, coalesce(u.n, 0) AS usable
+FROM all_labels l LEFT JOIN paired_counts a ON a.label = l.label LEFT JOIN usable_counts u ON u.label = l.label
+"""
+
+CLASS_MIX_BY_RECORDING_SQL = SERIES_SQL + """
+, per AS (SELECT record_name, label, count(*) AS n FROM usable GROUP BY record_name, label)
+SELECT record_name, label, n, n / sum(n) OVER (PARTITION BY record_name) AS share,
+       rank() OVER (PARTITION BY label ORDER BY n DESC) AS rank
+FROM per
+"""
+
+CLASS_MIX_BY_SITE_SQL = SERIES_SQL + """
+, record_site AS (
+  SELECT k.record_name, d.site FROM kinds k LEFT JOIN holter_devices d ON d.device_id = k.device_id
+  WHERE k.kind = 'signal'
+), per AS (
+  SELECT s.site, u.label, count(*) AS n FROM usable u LEFT JOIN record_site s USING (record_name)
+  GROUP BY s.site, u.label
+)
+SELECT site, label, n, n / sum(n) OVER (PARTITION BY site) AS share FROM per
+"""
+
+SEGMENT_BEATS_SQL = SERIES_SQL + """
+SELECT c.record_name, c.line_no, c.pos, c.label, list(s.x ORDER BY s.sample_idx) AS samples
+FROM classified c JOIN lengths l USING (record_name)
+JOIN series s ON s.record_name = c.record_name AND s.sample_idx >= c.pos - 140 AND s.sample_idx < c.pos + 140
+WHERE c.pos >= 140 AND c.pos < l.n - 140
+GROUP BY c.record_name, c.line_no, c.pos, c.label
+"""

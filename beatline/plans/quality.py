@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from beatline.functions.joins import broadcast_if_small
 from beatline.operators import beats as bt
+from beatline.plans.beats import SERIES_SQL
+from beatline.plans.landing import FILES_SQL
 from beatline.sources import files as fl
 from beatline.sources import lines as ln
 from beatline.sources import tables as tb
@@ -108,3 +110,65 @@ def recording_quality_report_job(spark: SparkSession, tables_dir: str, w: int =
                     F.coalesce("classified", zero).alias("classified"),
                     F.coalesce("usable", zero).alias("usable"),
                     F.coalesce("past_end", zero).alias("past_end")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+SAMPLE_SEQUENCE_CHECK_SQL = FILES_SQL + """
+, per_line AS (
+  SELECT k.record_name, x.file_id, x.line_no, count(*) AS rows, min(x.sample_no) AS sample_no
+  FROM ecg_samples x JOIN kinds k ON x.file_id = k.file_id AND k.kind = 'signal'
+  WHERE x.line_no >= 2 GROUP BY k.record_name, x.file_id, x.line_no
+), summary AS (
+  SELECT file_id, record_name, count(*) AS n_lines, sum(rows) - count(*) AS copies,
+         max(sample_no) AS max_sample_no,
+         count(*) FILTER (WHERE sample_no IS DISTINCT FROM line_no - 2) AS mismatched
+  FROM per_line GROUP BY file_id, record_name
+), present AS (
+  SELECT DISTINCT file_id, sample_no FROM per_line WHERE sample_no >= 0
+), expected AS (
+  SELECT file_id, unnest(range(0, max_sample_no + 1)) AS v FROM summary WHERE max_sample_no IS NOT NULL
+), gaps AS (
+  SELECT e.file_id, count(*) AS missing, min(e.v) AS first_missing
+  FROM expected e ANTI JOIN present p ON p.file_id = e.file_id AND p.sample_no = e.v
+  GROUP BY e.file_id
+)
+SELECT s.record_name, s.n_lines, s.copies, s.max_sample_no, coalesce(g.missing, 0) AS missing,
+       g.first_missing, s.mismatched
+FROM summary s LEFT JOIN gaps g USING (file_id)
+"""
+
+LATE_CHUNK_REPORT_SQL = FILES_SQL + """
+, per_line AS (
+  SELECT k.record_name, x.file_id, x.line_no, min(x.received_at) AS first, count(*) AS rows
+  FROM ecg_samples x JOIN kinds k ON x.file_id = k.file_id AND k.kind = 'signal'
+  WHERE x.line_no >= 2 GROUP BY k.record_name, x.file_id, x.line_no
+), later AS (
+  SELECT *, min(first) OVER (PARTITION BY file_id ORDER BY line_no
+                             ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS later_min
+  FROM per_line
+)
+SELECT record_name, count(*) AS n_lines, count(*) FILTER (WHERE later_min < first) AS late_lines,
+       coalesce(max(CASE WHEN later_min < first THEN (epoch_us(first) - epoch_us(later_min)) / 1e6 END), 0.0)
+         AS max_late_seconds,
+       count(*) FILTER (WHERE rows > 1) AS resent_lines
+FROM later GROUP BY file_id, record_name
+"""
+
+RECORDING_QUALITY_REPORT_SQL = SERIES_SQL + """
+, line_stats AS (
+  SELECT record_name, count(DISTINCT sample_no) FILTER (WHERE sample_no >= 0) AS n_present,
+         count(*) FILTER (WHERE amp IS NULL) AS invalid
+  FROM sig GROUP BY record_name
+), ann_stats AS (
+  SELECT c.record_name, count(*) AS classified,
+         count(*) FILTER (WHERE c.pos >= 140 AND c.pos < b.m - 140 AND NOT b.flat) AS usable,
+         count(*) FILTER (WHERE c.pos >= b.n) AS past_end
+  FROM classified c JOIN bounded b USING (record_name) GROUP BY c.record_name
+)
+SELECT b.record_name, b.n, b.n - coalesce(l.n_present, 0) AS missing, coalesce(l.invalid, 0) AS invalid,
+       b.flat, coalesce(a.classified, 0) AS classified, coalesce(a.usable, 0) AS usable,
+       coalesce(a.past_end, 0) AS past_end
+FROM bounded b LEFT JOIN line_stats l USING (record_name) LEFT JOIN ann_stats a USING (record_name)
+"""

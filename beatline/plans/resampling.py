@@ -12,6 +12,7 @@ from beatline.operators import oversampling as ov
 from beatline.operators import sampling as sp
 from beatline.session import cut_lineage, new_output_path
 from beatline.sources import tables as tb
+from beatline.plans.sheet import ANY_NAN_SQL, SAMPLES_LIST_SQL
 from beatline.sources.wide import clean_beats, round_features
 
 # Class-by-class plan of the rebalancing step: class 0 is cut to 8,000 beats
@@ -112,3 +113,30 @@ def rebalance_beats_job(spark: SparkSession, tables_dir: str, majority_target: i
     path = out_path or new_output_path(spark, "rebalanced")
     rebalance(_clean(spark, tables_dir), majority_target).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): clean class-4 points and their exact distances.
+
+_CLEAN_POINTS_SQL = f"""
+WITH packed AS (
+  SELECT beat_id, CAST(class_code AS INTEGER) AS label, {SAMPLES_LIST_SQL} AS features,
+         ({ANY_NAN_SQL}) AS nan
+  FROM beat_sheet
+), points AS (
+  SELECT beat_id, first(features) AS features FROM packed WHERE NOT nan AND label = 4 GROUP BY beat_id
+), pairs AS (
+  SELECT a.beat_id, b.beat_id AS neighbour_id, list_distance(a.features, b.features) AS distance
+  FROM points a JOIN points b ON a.beat_id <> b.beat_id
+)
+"""
+
+PAIR_DISTANCES_SQL = _CLEAN_POINTS_SQL + "SELECT beat_id, neighbour_id, distance FROM pairs WHERE distance > 0"
+
+NEAREST_K_SQL = _CLEAN_POINTS_SQL + """
+, ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY beat_id ORDER BY distance, neighbour_id) AS rank
+  FROM pairs WHERE distance > 0
+)
+SELECT beat_id, CAST(rank AS INTEGER) AS rank, neighbour_id, distance FROM ranked WHERE rank <= 10
+"""

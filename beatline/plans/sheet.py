@@ -99,3 +99,62 @@ def beat_sheet_validation_job(spark: SparkSession, tables_dir: str,
         for c in checks])).alias("r")).select("r.*")
     return stacked.unionByName(shared.select(F.lit("shared_values").alias("check"),
                                              F.col("shared_values").cast("long").alias("n")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).  The sample list is spelled out from the column rule.
+
+SAMPLES_LIST_SQL = "[" + ", ".join(wd.sample_columns()) + "]"
+# NaN test written as "neither finite nor infinite", which also holds for NaN
+# values that some engines' isnan() misses.
+ANY_NAN_SQL = " OR ".join(f"(NOT isfinite({c}) AND NOT isinf({c}))" for c in wd.sample_columns())
+
+LOAD_WIDE_BEATS_SQL = f"""
+SELECT beat_id, CAST(class_code AS INTEGER) AS label, {SAMPLES_LIST_SQL} AS features FROM beat_sheet
+"""
+
+SELECT_CLASS_SQL = LOAD_WIDE_BEATS_SQL + " WHERE class_code = 4"
+
+ROUND_FEATURES_SQL = f"""
+SELECT beat_id, CAST(class_code AS INTEGER) AS label,
+       list_transform({SAMPLES_LIST_SQL}, lambda x: round_even(x, 5)) AS features
+FROM beat_sheet
+"""
+
+CLASS_COUNTS_SQL = "SELECT class_code AS label, count(*) AS n FROM beat_sheet GROUP BY class_code"
+
+CLASS_DISTRIBUTION_SQL = """
+WITH names(label, class_name) AS (VALUES
+  (0, 'Normal beat (N)'), (1, 'SuperaVentricular ectopic beat (SVEB)'), (2, 'Ventricular Ectopic beat (VEB)'),
+  (3, 'Fusion of ventricular and normal beat (F)'), (4, 'Unknown Beat (Q)')
+), counts AS (
+  SELECT CAST(class_code AS INTEGER) AS label, count(*) AS n FROM beat_sheet
+  WHERE class_code IN (0, 1, 2, 3, 4) GROUP BY class_code
+), total AS (SELECT sum(n) AS total FROM counts)
+SELECT names.label, class_name, coalesce(n, 0) AS n,
+       ((2000 * coalesce(n, 0) + total) // (2 * total)) / 10.0 AS pct
+FROM names LEFT JOIN counts USING (label), total
+"""
+
+DATASET_SHAPE_SQL = f"""
+SELECT count(*) AS n_rows, 280 AS n_features, count(DISTINCT class_code) AS n_labels,
+       count(*) FILTER (WHERE {ANY_NAN_SQL}) AS n_nan_rows
+FROM beat_sheet
+"""
+
+BEAT_SHEET_VALIDATION_SQL = f"""
+WITH packed AS (
+  SELECT beat_id, class_code AS code, {SAMPLES_LIST_SQL} AS features, ({ANY_NAN_SQL}) AS nan FROM beat_sheet
+), rows_once AS (
+  SELECT beat_id, code, features, bool_or(nan) AS nan, count(*) AS n FROM packed GROUP BY beat_id, code, features
+), shared AS (
+  SELECT features, count(DISTINCT beat_id) AS ids FROM rows_once WHERE NOT nan GROUP BY features
+)
+SELECT 'rows' AS "check", sum(n) AS n FROM rows_once
+UNION ALL SELECT 'distinct_ids', count(DISTINCT beat_id) FROM rows_once
+UNION ALL SELECT 'copies', sum(n) - count(*) FROM rows_once
+UNION ALL SELECT 'nan_rows', count(*) FILTER (WHERE nan) FROM rows_once
+UNION ALL SELECT 'bad_label', count(*) FILTER (WHERE code IS NULL OR (NOT isfinite(code) AND NOT isinf(code)) OR code <> floor(code)
+                                               OR code < 0 OR code > 4) FROM rows_once
+UNION ALL SELECT 'shared_values', coalesce(sum(ids) FILTER (WHERE ids > 1), 0) FROM shared
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beatline.operators import wavelets as wv
 from beatline.operators.beats import record_lengths
 from beatline.operators.series import record_series, zscore
+from beatline.plans.beats import SERIES_SQL
 from beatline.session import new_output_path
 from beatline.sources import tables as tb
 
@@ -74,3 +75,21 @@ def signal_preview_job(spark: SparkSession, tables_dir: str, n_preview: int = 70
     return (raw.join(den, ["record_name", "sample_idx"], "left")
             .select("record_name", "sample_idx", F.col("x").alias("raw"),
                     F.col("y").alias("denoised"), F.col("z").alias("normalised")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+WAVELET_LEVELS_SQL = SERIES_SQL + """
+SELECT record_name, n, CASE WHEN n < 14 THEN 0 ELSE CAST(floor(log2(n / 7.0)) AS INTEGER) END AS level
+FROM lengths
+"""
+
+ZSCORE_SIGNALS_SQL = SERIES_SQL + """
+, stats AS (
+  SELECT record_name, avg(x) AS mean, stddev_pop(x) AS sd, min(x) = max(x) AS constant
+  FROM series GROUP BY record_name
+)
+SELECT s.record_name, s.sample_idx, CASE WHEN NOT t.constant THEN (s.x - t.mean) / t.sd END AS value
+FROM series s JOIN stats t USING (record_name)
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from beatline.functions.classes import beat_class
 from beatline.functions.joins import broadcast_if_small
 from beatline.functions.parsing import annotation_parts, integer_text_value
+from beatline.plans.landing import FILES_SQL
 from beatline.session import new_output_path
 from beatline.sources import files as fl
 from beatline.sources import tables as tb
@@ -172,3 +173,21 @@ def latest_counts(updates: DataFrame) -> DataFrame:
     return (updates.groupBy("record_name", "label")
             .agg(F.max_by("n", "batch").alias("n"))
             .select("record_name", F.col("label").cast("int").alias("label"), F.col("n").cast("long").alias("n")))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) of the final staged views, once every line has arrived.
+
+STREAM_INGEST_SAMPLES_SQL = FILES_SQL + """
+SELECT record_name, line_no, sample_no, amp AS lead_1_value, amp_2 AS lead_2_value, first_received_at,
+       amp IS NOT NULL AS valid
+FROM sig
+"""
+
+STREAM_INGEST_ANNOTATIONS_SQL = FILES_SQL + """
+SELECT record_name, line_no, pos, symbol, label, received_at, valid FROM ann_labelled
+"""
+
+STREAM_CLASS_COUNTS_SQL = FILES_SQL + """
+SELECT record_name, label, count(*) AS n FROM classified GROUP BY record_name, label
+"""

@@ -21,7 +21,9 @@ from beatline.plans.beats import beat_table
 from beatline.session import cut_lineage, new_output_path
 from beatline.sources import files as fl
 from beatline.sources import tables as tb
-from beatline.streaming.ingest import (annotation_line_stream, parsed_annotations, staged_signal_lines)
+from beatline.plans.landing import FILES_SQL
+from beatline.streaming.ingest import (STREAM_INGEST_SAMPLES_SQL, annotation_line_stream, parsed_annotations,
+                                       staged_signal_lines)
 
 LINE_BLOCK = 1 << 20
 MICROS_PER_DAY = 86_400_000_000
@@ -213,3 +215,16 @@ def stream_beat_scoring_job(spark: SparkSession, tables_dir: str, root: str | No
     return (scored.groupBy("record_name", "line_no")
             .agg(F.max_by(F.struct("label", "prediction"), "batch").alias("_s"))
             .select("record_name", "line_no", "_s.label", "_s.prediction"))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB).
+
+MERGE_LATE_CHUNKS_SQL = STREAM_INGEST_SAMPLES_SQL
+
+UPSERT_RECORDING_CATALOGUE_SQL = FILES_SQL + """
+SELECT record_name, coalesce(signal_device_id, annotation_device_id) AS device_id, signal_file_id,
+       annotation_file_id, signal_folder, annotation_folder,
+       greatest(signal_modified_at, annotation_modified_at) AS last_modified_at
+FROM pairs
+"""
