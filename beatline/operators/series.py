@@ -27,16 +27,17 @@ DEFAULT_BLOCK_SIZE = 1 << 18
 def sample_values(files: DataFrame, samples: DataFrame) -> DataFrame:
     """``(record_name, sample_idx, amplitude)`` per signal record and sample number.
 
-    Repeated deliveries of a line carry the same sample number and cells and
-    collapse here.  ``amplitude`` is null for invalid cells.
+    Repeated deliveries of a line collapse here to the earliest one (the line
+    with the smallest number when two lines claim one sample number).
+    ``amplitude`` is null for invalid cells.
     """
     sig = broadcast_if_small(signal_files(files))
     return (samples.filter((F.col("line_no") >= 2) & F.col("sample_no").isNotNull())
-            .select("file_id", "line_no", F.col("sample_no").alias("sample_idx"),
-                    integer_text_value(F.col("lead_1")).alias("amp"))
+            .select("file_id", "line_no", F.col("sample_no").alias("sample_idx"), "received_at", "lead_1")
             .join(sig.select("file_id", "record_name"), "file_id")
             .groupBy("record_name", "sample_idx")
-            .agg(F.min_by("amp", F.when(F.col("amp").isNotNull(), F.col("line_no"))).alias("amplitude")))
+            .agg(F.min(F.struct("line_no", "received_at", "lead_1")).alias("_c"))
+            .select("record_name", "sample_idx", integer_text_value(F.col("_c.lead_1")).alias("amplitude")))
 
 
 def fill_series(values: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:

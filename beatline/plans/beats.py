@@ -126,12 +126,16 @@ def all_classes(spark: SparkSession) -> DataFrame:
 
 SERIES_SQL = FILES_SQL + """
 , lengths AS (
-  SELECT record_name, max(sample_no) + 1 AS n, coalesce(min(amp) = max(amp), true) AS flat
-  FROM sig GROUP BY record_name
+  SELECT k.record_name, max(x.sample_no) + 1 AS n,
+         coalesce(min(CASE WHEN regexp_full_match(trim(x.lead_1), '[+-]?[0-9]+') THEN CAST(trim(x.lead_1) AS INTEGER) END)
+                = max(CASE WHEN regexp_full_match(trim(x.lead_1), '[+-]?[0-9]+') THEN CAST(trim(x.lead_1) AS INTEGER) END),
+                  true) AS flat
+  FROM ecg_samples x JOIN kinds k ON x.file_id = k.file_id AND k.kind = 'signal'
+  WHERE x.line_no >= 2 GROUP BY k.record_name
 ), bounded AS (
   SELECT *, CASE WHEN n % 2 = 1 AND n >= 14 THEN n + 1 ELSE n END AS m FROM lengths
 ), vals AS (
-  SELECT record_name, sample_no AS i, first(amp ORDER BY (amp IS NULL), line_no) AS amp
+  SELECT record_name, sample_no AS i, first(amp ORDER BY line_no) AS amp
   FROM sig WHERE sample_no IS NOT NULL GROUP BY record_name, sample_no
 ), grid AS (
   SELECT record_name, unnest(range(n)) AS i FROM lengths

@@ -202,8 +202,11 @@ WITH files AS (
          a.modified_at AS annotation_modified_at
   FROM chosen_sig s FULL OUTER JOIN chosen_ann a ON s.record_name = a.record_name
 ), sig_lines AS (
-  SELECT k.record_name, x.file_id, x.line_no, min(x.sample_no) AS sample_no, min(x.lead_1) AS lead_1,
-         min(x.lead_2) AS lead_2, min(x.received_at) AS first_received_at, count(*) AS copies
+  SELECT k.record_name, x.file_id, x.line_no,
+         first(x.sample_no ORDER BY x.received_at, x.lead_1, x.lead_2, x.sample_no) AS sample_no,
+         first(x.lead_1 ORDER BY x.received_at, x.lead_1, x.lead_2, x.sample_no) AS lead_1,
+         first(x.lead_2 ORDER BY x.received_at, x.lead_1, x.lead_2, x.sample_no) AS lead_2,
+         min(x.received_at) AS first_received_at, count(*) AS copies
   FROM ecg_samples x JOIN kinds k ON x.file_id = k.file_id AND k.kind = 'signal'
   WHERE x.line_no >= 2
   GROUP BY k.record_name, x.file_id, x.line_no

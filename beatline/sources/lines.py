@@ -18,8 +18,14 @@ from beatline.functions.parsing import annotation_parts, integer_text_value
 from beatline.sources.files import annotation_files, signal_files
 
 
+def earliest_copy():
+    """The earliest delivery of a line, as a struct; copies arriving at the same
+    instant are ordered by their cell text, so the choice is deterministic."""
+    return F.min(F.struct("received_at", "lead_1", "lead_2", "sample_no"))
+
+
 def signal_lines(files: DataFrame, samples: DataFrame) -> DataFrame:
-    """One row per data line of every signal file, copies collapsed.
+    """One row per data line of every signal file, copies collapsed to the earliest delivery.
 
     Columns: file_id, record_name, device_id, line_no, sample_no, lead_1,
     lead_2, first_received_at, copies, lead_1_value, lead_2_value, valid.
@@ -30,11 +36,10 @@ def signal_lines(files: DataFrame, samples: DataFrame) -> DataFrame:
              .groupBy("file_id", "line_no")
              .agg(F.first("record_name").alias("record_name"),
                   F.first("device_id").alias("device_id"),
-                  F.min("sample_no").alias("sample_no"),
-                  F.min("lead_1").alias("lead_1"),
-                  F.min("lead_2").alias("lead_2"),
-                  F.min("received_at").alias("first_received_at"),
-                  F.count(F.lit(1)).alias("copies")))
+                  earliest_copy().alias("_c"),
+                  F.count(F.lit(1)).alias("copies"))
+             .select("file_id", "line_no", "record_name", "device_id", "_c.sample_no", "_c.lead_1", "_c.lead_2",
+                     F.col("_c.received_at").alias("first_received_at"), "copies"))
     return (lines
             .withColumn("lead_1_value", integer_text_value(F.col("lead_1")))
             .withColumn("lead_2_value", integer_text_value(F.col("lead_2")))

@@ -19,6 +19,7 @@ from beatline.functions.parsing import annotation_parts, integer_text_value
 from beatline.plans.landing import FILES_SQL
 from beatline.session import new_output_path
 from beatline.sources import files as fl
+from beatline.sources.lines import earliest_copy
 from beatline.sources import tables as tb
 
 
@@ -72,8 +73,9 @@ def _split_signal(batch: DataFrame) -> dict[str, DataFrame]:
 def staged_signal_lines(staged: DataFrame) -> DataFrame:
     """One row per ``(record_name, line_no)``: earliest arrival, parsed leads and validity."""
     return (staged.groupBy("record_name", "line_no")
-            .agg(F.min("sample_no").alias("sample_no"), F.min("lead_1").alias("lead_1"),
-                 F.min("lead_2").alias("lead_2"), F.min("received_at").alias("first_received_at"))
+            .agg(earliest_copy().alias("_c"))
+            .select("record_name", "line_no", "_c.sample_no", "_c.lead_1", "_c.lead_2",
+                    F.col("_c.received_at").alias("first_received_at"))
             .select("record_name", "line_no", "sample_no",
                     integer_text_value(F.col("lead_1")).alias("lead_1_value"),
                     integer_text_value(F.col("lead_2")).alias("lead_2_value"),

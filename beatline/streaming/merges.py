@@ -5,7 +5,9 @@ a batch touches: the staged signal table is partitioned by record and by a
 block of line numbers, the touched partitions are merged with the batch,
 materialised in the checkpoint folder, and written back with dynamic
 partition overwrite.  Merges keep the earliest arrival per key, which makes
-them idempotent and independent of batch order.
+them idempotent and independent of batch order; copies that arrive at the
+same instant are ordered by their cells, so the choice never depends on
+which batch or task saw them first.
 """
 
 from __future__ import annotations
@@ -60,8 +62,7 @@ def merge_signal_batch(spark: SparkSession, staged_path: str, batch: DataFrame)
                     .join(touched, ["record_name", "block"], "left_semi"))
         rows = existing.select(*rows.columns).unionByName(rows)
     merged = (rows.groupBy("record_name", "block", "line_no")
-              .agg(F.min_by(F.struct("received_at", "sample_no", "lead_1", "lead_2"), F.col("received_at"))
-                   .alias("_r"))
+              .agg(F.min(F.struct("received_at", "lead_1", "lead_2", "sample_no")).alias("_r"))
               .select("record_name", "block", "line_no", "_r.sample_no", "_r.lead_1", "_r.lead_2",
                       "_r.received_at"))
     merged = cut_lineage(merged)
