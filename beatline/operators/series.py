@@ -14,7 +14,7 @@ are generated only where a gap lies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.functions.joins import broadcast_if_small
@@ -24,20 +24,37 @@ from beatline.sources.files import signal_files
 DEFAULT_BLOCK_SIZE = 1 << 18
 
 
-def sample_values(files: DataFrame, samples: DataFrame) -> DataFrame:
-    """``(record_name, sample_idx, amplitude)`` per signal record and sample number.
+def _block(block_size: int) -> Column:
+    return F.floor(F.col("sample_idx") / block_size).cast("long")
 
-    Repeated deliveries of a line collapse here to the earliest one (the line
-    with the smallest number when two lines claim one sample number).
-    ``amplitude`` is null for invalid cells.
+
+def _sample_values_by_block(files: DataFrame, samples: DataFrame, block_size: int) -> DataFrame:
+    """:func:`sample_values` plus ``block``, hash-partitioned by ``(record_name, block)``.
+
+    The collapse of copies groups by ``(record_name, block, sample_idx)``,
+    which that partitioning already satisfies, so filling the series needs no
+    second shuffle of the samples.
     """
     sig = broadcast_if_small(signal_files(files))
     return (samples.filter((F.col("line_no") >= 2) & F.col("sample_no").isNotNull())
             .select("file_id", "line_no", F.col("sample_no").alias("sample_idx"), "received_at", "lead_1")
             .join(sig.select("file_id", "record_name"), "file_id")
-            .groupBy("record_name", "sample_idx")
+            .withColumn("block", _block(block_size))
+            .repartition("record_name", "block")
+            .groupBy("record_name", "block", "sample_idx")
             .agg(F.min(F.struct("line_no", "received_at", "lead_1")).alias("_c"))
-            .select("record_name", "sample_idx", integer_text_value(F.col("_c.lead_1")).alias("amplitude")))
+            .select("record_name", "sample_idx", integer_text_value(F.col("_c.lead_1")).alias("amplitude"),
+                    "block"))
+
+
+def sample_values(files: DataFrame, samples: DataFrame) -> DataFrame:
+    """``(record_name, sample_idx, amplitude)`` per signal record and sample number.
+
+    Repeated deliveries of a line collapse here to the earliest one (the line
+    with the smallest number when two lines claim one sample number).
+    ``amplitude`` is null for invalid cells.
+    """
+    return _sample_values_by_block(files, samples, DEFAULT_BLOCK_SIZE).drop("block")
 
 
 def fill_series(values: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
@@ -46,8 +63,12 @@ def fill_series(values: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Data
     ``values`` holds ``(record_name, sample_idx, amplitude)`` with at most one
     row per index.  Every index ``0..n-1`` appears once in the output.
     """
-    v = (values.withColumn("block", F.floor(F.col("sample_idx") / block_size).cast("long"))
-         .repartition("record_name", "block"))
+    v = values.withColumn("block", _block(block_size)).repartition("record_name", "block")
+    return _fill_blocks(v)
+
+
+def _fill_blocks(v: DataFrame) -> DataFrame:
+    """:func:`fill_series` over values that carry ``block`` and are partitioned by ``(record_name, block)``."""
     blocks = (v.groupBy("record_name", "block")
               .agg(F.min("sample_idx").alias("first_idx"),
                    F.max("sample_idx").alias("last_idx"),
@@ -86,7 +107,7 @@ def fill_series(values: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Data
 def record_series(files: DataFrame, samples: DataFrame,
                   block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """The gap-filled first-lead series of every signal record."""
-    return fill_series(sample_values(files, samples), block_size)
+    return _fill_blocks(_sample_values_by_block(files, samples, block_size))
 
 
 def series_lengths(values: DataFrame) -> DataFrame:

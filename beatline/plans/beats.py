@@ -11,7 +11,7 @@ from beatline.operators import beats as bt
 from beatline.operators import wavelets as wv
 from beatline.operators.series import record_series
 from beatline.plans.landing import FILES_SQL, paired_annotation_counts
-from beatline.session import new_output_path
+from beatline.session import new_output_path, stage
 from beatline.sources import files as fl
 from beatline.sources import lines as ln
 from beatline.sources import tables as tb
@@ -90,7 +90,8 @@ def beat_table(files: DataFrame, samples: DataFrame, lines: DataFrame, w: int =
     Windows are cut from the denoised, z-scored series; flat records give none.
     """
     ann = usable_annotations(files, samples, lines, w).select("record_name", "line_no", "pos", "label")
-    clean = wv.denoise(record_series(files, samples), ratio).select(
+    series = stage(record_series(files, samples), "series")
+    clean = wv.denoise(series, ratio).select(
         "record_name", "sample_idx", F.col("z").alias("value"))
     return bt.cut_windows(clean, ann, w, value_col="value", out_col="features")
 

@@ -9,12 +9,13 @@ from beatline.operators import wavelets as wv
 from beatline.operators.beats import record_lengths
 from beatline.operators.series import record_series, zscore
 from beatline.plans.beats import SERIES_SQL
-from beatline.session import new_output_path
+from beatline.session import new_output_path, stage
 from beatline.sources import tables as tb
 
 
 def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return record_series(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir))
+    """The gap-filled series, staged: every wavelet step reads it twice (lengths, then values)."""
+    return stage(record_series(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir)), "series")
 
 
 def wavelet_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,3 +68,16 @@ def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stage(df, name: str):
+    """Write ``df`` once as Parquet below the work folder and return it read back.
+
+    Used where a derived table is read more than once (for example a series
+    that is both measured and transformed), so the work behind it runs once
+    and later stages start from a compact columnar copy.
+    """
+    spark = df.sparkSession
+    path = new_output_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

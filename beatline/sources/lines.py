@@ -30,14 +30,15 @@ def signal_lines(files: DataFrame, samples: DataFrame) -> DataFrame:
     Columns: file_id, record_name, device_id, line_no, sample_no, lead_1,
     lead_2, first_received_at, copies, lead_1_value, lead_2_value, valid.
     """
-    sig = broadcast_if_small(signal_files(files))
+    sig = broadcast_if_small(signal_files(files).select("file_id", "record_name", "device_id"))
+    # Collapse copies on the line key alone, then attach the file's names with
+    # a map-side join: the shuffle carries no per-file strings.
     lines = (samples.filter(F.col("line_no") >= 2)
-             .join(sig, "file_id")
+             .join(sig.select("file_id"), "file_id", "left_semi")
              .groupBy("file_id", "line_no")
-             .agg(F.first("record_name").alias("record_name"),
-                  F.first("device_id").alias("device_id"),
-                  earliest_copy().alias("_c"),
+             .agg(earliest_copy().alias("_c"),
                   F.count(F.lit(1)).alias("copies"))
+             .join(sig, "file_id")
              .select("file_id", "line_no", "record_name", "device_id", "_c.sample_no", "_c.lead_1", "_c.lead_2",
                      F.col("_c.received_at").alias("first_received_at"), "copies"))
     return (lines
