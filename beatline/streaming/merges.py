@@ -49,6 +49,8 @@ STAGED_SIGNAL_COLUMNS = ["record_name", "line_no", "sample_no", "lead_1", "lead_
 # Partition columns are read with declared types, never inferred from folder names.
 STAGED_SIGNAL_SCHEMA = ("line_no long, sample_no long, lead_1 string, lead_2 string, received_at timestamp, "
                         "record_name string, block long")
+ARRIVALS_SCHEMA = ("record_name string, line_no long, sample_no long, lead_1 string, lead_2 string, "
+                   "received_at timestamp, day long")
 BEATS_SCHEMA = "line_no long, pos long, label int, features array<double>, record_name string"
 
 
@@ -78,10 +80,15 @@ def merge_late_chunks_job(spark: SparkSession, tables_dir: str, staged_path: str
     staged_path = staged_path or new_output_path(spark, "merged_signal_lines")
     sig = broadcast_if_small(fl.signal_files(tb.read_files(spark, tables_dir)).select("file_id", "record_name"))
     lines = (tb.read_samples(spark, tables_dir).filter(F.col("line_no") >= 2).join(sig, "file_id")
-             .withColumn("day", utc_day(F.col("received_at"))))
-    days = [r[0] for r in lines.select("day").distinct().orderBy("day").collect()]
+             .select(*STAGED_SIGNAL_COLUMNS, utc_day(F.col("received_at")).alias("day")))
+    # The arrivals are written once, partitioned by day, so every batch reads
+    # only its own partition instead of rescanning the sample table.
+    arrivals_path = new_output_path(spark, "arrivals_by_day")
+    lines.write.partitionBy("day").parquet(arrivals_path)
+    arrivals = spark.read.schema(ARRIVALS_SCHEMA).parquet(arrivals_path)
+    days = [r[0] for r in arrivals.select("day").distinct().orderBy("day").collect()]
     for day in days:
-        merge_signal_batch(spark, staged_path, lines.filter(F.col("day") == day))
+        merge_signal_batch(spark, staged_path, arrivals.filter(F.col("day") == day))
     return staged_signal_lines(spark.read.schema(STAGED_SIGNAL_SCHEMA).parquet(staged_path).drop("block"))
 
 
