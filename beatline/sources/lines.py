@@ -63,11 +63,11 @@ def annotation_records(files: DataFrame, lines: DataFrame) -> DataFrame:
     """
     ann = broadcast_if_small(annotation_files(files))
     base = (lines.filter(F.col("line_no") >= 2)
-            .join(ann, "file_id")
+            .join(ann.select("file_id"), "file_id", "left_semi")
             .groupBy("file_id", "line_no")
-            .agg(F.first("record_name").alias("record_name"),
-                 F.min("line").alias("line"),
-                 F.min("received_at").alias("received_at")))
+            .agg(F.min("line").alias("line"),
+                 F.min("received_at").alias("received_at"))
+            .join(ann, "file_id"))
     parts = annotation_parts(F.col("line"))
     return (base.select("file_id", "record_name", "line_no", "line", "received_at",
                         parts["pos"].alias("pos"), parts["symbol"].alias("symbol"),
