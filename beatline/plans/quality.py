@@ -112,6 +112,32 @@ def recording_quality_report_job(spark: SparkSession, tables_dir: str, w: int =
                     F.coalesce("past_end", zero).alias("past_end")))
 
 
+def site_quality_summary_job(spark: SparkSession, tables_dir: str, w: int = bt.DEFAULT_HALF_WINDOW) -> DataFrame:
+    """The recording quality report rolled up per clinic site.
+
+    One row per site (null for recordings whose device is unknown):
+    recordings, samples, missing and invalid samples, flat recordings,
+    classified and usable annotations, and the usable share of the
+    classified annotations.  Shows which sites deliver recordings that
+    training cannot use.
+    """
+    report = recording_quality_report_job(spark, tables_dir, w)
+    devices = broadcast_if_small(tb.read_devices(spark, tables_dir).select("device_id", "site"))
+    record_site = (fl.signal_files(tb.read_files(spark, tables_dir)).select("record_name", "device_id")
+                   .join(devices, "device_id", "left").select("record_name", "site"))
+    return (report.join(record_site, "record_name", "left")
+            .groupBy("site")
+            .agg(F.count(F.lit(1)).alias("recordings"),
+                 F.sum("n").alias("samples"),
+                 F.sum("missing").alias("missing"),
+                 F.sum("invalid").alias("invalid"),
+                 F.count_if("flat").alias("flat_recordings"),
+                 F.sum("classified").alias("classified"),
+                 F.sum("usable").alias("usable"))
+            .withColumn("usable_share",
+                        F.when(F.col("classified") > 0, F.col("usable") / F.col("classified"))))
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -156,7 +182,7 @@ SELECT record_name, count(*) AS n_lines, count(*) FILTER (WHERE later_min < firs
 FROM later GROUP BY file_id, record_name
 """
 
-RECORDING_QUALITY_REPORT_SQL = SERIES_SQL + """
+_QUALITY_CTES = SERIES_SQL + """
 , line_stats AS (
   SELECT record_name, count(DISTINCT sample_no) FILTER (WHERE sample_no >= 0) AS n_present,
          count(*) FILTER (WHERE amp IS NULL) AS invalid
@@ -167,8 +193,26 @@ RECORDING_QUALITY_REPORT_SQL = SERIES_SQL + """
          count(*) FILTER (WHERE c.pos >= b.n) AS past_end
   FROM classified c JOIN bounded b USING (record_name) GROUP BY c.record_name
 )
+"""
+
+_QUALITY_SELECT = """
 SELECT b.record_name, b.n, b.n - coalesce(l.n_present, 0) AS missing, coalesce(l.invalid, 0) AS invalid,
        b.flat, coalesce(a.classified, 0) AS classified, coalesce(a.usable, 0) AS usable,
        coalesce(a.past_end, 0) AS past_end
 FROM bounded b LEFT JOIN line_stats l USING (record_name) LEFT JOIN ann_stats a USING (record_name)
 """
+
+RECORDING_QUALITY_REPORT_SQL = _QUALITY_CTES + _QUALITY_SELECT
+
+SITE_QUALITY_SUMMARY_SQL = _QUALITY_CTES + ", report AS (" + _QUALITY_SELECT + """)
+, record_site AS (
+  SELECT k.record_name, d.site FROM kinds k LEFT JOIN holter_devices d ON d.device_id = k.device_id
+  WHERE k.kind = 'signal'
+)
+SELECT s.site, count(*) AS recordings, sum(r.n) AS samples, sum(r.missing) AS missing,
+       sum(r.invalid) AS invalid, count(*) FILTER (WHERE r.flat) AS flat_recordings,
+       sum(r.classified) AS classified, sum(r.usable) AS usable,
+       CASE WHEN sum(r.classified) > 0 THEN sum(r.usable) / sum(r.classified) END AS usable_share
+FROM report r LEFT JOIN record_site s USING (record_name)
+GROUP BY s.site
+"""

@@ -27,6 +27,7 @@ CASES = {
     "sample_sequence_check": (quality.sample_sequence_check_job, quality.SAMPLE_SEQUENCE_CHECK_SQL),
     "late_chunk_report": (quality.late_chunk_report_job, quality.LATE_CHUNK_REPORT_SQL),
     "recording_quality_report": (quality.recording_quality_report_job, quality.RECORDING_QUALITY_REPORT_SQL),
+    "site_quality_summary": (quality.site_quality_summary_job, quality.SITE_QUALITY_SUMMARY_SQL),
     "wavelet_levels": (signals.wavelet_levels_job, signals.WAVELET_LEVELS_SQL),
     "zscore_signals": (signals.zscore_signals_job, signals.ZSCORE_SIGNALS_SQL),
     "load_wide_beats": (sheet.load_wide_beats_job, sheet.LOAD_WIDE_BEATS_SQL),
