@@ -23,6 +23,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatline.functions.joins import broadcast_if_small
 from beatline.operators.sampling import uniform
 
 DEFAULT_BLOCK_SIZE = 512
@@ -61,19 +62,29 @@ def _pairs_kernel(k: int | None, threshold: float):
     return kernel
 
 
-def _block_pairs(points: DataFrame, block_size: int, k: int | None, threshold: float) -> DataFrame:
-    """Run the exact kernel over every (query block, reference block) pair of ``points``."""
-    n = points.count()
-    n_blocks = max(1, math.ceil(n / block_size))
-    blk = F.pmod(F.xxhash64(F.col("beat_id")), F.lit(n_blocks))
-    base = points.select("beat_id", "features", blk.alias("_blk"))
-    others = F.sequence(F.lit(0).cast("long"), F.lit(n_blocks - 1).cast("long"))
-    queries = base.select("beat_id", "features", F.col("_blk").alias("_qb"),
+def _block_pairs(points: DataFrame, block_size: int, k: int | None, threshold: float,
+                 group_cols: tuple[str, ...] = ()) -> DataFrame:
+    """Run the exact kernel over every (query block, reference block) pair of each group.
+
+    Without ``group_cols`` all points form one group.  Each group is cut into
+    ``ceil(size / block_size)`` hash blocks, sized from a per-group count
+    inside the plan, so a group holding a large share of the points is spread
+    over many block pairs instead of landing in one task.
+    """
+    keys = list(group_cols) or ["_g"]
+    grouped = points.select("beat_id", "features", *(group_cols or [F.lit(0).alias("_g")]))
+    sizes = (grouped.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+             .select(*keys, F.greatest(F.lit(1).cast("long"),
+                                       F.ceil(F.col("_n") / F.lit(block_size)).cast("long")).alias("_nb")))
+    base = (grouped.join(broadcast_if_small(sizes), keys)
+            .withColumn("_blk", F.pmod(F.xxhash64(F.col("beat_id")), F.col("_nb"))))
+    others = F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1)
+    queries = base.select(*keys, "beat_id", "features", F.col("_blk").alias("_qb"),
                           F.explode(others).alias("_rb"), F.lit(0).alias("_role"))
-    refs = base.select("beat_id", "features", F.explode(others).alias("_qb"),
+    refs = base.select(*keys, "beat_id", "features", F.explode(others).alias("_qb"),
                        F.col("_blk").alias("_rb"), F.lit(1).alias("_role"))
     return (queries.unionByName(refs)
-            .groupBy("_qb", "_rb")
+            .groupBy(*keys, "_qb", "_rb")
             .applyInPandas(_pairs_kernel(k, threshold), PAIR_SCHEMA))
 
 
@@ -102,18 +113,26 @@ def pair_distances(points: DataFrame, threshold: float = math.inf,
 
 
 def lsh_neighbours(points: DataFrame, k: int = 10, bucket_length: float = 80.0,
-                   num_hash_tables: int = 1, seed: int = 1) -> DataFrame:
+                   num_hash_tables: int = 1, seed: int = 1,
+                   block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Approximate ``k`` nearest neighbours through random-projection bucket hashing.
 
-    Candidates share a hash bucket with the point; their distances are exact.
+    Candidates are the points sharing a bucket with the point in any hash
+    table (MLlib's ``BucketedRandomProjectionLSH`` draws the projections).
+    Each bucket runs through the blocked exact kernel, so only the ``k`` best
+    candidates per point and block pair leave a task and a crowded bucket
+    never becomes one all-pairs join.  Distances are exact.
     """
-    vec = points.select("beat_id", array_to_vector("features").alias("features"))
-    model = BucketedRandomProjectionLSH(inputCol="features", outputCol="hashes", seed=seed,
+    vec = points.select("beat_id", "features", array_to_vector("features").alias("_vec"))
+    model = BucketedRandomProjectionLSH(inputCol="_vec", outputCol="_hashes", seed=seed,
                                         bucketLength=bucket_length, numHashTables=num_hash_tables).fit(vec)
-    joined = model.approxSimilarityJoin(vec, vec, math.inf, distCol="distance")
-    pairs = (joined.select(F.col("datasetA.beat_id").alias("beat_id"),
-                           F.col("datasetB.beat_id").alias("neighbour_id"), "distance")
-             .filter((F.col("beat_id") != F.col("neighbour_id")) & (F.col("distance") > 0)))
+    buckets = (model.transform(vec)
+               .select("beat_id", "features",
+                       F.posexplode(F.transform("_hashes", lambda h: vector_to_array(h)[0]))
+                       .alias("_table", "_bucket")))
+    pairs = _block_pairs(buckets, block_size, k, math.inf, group_cols=("_table", "_bucket"))
+    if num_hash_tables > 1:
+        pairs = pairs.dropDuplicates(["beat_id", "neighbour_id"])
     return rank_neighbours(pairs, k)
 
 

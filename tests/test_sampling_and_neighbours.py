@@ -103,6 +103,19 @@ def test_lsh_candidates_are_true_pairs_with_good_recall(spark):
     assert len(found & exact) >= 0.8 * len(exact)
 
 
+def test_crowded_bucket_is_split_and_stays_exact(spark):
+    # One bucket holds every point; with blocks of 7 it spreads over many
+    # block pairs, and the candidates (all points) give the exact answer.
+    beats = _beats(spark, {4: 50}, dim=5, seed=9)
+    points = nb.class_points(beats, 4)
+    exact = sorted(map(tuple, nb.nearest_k(points, 6).collect()))
+    crowded = sorted(map(tuple, nb.lsh_neighbours(points, 6, 1e9, 1, 1, block_size=7).collect()))
+    assert [r[:3] for r in crowded] == [r[:3] for r in exact]
+    assert all(math.isclose(a[3], b[3], rel_tol=1e-12) for a, b in zip(crowded, exact))
+    two_tables = sorted(map(tuple, nb.lsh_neighbours(points, 6, 1e9, 2, 1, block_size=7).collect()))
+    assert [r[:3] for r in two_tables] == [r[:3] for r in exact]
+
+
 def test_pick_neighbour_is_uniform_over_seeds(spark):
     knn = spark.createDataFrame([(1, k, 100 + k, float(k)) for k in range(1, 5)],
                                 "beat_id long, rank int, neighbour_id long, distance double")
