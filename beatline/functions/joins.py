@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from beatline.session import stage
+
 # Dimension tables (file listings, per-record statistics) are broadcast only
 # when both their row count and their estimated size stay under these bounds;
 # beyond them the join shuffles and adaptive execution decides at run time.
@@ -44,3 +46,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
     bound = min(max_rows, max(0, max_bytes // estimated_row_bytes(df.schema)))
     n = df.limit(bound + 1).count()
     return F.broadcast(df) if n <= bound else df
+
+
+def small_side(df: DataFrame, name: str) -> DataFrame:
+    """A per-key summary (one row per record, band or file), written once and size-checked.
+
+    Summaries come out of a full pass over a large table; writing them first
+    means the size check and the join read the small written copy instead of
+    repeating that pass, and a broadcast join keeps a key that holds a large
+    share of the rows from landing in one task.
+    """
+    return broadcast_if_small(stage(df, name))

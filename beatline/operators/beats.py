@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatline.functions.joins import broadcast_if_small
+from beatline.functions.joins import broadcast_if_small, small_side
 from beatline.functions.parsing import integer_text_value
 from beatline.operators.series import denoised_length
 from beatline.sources.files import signal_files
@@ -55,8 +55,8 @@ def filter_bounds(annotations: DataFrame, lengths: DataFrame, w: int = DEFAULT_H
     ``lengths`` is one row per record (see :func:`record_lengths`); records
     without a row drop their annotations.
     """
-    return (annotations.join(lengths.select("record_name", F.col(length_col).alias("_len"), "flat"),
-                             "record_name")
+    bounds = small_side(lengths.select("record_name", F.col(length_col).alias("_len"), "flat"), "record_bounds")
+    return (annotations.join(bounds, "record_name")
             .filter(within_bounds(F.col("pos"), F.col("_len"), w))
             .drop("_len"))
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatline.functions.joins import broadcast_if_small
+from beatline.functions.joins import broadcast_if_small, small_side
 from beatline.functions.parsing import integer_text_value
 from beatline.sources.files import signal_files
 
@@ -143,8 +143,9 @@ def zscore(series: DataFrame, value_col: str = "x", flat: DataFrame | None = Non
         stats = stats.join(flat.select("record_name", "flat"), "record_name", "left")
     else:
         stats = stats.withColumn("flat", F.lit(False))
-    stats = stats.withColumn(
-        "_constant", F.coalesce(F.col("flat"), F.lit(False)) | F.coalesce(F.col("_lo") == F.col("_hi"), F.lit(True)))
+    stats = small_side(stats.withColumn(
+        "_constant", F.coalesce(F.col("flat"), F.lit(False)) | F.coalesce(F.col("_lo") == F.col("_hi"), F.lit(True))),
+        "zscore_stats")
     return (series.join(stats, "record_name")
             .select("record_name", "sample_idx",
                     F.when(~F.col("_constant"),

@@ -26,6 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from beatline.functions.joins import small_side
 from beatline.session import cut_lineage
 
 # sym4 decomposition low-pass filter taps.
@@ -254,7 +255,7 @@ def decompose_distributed(series: DataFrame, levels: DataFrame, checkpoint: bool
 
 def reconstruct_distributed(coeffs: DataFrame, checkpoint: bool = True) -> DataFrame:
     """Inverse transform of ``(record_name, band, coeff_idx, coeff)`` level by level."""
-    levels = coeffs.groupBy("record_name").agg(F.max("band").alias("level"))
+    levels = small_side(coeffs.groupBy("record_name").agg(F.max("band").alias("level")), "band_levels")
     max_lvl = levels.agg(F.max("level")).first()[0] or 0
     c = coeffs.join(levels, "record_name").select(
         "record_name", "band", F.col("coeff_idx").alias("idx"), F.col("coeff").alias("v"), "level")
@@ -264,7 +265,7 @@ def reconstruct_distributed(coeffs: DataFrame, checkpoint: bool = True) -> DataF
         start = c.filter((F.col("band") == 0) & (F.col("level") == depth)).select("record_name", "idx", "v")
         approx = start if approx is None else approx.unionByName(start)
         detail = c.filter(F.col("band") == depth).select("record_name", "idx", "v")
-        q = detail.groupBy("record_name").agg(F.count(F.lit(1)).alias("q"))
+        q = small_side(detail.groupBy("record_name").agg(F.count(F.lit(1)).alias("q")), "band_lengths")
         a = approx.join(q, "record_name").filter(F.col("idx") < F.col("q"))
         dq = detail.join(q, "record_name")
         approx = _idwt_level(a, dq)
@@ -281,8 +282,8 @@ def threshold_coeffs(coeffs: DataFrame, ratio: float = DEFAULT_RATIO) -> DataFra
     Band 0, the approximation, is unchanged.  The band maxima are one row per
     record and band, joined back.
     """
-    peaks = (coeffs.filter(F.col("band") >= 1).groupBy("record_name", "band")
-             .agg((F.max("coeff") * F.lit(ratio)).alias("_t")))
+    peaks = small_side(coeffs.filter(F.col("band") >= 1).groupBy("record_name", "band")
+                       .agg((F.max("coeff") * F.lit(ratio)).alias("_t")), "band_peaks")
     c = F.col("coeff")
     shrunk = F.signum(c) * F.greatest(F.abs(c) - F.col("_t"), F.lit(0.0))
     return (coeffs.join(peaks, ["record_name", "band"], "left")
@@ -316,7 +317,7 @@ def wavelet_levels(series: DataFrame) -> DataFrame:
 
 def decompose(series: DataFrame, max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
     """Wavelet bands of every record: ``(record_name, band, coeff_idx, coeff)``."""
-    lengths = series_lengths_of(series)
+    lengths = small_side(series_lengths_of(series), "series_lengths")
     small, large = _split_by_length(series, lengths, max_group_samples)
     out = small.groupBy("record_name").applyInPandas(_decompose_group, DECOMPOSE_SCHEMA)
     if large is not None:
@@ -327,7 +328,8 @@ def decompose(series: DataFrame, max_group_samples: int = DEFAULT_MAX_GROUP_SAMP
 
 def reconstruct(coeffs: DataFrame, max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
     """Series ``(record_name, sample_idx, value)`` rebuilt from wavelet bands."""
-    sizes = coeffs.filter(F.col("band") <= 1).groupBy("record_name").agg(F.count(F.lit(1)).alias("n"))
+    sizes = small_side(coeffs.filter(F.col("band") <= 1).groupBy("record_name")
+                       .agg(F.count(F.lit(1)).alias("n")), "band_sizes")
     small_names = sizes.filter(F.col("n") <= max_group_samples).select("record_name")
     large_names = sizes.filter(F.col("n") > max_group_samples).select("record_name")
     out = (coeffs.join(small_names, "record_name", "left_semi")
@@ -343,15 +345,15 @@ def denoise(series: DataFrame, ratio: float = DEFAULT_RATIO,
 
     ``z`` is null at every index of a record whose input values are all equal.
     """
-    lengths = series_lengths_of(series)
+    lengths = small_side(series_lengths_of(series), "series_lengths")
     small, large = _split_by_length(series, lengths, max_group_samples)
     out = small.groupBy("record_name").applyInPandas(_make_denoise_group(ratio), DENOISED_SCHEMA)
     if large is not None:
         big = series.join(large.select("record_name"), "record_name", "left_semi")
         coeffs = threshold_coeffs(decompose_distributed(big, large), ratio)
         y = reconstruct_distributed(coeffs).withColumnRenamed("value", "y")
-        stats = (y.groupBy("record_name").agg(F.avg("y").alias("_m"), F.stddev_pop("y").alias("_s"))
-                 .join(large.select("record_name", "flat"), "record_name"))
+        stats = small_side(y.groupBy("record_name").agg(F.avg("y").alias("_m"), F.stddev_pop("y").alias("_s"))
+                           .join(large.select("record_name", "flat"), "record_name"), "denoised_stats")
         out = out.unionByName(
             y.join(stats, "record_name")
             .select("record_name", "sample_idx", "y",
