@@ -17,7 +17,7 @@ from beatline.functions.classes import beat_class
 from beatline.functions.joins import broadcast_if_small
 from beatline.functions.parsing import annotation_parts, integer_text_value
 from beatline.plans.landing import FILES_SQL
-from beatline.session import new_output_path
+from beatline.session import new_output_path, path_exists
 from beatline.sources import files as fl
 from beatline.sources.lines import earliest_copy
 from beatline.sources import tables as tb
@@ -26,8 +26,15 @@ from beatline.sources import tables as tb
 def _batch_writer(root: str, split):
     """foreachBatch sink writing ``split(batch)`` outputs to ``root/<name>/batch=<id>``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        for name, df in split(batch).items():
-            df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+        # Several outputs come from one micro-batch: keep it in memory while
+        # they are written, so its input files are read once.  A lost cached
+        # block is recomputed from those files.
+        batch.persist()
+        try:
+            for name, df in split(batch).items():
+                df.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
+        finally:
+            batch.unpersist()
     return write
 
 
@@ -42,10 +49,11 @@ def _run(stream: DataFrame, root: str, split, trigger_once: bool = True):
 
 
 def _staged(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{root}/{name}")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    """The staged batches below ``root/name``; empty when no batch has been written yet."""
+    path = f"{root}/{name}"
+    if path_exists(spark, path):
+        return spark.read.parquet(path)
+    return spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------------------

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from beatline.functions.joins import broadcast_if_small
 from beatline.operators import models as md
 from beatline.plans.beats import beat_table
-from beatline.session import cut_lineage, new_output_path
+from beatline.session import cut_lineage, new_output_path, path_exists
 from beatline.sources import files as fl
 from beatline.sources import tables as tb
 from beatline.plans.landing import FILES_SQL
@@ -36,12 +36,6 @@ def utc_day(ts) -> F.Column:
     return F.floor(F.unix_micros(ts) / MICROS_PER_DAY).cast("long")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 # ---------------------------------------------------------------------------
 # Upsert of signal lines.
 
@@ -58,7 +52,7 @@ def merge_signal_batch(spark: SparkSession, staged_path: str, batch: DataFrame)
     """Upsert ``batch`` (raw staged columns) into the partitioned staged signal table."""
     rows = (batch.select(*STAGED_SIGNAL_COLUMNS)
             .withColumn("block", F.floor(F.col("line_no") / LINE_BLOCK).cast("long")))
-    if _exists(spark, staged_path):
+    if path_exists(spark, staged_path):
         touched = rows.select("record_name", "block").distinct()
         existing = (spark.read.schema(STAGED_SIGNAL_SCHEMA).parquet(staged_path)
                     .join(touched, ["record_name", "block"], "left_semi"))
@@ -148,7 +142,7 @@ def extract_new_recordings(spark: SparkSession, files: DataFrame, samples: DataF
     recording is ever partial or doubled.
     """
     ready = fl.paired_records(files)
-    if _exists(spark, f"{root}/done"):
+    if path_exists(spark, f"{root}/done"):
         done = spark.read.schema("record_name string, run string").parquet(f"{root}/done")
         ready = ready.join(done.select("record_name"), "record_name", "left_anti")
     ready = cut_lineage(ready)
@@ -181,7 +175,7 @@ def incremental_beat_extraction_job(spark: SparkSession, tables_dir: str, root:
     extract_new_recordings(spark, files.filter(F.unix_micros("modified_at") <= middle), samples, lines, root)
     extract_new_recordings(spark, files, samples, lines, root)
     extract_new_recordings(spark, files, samples, lines, root)
-    if not _exists(spark, f"{root}/beats"):
+    if not path_exists(spark, f"{root}/beats"):
         return spark.createDataFrame([], "record_name string, line_no long, pos long, label int, "
                                          "features array<double>")
     return (spark.read.schema(BEATS_SCHEMA).parquet(f"{root}/beats")
@@ -217,7 +211,7 @@ def stream_beat_scoring_job(spark: SparkSession, tables_dir: str, root: str | No
     (annotation_line_stream(spark, tables_dir).writeStream.foreachBatch(score_batch)
      .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
      .start().awaitTermination())
-    if not _exists(spark, f"{root}/predictions"):
+    if not path_exists(spark, f"{root}/predictions"):
         return spark.createDataFrame([], "record_name string, line_no long, label int, prediction int")
     scored = spark.read.parquet(f"{root}/predictions")
     return (scored.groupBy("record_name", "line_no")
