@@ -29,11 +29,14 @@ def uniform(seed: int, *keys: Column) -> Column:
     return hash_bits(seed, *keys) / float(1 << 53)
 
 
-def hash_rank(df: DataFrame, seed: int, key_cols: list[str], group_col: str | None = None) -> DataFrame:
+def hash_rank(df: DataFrame, seed: int, key_cols: list[str], group_col: str | None = None,
+              below: int | None = None) -> DataFrame:
     """Add ``_rank`` (0-based) in order of ``(hash(seed, keys), keys)`` within ``group_col``.
 
-    Collects only the per-bucket counts (at most 65,536 rows per group) to the
-    driver.
+    The per-bucket counts (at most 65,536 rows per group) are summed into
+    bucket offsets and joined back.  With ``below``, only rows of buckets
+    starting before that rank are kept and ranked, so drawing a few rows from
+    a large table sorts only the buckets that can hold them.
     """
     keys = [F.col(c) for c in key_cols]
     groups = [group_col] if group_col else []
@@ -43,6 +46,8 @@ def hash_rank(df: DataFrame, seed: int, key_cols: list[str], group_col: str | No
     offsets = (counts.withColumn("_offset", F.sum("_cnt").over(
         Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)))
         .select(*groups, "_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset")))
+    if below is not None:
+        offsets = offsets.filter(F.col("_offset") < below)
     in_bucket = Window.partitionBy(*groups, "_bucket").orderBy("_h", *key_cols)
     return (h.join(offsets, [*groups, "_bucket"])
             .withColumn("_rank", F.col("_offset") + F.row_number().over(in_bucket) - 1)
@@ -57,7 +62,7 @@ def sample_exact(df: DataFrame, n: int, seed: int, key_cols: list[str]) -> DataF
     available = df.count()
     if available < n:
         raise ValueError(f"cannot draw {n} rows without replacement from {available}")
-    return hash_rank(df, seed, key_cols).filter(F.col("_rank") < n).drop("_h", "_rank")
+    return hash_rank(df, seed, key_cols, below=n).filter(F.col("_rank") < n).drop("_h", "_rank")
 
 
 def downsample(beats: DataFrame, label: int = 0, n: int = 8000, seed: int = 126,
