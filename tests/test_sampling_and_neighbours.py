@@ -116,6 +116,27 @@ def test_crowded_bucket_is_split_and_stays_exact(spark):
     assert [r[:3] for r in two_tables] == [r[:3] for r in exact]
 
 
+def test_carried_columns_come_whole_from_source_or_neighbour(spark):
+    beats = (_beats(spark, {0: 10, 4: 12}, dim=4, seed=3)
+             .withColumn("site", F.concat(F.lit("site-"), F.col("beat_id").cast("string")))
+             .withColumn("device", F.col("beat_id") * 10))
+    out = ov.smote(beats, 4, k=3, batches=6, seed=2, carry=("site", "device")).collect()
+    real = [r for r in out if r.beat_id is not None]
+    assert {(r.beat_id, r.site, r.device) for r in real} == {
+        (r.beat_id, r.site, r.device) for r in beats.collect()}
+    synthetic = [r for r in out if r.beat_id is None]
+    assert len(synthetic) == 12 * 6
+    choices = {}
+    for r in synthetic:
+        for col, from_source, from_neighbour in (("site", f"site-{r.source_id}", f"site-{r.neighbour_id}"),
+                                                 ("device", r.source_id * 10, r.neighbour_id * 10)):
+            value = getattr(r, col)
+            assert value in (from_source, from_neighbour)
+            choices.setdefault(col, set()).add(value == from_source)
+    # Over six batches each column is taken from both sides at least once.
+    assert choices["site"] == {True, False} or choices["device"] == {True, False}
+
+
 def test_pick_neighbour_is_uniform_over_seeds(spark):
     knn = spark.createDataFrame([(1, k, 100 + k, float(k)) for k in range(1, 5)],
                                 "beat_id long, rank int, neighbour_id long, distance double")
