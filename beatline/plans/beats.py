@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.functions.classes import all_labels_frame
-from beatline.functions.joins import broadcast_if_small
+from beatline.functions.joins import broadcast_if_small, small_side
 from beatline.operators import beats as bt
 from beatline.operators import wavelets as wv
 from beatline.operators.series import record_series
@@ -40,12 +40,25 @@ def usable_annotations(files: DataFrame, samples: DataFrame, lines: DataFrame, w
 
 
 def usable_beats_per_class_job(spark: SparkSession, tables_dir: str, w: int = W) -> DataFrame:
-    """Classified annotations per class before and after the window bounds filter."""
+    """Classified annotations per class before and after the window bounds filter.
+
+    One pass over the annotations of paired records: each carries its
+    record's bounds (a left join, since a record without signal lines has
+    none), and one aggregation counts all of them and the usable ones.
+    """
     files, samples, lines = _inputs(spark, tables_dir)
-    before = paired_annotation_counts(files, lines).withColumnRenamed("n", "annotations")
-    after = usable_annotations(files, samples, lines, w).groupBy("label").agg(F.count(F.lit(1)).alias("usable"))
-    return (before.join(after, "label", "left")
-            .select("label", "annotations", F.coalesce("usable", F.lit(0)).cast("long").alias("usable")))
+    bounds = small_side(bt.record_lengths(files, samples).select("record_name", "m", "flat"), "record_bounds")
+    paired = broadcast_if_small(fl.paired_records(files))
+    usable = F.coalesce(bt.within_bounds(F.col("pos"), F.col("m"), w) & ~F.col("flat"), F.lit(False))
+    counts = (ln.classified_annotations(files, lines)
+              .join(paired, "record_name", "left_semi")
+              .join(bounds, "record_name", "left")
+              .groupBy("label")
+              .agg(F.count(F.lit(1)).alias("annotations"), F.count_if(usable).alias("usable")))
+    zero = F.lit(0).cast("long")
+    return (all_labels_frame(spark).join(counts, "label", "left")
+            .select("label", F.coalesce("annotations", zero).alias("annotations"),
+                    F.coalesce("usable", zero).alias("usable")))
 
 
 def class_mix_by_recording_job(spark: SparkSession, tables_dir: str, w: int = W) -> DataFrame:
