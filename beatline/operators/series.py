@@ -64,11 +64,18 @@ def fill_series(values: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> Data
     row per index.  Every index ``0..n-1`` appears once in the output.
     """
     v = values.withColumn("block", _block(block_size)).repartition("record_name", "block")
-    return _fill_blocks(v)
+    return _fill_blocks(v, block_size)
 
 
-def _fill_blocks(v: DataFrame) -> DataFrame:
-    """:func:`fill_series` over values that carry ``block`` and are partitioned by ``(record_name, block)``."""
+def _fill_blocks(v: DataFrame, block_size: int) -> DataFrame:
+    """:func:`fill_series` over values that carry ``block`` and are partitioned by ``(record_name, block)``.
+
+    Each value row fills forward only up to the end of its own block, so no
+    row yields more than ``block_size`` indices.  Gaps that run past a block
+    end, and the gap before a record's first value, are cut into block-sized
+    pieces from the small per-block table, shuffled by ``(record, block)``
+    and expanded there: a gap of any length spreads over many tasks.
+    """
     blocks = (v.groupBy("record_name", "block")
               .agg(F.min("sample_idx").alias("first_idx"),
                    F.max("sample_idx").alias("last_idx"),
@@ -86,28 +93,44 @@ def _fill_blocks(v: DataFrame) -> DataFrame:
               .withColumn("rec_first_idx", F.min("first_idx").over(whole))
               .withColumn("next_first", F.coalesce(F.lead("first_idx").over(by_rec), F.col("n"))))
     in_block = Window.partitionBy("record_name", "block").orderBy("sample_idx")
+    block_end = (F.col("block") + 1) * block_size
     filled = (v.join(blocks.select("record_name", "block", "carry", "rec_first_valid", "next_first"),
                      ["record_name", "block"])
               .withColumn("x", F.coalesce(
                   F.last("amplitude", ignorenulls=True)
                   .over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
                   F.col("carry"), F.col("rec_first_valid")))
-              .withColumn("upto", F.coalesce(F.lead("sample_idx").over(in_block), F.col("next_first")))
+              .withColumn("upto", F.least(
+                  F.coalesce(F.lead("sample_idx").over(in_block), F.col("next_first")), block_end))
               .select("record_name",
                       F.explode(F.sequence(F.col("sample_idx"), F.col("upto") - 1)).alias("sample_idx"),
                       "x"))
+    # Gap after a block's last row up to the next block's first row, filled
+    # with the last valid value seen so far.
+    after = (blocks.filter(F.col("next_first") > block_end)
+             .select("record_name", block_end.alias("_s"), F.col("next_first").alias("_e"),
+                     F.coalesce("last_valid", "carry", "rec_first_valid").alias("x")))
+    # Indices before a record's first row take its first valid value.
     leading = (blocks.filter((F.col("first_idx") == F.col("rec_first_idx")) & (F.col("rec_first_idx") > 0))
-               .select("record_name",
-                       F.explode(F.sequence(F.lit(0).cast("long"), F.col("rec_first_idx") - 1))
-                       .alias("sample_idx"),
+               .select("record_name", F.lit(0).cast("long").alias("_s"), F.col("rec_first_idx").alias("_e"),
                        F.col("rec_first_valid").alias("x")))
-    return filled.unionByName(leading)
+    piece = F.explode(F.sequence(F.floor(F.col("_s") / block_size).cast("long"),
+                                 F.floor((F.col("_e") - 1) / block_size).cast("long"))).alias("_piece")
+    gaps = (after.unionByName(leading)
+            .select("record_name", "x", "_s", "_e", piece)
+            .select("record_name", "x", "_piece",
+                    F.greatest(F.col("_s"), F.col("_piece") * block_size).alias("_from"),
+                    F.least(F.col("_e"), (F.col("_piece") + 1) * block_size).alias("_to"))
+            .repartition("record_name", "_piece")
+            .select("record_name",
+                    F.explode(F.sequence(F.col("_from"), F.col("_to") - 1)).alias("sample_idx"), "x"))
+    return filled.unionByName(gaps)
 
 
 def record_series(files: DataFrame, samples: DataFrame,
                   block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """The gap-filled first-lead series of every signal record."""
-    return _fill_blocks(_sample_values_by_block(files, samples, block_size))
+    return _fill_blocks(_sample_values_by_block(files, samples, block_size), block_size)
 
 
 def series_lengths(values: DataFrame) -> DataFrame:

@@ -77,6 +77,23 @@ def test_fill_series_matches_brute_force_with_tiny_blocks(spark):
             assert [None if pd.isna(x) else int(x) for x in series["x"]] == exp
 
 
+def test_fill_series_long_gaps_across_blocks(spark):
+    # Gaps far longer than a block, a record starting late, and a record
+    # whose first line holds no valid amplitude.
+    cases = {"d": ({30: 7, 31: None, 95: 9}, 96),
+             "e": ({0: None, 50: 3}, 51),
+             "f": ({2: 4, 3: 5, 17: None, 40: 6}, 41)}
+    rows = [(rec, i, v) for rec, (vals, _) in cases.items() for i, v in vals.items()]
+    values = spark.createDataFrame(rows, "record_name string, sample_idx long, amplitude int")
+    for block in (3, 4, 16, 1 << 18):
+        got = fill_series(values, block_size=block).toPandas()
+        for rec, (vals, n) in cases.items():
+            exp = _expected_fill(vals, n)
+            series = got[got.record_name == rec].sort_values("sample_idx")
+            assert series["sample_idx"].tolist() == list(range(n)), (rec, block)
+            assert [None if pd.isna(x) else int(x) for x in series["x"]] == exp, (rec, block)
+
+
 def test_zscore_flat_is_null_and_scale_free(spark):
     rows = [("flat", i, 1024) for i in range(10)] + [("r", i, v) for i, v in enumerate([1, 5, 3, 9, 7])]
     rows += [("r2", i, 10 * v + 3) for i, v in enumerate([1, 5, 3, 9, 7])]
