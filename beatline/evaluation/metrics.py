@@ -120,3 +120,24 @@ def evaluation_table(confusion: DataFrame, n_classes: int = N_CLASSES) -> DataFr
     return (stats.join(wf1, "label")
             .select("label", "support", "predicted", _precision().alias("precision"),
                     _recall().alias("recall"), _fbeta(1.0).alias("f1"), "weighted_f1"))
+
+
+def per_group_scores(scored: DataFrame, key: str = "record_name", normal_label: int = 0,
+                     label_col: str = "label", prediction_col: str = "prediction") -> DataFrame:
+    """Per group (by default per recording): beats, correct predictions, accuracy and rare-class recall.
+
+    Columns: ``key``, beats, correct, accuracy, rare_beats (label other than
+    ``normal_label``), rare_correct, rare_recall (null without rare beats).
+    One partially aggregated pass; a group holding many beats is combined
+    map-side, not gathered in one task.
+    """
+    label, prediction = F.col(label_col), F.col(prediction_col)
+    hit = label == prediction
+    rare = label != normal_label
+    return (scored.groupBy(key)
+            .agg(F.count(F.lit(1)).alias("beats"), F.count_if(hit).alias("correct"),
+                 F.count_if(rare).alias("rare_beats"), F.count_if(rare & hit).alias("rare_correct"))
+            .select(key, "beats", "correct", (F.col("correct") / F.col("beats")).alias("accuracy"),
+                    "rare_beats", "rare_correct",
+                    F.when(F.col("rare_beats") > 0, F.col("rare_correct") / F.col("rare_beats"))
+                    .alias("rare_recall")))

@@ -225,3 +225,13 @@ def score_recordings_job(spark: SparkSession, tables_dir: str, out_path: str | N
 
 
 __all__ = [name for name in dir() if name.endswith("_job")] + ["N_CLASSES"]
+
+
+def recording_test_scores_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well does the end-to-end network do on each recording's held-out beats?
+
+    Runs :func:`train_beat_classifier_job` and scores its test predictions per
+    recording: beats, correct predictions, accuracy and recall over the rare
+    (non-normal) classes, to find recordings the model handles badly.
+    """
+    return mt.per_group_scores(train_beat_classifier_job(spark, tables_dir, out_dir))

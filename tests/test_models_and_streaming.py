@@ -117,3 +117,13 @@ def test_signal_merge_repeat_is_noop(spark, sf_tiny):
     second = sorted(map(tuple, spark.read.schema(merges.STAGED_SIGNAL_SCHEMA).parquet(staged).collect()), key=str)
     assert first == second
     assert len({(r[5], r[0]) for r in second}) == len(second)
+
+
+def test_recording_scores_add_up_to_test_predictions(spark, sf_tiny):
+    out_dir = os.path.join(tempfile.mkdtemp(prefix="beatline-scores-"), "run")
+    scores = training.recording_test_scores_job(spark, sf_tiny, out_dir=out_dir).collect()
+    predictions = spark.read.parquet(f"{out_dir}/test_predictions")
+    per_record = {r.record_name: (r.n, r.hits) for r in predictions.groupBy("record_name").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.col("prediction")).alias("hits")).collect()}
+    assert {r.record_name: (r.beats, r.correct) for r in scores} == per_record
+    assert all(0.0 <= r.accuracy <= 1.0 for r in scores)

@@ -218,3 +218,22 @@ def test_metrics_with_absent_classes(spark):
 
 def test_data_root_present(data_root):
     assert os.path.isdir(data_root)
+
+
+def test_per_recording_scores_match_brute_force(spark):
+    rows = [("r1", 0, 0), ("r1", 0, 1), ("r1", 2, 2), ("r1", 4, 0),
+            ("r2", 0, 0), ("r2", 0, 0),
+            ("r3", 3, 3), ("r3", 3, 1), ("r3", 1, 1)]
+    scored = spark.createDataFrame(rows, "record_name string, label int, prediction int")
+    got = {r.record_name: r for r in mt.per_group_scores(scored).collect()}
+    for rec in ("r1", "r2", "r3"):
+        mine = [(l, p) for name, l, p in rows if name == rec]
+        correct = sum(l == p for l, p in mine)
+        rare = [(l, p) for l, p in mine if l != 0]
+        row = got[rec]
+        assert (row.beats, row.correct, row.rare_beats) == (len(mine), correct, len(rare))
+        assert row.accuracy == pytest.approx(correct / len(mine))
+        if rare:
+            assert row.rare_recall == pytest.approx(sum(l == p for l, p in rare) / len(rare))
+        else:
+            assert row.rare_recall is None
