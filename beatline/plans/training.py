@@ -19,7 +19,7 @@ from beatline.operators import models as md
 from beatline.operators import sampling as sp
 from beatline.plans.beats import beat_table
 from beatline.plans.resampling import rebalance
-from beatline.session import cut_lineage, new_output_path, work_dir
+from beatline.session import cut_lineage, new_output_path, path_exists, work_dir
 from beatline.sources import tables as tb
 from beatline.sources.wide import N_SAMPLES, clean_beats, has_nan, load_wide_beats
 
@@ -76,11 +76,9 @@ def train_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def saved_sheet_model(spark: SparkSession, tables_dir: str):
     """The network saved by :func:`train_beat_on_sheet_job`, trained first if absent."""
     path = model_dir(spark, "mlp", tables_dir)
-    try:
-        return md.load("mlp", path)
-    except Exception:
+    if not path_exists(spark, f"{path}/metadata"):
         _fit_and_score(spark, tables_dir, "mlp", save_as=path)
-        return md.load("mlp", path)
+    return md.load("mlp", path)
 
 
 def predict_beats_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,11 +202,9 @@ def train_beat_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str
 def saved_raw_model(spark: SparkSession, tables_dir: str):
     """The network saved by :func:`train_beat_classifier_job`, trained first if absent."""
     path = model_dir(spark, "raw_mlp", tables_dir)
-    try:
-        return md.load("mlp", path)
-    except Exception:
+    if not path_exists(spark, f"{path}/metadata"):
         train_beat_classifier_job(spark, tables_dir)
-        return md.load("mlp", path)
+    return md.load("mlp", path)
 
 
 def score_recordings_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -224,9 +220,6 @@ def score_recordings_job(spark: SparkSession, tables_dir: str, out_path: str | N
                  F.count_if(F.col("label") == F.col("prediction")).alias("agree")))
 
 
-__all__ = [name for name in dir() if name.endswith("_job")] + ["N_CLASSES"]
-
-
 def recording_test_scores_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """How well does the end-to-end network do on each recording's held-out beats?
 
@@ -235,3 +228,6 @@ def recording_test_scores_job(spark: SparkSession, tables_dir: str, out_dir: str
     (non-normal) classes, to find recordings the model handles badly.
     """
     return mt.per_group_scores(train_beat_classifier_job(spark, tables_dir, out_dir))
+
+
+__all__ = [name for name in dir() if name.endswith("_job")] + ["N_CLASSES"]
