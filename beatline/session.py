@@ -74,10 +74,14 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/{name}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def cut_lineage(df, name: str = "lineage"):
+    """Materialise ``df`` as a table in the shared work folder and cut its lineage.
+
+    A written Parquet table computes ``df`` once (a reliable checkpoint runs
+    it a second time to write its files), stays columnar and compressed, and
+    survives the loss of any executor.
+    """
+    return stage(df, name)
 
 
 def stage(df, name: str):
