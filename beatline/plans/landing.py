@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions.classes import all_labels_frame, beat_class
+from beatline.functions.joins import broadcast_if_small
 from beatline.session import new_output_path, work_dir
 from beatline.sources import files as fl
 from beatline.sources import lines as ln
@@ -131,8 +132,12 @@ def ingest_recordings_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     out_dir = out_dir or _stage_dir(spark, "ingest", tables_dir)
     files = tb.read_files(spark, tables_dir)
     cat = fl.pair_recordings(files)
-    chosen_sig = cat.select("record_name", F.col("signal_file_id").alias("file_id")).filter("file_id is not null")
-    chosen_ann = cat.select("record_name", F.col("annotation_file_id").alias("file_id")).filter("file_id is not null")
+    # One chosen file per record: a small listing-derived table, broadcast so
+    # a record holding many lines never concentrates in one join task.
+    chosen_sig = broadcast_if_small(
+        cat.select("record_name", F.col("signal_file_id").alias("file_id")).filter("file_id is not null"))
+    chosen_ann = broadcast_if_small(
+        cat.select("record_name", F.col("annotation_file_id").alias("file_id")).filter("file_id is not null"))
 
     sig = (ln.signal_lines(files, tb.read_samples(spark, tables_dir))
            .join(chosen_sig, ["record_name", "file_id"], "left_semi"))
