@@ -77,8 +77,8 @@ def class_mix_by_site_job(spark: SparkSession, tables_dir: str, w: int = W) -> D
     """Usable beats per clinic site and class, with each class's share of the site."""
     files, samples, lines = _inputs(spark, tables_dir)
     devices = broadcast_if_small(tb.read_devices(spark, tables_dir).select("device_id", "site"))
-    record_site = (fl.signal_files(files).select("record_name", "device_id")
-                   .join(devices, "device_id", "left").select("record_name", "site"))
+    record_site = broadcast_if_small(fl.signal_files(files).select("record_name", "device_id")
+                                     .join(devices, "device_id", "left").select("record_name", "site"))
     counts = (usable_annotations(files, samples, lines, w)
               .join(record_site, "record_name", "left")
               .groupBy("site", "label").agg(F.count(F.lit(1)).alias("n")))
