@@ -24,7 +24,7 @@ from beatline.session import stage
 WEIGHTS = (1.0, 2.0, 3.0)
 MAX_REPEATS = 3
 SEED = 11
-ROWS_PER_BUCKET = 5000
+ROWS_PER_BUCKET = 1000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
