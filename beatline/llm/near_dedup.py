@@ -96,7 +96,7 @@ def dart_signatures(elements: np.ndarray, before: np.ndarray, coordinates: int,
         e, r, h = strip[use], row[use], None if height is None else height[use]
         rank, number = np.zeros(len(e)), 0
         while len(e):
-            dart = _mixed(e + np.uint64(number + 1) * np.uint64(0xD1B54A32D192ED03))
+            dart = _mixed(e + np.uint64((number + 1) * 0xD1B54A32D192ED03 % 2 ** 64))
             rank = rank - np.log(((dart >> np.uint64(11)).astype(float) + 0.5) * 2.0 ** -53)
             near = rank < horizon[r]
             e, r, rank, dart = e[near], r[near], rank[near], _mixed(dart[near])

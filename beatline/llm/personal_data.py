@@ -28,7 +28,7 @@ SAMPLE_WINDOWS = 1500
 EPOCHS = 6
 
 #: An added span needs at least this probability.
-MIN_PROBABILITY = 0.9
+MIN_PROBABILITY = 0.8
 
 # Runs are taken whole, so every pattern is linear in the text.
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")

@@ -198,7 +198,8 @@ def compare_neighbours(suffixes: DataFrame) -> DataFrame:
         if held is not None:
             yield judged(held, before, None)
 
-    ranged = suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Written first, since splitters are sampled from the suffixes before they are dealt out.
+    ranged = stage(suffixes, "suffixes").repartitionByRange(*order).sortWithinPartitions(*order)
     judged = stage(ranged.mapInArrow(compared, f"{SUFFIXES}, same boolean, alike boolean, edge boolean, bucket int"), "suffix-neighbours")
     across = Window.orderBy("bucket", *order)
     edges = judged.filter("edge").select("bucket", *order, "high", "same", "alike")
