@@ -160,7 +160,7 @@ def normalise_archives(manifest: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield _table(rows, INDEX)
 
-    return manifest.select("path").repartition(F.col("path")).mapInArrow(rewritten, INDEX)
+    return manifest.select("path").repartition(max(1, manifest.count()), "path").mapInArrow(rewritten, INDEX)
 
 
 _ARROW = {"string": pa.string(), "long": pa.int64(), "binary": pa.binary()}
@@ -203,7 +203,8 @@ def read_records(index: DataFrame) -> DataFrame:
         if rows:
             yield _table(rows, RECORDS)
 
-    return index.select("path", "offset", "length").mapInArrow(read, RECORDS)
+    tasks = max(1, index.select("path").distinct().count())
+    return index.select("path", "offset", "length").repartitionByRange(tasks, "path", "offset").sortWithinPartitions("path", "offset").mapInArrow(read, RECORDS)
 
 
 def archive_pages(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES) -> DataFrame:
