@@ -13,7 +13,7 @@ from beatline.operators import sampling as sp
 from beatline.session import cut_lineage, new_output_path
 from beatline.sources import tables as tb
 from beatline.plans.sheet import ANY_NAN_SQL, SAMPLES_LIST_SQL
-from beatline.sources.wide import clean_beats, round_features
+from beatline.sources.wide import LABEL_COLUMN, clean_beats, round_features
 
 # Class-by-class plan of the rebalancing step: class 0 is cut to 8,000 beats
 # (seed 126); class 4 then gets 12 synthetic batches from 10 neighbours, and
@@ -31,10 +31,21 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_beats(tb.read_beat_sheet(spark, tables_dir))
 
 
+def _archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean beats of all earlier extractions, which hold enough normal beats to cut."""
+    return clean_beats(tb.read_beat_archive(spark, tables_dir))
+
+
+def _class(spark: SparkSession, tables_dir: str, label: int) -> DataFrame:
+    """Clean ``(beat_id, features)`` of one class; the class filter reaches the scan."""
+    sheet = tb.read_beat_sheet(spark, tables_dir)
+    return nb.class_points(clean_beats(sheet.filter(F.col(LABEL_COLUMN) == float(label))), label)
+
+
 def downsample_majority_job(spark: SparkSession, tables_dir: str, label: int = MAJORITY_LABEL,
                             n: int = MAJORITY_TARGET, seed: int = MAJORITY_SEED) -> DataFrame:
     """Exactly ``n`` beats of ``label`` without replacement; other classes kept. Errors when too few."""
-    return sp.downsample(_clean(spark, tables_dir), label, n, seed)
+    return sp.downsample(_archive(spark, tables_dir), label, n, seed)
 
 
 def upsample_with_replacement_job(spark: SparkSession, tables_dir: str,
@@ -51,18 +62,18 @@ def train_test_split_job(spark: SparkSession, tables_dir: str, seed: int = 7) ->
 def pair_distances_job(spark: SparkSession, tables_dir: str, label: int = 4,
                        threshold: float = math.inf) -> DataFrame:
     """Every ordered pair of distinct beats of one class with its Euclidean distance."""
-    return nb.pair_distances(nb.class_points(_clean(spark, tables_dir), label), threshold)
+    return nb.pair_distances(_class(spark, tables_dir, label), threshold)
 
 
 def nearest_k_job(spark: SparkSession, tables_dir: str, label: int = 4, k: int = 10) -> DataFrame:
     """The exact ``k`` nearest other beats of the same class for every beat of ``label``."""
-    return nb.nearest_k(nb.class_points(_clean(spark, tables_dir), label), k)
+    return nb.nearest_k(_class(spark, tables_dir, label), k)
 
 
 def lsh_neighbour_candidates_job(spark: SparkSession, tables_dir: str, label: int = 4, k: int = 10,
                                  bucket_length: float = 80.0, seed: int = 1) -> DataFrame:
     """Approximate ``k`` nearest neighbours within a class through bucketed random projections."""
-    return nb.lsh_neighbours(nb.class_points(_clean(spark, tables_dir), label), k, bucket_length, 1, seed)
+    return nb.lsh_neighbours(_class(spark, tables_dir, label), k, bucket_length, 1, seed)
 
 
 def pick_neighbour_job(spark: SparkSession, tables_dir: str, label: int = 4, k: int = 10,
@@ -74,7 +85,7 @@ def pick_neighbour_job(spark: SparkSession, tables_dir: str, label: int = 4, k:
 def synthesize_points_job(spark: SparkSession, tables_dir: str, label: int = 4, k: int = 10,
                           seed: int = 1) -> DataFrame:
     """One synthetic beat per beat of ``label``, moved away from its nearest neighbour."""
-    points = nb.class_points(_clean(spark, tables_dir), label)
+    points = _class(spark, tables_dir, label)
     return ov.synthesize_from_nearest(points, nb.nearest_k(points, k), seed)
 
 
@@ -109,9 +120,9 @@ def rebalance(beats: DataFrame, majority_target: int = MAJORITY_TARGET,
 
 def rebalance_beats_job(spark: SparkSession, tables_dir: str, majority_target: int = MAJORITY_TARGET,
                         out_path: str | None = None) -> DataFrame:
-    """Write and return the rebalanced training table of the clean export."""
+    """Write and return the rebalanced training table of the beat archive."""
     path = out_path or new_output_path(spark, "rebalanced")
-    rebalance(_clean(spark, tables_dir), majority_target).write.mode("overwrite").parquet(path)
+    rebalance(_archive(spark, tables_dir), majority_target).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

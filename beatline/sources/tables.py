@@ -13,6 +13,7 @@ ECG_SAMPLES = "ecg_samples"
 ANNOTATION_LINES = "annotation_lines"
 HOLTER_DEVICES = "holter_devices"
 BEAT_SHEET = "beat_sheet"
+BEAT_ARCHIVE = "beat_archive"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -46,6 +47,10 @@ def read_beat_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, BEAT_SHEET)
 
 
+def read_beat_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, BEAT_ARCHIVE)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a directory, on any Hadoop-supported file system."""
     jvm = spark.sparkContext._jvm

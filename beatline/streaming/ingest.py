@@ -5,7 +5,9 @@ replayed after a failure overwrites its own output and never duplicates it;
 the checkpoint records which input files were consumed.  Repeated deliveries
 and late chunks are resolved when the staged table is read: one row per
 ``(record, line_no)`` with the earliest arrival.  Nothing waits on a
-watermark, so lines arriving hours or days late are still included.
+watermark, so lines arriving hours or days late are still included.  Lines are
+staged by file id and take their record names when the table is read, so a file
+may be listed long after its lines have arrived.
 """
 
 from __future__ import annotations
@@ -52,23 +54,26 @@ def _staged(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame
 # ---------------------------------------------------------------------------
 # Signal lines.
 
-SIGNAL_STAGE_SCHEMA = ("record_name string, line_no long, sample_no long, lead_1 string, lead_2 string, "
+SIGNAL_STAGE_SCHEMA = ("file_id long, line_no long, sample_no long, lead_1 string, lead_2 string, "
                        "received_at timestamp")
 
 
 def signal_line_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Data lines of signal files as a stream, with record names attached."""
-    sig = broadcast_if_small(fl.signal_files(tb.read_files(spark, tables_dir)).select("file_id", "record_name"))
+    """Data lines of signal files as a stream."""
     return (tb.read_stream(spark, tables_dir, tb.ECG_SAMPLES, max_files_per_trigger)
             .filter(F.col("line_no") >= 2)
-            .join(sig, "file_id")
-            .select("record_name", "line_no", "sample_no", "lead_1", "lead_2", "received_at"))
+            .select("file_id", "line_no", "sample_no", "lead_1", "lead_2", "received_at"))
 
 
 def _split_signal(batch: DataFrame) -> dict[str, DataFrame]:
     return {"lines": batch,
             "quarantine": batch.filter(integer_text_value(F.col("lead_1")).isNull())
-            .select("record_name", "line_no", F.col("lead_1").alias("raw"), "received_at")}
+            .select("file_id", "line_no", F.col("lead_1").alias("raw"), "received_at")}
+
+
+def with_record_names(staged: DataFrame, listed: DataFrame) -> DataFrame:
+    """Staged lines of the files in ``listed`` (file_id, record_name), as the listing stands now."""
+    return staged.join(broadcast_if_small(listed.select("file_id", "record_name")), "file_id")
 
 
 def staged_signal_lines(staged: DataFrame) -> DataFrame:
@@ -89,23 +94,22 @@ def stream_ingest_samples_job(spark: SparkSession, tables_dir: str, root: str |
     """Stream the signal lines into a staged table and return its deduplicated view."""
     root = root or new_output_path(spark, "stream_samples")
     _run(signal_line_stream(spark, tables_dir, max_files_per_trigger), root, _split_signal)
-    return staged_signal_lines(_staged(spark, root, "lines", SIGNAL_STAGE_SCHEMA))
+    staged = _staged(spark, root, "lines", SIGNAL_STAGE_SCHEMA)
+    return staged_signal_lines(with_record_names(staged, fl.signal_files(tb.read_files(spark, tables_dir))))
 
 
 # ---------------------------------------------------------------------------
 # Annotation lines.
 
-ANNOTATION_STAGE_SCHEMA = "record_name string, file_id long, line_no long, line string, received_at timestamp"
+ANNOTATION_STAGE_SCHEMA = "file_id long, line_no long, line string, received_at timestamp"
 
 
 def annotation_line_stream(spark: SparkSession, tables_dir: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Data lines of annotation files as a stream, with record names attached."""
-    ann = broadcast_if_small(fl.annotation_files(tb.read_files(spark, tables_dir)))
+    """Data lines of annotation files as a stream."""
     return (tb.read_stream(spark, tables_dir, tb.ANNOTATION_LINES, max_files_per_trigger)
             .filter(F.col("line_no") >= 2)
-            .join(ann, "file_id")
-            .select("record_name", "file_id", "line_no", "line", "received_at"))
+            .select("file_id", "line_no", "line", "received_at"))
 
 
 def parsed_annotations(lines: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ def _split_annotations(batch: DataFrame) -> dict[str, DataFrame]:
     parsed = parsed_annotations(batch)
     return {"lines": batch,
             "quarantine": parsed.filter(~F.col("valid"))
-            .select("record_name", "line_no", "reason", F.col("line").alias("raw"), "received_at")}
+            .select("file_id", "line_no", "reason", F.col("line").alias("raw"), "received_at")}
 
 
 def staged_annotations(staged: DataFrame) -> DataFrame:
@@ -136,14 +140,15 @@ def stream_ingest_annotations_job(spark: SparkSession, tables_dir: str, root: st
     """Stream annotation lines into a staged table and return its parsed, deduplicated view."""
     root = root or new_output_path(spark, "stream_annotations")
     _run(annotation_line_stream(spark, tables_dir, max_files_per_trigger), root, _split_annotations)
-    return staged_annotations(_staged(spark, root, "lines", ANNOTATION_STAGE_SCHEMA))
+    staged = _staged(spark, root, "lines", ANNOTATION_STAGE_SCHEMA)
+    return staged_annotations(with_record_names(staged, fl.annotation_files(tb.read_files(spark, tables_dir))))
 
 
 # ---------------------------------------------------------------------------
 # Running class counts.
 
 def class_count_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running counts ``(record_name, label, n)`` of classified annotations, each line once.
+    """Running counts ``(file_id, label, n)`` of classified annotations, each line once.
 
     Repeated deliveries are dropped by a stateful de-duplication on
     ``(file_id, line_no)``; the counts are a streaming aggregation whose state
@@ -152,7 +157,7 @@ def class_count_stream(spark: SparkSession, tables_dir: str, max_files_per_trigg
     parsed = parsed_annotations(annotation_line_stream(spark, tables_dir, max_files_per_trigger))
     return (parsed.filter(F.col("valid") & F.col("label").isNotNull())
             .dropDuplicates(["file_id", "line_no"])
-            .groupBy("record_name", "label")
+            .groupBy("file_id", "label")
             .agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -168,14 +173,16 @@ def stream_class_counts_job(spark: SparkSession, tables_dir: str, root: str | No
     (counts.writeStream.outputMode("update").foreachBatch(publish)
      .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
      .start().awaitTermination())
-    return latest_counts(_staged(spark, root, "updates", "record_name string, label int, n long, batch long"))
+    latest = latest_counts(_staged(spark, root, "updates", "file_id long, label int, n long, batch long"))
+    return (with_record_names(latest, fl.annotation_files(tb.read_files(spark, tables_dir)))
+            .groupBy("record_name", "label").agg(F.sum("n").alias("n")))
 
 
 def latest_counts(updates: DataFrame) -> DataFrame:
-    """The most recent published count per record and class."""
-    return (updates.groupBy("record_name", "label")
+    """The most recent published count per file and class."""
+    return (updates.groupBy("file_id", "label")
             .agg(F.max_by("n", "batch").alias("n"))
-            .select("record_name", F.col("label").cast("int").alias("label"), F.col("n").cast("long").alias("n")))
+            .select("file_id", F.col("label").cast("int").alias("label"), F.col("n").cast("long").alias("n")))
 
 
 # ---------------------------------------------------------------------------

@@ -24,8 +24,7 @@ from beatline.session import cut_lineage, new_output_path, path_exists
 from beatline.sources import files as fl
 from beatline.sources import tables as tb
 from beatline.plans.landing import FILES_SQL
-from beatline.streaming.ingest import (STREAM_INGEST_SAMPLES_SQL, annotation_line_stream, parsed_annotations,
-                                       staged_signal_lines)
+from beatline.streaming.ingest import (STREAM_INGEST_SAMPLES_SQL, annotation_line_stream, staged_signal_lines)
 
 LINE_BLOCK = 1 << 20
 MICROS_PER_DAY = 86_400_000_000
@@ -189,28 +188,37 @@ def stream_beat_scoring_job(spark: SparkSession, tables_dir: str, root: str | No
                             model_path: str | None = None) -> DataFrame:
     """Score beats with a saved network as annotation lines stream in.
 
-    Each micro-batch names the recordings whose annotations arrived; their
-    beats are cut from the raw lines and scored, and the predictions are
-    appended per batch.  Returns one row per scored beat, the latest
-    scoring of each.
+    Each micro-batch names the files whose annotations arrived; the beats of
+    their recordings are cut from the raw lines and scored, and the predictions are
+    appended per batch.  A recording whose file is listed, or whose signal arrives,
+    only later is scored by the first run after that.  Returns one row per
+    scored beat, the latest scoring of each.
     """
     from beatline.plans.training import saved_raw_model
     root = root or new_output_path(spark, "stream_scoring")
     model = md.load("mlp", model_path) if model_path else saved_raw_model(spark, tables_dir)
-    files = tb.read_files(spark, tables_dir)
-    samples = tb.read_samples(spark, tables_dir)
-    lines = tb.read_annotation_lines(spark, tables_dir)
+
+    def scored_beats(arrived: DataFrame) -> DataFrame:
+        files = tb.read_files(spark, tables_dir)  # as listed now
+        named = fl.classified_files(files)
+        todo = named.join(named.join(arrived, "file_id", "left_semi").select("record_name").distinct(), "record_name", "left_semi").select("file_id")
+        beats = beat_table(files.join(todo, "file_id", "left_semi"), tb.read_samples(spark, tables_dir), tb.read_annotation_lines(spark, tables_dir))
+        return md.score(model, beats, keep=["record_name", "line_no"])
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = parsed_annotations(batch).filter(F.col("valid")).select("record_name").distinct()
-        todo_files = fl.classified_files(files).join(arrived, "record_name", "left_semi").select("file_id")
-        beats = beat_table(files.join(todo_files, "file_id", "left_semi"), samples, lines)
-        (md.score(model, beats, keep=["record_name", "line_no"])
-         .write.mode("overwrite").parquet(f"{root}/predictions/batch={batch_id}"))
+        arrived = batch.select("file_id").distinct()
+        arrived.write.mode("overwrite").parquet(f"{root}/arrived/batch={batch_id}")
+        scored_beats(spark.read.parquet(f"{root}/arrived/batch={batch_id}")).write.mode("overwrite").parquet(f"{root}/predictions/batch={batch_id}")
 
     (annotation_line_stream(spark, tables_dir).writeStream.foreachBatch(score_batch)
      .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
      .start().awaitTermination())
+    if path_exists(spark, f"{root}/arrived"):
+        done = (fl.classified_files(tb.read_files(spark, tables_dir))
+                .join(spark.read.parquet(f"{root}/predictions").select("record_name").distinct(), "record_name", "left_semi").select("file_id"))
+        waiting = cut_lineage(spark.read.parquet(f"{root}/arrived").select("file_id").distinct().join(done, "file_id", "left_anti"))
+        if waiting.head(1):
+            scored_beats(waiting).write.mode("append").parquet(f"{root}/predictions/batch=-1")
     if not path_exists(spark, f"{root}/predictions"):
         return spark.createDataFrame([], "record_name string, line_no long, label int, prediction int")
     scored = spark.read.parquet(f"{root}/predictions")

@@ -94,6 +94,23 @@ def test_annotation_stream_restarts_without_loss_or_doubles(spark, sf_tiny):
     assert counts == once_counts
 
 
+def test_lines_of_files_listed_late_are_kept(spark, sf_tiny):
+    import pyarrow.parquet as pq
+    folder, _ = _landing_copy(sf_tiny, split_day=False)
+    shutil.copy(os.path.join(sf_tiny, "ecg_samples.parquet"), os.path.join(folder, "ecg_samples.parquet"))
+    listing = pq.read_table(os.path.join(sf_tiny, "ecg_files.parquet"))
+    pq.write_table(listing.slice(0, listing.num_rows // 2), os.path.join(folder, "ecg_files.parquet"))
+    jobs = (ingest.stream_ingest_annotations_job, ingest.stream_ingest_samples_job, ingest.stream_class_counts_job)
+    roots = [tempfile.mkdtemp(prefix="beatline-late-") for _ in jobs]
+    early = [job(spark, folder, root=root).count() for job, root in zip(jobs, roots)]
+    pq.write_table(listing, os.path.join(folder, "ecg_files.parquet"))
+    spark.catalog.refreshByPath(os.path.join(folder, "ecg_files.parquet"))
+    for job, root, before in zip(jobs, roots, early):
+        resumed, fresh = job(spark, folder, root=root), job(spark, sf_tiny)
+        assert before < fresh.count()
+        assert sorted(map(tuple, resumed.select(fresh.columns).collect()), key=str) == sorted(map(tuple, fresh.collect()), key=str)
+
+
 def test_catalogue_merge_is_order_free_and_idempotent(spark, sf_tiny):
     listing = tb.read_files(spark, sf_tiny)
     empty = spark.createDataFrame([], merges.CATALOGUE_SCHEMA)

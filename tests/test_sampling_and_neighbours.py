@@ -237,3 +237,15 @@ def test_per_recording_scores_match_brute_force(spark):
             assert row.rare_recall == pytest.approx(sum(l == p for l, p in rare) / len(rare))
         else:
             assert row.rare_recall is None
+
+
+def test_class_filter_reaches_the_scan(spark, sf_tiny):
+    plan = resampling._class(spark, sf_tiny, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(class_code,4.0)" in plan
+
+
+def test_wide_round_trip(spark, sf_tiny):
+    from beatline.sources import tables, wide
+    sheet = tables.read_beat_sheet(spark, sf_tiny)
+    back = wide.to_wide(wide.load_wide_beats(sheet)).select(sheet.columns)
+    assert sorted(map(str, back.collect())) == sorted(map(str, sheet.collect()))

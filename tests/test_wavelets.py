@@ -11,7 +11,11 @@ def test_round_trip_and_lengths(n):
     x = rng.normal(size=n) * 50 + 1000
     level = wv.max_level(n)
     coeffs = wv.wavedec(x, level)
-    assert all(len(c) == len(coeffs[-1]) // 1 or True for c in coeffs)
+    size = n
+    for detail in reversed(coeffs[1:]):  # each level halves the length, plus the filter's overlap
+        size = (size + 7) // 2
+        assert len(detail) == size
+    assert len(coeffs[0]) == size
     y = wv.waverec(coeffs)
     expected_len = n + 1 if (n % 2 == 1 and n >= 14) else n
     assert len(y) == expected_len
