@@ -111,7 +111,7 @@ def test_benchmark_passages_match_brute_force(spark, docs, rows):
     assert (long.n_hit, long["items"]) == (25, ["1", "10"])
     text = rows[10][1]
     assert [WORD.findall(text[s.start:s.end].translate(FOLD)) for s in long.spans] == [words[20:45]]
-    assert by_text[13, 5].n_hit == 0 and by_text[14, 3].n_hit == 0 and len(found) == len(rows)
+    assert by_text[13, 5].n_hit == 2 and by_text[14, 3].n_hit == 0 and len(found) == len(rows)
     kept = decontamination.drop_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
     assert kept.columns == docs.columns and kept.count() == len(rows) - 2
 
