@@ -61,7 +61,21 @@ def to_vector(beats: DataFrame, features: str = "features") -> DataFrame:
     return out
 
 
+def _nearest_multiple(x: Column, scale: float) -> Column:
+    """``x * scale`` as the nearest whole number, exact ties to even.
+
+    A product that ends in .5 may owe that to its own rounding.  Its error is exact
+    when ``x`` is multiplied in two halves, and its sign tells the nearer side.
+    """
+    product = x * scale
+    high = x * 134217729.0 - (x * 134217729.0 - x)  # the upper 26 bits of x
+    error = (high * scale - product) + (x - high) * scale
+    tie = F.abs(product - F.rint(product)) == 0.5
+    return (F.when(tie & (error > 0), product + 0.5)
+            .when(tie & (error < 0), product - 0.5).otherwise(F.rint(product)))
+
+
 def round_features(beats: DataFrame, digits: int = 5, features: str = "features") -> DataFrame:
-    """Round every feature to ``digits`` decimals, exact ties to even; NaN stays NaN."""
+    """Round every feature to the nearest multiple of ``10^-digits`` (at most 8), exact ties to even; NaN stays NaN."""
     scale = float(10 ** digits)
-    return beats.withColumn(features, F.transform(F.col(features), lambda x: F.rint(x * scale) / scale))
+    return beats.withColumn(features, F.transform(F.col(features), lambda x: _nearest_multiple(x, scale) / scale))
