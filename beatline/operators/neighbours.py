@@ -1,12 +1,13 @@
 """Euclidean neighbours within a class: exact k-nearest, all pairs, and LSH candidates.
 
-Exact search is blocked: the points of a class are hashed into blocks of
-about ``block_size`` points, every (query block, reference block) pair becomes
-one group, and each group computes exact distances in NumPy, keeping only
-the ``k`` best per query point (or every pair, for the all-pairs job).  No
-task holds more than two blocks, and only ``k`` rows per query and block
-leave a task, so the shuffle never carries all pairs.  A final per-point top-k
-over the block winners gives the exact answer.
+Exact search is blocked.  Points are projected onto one axis and cut into blocks
+of about ``block_size`` neighbouring projections.  Two points are never closer
+than their projections, so once a point knows ``k`` neighbours from its own
+block, it visits only the blocks within that distance.  Every (query block,
+reference block) pair becomes one group, which computes exact distances in NumPy
+and keeps the ``k`` best per query point (or every pair, for the all-pairs job).
+No task holds more than two blocks.  A final top-k per point gives the exact
+answer.
 
 Neighbours are other points at distance > 0 (identical vectors are never
 neighbours), ordered by distance with ties to the smaller ``neighbour_id``.
@@ -20,15 +21,19 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.feature import BucketedRandomProjectionLSH
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.functions.joins import broadcast_if_small
 from beatline.operators.sampling import uniform
+from beatline.session import stage
 
-DEFAULT_BLOCK_SIZE = 512
+DEFAULT_BLOCK_SIZE = 2048
+#: Points that choose the projection axis; the answer is exact with any axis.
+AXIS_SAMPLE = 1000
+BORDER_SAMPLE = 20
 PAIR_SCHEMA = "beat_id long, neighbour_id long, distance double"
-_QUERY_CHUNK = 64
+_CHUNK_VALUES = 1 << 23
 
 
 def _pairs_kernel(k: int | None, threshold: float):
@@ -43,9 +48,10 @@ def _pairs_kernel(k: int | None, threshold: float):
         qx = np.stack(q["features"].to_numpy()).astype(float)
         qid = q["beat_id"].to_numpy(dtype="int64")
         out_a, out_b, out_d = [], [], []
-        for start in range(0, len(qx), _QUERY_CHUNK):
-            chunk = qx[start:start + _QUERY_CHUNK]
-            ids = qid[start:start + _QUERY_CHUNK]
+        step = max(1, _CHUNK_VALUES // max(1, rx.size))
+        for start in range(0, len(qx), step):
+            chunk = qx[start:start + step]
+            ids = qid[start:start + step]
             dist = np.sqrt(((chunk[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
             for row, a in enumerate(ids):
                 d = dist[row]
@@ -63,16 +69,16 @@ def _pairs_kernel(k: int | None, threshold: float):
 
 
 def _block_pairs(points: DataFrame, block_size: int, k: int | None, threshold: float,
-                 group_cols: tuple[str, ...] = ()) -> DataFrame:
+                 group_cols: tuple[str, ...]) -> DataFrame:
     """Run the exact kernel over every (query block, reference block) pair of each group.
 
-    Without ``group_cols`` all points form one group.  Each group is cut into
+    Each group is cut into
     ``ceil(size / block_size)`` hash blocks, sized from a per-group count
     inside the plan, so a group holding a large share of the points is spread
     over many block pairs instead of landing in one task.
     """
-    keys = list(group_cols) or ["_g"]
-    grouped = points.select("beat_id", "features", *(group_cols or [F.lit(0).alias("_g")]))
+    keys = list(group_cols)
+    grouped = points.select("beat_id", "features", *keys)
     sizes = (grouped.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
              .select(*keys, F.greatest(F.lit(1).cast("long"),
                                        F.ceil(F.col("_n") / F.lit(block_size)).cast("long")).alias("_nb")))
@@ -88,6 +94,82 @@ def _block_pairs(points: DataFrame, block_size: int, k: int | None, threshold: f
             .applyInPandas(_pairs_kernel(k, threshold), PAIR_SCHEMA))
 
 
+class ProjectedBlocks:
+    """Points in blocks of about ``block_size`` that lie next to each other on one axis.
+
+    ``points`` adds ``at``, the projection, and ``block``.  Points that share a
+    projection, such as copies, are dealt to several blocks by a hash of their
+    id.  The driver holds one border and one number per block.
+    """
+
+    def __init__(self, points: DataFrame, block_size: int):
+        points = points.select("beat_id", "features").filter(~F.exists("features", lambda x: x.isNull() | F.isnan(x)))
+        points = stage(points, "neighbour-points")
+        n = points.count()
+        axis = self._axis(points, n)
+
+        @F.pandas_udf("double")
+        def project(features: pd.Series) -> pd.Series:
+            return pd.Series(np.stack(features.to_numpy()) @ axis if len(features) else [], dtype=float)
+
+        placed = stage(points.withColumn("at", project("features")), "neighbour-projections")
+        # About BORDER_SAMPLE sampled projections per block place its borders.
+        share = min(1.0, BORDER_SAMPLE / block_size)
+        sample = np.sort([r["at"] for r in placed.filter(uniform(19, F.col("beat_id")) < share).select("at").collect()])
+        per_block = max(1, round(block_size * share))
+        self.borders = np.unique(sample[per_block::per_block])
+        placed = placed.withColumn("_range", self._range(F.col("at")))
+        sizes = {r["_range"]: r["count"] for r in placed.groupBy("_range").count().collect()}
+        parts = [max(1, math.ceil(sizes.get(i, 0) / (2 * block_size))) for i in range(len(self.borders) + 1)]
+        self.first = np.concatenate([[0], np.cumsum(parts)])
+        first, last = self._blocks(F.col("_range"), F.col("_range"))
+        self.points = placed.withColumn("block", first + F.pmod(F.xxhash64("beat_id"), last - first + 1)).drop("_range")
+
+    @staticmethod
+    def _axis(points: DataFrame, n: int) -> np.ndarray:
+        """The unit vector along which a bounded sample spreads most."""
+        share = min(1.0, AXIS_SAMPLE / max(n, 1))
+        rows = points.filter(uniform(17, F.col("beat_id")) < share).select("features").limit(2 * AXIS_SAMPLE).collect()
+        if len(rows) < 2:
+            width = points.select(F.size("features").alias("n")).head()
+            return np.eye(1, width["n"] if width else 1)[0]
+        sample = np.array([r["features"] for r in rows], dtype=float)
+        return np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)[2][0]
+
+    def _range(self, value: Column) -> Column:
+        borders = self.borders
+
+        @F.pandas_udf("long")
+        def find(at: pd.Series) -> pd.Series:
+            return pd.Series(np.searchsorted(borders, at.to_numpy(), side="right"))
+        return find(value)
+
+    def _blocks(self, low: Column, high: Column) -> tuple[Column, Column]:
+        """The first and the last block of the ranges ``low`` to ``high``."""
+        first = self.first
+
+        @F.pandas_udf("long")
+        def begin(i: pd.Series) -> pd.Series:
+            return pd.Series(first[i.to_numpy()])
+        return begin(low), begin(high + 1) - 1
+
+    def visits(self, radius: Column) -> DataFrame:
+        """One row per point and block that may hold a point within ``radius`` of it: adds ``other``."""
+        reach = radius * (1 + 1e-9) + 1e-9
+        ranged = self.points.withColumn("_low", self._range(F.col("at") - reach)).withColumn("_high", self._range(F.col("at") + reach))
+        first, last = self._blocks(F.col("_low"), F.col("_high"))
+        return (ranged.withColumn("_first", first).withColumn("_last", last)
+                .withColumn("other", F.explode(F.sequence("_first", "_last"))).drop("_low", "_high", "_first", "_last"))
+
+    def compare(self, visits: DataFrame, k: int | None, threshold: float = math.inf) -> DataFrame:
+        """Exact distances between the points of ``visits`` and those of the blocks they visit."""
+        met = visits.select("block", "other").distinct()
+        refs = (self.points.select("beat_id", "features", F.col("block").alias("other"))
+                .join(met, "other").select("block", "other", "beat_id", "features", F.lit(1).alias("_role")))
+        return (visits.select("block", "other", "beat_id", "features", F.lit(0).alias("_role")).unionByName(refs)
+                .groupBy("block", "other").applyInPandas(_pairs_kernel(k, threshold), PAIR_SCHEMA))
+
+
 def class_points(beats: DataFrame, label: int) -> DataFrame:
     """``(beat_id, features)`` of one class; one row per beat_id is expected."""
     return beats.filter(F.col("label") == label).select("beat_id", "features")
@@ -103,13 +185,20 @@ def rank_neighbours(pairs: DataFrame, k: int) -> DataFrame:
 
 def nearest_k(points: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Exact ``k`` nearest other points: ``(beat_id, rank, neighbour_id, distance)``."""
-    return rank_neighbours(_block_pairs(points, block_size, k, math.inf), k)
+    blocks = ProjectedBlocks(points, block_size)
+    near = stage(blocks.compare(blocks.points.withColumn("other", F.col("block")), k), "neighbours-in-block")
+    bounds = near.groupBy("beat_id").agg(F.when(F.count("*") >= k, F.max("distance")).alias("bound"))
+    blocks.points = stage(blocks.points.join(bounds, "beat_id", "left")
+                          .withColumn("bound", F.coalesce("bound", F.lit(math.inf))), "neighbour-bounds")
+    far = blocks.compare(blocks.visits(F.col("bound")).filter("other != block"), k)
+    return rank_neighbours(near.unionByName(far), k)
 
 
 def pair_distances(points: DataFrame, threshold: float = math.inf,
                    block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Every ordered pair of distinct points with ``0 < distance <= threshold``."""
-    return _block_pairs(points, block_size, None, threshold)
+    blocks = ProjectedBlocks(points, block_size)
+    return blocks.compare(blocks.visits(F.lit(threshold)), None, threshold)
 
 
 def lsh_neighbours(points: DataFrame, k: int = 10, bucket_length: float = 80.0,
@@ -142,7 +231,3 @@ def pick_neighbour(knn: DataFrame, seed: int = 1) -> DataFrame:
     return (knn.groupBy("beat_id")
             .agg(F.max_by(F.struct("neighbour_id", "distance"), u).alias("_n"))
             .select("beat_id", "_n.neighbour_id", "_n.distance"))
-
-
-def vectors_to_arrays(df: DataFrame, col: str = "features") -> DataFrame:
-    return df.withColumn(col, vector_to_array(F.col(col)))

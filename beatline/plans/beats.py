@@ -130,10 +130,6 @@ def first_beat_job(spark: SparkSession, tables_dir: str, w: int = W) -> DataFram
     return bt.first_beat(beat_table(files, samples, lines, w))
 
 
-def all_classes(spark: SparkSession) -> DataFrame:
-    return all_labels_frame(spark)
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).  SERIES_SQL extends the landing steps with record
 # lengths, the denoised length ``m``, flatness and the gap-filled series.

@@ -1,5 +1,6 @@
 import math
 import os
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from beatline.operators import oversampling as ov
 from beatline.operators import sampling as sp
 from beatline.plans import resampling
 from beatline.sources import tables as tb
-from beatline.sources.wide import clean_beats
+from beatline.sources.wide import clean_beats, round_features
 
 
 def _beats(spark, n_per_class, dim=6, seed=0):
@@ -91,6 +92,28 @@ def test_nearest_k_matches_brute_force_across_blocks(spark):
     assert len(as_set) == 41 * 40 - 2
 
 
+def test_far_blocks_are_skipped_and_the_answer_stays_exact(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, 4, [float(v) for v in rng.normal(20 * (i % 10), 1.0, 6)]) for i in range(400)]
+    rows += [(1000 + i, 4, [7.0] * 6) for i in range(90)]  # copies fill more than one block
+    points = nb.class_points(spark.createDataFrame(rows, "beat_id long, label int, features array<double>"), 4)
+    got = {}
+    for r in sorted(nb.nearest_k(points, 5, 40).collect(), key=lambda r: (r.beat_id, r.rank)):
+        got.setdefault(r.beat_id, []).append(r.neighbour_id)
+    assert got == _brute_knn({r[0]: r[2] for r in rows}, 5)
+
+    blocks = nb.ProjectedBlocks(points, 40)
+    n_blocks = int(blocks.first[-1])
+    visited = blocks.visits(F.lit(8.0)).select("block", "other").distinct().count()
+    assert n_blocks >= 10 and visited < n_blocks ** 2 / 3
+
+
+def test_neighbours_of_few_or_no_points(spark):
+    none = spark.createDataFrame([], "beat_id long, features array<double>")
+    one = spark.createDataFrame([(1, [0.0, 1.0])], "beat_id long, features array<double>")
+    assert nb.nearest_k(none, 3).count() == 0 and nb.nearest_k(one, 3).count() == 0
+
+
 def test_lsh_candidates_are_true_pairs_with_good_recall(spark):
     beats = _beats(spark, {4: 60}, dim=8, seed=5)
     points = nb.class_points(beats, 4)
@@ -193,6 +216,14 @@ def test_rebalance_counts_on_export(spark, sf_small):
         resampling.rebalance(beats, majority_target=n0 + 1)
 
 
+def test_rounding_takes_the_nearer_multiple(spark):
+    rng = np.random.default_rng(2)
+    halves = (rng.integers(-300_000, 300_000, 3000) + 0.5) / 1e5
+    values = [0.556815, -0.556815, 0.5, 0.0, *halves.tolist(), *np.nextafter(halves, 9).tolist()]
+    got = round_features(spark.createDataFrame([(values,)], "features array<double>")).head()["features"]
+    assert got == [round(Fraction(v) * 10 ** 5) / 1e5 for v in values]  # exact fractions, ties to even
+
+
 def test_metrics_example(spark):
     scored = spark.createDataFrame([(0, 0), (0, 1), (1, 1), (1, 1)], "label int, prediction int")
     conf = mt.confusion_counts(scored)
