@@ -197,8 +197,7 @@ def nearest_k(points: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_SI
 def pair_distances(points: DataFrame, threshold: float = math.inf,
                    block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Every ordered pair of distinct points with ``0 < distance <= threshold``."""
-    blocks = ProjectedBlocks(points, block_size)
-    return blocks.compare(blocks.visits(F.lit(threshold)), None, threshold)
+    return _block_pairs(points.withColumn("_all", F.lit(0)), block_size, None, threshold, ("_all",))
 
 
 def lsh_neighbours(points: DataFrame, k: int = 10, bucket_length: float = 80.0,
