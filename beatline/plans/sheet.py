@@ -115,9 +115,15 @@ SELECT beat_id, CAST(class_code AS INTEGER) AS label, {SAMPLES_LIST_SQL} AS feat
 
 SELECT_CLASS_SQL = LOAD_WIDE_BEATS_SQL + " WHERE class_code = 4"
 
+# A product that ends in .5 is settled by its own rounding error, as the exact value would be.
+_PRODUCT_SQL, _HIGH_SQL = "(x * 1e5)", "(x * 134217729e0 - (x * 134217729e0 - x))"
+_ERROR_SQL = f"(({_HIGH_SQL} * 1e5 - {_PRODUCT_SQL}) + (x - {_HIGH_SQL}) * 1e5)"
+NEAREST_SQL = f"""CASE WHEN abs({_PRODUCT_SQL} - round_even({_PRODUCT_SQL}, 0)) = 0.5 AND {_ERROR_SQL} <> 0
+  THEN ({_PRODUCT_SQL} + 0.5 * sign({_ERROR_SQL})) / 1e5 ELSE round_even(x, 5) END"""
+
 ROUND_FEATURES_SQL = f"""
 SELECT beat_id, CAST(class_code AS INTEGER) AS label,
-       list_transform({SAMPLES_LIST_SQL}, lambda x: round_even(x, 5)) AS features
+       list_transform({SAMPLES_LIST_SQL}, lambda x: {NEAREST_SQL}) AS features
 FROM beat_sheet
 """
 
