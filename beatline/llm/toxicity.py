@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,9 @@ LEXICON_TERMS = 5_000
 MIN_DOCUMENTS = 3
 FOLDS = 2
 
+#: Words whose terms a task keeps at hand, since few words make up most of any text.
+REMEMBERED_WORDS = 1 << 17
+
 #: Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = frozenset(w.encode() for w in (
     "you your yours yourself u ur du dich dir dein deine ihr euch euer tu toi ton ta tes vous votre vos tú ti tuyo usted ustedes vosotros vuestro").split())
@@ -70,8 +74,9 @@ class Lexicon:
     def __init__(self, terms: dict[bytes, float]):
         self.terms = terms
         self.heads = {t.removesuffix(b"*")[:4] for t in terms}
+        self.evidence = lru_cache(REMEMBERED_WORDS)(self._evidence)
 
-    def evidence(self, word: bytes) -> float:
+    def _evidence(self, word: bytes) -> float:
         if word[:4] not in self.heads:
             return 0.0
         return max(self.terms.get(t, 0.0) for t in terms_of(word))
@@ -79,9 +84,11 @@ class Lexicon:
 
 def text_features(text: bytes, obfuscated: int, lexicon: Lexicon) -> list[float]:
     words = words_of(text)
-    heads, n, size = lexicon.heads, max(1, len(words)), max(1, len(text))
-    hits = [(k, e) for k, w in enumerate(words) if w[:4] in heads and (e := lexicon.evidence(w)) > 0]
-    addressed = [k for k, w in enumerate(words) if w in SECOND_PERSON]
+    n, size, different = max(1, len(words)), max(1, len(text)), set(words)
+    # Most texts hold few marked words, so each word is judged once and places are looked up only where needed.
+    marked = {w: e for w in different if (e := lexicon.evidence(w)) > 0}
+    hits = [(k, marked[w]) for k, w in enumerate(words) if w in marked] if marked else []
+    addressed = [] if SECOND_PERSON.isdisjoint(different) else [k for k, w in enumerate(words) if w in SECOND_PERSON]
     near = 0
     if hits and addressed:
         at = np.array(addressed)
@@ -133,14 +140,13 @@ def _term_counts(examples: DataFrame, only: set[bytes] | None = None) -> DataFra
 
     def counted(batches):
         wanted = shared.value
-        heads = None if wanted is None else {t.removesuffix(b"*")[:4] for t in wanted}
+        counted_terms = lru_cache(REMEMBERED_WORDS)(lambda word: tuple(t for t in terms_of(word) if wanted is None or t in wanted))
         counts: Counter = Counter()
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             for i, cell in enumerate(batch.column("cell").to_pylist()):
                 words = set(words_of(data[offsets[i]:offsets[i + 1]].tobytes()))
-                terms = {t for w in words if heads is None or w[:4] in heads for t in terms_of(w)}
-                counts.update((t, cell) for t in (terms if wanted is None else terms & wanted))
+                counts.update((t, cell) for t in {t for w in words for t in counted_terms(w)})
                 if len(counts) > 200_000:
                     yield flushed(counts)
                     counts.clear()
