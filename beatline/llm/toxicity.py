@@ -72,14 +72,18 @@ class Lexicon:
     """Terms with the evidence that they mark toxic texts."""
 
     def __init__(self, terms: dict[bytes, float]):
-        self.terms = terms
-        self.heads = {t.removesuffix(b"*")[:4] for t in terms}
+        self.whole = {t: e for t, e in terms.items() if not t.endswith(b"*")}
+        self.beginnings = {t[:-1]: e for t, e in terms.items() if t.endswith(b"*")}
+        self.lengths = sorted({len(t) for t in self.beginnings})
         self.evidence = lru_cache(REMEMBERED_WORDS)(self._evidence)
 
     def _evidence(self, word: bytes) -> float:
-        if word[:4] not in self.heads:
-            return 0.0
-        return max(self.terms.get(t, 0.0) for t in terms_of(word))
+        best = self.whole.get(word, 0.0)
+        for k in self.lengths:
+            if k >= len(word):
+                break
+            best = max(best, self.beginnings.get(word[:k], 0.0))
+        return best
 
 
 def text_features(text: bytes, obfuscated: int, lexicon: Lexicon) -> list[float]:
