@@ -89,8 +89,18 @@ def cut_windows(series: DataFrame, annotations: DataFrame, w: int = DEFAULT_HALF
             .drop("block", "_offset", "vals"))
 
 
-def first_beat(beats: DataFrame) -> DataFrame:
-    """The beat with the smallest ``pos`` per record, ties to the smallest ``line_no``."""
-    cols = [c for c in beats.columns if c != "record_name"]
+def first_annotation(annotations: DataFrame) -> DataFrame:
+    """The annotation with the smallest ``pos`` per record, ties to the smallest ``line_no``."""
+    cols = [c for c in annotations.columns if c != "record_name"]
     best = F.min_by(F.struct(*cols), F.struct("pos", "line_no"))
-    return beats.groupBy("record_name").agg(best.alias("_b")).select("record_name", "_b.*")
+    return annotations.groupBy("record_name").agg(best.alias("_b")).select("record_name", "_b.*")
+
+
+def cut_single_windows(series: DataFrame, annotations: DataFrame, w: int = DEFAULT_HALF_WINDOW,
+                       value_col: str = "value", out_col: str = "features") -> DataFrame:
+    """As :func:`cut_windows`, for at most one annotation per record: only samples inside its window are shuffled."""
+    inside = (F.col("sample_idx") >= F.col("pos") - w) & (F.col("sample_idx") < F.col("pos") + w)
+    points = F.sort_array(F.collect_list(F.struct("sample_idx", F.col(value_col).alias("_v"))))
+    return (series.select("record_name", "sample_idx", value_col).join(annotations, "record_name").filter(inside)
+            .groupBy(*annotations.columns).agg(points.alias("_pts"))
+            .select(*annotations.columns, F.transform("_pts", lambda p: p["_v"]).alias(out_col)))

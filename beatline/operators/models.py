@@ -13,10 +13,11 @@ from pyspark.ml.classification import (DecisionTreeClassificationModel, Decision
                                        MultilayerPerceptronClassifier, RandomForestClassificationModel,
                                        RandomForestClassifier)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatline.functions.classes import N_CLASSES
+from beatline.session import path_exists
 from beatline.sources.wide import N_SAMPLES, to_vector
 
 # Settings of the beat network: one sigmoid hidden layer of 140 units between
@@ -72,6 +73,11 @@ def save(model, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a complete model: its data are written last and marked when done."""
+    return path_exists(spark, f"{path}/data/_SUCCESS")
+
+
 def load(kind: str, path: str, session=None):
     """Load a saved model of ``kind``, optionally through a given session."""
     reader = MODEL_CLASSES[kind].read()

@@ -103,10 +103,13 @@ def beat_table(files: DataFrame, samples: DataFrame, lines: DataFrame, w: int =
     Windows are cut from the denoised, z-scored series; flat records give none.
     """
     ann = usable_annotations(files, samples, lines, w).select("record_name", "line_no", "pos", "label")
+    return bt.cut_windows(clean_series(files, samples, ratio), ann, w, value_col="value", out_col="features")
+
+
+def clean_series(files: DataFrame, samples: DataFrame, ratio: float = wv.DEFAULT_RATIO) -> DataFrame:
+    """Denoised, z-scored series ``(record_name, sample_idx, value)`` from raw lines."""
     series = stage(record_series(files, samples), "series")
-    clean = wv.denoise(series, ratio).select(
-        "record_name", "sample_idx", F.col("z").alias("value"))
-    return bt.cut_windows(clean, ann, w, value_col="value", out_col="features")
+    return wv.denoise(series, ratio).select("record_name", "sample_idx", F.col("z").alias("value"))
 
 
 def build_beat_dataset_job(spark: SparkSession, tables_dir: str, w: int = W,
@@ -125,9 +128,13 @@ def build_beat_dataset_job(spark: SparkSession, tables_dir: str, w: int = W,
 
 
 def first_beat_job(spark: SparkSession, tables_dir: str, w: int = W) -> DataFrame:
-    """The first usable beat of every record, the example beat shown per recording."""
+    """The first usable beat of every record, the example beat shown per recording.
+
+    The annotation is chosen first, so only one window per record is cut.
+    """
     files, samples, lines = _inputs(spark, tables_dir)
-    return bt.first_beat(beat_table(files, samples, lines, w))
+    ann = usable_annotations(files, samples, lines, w).select("record_name", "line_no", "pos", "label")
+    return bt.cut_single_windows(clean_series(files, samples), small_side(bt.first_annotation(ann), "first_annotations"), w)
 
 
 # ---------------------------------------------------------------------------

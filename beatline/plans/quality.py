@@ -15,6 +15,7 @@ from beatline.functions.joins import broadcast_if_small
 from beatline.operators import beats as bt
 from beatline.plans.beats import SERIES_SQL
 from beatline.plans.landing import FILES_SQL
+from beatline.session import stage
 from beatline.sources import files as fl
 from beatline.sources import lines as ln
 from beatline.sources import tables as tb
@@ -39,20 +40,17 @@ def sample_sequence_check_job(spark: SparkSession, tables_dir: str) -> DataFrame
         F.max("sample_no").alias("max_sample_no"),
         F.count_if(~F.col("sample_no").eqNullSafe(F.col("line_no") - 2)).alias("mismatched"))
     present = per_line.select("file_id", "sample_no").filter(F.col("sample_no") >= 0).distinct()
-    maxes = summary.select("file_id", "max_sample_no")
-    n_present = (present.join(maxes, "file_id").filter(F.col("sample_no") <= F.col("max_sample_no"))
-                 .groupBy("file_id").agg(F.count(F.lit(1)).alias("n_present")))
-    # The smallest missing number is 0 or follows a present number.
-    candidates = (present.select("file_id", (F.col("sample_no") + 1).alias("sample_no"))
-                  .unionByName(maxes.select("file_id", F.lit(0).cast("long").alias("sample_no"))))
-    first_missing = (candidates.join(present, ["file_id", "sample_no"], "left_anti")
-                     .join(maxes, "file_id").filter(F.col("sample_no") <= F.col("max_sample_no"))
-                     .groupBy("file_id").agg(F.min("sample_no").alias("first_missing")))
-    return (summary.join(n_present, "file_id", "left").join(first_missing, "file_id", "left")
+    n_present = present.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_present"), F.min("sample_no").alias("lowest"))
+    # The smallest missing number is 0 or follows a present number; past the largest number nothing is missing.
+    gaps = (present.select("file_id", (F.col("sample_no") + 1).alias("sample_no"))
+            .join(present, ["file_id", "sample_no"], "left_anti")
+            .groupBy("file_id").agg(F.min("sample_no").alias("gap")))
+    first_missing = F.when(F.col("lowest") > 0, F.lit(0).cast("long")).when(F.col("gap") <= F.col("max_sample_no"), F.col("gap"))
+    return (summary.join(n_present, "file_id", "left").join(gaps, "file_id", "left")
             .select("record_name", "n_lines", "copies", "max_sample_no",
                     F.coalesce(F.col("max_sample_no") + 1 - F.coalesce("n_present", F.lit(0)),
                                F.lit(0)).cast("long").alias("missing"),
-                    "first_missing", "mismatched"))
+                    first_missing.alias("first_missing"), "mismatched"))
 
 
 def late_chunk_report_job(spark: SparkSession, tables_dir: str,
@@ -92,12 +90,12 @@ def recording_quality_report_job(spark: SparkSession, tables_dir: str, w: int =
     files = tb.read_files(spark, tables_dir)
     samples = tb.read_samples(spark, tables_dir)
     lines = ln.signal_lines(files, samples)
-    lengths = bt.record_lengths(files, samples)
+    lengths = stage(bt.record_lengths(files, samples), "record_lengths")
     per_record = lines.groupBy("record_name").agg(
         F.countDistinct(F.when(F.col("sample_no") >= 0, F.col("sample_no"))).alias("n_present"),
         F.count_if(~F.col("valid")).alias("invalid"))
     ann = (ln.classified_annotations(files, tb.read_annotation_lines(spark, tables_dir))
-           .join(lengths.select("record_name", "n", "m", "flat"), "record_name")
+           .join(broadcast_if_small(lengths), "record_name")
            .groupBy("record_name")
            .agg(F.count(F.lit(1)).alias("classified"),
                 F.count_if(bt.within_bounds(F.col("pos"), F.col("m"), w) & ~F.col("flat")).alias("usable"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from beatline.operators import wavelets as wv
 from beatline.operators.beats import record_lengths
 from beatline.operators.series import record_series, zscore
-from beatline.plans.beats import SERIES_SQL
+from beatline.plans.beats import SERIES_SQL, clean_series
 from beatline.session import new_output_path, stage
 from beatline.sources import tables as tb
 
@@ -50,17 +50,11 @@ def zscore_signals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zscore(_series(spark, tables_dir), "x")
 
 
-def clean_series(spark: SparkSession, tables_dir: str, ratio: float = wv.DEFAULT_RATIO) -> DataFrame:
-    """Denoised, z-scored series ``(record_name, sample_idx, value)``, lazily."""
-    return wv.denoise(_series(spark, tables_dir), ratio).select(
-        "record_name", "sample_idx", F.col("z").alias("value"))
-
-
 def denoise_and_normalise_job(spark: SparkSession, tables_dir: str, ratio: float = wv.DEFAULT_RATIO,
                               out_path: str | None = None) -> DataFrame:
     """Write and return the clean series table, the input of beat cutting."""
     path = out_path or new_output_path(spark, "clean_series")
-    clean_series(spark, tables_dir, ratio).write.mode("overwrite").parquet(path)
+    clean_series(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir), ratio).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -19,7 +19,7 @@ from beatline.operators import models as md
 from beatline.operators import sampling as sp
 from beatline.plans.beats import beat_table
 from beatline.plans.resampling import rebalance
-from beatline.session import cut_lineage, new_output_path, path_exists, work_dir
+from beatline.session import cut_lineage, new_output_path, work_dir
 from beatline.sources import tables as tb
 from beatline.sources.wide import N_SAMPLES, clean_beats, has_nan, load_wide_beats
 
@@ -76,7 +76,7 @@ def train_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def saved_sheet_model(spark: SparkSession, tables_dir: str):
     """The network saved by :func:`train_beat_on_sheet_job`, trained first if absent."""
     path = model_dir(spark, "mlp", tables_dir)
-    if not path_exists(spark, f"{path}/metadata"):
+    if not md.is_saved(spark, path):
         _fit_and_score(spark, tables_dir, "mlp", save_as=path)
     return md.load("mlp", path)
 
@@ -202,7 +202,7 @@ def train_beat_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str
 def saved_raw_model(spark: SparkSession, tables_dir: str):
     """The network saved by :func:`train_beat_classifier_job`, trained first if absent."""
     path = model_dir(spark, "raw_mlp", tables_dir)
-    if not path_exists(spark, f"{path}/metadata"):
+    if not md.is_saved(spark, path):
         train_beat_classifier_job(spark, tables_dir)
     return md.load("mlp", path)
 

@@ -78,15 +78,18 @@ def with_record_names(staged: DataFrame, listed: DataFrame) -> DataFrame:
 
 def staged_signal_lines(staged: DataFrame) -> DataFrame:
     """One row per ``(record_name, line_no)``: earliest arrival, parsed leads and validity."""
-    return (staged.groupBy("record_name", "line_no")
-            .agg(earliest_copy().alias("_c"))
-            .select("record_name", "line_no", "_c.sample_no", "_c.lead_1", "_c.lead_2",
-                    F.col("_c.received_at").alias("first_received_at"))
-            .select("record_name", "line_no", "sample_no",
-                    integer_text_value(F.col("lead_1")).alias("lead_1_value"),
-                    integer_text_value(F.col("lead_2")).alias("lead_2_value"),
-                    "first_received_at",
-                    integer_text_value(F.col("lead_1")).isNotNull().alias("valid")))
+    return with_parsed_leads(staged.groupBy("record_name", "line_no")
+                             .agg(earliest_copy().alias("_c"))
+                             .select("record_name", "line_no", "_c.sample_no", "_c.lead_1", "_c.lead_2", "_c.received_at"))
+
+
+def with_parsed_leads(lines: DataFrame) -> DataFrame:
+    """Signal lines that are already unique, with parsed leads and validity."""
+    return lines.select("record_name", "line_no", "sample_no",
+                        integer_text_value(F.col("lead_1")).alias("lead_1_value"),
+                        integer_text_value(F.col("lead_2")).alias("lead_2_value"),
+                        F.col("received_at").alias("first_received_at"),
+                        integer_text_value(F.col("lead_1")).isNotNull().alias("valid"))
 
 
 def stream_ingest_samples_job(spark: SparkSession, tables_dir: str, root: str | None = None,

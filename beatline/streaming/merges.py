@@ -24,7 +24,7 @@ from beatline.session import cut_lineage, new_output_path, path_exists
 from beatline.sources import files as fl
 from beatline.sources import tables as tb
 from beatline.plans.landing import FILES_SQL
-from beatline.streaming.ingest import (STREAM_INGEST_SAMPLES_SQL, annotation_line_stream, staged_signal_lines)
+from beatline.streaming.ingest import (STREAM_INGEST_SAMPLES_SQL, annotation_line_stream, with_parsed_leads)
 
 LINE_BLOCK = 1 << 20
 MICROS_PER_DAY = 86_400_000_000
@@ -82,7 +82,7 @@ def merge_late_chunks_job(spark: SparkSession, tables_dir: str, staged_path: str
     days = [r[0] for r in arrivals.select("day").distinct().orderBy("day").collect()]
     for day in days:
         merge_signal_batch(spark, staged_path, arrivals.filter(F.col("day") == day))
-    return staged_signal_lines(spark.read.schema(STAGED_SIGNAL_SCHEMA).parquet(staged_path).drop("block"))
+    return with_parsed_leads(spark.read.schema(STAGED_SIGNAL_SCHEMA).parquet(staged_path))
 
 
 # ---------------------------------------------------------------------------

@@ -50,6 +50,9 @@ def test_warm_start_continues_from_weights(spark):
     continued = md.continue_training(model, beats.filter("beat_id >= 120"))
     assert list(continued.getLayers()) == [12, 6, 3]
     assert len(continued.weights) == len(model.weights)
+    # Without further steps, the network keeps the weights that it started from.
+    unmoved = md.mlp_estimator([12, 6, 3], initial_weights=model.weights).setMaxIter(1).setSolver("gd").setStepSize(1e-12)
+    assert np.allclose(unmoved.fit(md.to_vector(beats.select("label", "features"))).weights.toArray(), model.weights.toArray(), atol=1e-9)
 
 
 def test_sheet_split_has_no_leak(spark, sf_small):
