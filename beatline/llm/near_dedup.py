@@ -2,8 +2,10 @@
 
 Every shingle of five words owns a region as tall as its weight.  Darts with hashed
 heights, ranks and coordinates fall on it; a signature keeps the earliest dart per
-coordinate.  Texts that agree in a whole band of coordinates meet in a bucket, are
-compared exactly by their shingles, and linked texts form a class.
+coordinate.  Texts that agree in a whole band of coordinates meet in a bucket, and
+linked texts form a class.  All members of a bucket are compared with its leader
+first, exactly by their shingles.  Where that leaves a bucket in several classes, its
+members are joined on their rarest shingles, which finds every link between classes.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.llm.grouping import small, with_group_summary
@@ -161,6 +163,49 @@ def _similar(pairs: DataFrame, threshold: float) -> DataFrame:
     return pairs.select("a", "b", "set_a", "set_b").mapInArrow(checked, "a long, b long")
 
 
+def _shingle_rows(sets: DataFrame) -> DataFrame:
+    """One row per shingle of (node, label, set) rows, with the ``size`` of its set."""
+    def spread(batches):
+        for batch in batches:
+            data, offsets = utf8(batch.column("set"))
+            node, label = batch.column("node").to_numpy(), batch.column("label").to_numpy()
+            for i, j in slices(offsets):
+                size = np.diff(offsets[i:j + 1]) // 8
+                columns = [np.repeat(x, size) for x in (node[i:j], label[i:j], size)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*columns, np.frombuffer(data[offsets[i]:offsets[j]].tobytes(), np.int64))],
+                                                 names=["node", "label", "size", "shingle"])
+    return sets.select("node", "label", "set").mapInArrow(spread, "node long, label long, size long, shingle long")
+
+
+def pairs_across(sets: DataFrame, threshold: float) -> DataFrame:
+    """The (a, b) of (node, label, set) rows that have different labels and may reach ``threshold``; no pair that does is left out.
+
+    Shingles are put in one order, the rarest first.  Sets as similar as that share
+    one among the first of both: the larger set may miss ``1 - threshold`` of its
+    shingles, the smaller one only ``(1 - threshold) / (1 + threshold)``.  In a family
+    of texts that resemble each other less, the smaller set's share holds only what
+    is its own, so the family is not paired with itself.
+    """
+    rows = stage(_shingle_rows(sets), "near-shingles")
+    # Shingles of one label come first in the order, since they join nothing.
+    shared = (rows.groupBy("shingle", "label").agg(F.count("*").alias("n"))
+              .groupBy("shingle").agg(F.sum("n").alias("found"), F.count("*").alias("labels"), F.max_by("label", "n").alias("main"))
+              .filter("labels > 1").drop("labels"))
+    own = Window.partitionBy("node")
+    place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("found", "shingle"))
+    first = lambda share: F.col("place") <= F.floor(F.col("size") * share + 1e-6) + 1
+    ranked = stage(rows.join(small(stage(shared, "near-shared")), "shingle").withColumn("place", place)
+                   .filter(first(1 - threshold)).withColumn("short", first((1 - threshold) / (1 + threshold)))
+                   .select("shingle", "node", "label", "size", "short", (F.col("label") != F.col("main")).alias("apart")), "near-prefixes")
+    smaller = ranked.filter("short").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "label", "size", "apart")])
+    larger = ranked.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "label", "size", "apart")])
+    fits = (F.col("label_a") != F.col("label_b")) & (F.col("size_a") <= F.col("size_b")) & (F.col("size_a") >= F.col("size_b") * threshold - 1e-6)
+    # A shingle's most frequent label is never joined with itself, however many texts it has.
+    met = [a.join(b, "shingle").filter(fits).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+           for a, b in ((smaller.filter("apart_a"), larger), (smaller.filter("not apart_a"), larger.filter("apart_b")))]
+    return met[0].unionByName(met[1]).distinct()
+
+
 def connected(links: DataFrame) -> DataFrame:
     """(node, label) for every node of the undirected (a, b) links; nodes share a label if a chain of links joins them.
 
@@ -209,13 +254,21 @@ def near_classes(documents: DataFrame, threshold: float = SIMILARITY, id_col: st
                              {"members": F.sum("n"), **{f"lead{k}": F.min(f"_p{k}") for k in range(LEADERS)}})
     # Which of the orders a bucket follows depends on its key.
     leader = F.array(*[F.col(f"lead{k}.node") for k in range(LEADERS)])[F.pmod("bucket", F.lit(LEADERS)).cast("int")]
-    pairs = stage(met.filter("members > 1").select(F.col("node").alias("a"), leader.alias("b")).filter("a != b").distinct(), "near-pairs")
+    held = stage(met.filter("members > 1").select("node", "bucket", leader.alias("leader")), "near-buckets")
+    pairs = stage(held.select(F.col("node").alias("a"), F.col("leader").alias("b")).filter("a != b").distinct(), "near-pairs")
 
     involved = small(stage(pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct(), "near-involved"))
     sets = stage(_shingle_sets(texts.select("key", "text").join(involved, "key", "left_semi"), width).dropDuplicates(["key"]), "near-sets")
-    compared = (pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
-                .join(sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b"))
-    labels = connected(_similar(compared, threshold))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return _similar(pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
+                        .join(sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b"), threshold)
+
+    to_leaders = stage(links(pairs), "near-links")
+    labels = connected(to_leaders)
+    across = stage(links(pairs_across(_unsettled(held, labels, sets), threshold)), "near-links")
+    if across.head(1):
+        labels = connected(to_leaders.unionByName(across))
 
     classed = (node.select("signature", "node").join(labels, "node", "left")
                .select("signature", F.coalesce("label", "node").alias("class")))
@@ -223,6 +276,16 @@ def near_classes(documents: DataFrame, threshold: float = SIMILARITY, id_col: st
     return _summarised(ids, signed.select("key", "signature").distinct(), classed).withColumnRenamed("id", id_col)
 
 
+def _unsettled(held: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
+    """(node, label, set) of all members of the (node, bucket, leader) buckets that hold more than one label."""
+    label = lambda name: small(labels.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label")))
+    labelled = stage(held.join(label("node"), "node", "left").join(label("leader"), "leader", "left")
+                     .select("node", "bucket", F.coalesce("node_label", "node").alias("label"), F.coalesce("leader_label", "leader").alias("lead")), "near-labels")
+    mixed = small(stage(labelled.filter("label != lead").select("bucket").distinct(), "near-mixed"))
+    members = stage(labelled.join(mixed, "bucket", "left_semi").select("node", "label").distinct(), "near-unsettled")
+    return sets.withColumnRenamed("key", "node").join(small(members), "node")
+
+
 def _summarised(ids: DataFrame, signed: DataFrame, classed: DataFrame) -> DataFrame:
     rows = stage(ids.join(signed, "key").join(classed, "signature").select("id", "key", "class", F.monotonically_increasing_id().alias("row_no")), "near-classes")
     grouped = with_group_summary(rows, ["class"], "row_no", {"n": F.count("*"), "first": F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row_no"))},

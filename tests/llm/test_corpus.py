@@ -88,6 +88,14 @@ def test_near_copies(docs, rows):
     assert kept.count() == sum(r.kept for r in got) == len({r.class_id for r in got if r.class_id is not None}) + 1
 
 
+def test_near_copies_within_a_family_of_templated_texts(spark):
+    # All texts share 264 words and resemble each other at 0.78; texts 2k and 2k + 1 share 6 more words, which makes 0.82.
+    template = prose(20, 264)
+    rows = [(k, f"{template} {' '.join(f'pair{k // 2}x{i}' for i in range(6))} {' '.join(f'own{k}x{i}' for i in range(30))}") for k in range(200)]
+    got = near_dedup.near_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in got} == {k: k - k % 2 for k in range(200)}
+
+
 def test_dart_signatures_estimate_weighted_similarity():
     pick = np.random.default_rng(3)
     elements = pick.integers(0, 2 ** 63, 300).astype(np.uint64)
