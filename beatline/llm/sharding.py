@@ -57,17 +57,27 @@ def assign_shards(df: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_id
     """Add ``shard``, ``shard_bytes``, ``shard_rows`` and ``over_limit`` to every row of ``df``.
 
     A row weighs the UTF-8 bytes of its text; null and empty texts weigh nothing.
-    Rows are hashed by id and text, so rows without an id spread as well; rows
-    that repeat both share a shard.  Columns of ``df`` with the names of the
+    Rows are hashed by id and text, so rows without an id spread as well.  Rows
+    that repeat both share a shard unless they exceed the limit together; then
+    each is hashed with a number of its own.  Columns of ``df`` with the names of the
     result are replaced.  An empty table gives an empty result.
     """
     added = ["shard", "shard_bytes", "shard_rows", "over_limit"]
     row_hash = F.xxhash64(F.col(id_col), F.col(text_col))
     sizes = stage(df.select(row_hash.alias("hash"), F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes")), "shard-sizes")
     directory = stage(build_directory(sizes, limit), "shard-directory")
+    out = df.drop(*added).withColumn("_hash", row_hash)
+    if directory.filter("over_limit and shard_rows > 1").head(1):
+        crowded = sizes.groupBy("hash").agg(F.sum("bytes").alias("bytes"), F.count("*").alias("rows")).filter((F.col("bytes") > limit) & (F.col("rows") > 1))
+        crowded = small(stage(crowded.select(F.col("hash").alias("_hash")), "shard-repeated"))
+        # Written once, so that a row has the same number here and in the directory.
+        numbered = stage(out.join(crowded, "_hash", "left_semi").withColumn("_hash", F.xxhash64("_hash", F.monotonically_increasing_id())), "shard-repeated-rows")
+        out = out.join(crowded, "_hash", "left_anti").unionByName(numbered)
+        bytes_of = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes")
+        sizes = stage(sizes.join(crowded, F.col("hash") == F.col("_hash"), "left_anti").unionByName(numbered.select(F.col("_hash").alias("hash"), bytes_of)), "shard-sizes")
+        directory = stage(build_directory(sizes, limit), "shard-directory")
     # Shards lie at a few depths, of at most 64: one lookup for each.
     depths = sorted(r["depth"] for r in directory.select("depth").distinct().collect())
-    out = df.drop(*added).withColumn("_hash", row_hash)
     hits = []
     for depth in depths:
         entries = directory.filter(F.col("depth") == depth).select(F.col("prefix").alias(f"_prefix{depth}"), F.struct(*added).alias(f"_hit{depth}"))

@@ -156,6 +156,14 @@ def test_shards_fit_their_limit(spark, docs, rows):
     assert sharding.assign_shards(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_split_over_shards(spark):
+    copies = spark.range(60).select(F.when(F.col("id") >= 40, F.col("id")).alias("doc_id"), F.repeat(F.lit("y"), 100).alias("text"))
+    got = sharding.assign_shards(copies, limit=500).collect()
+    held = Counter(r.shard for r in got)
+    assert len(got) == 60 and max(held.values()) <= 5 and not any(r.over_limit for r in got)
+    assert all(held[r.shard] == r.shard_rows for r in got)
+
+
 def test_spread_lines_go(docs, rows, spark):
     many = spark.createDataFrame([(k, f"line {k}\nAll rights reserved. \n", f"s{k % 40}") for k in range(80)] + [(90, None, None), (91, "line 1", "z")], "doc_id long, text string, source string")
     got = {r.doc_id: r for r in line_dedup.remove_spread_lines(many, min_sites=30).collect()}
