@@ -1,6 +1,7 @@
 """Near duplicates by DartMinHash signatures and banded joining.
 
-Every shingle of five words owns a region as tall as its weight.  Darts with hashed
+Every shingle of five words owns a region as tall as its weight, which is 1 for all
+here: classes go by plain Jaccard similarity.  Darts with hashed
 heights, ranks and coordinates fall on it; a signature keeps the earliest dart per
 coordinate.  Texts that agree in a whole band of coordinates meet in a bucket, and
 linked texts form a class.  All members of a bucket are compared with its leader
