@@ -13,7 +13,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatline.llm.grouping import small
@@ -130,22 +130,50 @@ def in_mix_order(scheduled: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFr
             .orderBy("finish", "source", "id", "turn"))
 
 
+def _fill(plan: DataFrame, times: Column) -> DataFrame:
+    """(source, shuffle) of the documents that take the words left by one that did not fit.
+
+    The source goes on in its order and passes over every document of which less
+    than half would be taken, until none fits.
+    """
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    rows = plan.filter("size > 0").select("id", "source", "shuffle", "size", "taken", times.alias("times"))
+    left = rows.groupBy(F.col("source").alias("_source")).agg(F.sum(F.col("taken") - F.col("size") * F.col("times")).alias("left"), F.min("times").alias("turns"))
+    fits = F.col("size") <= 2 * F.col("left")
+    rest = stage(rows.join(small(stage(left, "mix-left")), same).filter(fits & (F.col("times") == F.col("turns")))
+                 .select("id", "source", "shuffle", "size", "left"), "mix-rest")
+    found = rest.select("source", "shuffle").limit(0)
+    while n := rest.count():
+        judged = stage(_served_before(rest, n).withColumn("served", F.col("before") + F.col("size") / 2 <= F.col("left")), "mix-fill")
+        found = found.unionByName(judged.filter("served").select("source", "shuffle"))
+        spent = stage(judged.filter("served").groupBy(F.col("source").alias("_source")).agg(F.sum("size").alias("spent")), "mix-spent")
+        rest = stage(judged.filter("not served").join(small(spent), same).withColumn("left", F.col("left") - F.col("spent")).filter(fits)
+                     .select("id", "source", "shuffle", "size", "left"), "mix-rest")
+    return stage(found.distinct(), "mix-found")
+
+
 def mix(documents: DataFrame, max_repeats: int = MAX_REPEATS, id_col: str = "doc_id", text_col: str = "text",
         source_col: str = "source", seed: int = SEED, **options) -> DataFrame:
     """The mixed documents themselves: each row as often as the mix serves it, with the columns of the input.
 
-    A document served in part stays whole if at least half of it was taken.
+    A document served in part stays whole if at least half of it was taken; otherwise
+    later ones of its source that fit take its place.
     Since a source serves in the order of a hash, the mix is told by one
     last hash per source and turn, and no text is shuffled.
     """
     plan = schedule(documents, max_repeats=max_repeats, id_col=id_col, text_col=text_col, source_col=source_col, seed=seed, **options)
     order = F.struct(F.shiftrightunsigned("shuffle", 1), "shuffle")
     whole = [F.max(F.when(F.col("taken") - F.col("size") * k >= F.col("size") / 2, order)).alias(f"last_{k}") for k in range(max_repeats)]
+    plan = stage(plan, "mix-plan")
+    served = sum((F.when(F.col("taken") - F.col("size") * k >= F.col("size") / 2, 1).otherwise(0) for k in range(max_repeats)), F.lit(0))
+    more = _fill(plan, served).select(F.col("source").alias("_more_source"), F.col("shuffle").alias("_more"))
     last = stage(plan.filter("size > 0").groupBy(F.col("source").alias("_source")).agg(*whole), "mix-last")
     key = shuffle_key(id_col, text_col, seed)
     own = F.struct(F.shiftrightunsigned(key, 1), key)
     times = sum((F.when(own <= F.col(f"last_{k}"), 1).otherwise(0) for k in range(max_repeats)), F.lit(0))
     joined = documents.join(small(last), F.col(source_col).cast("string").eqNullSafe(F.col("_source")))
+    joined = joined.join(small(more), (key == F.col("_more")) & F.col("_source").eqNullSafe(F.col("_more_source")), "left")
+    times = times + F.when(F.col("_more").isNotNull(), 1).otherwise(0)
     return joined.withColumn("_turn", F.explode(F.array_repeat(F.lit(1), times))).select(*[documents[c] for c in documents.columns])
 
 

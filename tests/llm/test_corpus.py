@@ -143,6 +143,12 @@ def test_source_mix_reaches_targets(spark):
     assert [r.finish for r in served] == sorted(r.finish for r in served) and sum(r.words for r in served) == sum(taken.values())
 
 
+def test_source_mix_passes_over_a_long_document(spark):
+    sizes = [("a", 3000), *[("a", 10)] * 60, *[("b", 10)] * 100, *[("c", 10)] * 140]  # source a has a target of 1,000 words
+    docs = spark.createDataFrame([(k, "w " * n, s) for k, (s, n) in enumerate(sizes)], "doc_id long, text string, source string")
+    assert sorted(r.doc_id for r in mixing.mix(docs).filter("source = 'a'").collect()) == list(range(1, 61))
+
+
 def test_shards_fit_their_limit(spark, docs, rows):
     many = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("y"), (F.col("id") % 97).cast("int")).alias("text"))
     got = sharding.assign_shards(many, limit=500).collect()
