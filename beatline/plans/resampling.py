@@ -106,7 +106,8 @@ def rebalance(beats: DataFrame, majority_target: int = MAJORITY_TARGET,
     """Cut class 0 to ``majority_target`` rows, then oversample classes 4 and 3.
 
     With ``lower_to_available`` the target drops to the class-0 count when
-    that is smaller; otherwise too few class-0 rows is an error.
+    that is smaller; otherwise too few class-0 rows is an error.  Features are
+    rounded once, at the end: neighbours are those of the beats as measured.
     """
     target = majority_target
     if lower_to_available:
@@ -114,7 +115,7 @@ def rebalance(beats: DataFrame, majority_target: int = MAJORITY_TARGET,
         target = min(target, available)
     out = cut_lineage(ov.as_output(sp.downsample(beats, MAJORITY_LABEL, target, MAJORITY_SEED)))
     for step in OVERSAMPLING_PLAN:
-        out = cut_lineage(ov.smote(out, step["label"], step["k"], step["batches"], step["seed"]))
+        out = cut_lineage(ov.oversample(out, step["label"], step["k"], step["batches"], step["seed"]))
     return round_features(out)
 
 
