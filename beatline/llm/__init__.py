@@ -12,6 +12,9 @@ Each module holds one operator with its own general interface, and a job of
 - ``mixing``: sources mixed to target weights.
 - ``warc``: web archives rewritten with one gzip member per record.
 - ``sharding``: shards under a byte limit.
+- ``lexical_search``: the documents that share most with each search item.
+- ``periodic_runs``: passages that repeat themselves back to back.
+- ``chat_format``: chat records of many layouts in one training format.
 
 Nothing else in the library imports this package.
 """
