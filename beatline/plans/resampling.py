@@ -92,13 +92,13 @@ def synthesize_points_job(spark: SparkSession, tables_dir: str, label: int = 4,
 def smote_oversample_job(spark: SparkSession, tables_dir: str, label: int = 4, k: int = 10,
                          batches: int = 12, seed: int = 1) -> DataFrame:
     """All clean beats plus ``batches`` synthetic beats per minority beat with a neighbour."""
-    return ov.smote(_clean(spark, tables_dir), label, k, batches, seed, ov.EXTRAPOLATE)
+    return ov.smote(_clean(spark, tables_dir), label, k, batches, seed, mode=ov.EXTRAPOLATE)
 
 
 def smote_interpolate_job(spark: SparkSession, tables_dir: str, label: int = 4, k: int = 10,
                           batches: int = 12, seed: int = 1) -> DataFrame:
     """As :func:`smote_oversample_job`, with synthetic beats between a beat and its neighbour."""
-    return ov.smote(_clean(spark, tables_dir), label, k, batches, seed, ov.INTERPOLATE)
+    return ov.smote(_clean(spark, tables_dir), label, k, batches, seed, mode=ov.INTERPOLATE)
 
 
 def rebalance(beats: DataFrame, majority_target: int = MAJORITY_TARGET,

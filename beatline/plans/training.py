@@ -15,16 +15,25 @@ from pyspark.sql import functions as F
 
 from beatline.evaluation import metrics as mt
 from beatline.functions.classes import N_CLASSES
+from beatline.functions.joins import small_side
+from beatline.operators import beats as bt
 from beatline.operators import models as md
 from beatline.operators import sampling as sp
+from beatline.operators import wavelets as wv
+from beatline.operators.peaks import detect_r_peaks
+from beatline.operators.series import denoised_length, record_series
 from beatline.plans.beats import beat_table
 from beatline.plans.resampling import rebalance
-from beatline.session import cut_lineage, new_output_path, work_dir
+from beatline.session import cut_lineage, new_output_path, stage, work_dir
 from beatline.sources import tables as tb
 from beatline.sources.wide import N_SAMPLES, clean_beats, has_nan, load_wide_beats
 
 SPLIT_SEED = 7
 SPLIT_WEIGHTS = (0.8, 0.2)
+FOLDS = 5
+
+#: A beat's id holds its record's number above its annotation line, which stays below 2 ** 32.
+LINE_BITS = 32
 
 
 def model_dir(spark: SparkSession, name: str, tables_dir: str) -> str:
@@ -161,9 +170,9 @@ def continue_training_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     continued = md.continue_training(md.load("mlp", path), second)
     md.save(continued, model_dir(spark, "warm_start_continued", tables_dir))
     rows = []
-    for stage, model, data in (("initial", initial, first), ("continued", continued, second)):
+    for step, model, data in (("initial", initial, first), ("continued", continued, second)):
         wf1 = mt.weighted_f1(mt.confusion_counts(md.score(model, test))).first()[0]
-        rows.append((stage, data.count(), float(wf1)))
+        rows.append((step, data.count(), float(wf1)))
     return spark.createDataFrame(rows, "stage string, n_train long, weighted_f1 double")
 
 
@@ -172,6 +181,38 @@ def raw_beat_parts(beats: DataFrame, seed: int = SPLIT_SEED) -> DataFrame:
     return sp.split_parts(beats, SPLIT_WEIGHTS, seed, key_cols=("record_name", "pos"))
 
 
+def rebalance_raw(train: DataFrame) -> DataFrame:
+    """The rebalanced training part of raw beats, with the keys that every row comes from.
+
+    Columns: ``record_name`` and ``line_no`` of a kept beat, or those of both
+    parents (``source_`` and ``neighbour_``) of a synthetic one; then ``label``
+    and ``features``.  Records are numbered in hash order, so equal beats give
+    equal rows however they are partitioned.
+    """
+    names = sp.hash_rank(train.select("record_name").distinct(), SPLIT_SEED, ["record_name"])
+    names = small_side(names.select("record_name", F.col("_rank").alias("_number")), "record_numbers")
+    beat_id = F.shiftleft("_number", LINE_BITS) + F.col("line_no")
+    keyed = cut_lineage(train.join(names, "record_name").select(beat_id.alias("beat_id"), "label", "features"))
+    out = rebalance(keyed, lower_to_available=True)
+    keys = []
+    for id_col, prefix in (("beat_id", ""), ("source_id", "source_"), ("neighbour_id", "neighbour_")):
+        named = names.select(F.col("_number").alias(f"_{id_col}"), F.col("record_name").alias(f"{prefix}record_name"))
+        out = (out.withColumn(f"_{id_col}", F.shiftright(id_col, LINE_BITS)).join(named, f"_{id_col}", "left")
+               .withColumn(f"{prefix}line_no", F.col(id_col).bitwiseAND(F.lit((1 << LINE_BITS) - 1))))
+        keys += [f"{prefix}record_name", f"{prefix}line_no"]
+    return out.select(*keys, "label", "features")
+
+
+def _raw_beats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return beat_table(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir), tb.read_annotation_lines(spark, tables_dir))
+
+
+def rebalance_training_part_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that :func:`train_beat_classifier_job` trains on, to check where its synthetic beats come from."""
+    beats = stage(_raw_beats(spark, tables_dir), "beats")
+    return stage(rebalance_raw(raw_beat_parts(beats).filter("part = 'train'").drop("part")), "rebalanced")
+
+
 def train_beat_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raw files to a fitted, saved network: beats, split, rebalanced training, test predictions.
 
@@ -188,9 +229,7 @@ def train_beat_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str
     parts = beats.join(spark.read.parquet(f"{out_dir}/parts"), ["record_name", "line_no"])
     train = parts.filter(F.col("part") == "train")
     test = parts.filter(F.col("part") == "test")
-    keyed = train.withColumn("beat_id", F.xxhash64("record_name", "line_no"))
-    balanced = rebalance(keyed.select("beat_id", "label", "features"), lower_to_available=True)
-    model = md.fit("mlp", balanced)
+    model = md.fit("mlp", rebalance_raw(train))
     md.save(model, model_dir(spark, "raw_mlp", tables_dir))
     predictions = md.score(model, test, keep=["record_name", "line_no"])
     predictions.write.mode("overwrite").parquet(f"{out_dir}/test_predictions")
@@ -207,6 +246,73 @@ def saved_raw_model(spark: SparkSession, tables_dir: str):
     return md.load("mlp", path)
 
 
+def record_folds(beats: DataFrame, folds: int = FOLDS, seed: int = SPLIT_SEED) -> DataFrame:
+    """``(record_name, fold)``: whole records dealt at random; the record counts of two folds differ by at most one."""
+    ranked = sp.hash_rank(beats.select("record_name").distinct(), seed, ["record_name"])
+    return ranked.select("record_name", (F.col("_rank") % folds).cast("int").alias("fold"))
+
+
+def cross_validate(beats: DataFrame, out_dir: str, folds: int = FOLDS, seed: int = SPLIT_SEED) -> DataFrame:
+    """Score every beat with a network that has seen nothing of its recording.
+
+    ``beats`` holds ``(record_name, line_no, label, features)``.  Each fold's
+    network is trained on the rebalanced beats of all other folds, so neither a
+    beat nor a synthetic relative of one reaches the network that scores it.
+    Predictions and the metrics of every fold and of all folds (``fold`` null)
+    are written below ``out_dir``.  One recording alone cannot be tested.
+    """
+    spark = beats.sparkSession
+    dealt = stage(beats.join(small_side(record_folds(beats, folds, seed), "folds"), "record_name"), "fold-beats")
+    held = sorted(r["fold"] for r in dealt.select("fold").distinct().collect())
+    if len(held) == 1:
+        raise ValueError("cross-validation needs beats of at least two recordings")
+    for fold in held:
+        model = md.fit("mlp", rebalance_raw(dealt.filter(F.col("fold") != fold)))
+        md.save(model, f"{out_dir}/models/{fold}")
+        (md.score(model, dealt.filter(F.col("fold") == fold), keep=["record_name", "line_no", "fold"])
+         .write.mode("append").parquet(f"{out_dir}/predictions"))
+    if not held:
+        return dealt.select("record_name", "line_no", "fold", "label", F.lit(None).cast("int").alias("prediction"))
+    scored = spark.read.parquet(f"{out_dir}/predictions")
+    metrics = mt.evaluation_table(mt.confusion_counts(scored)).withColumn("fold", F.lit(None).cast("int"))
+    for fold in held:
+        own = mt.confusion_counts(scored.filter(F.col("fold") == fold))
+        metrics = metrics.unionByName(mt.evaluation_table(own).withColumn("fold", F.lit(fold)))
+    metrics.coalesce(1).write.parquet(f"{out_dir}/metrics")
+    return scored.select("record_name", "line_no", "fold", "label", "prediction")
+
+
+def cross_validate_by_recording_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How well does the beat classifier do on recordings it has never seen?"""
+    return cross_validate(_raw_beats(spark, tables_dir).drop("pos"), out_dir or new_output_path(spark, "cross_validation"))
+
+
+def annotate(series: DataFrame, model, w: int = bt.DEFAULT_HALF_WINDOW) -> DataFrame:
+    """``(record_name, pos, label, probability)`` of every heartbeat in gap-filled series, from the signal alone.
+
+    ``model`` scores the denoised, z-scored window of each detected peak; peaks
+    whose window does not fit into the series are left out.
+    """
+    lengths = wv.series_lengths_of(series).withColumn("m", denoised_length(F.col("n")))
+    peaks = bt.filter_bounds(detect_r_peaks(series), lengths, w).drop("flat")
+    clean = wv.denoise(series).select("record_name", "sample_idx", F.col("z").alias("value"))
+    scored = md.score(model, bt.cut_windows(clean, peaks, w), keep=["record_name", "pos"], probabilities=True)
+    return scored.select("record_name", "pos", F.col("prediction").alias("label"), F.get("probability", "prediction").alias("probability"))
+
+
+def annotate_recordings_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
+    """Find and classify every heartbeat with the saved network, and write the annotation table.
+
+    Recordings without an annotation file are annotated too; annotation files
+    only serve to train the network, if none is saved yet.
+    """
+    model = saved_raw_model(spark, tables_dir)
+    series = stage(record_series(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir)), "series")
+    path = out_path or new_output_path(spark, "annotations")
+    annotate(series, model).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def score_recordings_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Predicted classes per recording for every usable beat, scored with the saved network."""
     model = saved_raw_model(spark, tables_dir)
