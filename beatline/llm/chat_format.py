@@ -153,11 +153,11 @@ def format_chats(records: DataFrame, id_col: str = "conv_id", layouts: list[Layo
     gives an empty text.
     """
     piece = F.concat(F.lit(BEGIN), escape(F.col("turn.role")), F.lit(TEXT), escape(F.col("turn.text")), F.lit(END))
-    rows = (canonical_turns(records, id_col, layouts).select(F.col(id_col).alias("_id"), F.explode_outer("turns").alias("turn"))
-            .select("_id", "turn", F.coalesce(piece, F.lit("")).alias("piece")))
+    rows = canonical_turns(records, id_col, layouts).select(F.col(id_col).alias("_id"), F.explode_outer("turns").alias("turn"))
     order = Window.partitionBy("_id").orderBy("turn.place", "turn.role", "turn.text")
     end = F.sum(F.length("piece")).over(order.rowsBetween(Window.unboundedPreceding, 0)) - len(END)
-    placed = rows.withColumn("no", F.row_number().over(order)).withColumn("end", end)
+    # Turns are put in order before they are formatted, so their text is shuffled once.
+    placed = rows.withColumn("no", F.row_number().over(order)).withColumn("piece", F.coalesce(piece, F.lit(""))).withColumn("end", end)
     span = F.struct((F.col("end") - F.length(escape(F.col("turn.text")))).alias("start"), "end")
     whole = F.array_sort(F.collect_list(F.struct("no", "piece", F.when(F.col("turn.role") == LEARNED_ROLE, span).alias("span"))))
     return (placed.groupBy("_id").agg(whole.alias("all"))
