@@ -5,8 +5,9 @@ here: classes go by plain Jaccard similarity.  Darts with hashed
 heights, ranks and coordinates fall on it; a signature keeps the earliest dart per
 coordinate.  Texts that agree in a whole band of coordinates meet in a bucket, and
 linked texts form a class.  All members of a bucket are compared with its leader
-first, exactly by their shingles.  Where that leaves a bucket in several classes, its
-members are joined on their rarest shingles, which finds every link between classes.
+first, exactly by their shingles.  Where that leaves a bucket in several classes,
+texts that share rare shingles are compared block by block, which finds every link
+between classes.
 """
 
 from __future__ import annotations
@@ -27,8 +28,8 @@ SIMILARITY = 0.8
 BANDS = 20
 BAND_ROWS = 4  # a pair at 0.8 misses all 20 bands once in 40,000 times
 
-#: Orders in which buckets choose the text that all others are compared with.
-LEADERS = 3
+#: Texts that are compared at once where two classes meet.
+BLOCK = 512
 
 _LOWER = np.frombuffer(WORD_BYTES, np.uint8)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -114,29 +115,36 @@ def dart_signatures(elements: np.ndarray, before: np.ndarray, coordinates: int,
     return ranks
 
 
-def band_keys(ranks: np.ndarray, bands: int) -> tuple[np.ndarray, np.ndarray]:
-    """One hash per row and band, and one of the whole signature."""
+def set_hashes(elements: np.ndarray, before: np.ndarray) -> np.ndarray:
+    """One hash of each row's set of elements: repeats and order do not count."""
+    order = np.argsort(elements, kind="stable")
+    row = np.repeat(np.arange(len(before) - 1), np.diff(before))[order]
+    repeat = np.zeros(len(elements), bool)
+    repeat[order[1:]] = (elements[order[1:]] == elements[order[:-1]]) & (row[1:] == row[:-1])
+    total = np.r_[np.uint64(0), np.cumsum(np.where(repeat, np.uint64(0), _mixed(elements + np.uint64(1))))]
+    return (total[before[1:]] - total[before[:-1]]).view(np.int64)
+
+
+def band_keys(ranks: np.ndarray, bands: int) -> np.ndarray:
+    """One hash per row and band."""
     bits = ranks.view(np.uint64).reshape(len(ranks), bands, -1)
     keys = np.zeros(bits.shape[:2], np.uint64) + np.arange(bands, dtype=np.uint64)
     for k in range(bits.shape[2]):
         keys = _mixed(keys * _BASE + bits[:, :, k])
-    whole = np.zeros(len(ranks), np.uint64)
-    for b in range(bands):
-        whole = _mixed(whole * _BASE + keys[:, b])
-    return keys.view(np.int64), whole.view(np.int64)
+    return keys.view(np.int64)
 
 
 def signatures(texts: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
-    """(key, signature, bands) of (key, text) rows."""
+    """(key, set, bands) of (key, text) rows; ``set`` is a hash of the text's shingles."""
     def signed(batches):
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
             for i, j in slices(offsets, 4 << 20):
                 elements, before = shingles(data[offsets[i]:offsets[j]], offsets[i:j + 1] - offsets[i], width)
-                keys, whole = band_keys(dart_signatures(elements, before, bands * band_rows), bands)
+                keys = band_keys(dart_signatures(elements, before, bands * band_rows), bands)
                 rows = pa.FixedSizeListArray.from_arrays(pa.array(keys.ravel()), bands).cast(pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([batch.column("key").slice(i, j - i), pa.array(whole), rows], names=["key", "signature", "bands"])
-    return texts.mapInArrow(signed, "key long, signature long, bands array<long>")
+                yield pa.RecordBatch.from_arrays([batch.column("key").slice(i, j - i), pa.array(set_hashes(elements, before)), rows], names=["key", "set", "bands"])
+    return texts.mapInArrow(signed, "key long, set long, bands array<long>")
 
 
 def _shingle_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -178,33 +186,76 @@ def _shingle_rows(sets: DataFrame) -> DataFrame:
     return sets.select("node", "label", "set").mapInArrow(spread, "node long, label long, size long, shingle long")
 
 
-def pairs_across(sets: DataFrame, threshold: float) -> DataFrame:
-    """The (a, b) of (node, label, set) rows that have different labels and may reach ``threshold``; no pair that does is left out.
+def _questions(texts: DataFrame, threshold: float) -> DataFrame:
+    """(node, label, block): the blocks that may hold a text similar to ``node`` under another label; none that does is left out.
 
     Shingles are put in one order, the rarest first.  Sets as similar as that share
     one among the first of both: the larger set may miss ``1 - threshold`` of its
     shingles, the smaller one only ``(1 - threshold) / (1 + threshold)``.  In a family
     of texts that resemble each other less, the smaller set's share holds only what
-    is its own, so the family is not paired with itself.
+    is its own, so the family is not compared with itself.  Each shingle lists the
+    blocks that hold it, so a text looks up every shingle once, however many texts share it.
     """
-    rows = stage(_shingle_rows(sets), "near-shingles")
+    rows = stage(_shingle_rows(texts), "near-shingles")
     # Shingles of one label come first in the order, since they join nothing.
     shared = (rows.groupBy("shingle", "label").agg(F.count("*").alias("n"))
-              .groupBy("shingle").agg(F.sum("n").alias("found"), F.count("*").alias("labels"), F.max_by("label", "n").alias("main"))
-              .filter("labels > 1").drop("labels"))
+              .groupBy("shingle").agg(F.sum("n").alias("found"), F.count("*").alias("labels")).filter("labels > 1").drop("labels"))
     own = Window.partitionBy("node")
     place = F.col("size") - F.count("*").over(own) + F.row_number().over(own.orderBy("found", "shingle"))
     first = lambda share: F.col("place") <= F.floor(F.col("size") * share + 1e-6) + 1
-    ranked = stage(rows.join(small(stage(shared, "near-shared")), "shingle").withColumn("place", place)
-                   .filter(first(1 - threshold)).withColumn("short", first((1 - threshold) / (1 + threshold)))
-                   .select("shingle", "node", "label", "size", "short", (F.col("label") != F.col("main")).alias("apart")), "near-prefixes")
-    smaller = ranked.filter("short").select("shingle", *[F.col(c).alias(f"{c}_a") for c in ("node", "label", "size", "apart")])
-    larger = ranked.select("shingle", *[F.col(c).alias(f"{c}_b") for c in ("node", "label", "size", "apart")])
-    fits = (F.col("label_a") != F.col("label_b")) & (F.col("size_a") <= F.col("size_b")) & (F.col("size_a") >= F.col("size_b") * threshold - 1e-6)
-    # A shingle's most frequent label is never joined with itself, however many texts it has.
-    met = [a.join(b, "shingle").filter(fits).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-           for a, b in ((smaller.filter("apart_a"), larger), (smaller.filter("not apart_a"), larger.filter("apart_b")))]
-    return met[0].unionByName(met[1]).distinct()
+    held = stage(rows.join(small(stage(shared, "near-shared")), "shingle").withColumn("place", place).filter(first(1 - threshold))
+                 .withColumn("short", first((1 - threshold) / (1 + threshold))).select("shingle", "node", "label", "short"), "near-prefixes")
+    blocks = (held.join(small(texts.select("node", "block")), "node").groupBy("shingle", "block").agg(F.min("label").alias("low"), F.max("label").alias("high"))
+              .groupBy("shingle").agg(F.sort_array(F.collect_list(F.struct("block", "low", "high"))).alias("blocks")))
+    others = F.transform(F.filter("blocks", lambda b: (b["low"] != F.col("label")) | (b["high"] != F.col("label"))), lambda b: b["block"])
+    return (held.filter("short").join(small(stage(blocks, "near-blocks")), "shingle").groupBy("node", "label").agg(F.collect_set(others).alias("met"))
+            .select("node", "label", F.explode(F.array_distinct(F.flatten("met"))).alias("block")))
+
+
+def _links_in_cells(asking: DataFrame, answering: DataFrame, threshold: float) -> DataFrame:
+    """Links (a, b) from every asking text to each other label that has a similar text in its cell, one for each label."""
+    def compared(asks, texts):
+        out = [np.empty((2, 0), np.int64)]
+        if len(asks) and len(texts):
+            data, offsets = utf8(texts.column("set").combine_chunks())
+            values, sizes = np.frombuffer(data[offsets[0]:offsets[-1]].tobytes(), np.uint64), np.diff(offsets) // 8
+            order = np.argsort(values, kind="stable")
+            values, owner = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+            labels, nodes = texts.column("label").to_numpy(), texts.column("node").to_numpy()
+            for node, label, some in zip(asks.column("node").to_pylist(), asks.column("label").to_pylist(), asks.column("own")):
+                own = np.frombuffer(some.as_buffer(), np.uint64)
+                low = np.searchsorted(values, own, "left")
+                n = np.searchsorted(values, own, "right") - low
+                hits = np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum())
+                both = np.bincount(owner[hits], minlength=len(sizes))
+                linked = np.flatnonzero((both >= threshold * (len(own) + sizes - both) - 1e-9) & (labels != label))
+                linked = linked[np.unique(labels[linked], return_index=True)[1]]
+                out.append(np.array([np.full(len(linked), node), nodes[linked]], np.int64))
+        a, b = np.concatenate(out, axis=1)
+        return pa.table({"a": a, "b": b})
+    return asking.groupBy("cell").cogroup(answering.groupBy("cell")).applyInArrow(compared, "a long, b long")
+
+
+def links_across(texts: DataFrame, threshold: float, block: int = BLOCK) -> DataFrame:
+    """Links (a, b) that join all (node, label, family, set) rows with different labels that belong together.
+
+    Texts of one ``family``, a hint at what lies close together, share blocks of
+    about ``block`` texts.  Every text asks the blocks that may hold a similar one.
+    Blocks and questions meet in cells of bounded size, so a text makes one row per
+    block and never one per text that resembles it.
+    """
+    spread = lambda n: F.pmod(F.xxhash64(F.lit(7), "node"), F.col(n))
+    ceil = lambda n: F.ceil(n / block).alias("parts")
+    families = texts.groupBy("family").agg(ceil(F.count("*")))
+    texts = stage(texts.join(small(families), "family").withColumn("block", F.xxhash64("family", spread("parts"))).drop("family", "parts"), "near-texts")
+    questions = stage(_questions(texts, threshold), "near-questions")
+    asked = stage(questions.groupBy("block").agg(ceil(F.count("*"))), "near-asked")
+    # A block that many ask answers in several cells; small blocks share one.
+    cells = max(1, math.ceil((texts.select("block").join(small(asked), "block").agg(F.sum("parts")).first()[0] or 0) / block))
+    cell = F.pmod(F.xxhash64("block", "part"), F.lit(cells)).alias("cell")
+    asking = questions.join(small(asked), "block").withColumn("part", spread("parts")).select(cell, "node", "label").distinct().join(texts.select("node", F.col("set").alias("own")), "node")
+    answering = texts.join(small(asked), "block").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(cell, "node", "label", "set")
+    return _links_in_cells(asking, answering, threshold)
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -245,50 +296,42 @@ def near_classes(documents: DataFrame, threshold: float = SIMILARITY, id_col: st
     """
     texts = documents.select(F.col(id_col).alias("id"), row_key(id_col, text_col).alias("key"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     signed = stage(signatures(texts.select("key", "text"), width, bands, band_rows), "near-signatures")
-    # Equal signatures stand for equal texts: one of them goes on.
-    node = signed.groupBy("signature").agg(F.min("key").alias("node"), F.min_by("bands", "key").alias("bands"))
-    node = stage(node, "near-nodes")
-
-    buckets = node.select("node", F.explode("bands").alias("bucket"))
-    order = lambda k: F.struct(F.xxhash64(F.lit(k), "node").alias("h"), F.col("node").alias("node"))
-    met = with_group_summary(buckets, ["bucket"], "node", {"n": F.count("*"), **{f"_p{k}": F.min(order(k)) for k in range(LEADERS)}},
-                             {"members": F.sum("n"), **{f"lead{k}": F.min(f"_p{k}") for k in range(LEADERS)}})
-    # Which of the orders a bucket follows depends on its key.
-    leader = F.array(*[F.col(f"lead{k}.node") for k in range(LEADERS)])[F.pmod("bucket", F.lit(LEADERS)).cast("int")]
-    held = stage(met.filter("members > 1").select("node", "bucket", leader.alias("leader")), "near-buckets")
-    pairs = stage(held.select(F.col("node").alias("a"), F.col("leader").alias("b")).filter("a != b").distinct(), "near-pairs")
-
-    involved = small(stage(pairs.select(F.col("a").alias("key")).unionByName(pairs.select(F.col("b").alias("key"))).distinct(), "near-involved"))
+    # Texts with equal sets of shingles are one node.
+    node = stage(signed.groupBy("set").agg(F.min("key").alias("node"), F.min_by("bands", "key").alias("bands")), "near-nodes")
+
+    # Every bucket has a leader of its own, so a text that lies in many buckets meets many leaders.
+    leader = F.struct(F.xxhash64("bucket", "node").alias("h"), F.col("node").alias("node"))
+    met = with_group_summary(node.select("node", F.explode("bands").alias("bucket")), ["bucket"], "node",
+                             {"n": F.count("*"), "_leader": F.min(leader), "_least": F.min("node")},
+                             {"members": F.sum("n"), "leader": F.min("_leader"), "least": F.min("_least")})
+    held = stage(met.filter("members > 1").select("node", "bucket", F.col("leader.node").alias("leader"), "least"), "near-buckets")
+    involved = small(stage(held.select(F.col("node").alias("key")).distinct(), "near-involved"))
     sets = stage(_shingle_sets(texts.select("key", "text").join(involved, "key", "left_semi"), width).dropDuplicates(["key"]), "near-sets")
 
-    def links(pairs: DataFrame) -> DataFrame:
-        return _similar(pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
-                        .join(sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b"), threshold)
-
-    to_leaders = stage(links(pairs), "near-links")
+    pairs = stage(held.select(F.col("node").alias("a"), F.col("leader").alias("b")).filter("a != b").distinct(), "near-pairs")
+    to_leaders = stage(_similar(pairs.join(sets.select(F.col("key").alias("a"), F.col("set").alias("set_a")), "a")
+                                .join(sets.select(F.col("key").alias("b"), F.col("set").alias("set_b")), "b"), threshold), "near-links")
     labels = connected(to_leaders)
-    across = stage(links(pairs_across(_unsettled(held, labels, sets), threshold)), "near-links")
+    unsettled = stage(sets.withColumnRenamed("key", "node").join(small(_unsettled(held, labels)), "node"), "near-unsettled")
+    across = stage(links_across(unsettled, threshold), "near-links")
     if across.head(1):
         labels = connected(to_leaders.unionByName(across))
 
-    classed = (node.select("signature", "node").join(labels, "node", "left")
-               .select("signature", F.coalesce("label", "node").alias("class")))
+    classed = node.select("set", "node").join(labels, "node", "left").select("set", F.coalesce("label", "node").alias("class"))
     ids = stage(texts.select("id", "key"), "near-ids")
-    return _summarised(ids, signed.select("key", "signature").distinct(), classed).withColumnRenamed("id", id_col)
+    return _summarised(ids, signed.select("key", "set").distinct(), classed).withColumnRenamed("id", id_col)
 
 
-def _unsettled(held: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFrame:
-    """(node, label, set) of all members of the (node, bucket, leader) buckets that hold more than one label."""
-    label = lambda name: small(labels.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label")))
-    labelled = stage(held.join(label("node"), "node", "left").join(label("leader"), "leader", "left")
-                     .select("node", "bucket", F.coalesce("node_label", "node").alias("label"), F.coalesce("leader_label", "leader").alias("lead")), "near-labels")
-    mixed = small(stage(labelled.filter("label != lead").select("bucket").distinct(), "near-mixed"))
-    members = stage(labelled.join(mixed, "bucket", "left_semi").select("node", "label").distinct(), "near-unsettled")
-    return sets.withColumnRenamed("key", "node").join(small(members), "node")
+def _unsettled(held: DataFrame, labels: DataFrame) -> DataFrame:
+    """(node, label, family) of all members of buckets that hold more than one label; a family is the least node that its texts share a bucket with."""
+    labelled = stage(held.join(small(labels), "node", "left").select("node", "bucket", "least", F.coalesce("label", "node").alias("label")), "near-labels")
+    mixed = labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).filter("low != high").select("bucket")
+    members = labelled.join(small(stage(mixed, "near-mixed")), "bucket", "left_semi")
+    return stage(members.groupBy("node", "label").agg(F.min("least").alias("family")), "near-unsettled")
 
 
 def _summarised(ids: DataFrame, signed: DataFrame, classed: DataFrame) -> DataFrame:
-    rows = stage(ids.join(signed, "key").join(classed, "signature").select("id", "key", "class", F.monotonically_increasing_id().alias("row_no")), "near-classes")
+    rows = stage(ids.join(signed, "key").join(classed, "set").select("id", "key", "class", F.monotonically_increasing_id().alias("row_no")), "near-classes")
     grouped = with_group_summary(rows, ["class"], "row_no", {"n": F.count("*"), "first": F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row_no"))},
                                  {"class_size": F.sum("n"), "keep": F.min("first")})
     return grouped.select("key", "id", F.col("keep.id").alias("class_id"), "class_size", (F.col("row_no") == F.col("keep.row_no")).alias("kept"))
