@@ -12,6 +12,8 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _TOKEN = re.compile(r"\S+")
-_EVIDENCE = re.compile(r"\S*(?:@|[0-9][0-9().-]*[0-9])\S*|\S*\b(?:at|AT)\b[])}>]\S*")
+_EVIDENCE = re.compile(r"@|[0-9][0-9().-]*[0-9]|\b(?:at|AT)\b[])}>]")
 _DIGITS = re.compile(r"[0-9]+")
 
 
@@ -78,6 +80,38 @@ def pattern_spans(text: str) -> list[list[tuple[int, int]]]:
     return [emails, ips, cards, phones]
 
 
+def _evidence(text: str) -> Iterator[tuple[int, int]]:
+    """The tokens with a sign of personal data.  Each is searched once, so the time is linear in the text."""
+    at = 0
+    while found := _EVIDENCE.search(text, at):
+        head = text[at:found.start()]
+        start = found.start() - (len(head.rsplit(None, 1)[-1]) if head and not head[-1].isspace() else 0)
+        rest = _TOKEN.match(text, found.end())
+        at = rest.end() if rest else found.end()
+        yield start, at
+
+
+class _Taken:
+    """What the spans of all kinds cover, for lookups in logarithmic time."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(end, self.ends[-1])
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def around(self, start: int, end: int) -> tuple[int, int] | None:
+        """Where the free stretch around a span begins and ends (0 and -1 at the borders); None if any of the span is taken."""
+        k = bisect_left(self.starts, end)
+        if k and self.ends[k - 1] > start:
+            return None
+        return self.ends[k - 1] if k else 0, self.starts[k] if k < len(self.starts) else -1
+
+
 def features(span: str, tokens: int) -> np.ndarray:
     """What a whole span looks like, independent of its kind."""
     groups = _DIGITS.findall(span)
@@ -189,9 +223,10 @@ def example_windows(text: str, pick: random.Random) -> list[tuple[list[str], dic
             if len(body) <= MAX_TOKENS:
                 out.append(([*before, *body, *after], {(len(before), len(before) + len(body)): kind}))
             free = e
-    for m in _EVIDENCE.finditer(text):
-        if not any(s < m.end() and m.start() < e for s, e, _ in spans):
-            out.append(([*text[max(0, m.start() - 60):m.start()].split()[-CONTEXT:], m[0], *text[m.end():m.end() + 60].split()[:CONTEXT]], {}))
+    taken = _Taken((s, e) for s, e, _ in spans)
+    for start, end in _evidence(text):
+        if taken.around(start, end):
+            out.append(([*text[max(0, start - 60):start].split()[-CONTEXT:], text[start:end], *text[end:end + 60].split()[:CONTEXT]], {}))
     # Digit groups that are no personal data: dates, amounts, serial numbers.
     if out:
         number = str(pick.randrange(10 ** pick.randint(1, 22)))
@@ -223,17 +258,17 @@ def _parsed(example: str) -> tuple[list[str], dict[tuple[int, int], int]]:
 
 def added_spans(text: str, base: list[list[tuple[int, int]]], weights: np.ndarray) -> list[tuple[str, int, int]]:
     """Spans that the field finds outside the pattern spans."""
-    taken = sorted(s for found in base for s in found)
+    taken = _Taken(s for found in base for s in found)
     out, free = [], 0
-    for m in _EVIDENCE.finditer(text):
-        if m.start() < free or any(s < m.end() and m.start() < e for s, e in taken):
+    for first, last in _evidence(text):
+        gap = taken.around(first, last)
+        if first < free or gap is None:
             continue
         # The window: the token with evidence and its neighbours up to the next pattern span.
-        low = max([free, *(e for _, e in taken if e <= m.start())])
-        high = min([len(text), *(s for s, _ in taken if s >= m.end())])
-        before = [t.span() for t in _TOKEN.finditer(text, max(low, m.start() - 80), m.start())][-CONTEXT:]
-        after = [t.span() for t in _TOKEN.finditer(text, m.end(), min(high, m.end() + 120))][:MAX_TOKENS]
-        tokens = [*before, m.span(), *after]
+        low, high = max(free, gap[0]), gap[1] if gap[1] >= 0 else len(text)
+        before = [t.span() for t in _TOKEN.finditer(text, max(low, first - 80), first)][-CONTEXT:]
+        after = [t.span() for t in _TOKEN.finditer(text, last, min(high, last + 120))][:MAX_TOKENS]
+        tokens = [*before, (first, last), *after]
         spans, feats = candidates([text[s:e] for s, e in tokens])
         scores = _potentials(spans, feats @ weights)
         p = marginals(len(tokens), spans, scores)
@@ -243,7 +278,7 @@ def added_spans(text: str, base: list[list[tuple[int, int]]], weights: np.ndarra
             if p[k, kind] >= MIN_PROBABILITY and body and start >= free:
                 out.append((KINDS[kind - 1], start, start + len(body)))
                 free = end
-        free = max(free, m.end())
+        free = max(free, last)
     return out
 
 
