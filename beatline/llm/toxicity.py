@@ -51,10 +51,6 @@ _SHAPE = np.zeros(256, np.uint8)
 _SHAPE[[*_CAPITALS, *_SMALL, *range(0x80, 256)]] = 1
 _SHAPE[[*b"0134578@$*!"]] = 2
 
-#: Plain insults that count as strong evidence before any label is read.
-INSULTS = ("idiot", "moron", "stupid", "loser", "scum", "trash", "pathetic", "worthless", "disgusting", "clown", "dumb", "imbecile")
-INSULT_EVIDENCE = 40.0
-
 #: The dense features, in order.
 FEATURES = ("words", "evidence", "evidence_sum", "hits", "density", "near_you", "second_person", "capitals", "punctuation", "exclamations", "obfuscated")
 
@@ -182,8 +178,7 @@ def learn_lexicons(examples: DataFrame) -> list[dict[bytes, float]]:
     for left_out in (None, *range(FOLDS)):
         use = [f for f in range(FOLDS) if f != left_out]
         scored = {t: evidence(sum(c[2 * f + 1] for f in use), sum(c[2 * f] for f in use), sum(totals[2 * f + 1] for f in use), sum(totals[2 * f] for f in use)) for t, c in counts.items()}
-        learned = sorted(((t, e) for t, e in scored.items() if e > 0), key=lambda x: (-x[1], x[0]))[:LEXICON_TERMS]
-        lexicons.append(dict(learned) | {w.encode(): max(INSULT_EVIDENCE, scored.get(w.encode(), 0.0)) for w in INSULTS})
+        lexicons.append(dict(sorted(((t, e) for t, e in scored.items() if e > 0), key=lambda x: (-x[1], x[0]))[:LEXICON_TERMS]))
     return lexicons
 
 
@@ -232,7 +227,9 @@ def fit(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_co
     rows = stage(with_features(examples.select("text", "key", F.col("toxic").cast("double").alias("label"), (F.col("fold") + 1).alias("lexicon")), lexicons), "toxicity-features")
     part = F.pmod(F.shiftright("key", 8), F.lit(4))
     grown = GBTClassifier(maxIter=12, maxDepth=3, stepSize=0.3, seed=5).fit(rows.filter(part != 0).coalesce(6).withColumn("features", array_to_vector("features")))
-    calibration = IsotonicRegression(featuresCol="margin", labelCol="label", predictionCol="score").fit(_trees_output(grown, rows))
+    # Few margins occur, each with many texts: they are averaged before the regression gathers equal ones in one task.
+    margins = _trees_output(grown, rows).groupBy("margin").agg(F.avg("label").alias("label"), F.count("*").cast("double").alias("texts"))
+    calibration = IsotonicRegression(featuresCol="margin", labelCol="label", weightCol="texts", predictionCol="score").fit(margins)
     return ToxicityModel(lexicons[0], base_rate, grown, calibration)
 
 
