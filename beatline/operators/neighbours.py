@@ -2,8 +2,10 @@
 
 Exact search is blocked.  Points are projected onto one axis and cut into blocks
 of about ``block_size`` neighbouring projections.  Two points are never closer
-than their projections, so once a point knows ``k`` neighbours from its own
-block, it visits only the blocks within that distance.  Every (query block,
+than their projections, and their distances to a reference point never differ by
+more than they lie apart.  So once a point knows ``k`` neighbours from its own
+block, it visits only the blocks that both bounds leave within that distance; a
+search with a threshold visits those within the threshold.  Every (query block,
 reference block) pair becomes one group, which computes exact distances in NumPy
 and keeps the ``k`` best per query point (or every pair, for the all-pairs job).
 No task holds more than two blocks.  A final top-k per point gives the exact
@@ -24,14 +26,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatline.functions.joins import broadcast_if_small
+from beatline.functions.joins import broadcast_if_small, small_side
 from beatline.operators.sampling import uniform
 from beatline.session import stage
 
 DEFAULT_BLOCK_SIZE = 2048
 #: Points that choose the projection axis; the answer is exact with any axis.
 AXIS_SAMPLE = 1000
-BORDER_SAMPLE = 20
+#: Stretches of the axis, at most.  The driver knows their borders and sizes, however many points there are.
+MAX_RANGES = 2048
+REFERENCE_POINTS = 8
 PAIR_SCHEMA = "beat_id long, neighbour_id long, distance double"
 _CHUNK_VALUES = 1 << 23
 
@@ -99,25 +103,26 @@ class ProjectedBlocks:
 
     ``points`` adds ``at``, the projection, and ``block``.  Points that share a
     projection, such as copies, are dealt to several blocks by a hash of their
-    id.  The driver holds one border and one number per block.
+    id, and so are those of a stretch that is too large for one block.  ``away``
+    holds a point's distances to ``REFERENCE_POINTS`` points.
     """
 
     def __init__(self, points: DataFrame, block_size: int):
         points = points.select("beat_id", "features").filter(~F.exists("features", lambda x: x.isNull() | F.isnan(x)))
         points = stage(points, "neighbour-points")
         n = points.count()
-        axis = self._axis(points, n)
-
-        @F.pandas_udf("double")
-        def project(features: pd.Series) -> pd.Series:
-            return pd.Series(np.stack(features.to_numpy()) @ axis if len(features) else [], dtype=float)
-
-        placed = stage(points.withColumn("at", project("features")), "neighbour-projections")
-        # About BORDER_SAMPLE sampled projections per block place its borders.
-        share = min(1.0, BORDER_SAMPLE / block_size)
-        sample = np.sort([r["at"] for r in placed.filter(uniform(19, F.col("beat_id")) < share).select("at").collect()])
-        per_block = max(1, round(block_size * share))
-        self.borders = np.unique(sample[per_block::per_block])
+        axis, references = self._landmarks(points, n)
+
+        @F.pandas_udf("at double, away array<double>")
+        def measure(features: pd.Series) -> pd.DataFrame:
+            x = np.stack(features.to_numpy()) if len(features) else np.empty((0, len(axis)))
+            return pd.DataFrame({"at": x @ axis, "away": list(np.stack([np.sqrt(((x - r) ** 2).sum(axis=1)) for r in references], axis=1))})
+
+        placed = stage(points.withColumn("_m", measure("features")).select("beat_id", "features", "_m.at", "_m.away"), "neighbour-projections")
+        # A mergeable sketch of the projections places the borders.
+        ranges = min(MAX_RANGES, math.ceil(n / block_size))
+        shares = [k / ranges for k in range(1, ranges)]
+        self.borders = np.unique(placed.select(F.percentile_approx("at", shares, 20 * ranges)).first()[0] or []) if shares else np.empty(0)
         placed = placed.withColumn("_range", self._range(F.col("at")))
         sizes = {r["_range"]: r["count"] for r in placed.groupBy("_range").count().collect()}
         parts = [max(1, math.ceil(sizes.get(i, 0) / (2 * block_size))) for i in range(len(self.borders) + 1)]
@@ -126,15 +131,20 @@ class ProjectedBlocks:
         self.points = placed.withColumn("block", first + F.pmod(F.xxhash64("beat_id"), last - first + 1)).drop("_range")
 
     @staticmethod
-    def _axis(points: DataFrame, n: int) -> np.ndarray:
-        """The unit vector along which a bounded sample spreads most."""
+    def _landmarks(points: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """From a bounded sample: the unit vector along which it spreads most, and points far from each other."""
         share = min(1.0, AXIS_SAMPLE / max(n, 1))
         rows = points.filter(uniform(17, F.col("beat_id")) < share).select("features").limit(2 * AXIS_SAMPLE).collect()
-        if len(rows) < 2:
-            width = points.select(F.size("features").alias("n")).head()
-            return np.eye(1, width["n"] if width else 1)[0]
+        if not rows:
+            head = points.select("features").head()
+            rows = [head] if head else [{"features": [0.0]}]
         sample = np.array([r["features"] for r in rows], dtype=float)
-        return np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)[2][0]
+        axis = np.linalg.svd(sample - sample.mean(axis=0), full_matrices=False)[2][0] if len(rows) > 1 else np.eye(1, sample.shape[1])[0]
+        chosen, nearest = [sample[0]], np.full(len(sample), np.inf)
+        for _ in range(REFERENCE_POINTS - 1):
+            nearest = np.minimum(nearest, ((sample - chosen[-1]) ** 2).sum(axis=1))
+            chosen.append(sample[nearest.argmax()])
+        return axis, np.array(chosen)
 
     def _range(self, value: Column) -> Column:
         borders = self.borders
@@ -158,8 +168,17 @@ class ProjectedBlocks:
         reach = radius * (1 + 1e-9) + 1e-9
         ranged = self.points.withColumn("_low", self._range(F.col("at") - reach)).withColumn("_high", self._range(F.col("at") + reach))
         first, last = self._blocks(F.col("_low"), F.col("_high"))
-        return (ranged.withColumn("_first", first).withColumn("_last", last)
-                .withColumn("other", F.explode(F.sequence("_first", "_last"))).drop("_low", "_high", "_first", "_last"))
+        met = (ranged.withColumn("_reach", reach).withColumn("_first", first).withColumn("_last", last)
+               .withColumn("other", F.explode(F.sequence("_first", "_last"))).drop("_low", "_high", "_first", "_last"))
+        # The triangle inequality: a block whose distances to a reference point all differ by more than the radius holds no neighbour.
+        each = range(REFERENCE_POINTS)
+        rings = small_side(self.points.groupBy(F.col("block").alias("other")).agg(
+            *[f(F.col("away")[k]).alias(f"_{name}{k}") for k in each for name, f in (("near", F.min), ("far", F.max))]), "neighbour-rings")
+        within = lambda k: (F.col("away")[k] + F.col("_reach") >= F.col(f"_near{k}")) & (F.col("away")[k] - F.col("_reach") <= F.col(f"_far{k}"))
+        kept = met.join(rings, "other")
+        for k in each:
+            kept = kept.filter(within(k))
+        return kept.select(*self.points.columns, "other")
 
     def compare(self, visits: DataFrame, k: int | None, threshold: float = math.inf) -> DataFrame:
         """Exact distances between the points of ``visits`` and those of the blocks they visit."""
@@ -196,7 +215,13 @@ def nearest_k(points: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_SI
 
 def pair_distances(points: DataFrame, threshold: float = math.inf,
                    block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """Every ordered pair of distinct points with ``0 < distance <= threshold``."""
+    """Every ordered pair of distinct points with ``0 < distance <= threshold``.
+
+    With a finite threshold, blocks beyond it are skipped.
+    """
+    if math.isfinite(threshold):
+        blocks = ProjectedBlocks(points, block_size)
+        return blocks.compare(blocks.visits(F.lit(float(threshold))), None, threshold)
     return _block_pairs(points.withColumn("_all", F.lit(0)), block_size, None, threshold, ("_all",))
 
 

@@ -108,6 +108,29 @@ def test_far_blocks_are_skipped_and_the_answer_stays_exact(spark):
     assert n_blocks >= 10 and visited < n_blocks ** 2 / 3
 
 
+def test_threshold_skips_blocks_and_finds_every_pair(spark):
+    # Thirty tight groups in three dimensions; a projection alone cannot tell all of them apart.
+    rng = np.random.default_rng(9)
+    x = np.repeat(rng.uniform(-100, 100, (30, 3)), 20, axis=0) + rng.normal(0, 0.3, (600, 3))
+    points = spark.createDataFrame([(k, [float(v) for v in row]) for k, row in enumerate(x)], "beat_id long, features array<double>")
+    distance = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2))
+    want = {(a, b) for a, b in zip(*np.nonzero((distance > 0) & (distance <= 3)))}
+    got = nb.pair_distances(points, 3.0, block_size=20).collect()
+    assert len(got) == len(want) and {(r.beat_id, r.neighbour_id) for r in got} == want
+    blocks = nb.ProjectedBlocks(points, 20)
+    n_blocks = blocks.points.select("block").distinct().count()
+    assert blocks.visits(F.lit(3.0)).select("block", "other").distinct().count() < n_blocks ** 2 / 4
+
+
+def test_driver_holds_a_fixed_number_of_borders(spark, monkeypatch):
+    monkeypatch.setattr(nb, "MAX_RANGES", 5)
+    for n in (200, 2000):
+        points = spark.range(n).select(F.col("id").alias("beat_id"), F.array(F.sqrt("id"), F.sin("id")).alias("features"))
+        blocks = nb.ProjectedBlocks(points, 20)
+        assert len(blocks.borders) == 4 and len(blocks.first) == 6
+        assert blocks.points.groupBy("block").count().agg(F.max("count")).first()[0] <= 80
+
+
 def test_neighbours_of_few_or_no_points(spark):
     none = spark.createDataFrame([], "beat_id long, features array<double>")
     one = spark.createDataFrame([(1, [0.0, 1.0])], "beat_id long, features array<double>")
