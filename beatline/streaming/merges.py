@@ -1,13 +1,12 @@
 """Incremental maintenance of staged tables: upserts, catalogues and resumable beat cutting.
 
-Without a transactional table format, an upsert rewrites only the partitions
-a batch touches: the staged signal table is partitioned by record and by a
-block of line numbers, the touched partitions are merged with the batch,
-materialised in the checkpoint folder, and written back with dynamic
-partition overwrite.  Merges keep the earliest arrival per key, which makes
-them idempotent and independent of batch order; copies that arrive at the
-same instant are ordered by their cells, so the choice never depends on
-which batch or task saw them first.
+The staged signal table is a log of pieces.  A merge appends its batch as a new
+piece and rewrites nothing; readers merge the pieces by key.  When pieces pile up,
+those of like size are merged into one, so a line is rewritten a few times in all
+and one late line never touches the large pieces.  Merges keep the earliest arrival
+per key, which makes them idempotent and independent of batch order; copies that
+arrive at the same instant are ordered by their cells, so the choice never depends
+on which batch or task saw them first.
 """
 
 from __future__ import annotations
@@ -24,9 +23,8 @@ from beatline.session import cut_lineage, new_output_path, path_exists
 from beatline.sources import files as fl
 from beatline.sources import tables as tb
 from beatline.plans.landing import FILES_SQL
-from beatline.streaming.ingest import (STREAM_INGEST_SAMPLES_SQL, annotation_line_stream, with_parsed_leads)
+from beatline.streaming.ingest import (STREAM_INGEST_SAMPLES_SQL, annotation_line_stream, signal_line_stream, with_parsed_leads)
 
-LINE_BLOCK = 1 << 20
 MICROS_PER_DAY = 86_400_000_000
 
 
@@ -38,31 +36,57 @@ def utc_day(ts) -> F.Column:
 # ---------------------------------------------------------------------------
 # Upsert of signal lines.
 
-STAGED_SIGNAL_COLUMNS = ["record_name", "line_no", "sample_no", "lead_1", "lead_2", "received_at"]
-# Partition columns are read with declared types, never inferred from folder names.
-STAGED_SIGNAL_SCHEMA = ("line_no long, sample_no long, lead_1 string, lead_2 string, received_at timestamp, "
-                        "record_name string, block long")
-ARRIVALS_SCHEMA = ("record_name string, line_no long, sample_no long, lead_1 string, lead_2 string, "
-                   "received_at timestamp, day long")
+STAGED_SIGNAL_SCHEMA = "record_name string, line_no long, sample_no long, lead_1 string, lead_2 string, received_at timestamp"
+STAGED_SIGNAL_COLUMNS = [c.split()[0] for c in STAGED_SIGNAL_SCHEMA.split(", ")]
+ARRIVALS_SCHEMA = f"{STAGED_SIGNAL_SCHEMA}, day long"
 BEATS_SCHEMA = "line_no long, pos long, label int, features array<double>, record_name string"
 
+#: Pieces of one level that are merged into a piece of the next one.
+PIECES_PER_LEVEL = 8
 
-def merge_signal_batch(spark: SparkSession, staged_path: str, batch: DataFrame) -> None:
-    """Upsert ``batch`` (raw staged columns) into the partitioned staged signal table."""
-    rows = (batch.select(*STAGED_SIGNAL_COLUMNS)
-            .withColumn("block", F.floor(F.col("line_no") / LINE_BLOCK).cast("long")))
-    if path_exists(spark, staged_path):
-        touched = rows.select("record_name", "block").distinct()
-        existing = (spark.read.schema(STAGED_SIGNAL_SCHEMA).parquet(staged_path)
-                    .join(touched, ["record_name", "block"], "left_semi"))
-        rows = existing.select(*rows.columns).unionByName(rows)
-    merged = (rows.groupBy("record_name", "block", "line_no")
-              .agg(F.min(F.struct("received_at", "lead_1", "lead_2", "sample_no")).alias("_r"))
-              .select("record_name", "block", "line_no", "_r.sample_no", "_r.lead_1", "_r.lead_2",
-                      "_r.received_at"))
-    merged = cut_lineage(merged)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("record_name", "block").parquet(staged_path))
+
+def _pieces(spark: SparkSession, staged_path: str) -> dict[int, list[str]]:
+    """The pieces in use per level.  The log holds one row per piece ever written and names those that it replaces."""
+    if not path_exists(spark, f"{staged_path}/log"):
+        return {}
+    log = spark.read.schema("piece string, level int, replaces array<string>").parquet(f"{staged_path}/log").collect()
+    gone = {p for r in log for p in r["replaces"]}
+    levels: dict[int, list[str]] = {}
+    for r in sorted(log, key=lambda r: r["piece"]):
+        if r["piece"] not in gone:
+            levels.setdefault(r["level"], []).append(r["piece"])
+    return levels
+
+
+def _add_piece(rows: DataFrame, staged_path: str, level: int, replaces: list[str]) -> None:
+    """Write a piece, then log it: a run that stops in between leaves the table as it was."""
+    spark, piece = rows.sparkSession, uuid.uuid4().hex
+    rows.select(*STAGED_SIGNAL_COLUMNS).write.parquet(f"{staged_path}/pieces/{piece}")
+    (spark.createDataFrame([(piece, level, replaces)], "piece string, level int, replaces array<string>").coalesce(1)
+     .write.mode("append").parquet(f"{staged_path}/log"))
+
+
+def _merged(spark: SparkSession, staged_path: str, pieces: list[str]) -> DataFrame:
+    """One row per record and line of some pieces: its earliest arrival."""
+    rows = spark.read.schema(STAGED_SIGNAL_SCHEMA).parquet(*[f"{staged_path}/pieces/{p}" for p in pieces])
+    return (rows.groupBy("record_name", "line_no").agg(F.min(F.struct("received_at", "lead_1", "lead_2", "sample_no")).alias("_r"))
+            .select("record_name", "line_no", "_r.sample_no", "_r.lead_1", "_r.lead_2", "_r.received_at"))
+
+
+def merge_signal_batch(batch: DataFrame, staged_path: str) -> None:
+    """Upsert ``batch`` (the columns of ``STAGED_SIGNAL_SCHEMA``) into the staged signal table."""
+    spark = batch.sparkSession
+    _add_piece(batch, staged_path, 0, [])
+    levels, level = _pieces(spark, staged_path), 0
+    while len(full := levels.get(level, [])) >= PIECES_PER_LEVEL:
+        _add_piece(_merged(spark, staged_path, full), staged_path, level + 1, full)
+        levels, level = _pieces(spark, staged_path), level + 1
+
+
+def merged_signal_lines(spark: SparkSession, staged_path: str) -> DataFrame:
+    """The staged signal table as it stands: one row per record and line, earliest arrival kept."""
+    pieces = [p for level in _pieces(spark, staged_path).values() for p in level]
+    return _merged(spark, staged_path, pieces) if pieces else spark.createDataFrame([], STAGED_SIGNAL_SCHEMA)
 
 
 def merge_late_chunks_job(spark: SparkSession, tables_dir: str, staged_path: str | None = None) -> DataFrame:
@@ -81,8 +105,8 @@ def merge_late_chunks_job(spark: SparkSession, tables_dir: str, staged_path: str
     arrivals = spark.read.schema(ARRIVALS_SCHEMA).parquet(arrivals_path)
     days = [r[0] for r in arrivals.select("day").distinct().orderBy("day").collect()]
     for day in days:
-        merge_signal_batch(spark, staged_path, arrivals.filter(F.col("day") == day))
-    return with_parsed_leads(spark.read.schema(STAGED_SIGNAL_SCHEMA).parquet(staged_path))
+        merge_signal_batch(arrivals.filter(F.col("day") == day), staged_path)
+    return with_parsed_leads(merged_signal_lines(spark, staged_path))
 
 
 # ---------------------------------------------------------------------------
@@ -184,47 +208,83 @@ def incremental_beat_extraction_job(spark: SparkSession, tables_dir: str, root:
 # ---------------------------------------------------------------------------
 # Streaming beat scoring.
 
-def stream_beat_scoring_job(spark: SparkSession, tables_dir: str, root: str | None = None,
-                            model_path: str | None = None) -> DataFrame:
-    """Score beats with a saved network as annotation lines stream in.
+#: Folders that arriving lines are dealt into by file, so that scoring reads only those of changed recordings.
+LINE_FOLDERS = 64
+
+_ARRIVED_LINES = ("file_id long, line_no long, sample_no long, lead_1 string, lead_2 string, line string, "
+                  "received_at timestamp, batch long, kind string, folder int")
+_SCORED = "record_name string, arrived array<struct<file_id:bigint,batch:bigint>>, turn long"
+
+
+def _folder_of(file_id) -> F.Column:
+    return F.pmod(F.xxhash64(file_id), F.lit(LINE_FOLDERS)).cast("int")
 
-    Each micro-batch names the files whose annotations arrived; the beats of
-    their recordings are cut from the raw lines and scored, and the predictions are
-    appended per batch.  A recording whose file is listed, or whose signal arrives,
-    only later is scored by the first run after that.  Returns one row per
-    scored beat, the latest scoring of each.
+
+def score_changed_recordings(spark: SparkSession, files: DataFrame, model, root: str) -> int:
+    """Score all recordings of which more has arrived since they were last scored; return how many.
+
+    ``root`` holds the arrived lines.  What had arrived when a recording was
+    scored is kept per file, so later signal, later annotations and files listed
+    later all lead to a new scoring, which replaces the one before.
     """
-    from beatline.plans.training import saved_raw_model
-    root = root or new_output_path(spark, "stream_scoring")
-    model = md.load("mlp", model_path) if model_path else saved_raw_model(spark, tables_dir)
+    named = fl.classified_files(files).select("file_id", "record_name").filter("record_name is not null").distinct()
+    last = spark.read.schema("file_id long, batch long").parquet(f"{root}/arrived").groupBy("file_id").agg(F.max("batch").alias("batch"))
+    state = named.join(last, "file_id").groupBy("record_name").agg(F.sort_array(F.collect_list(F.struct("file_id", "batch"))).alias("arrived"))
+    turn = 0
+    if path_exists(spark, f"{root}/scored"):
+        scored = spark.read.schema(_SCORED).parquet(f"{root}/scored")
+        turn = scored.agg(F.max("turn")).first()[0] + 1
+        known = scored.groupBy("record_name").agg(F.max_by("arrived", "turn").alias("known"))
+        state = state.join(known, "record_name", "left").filter(~F.col("arrived").eqNullSafe(F.col("known"))).drop("known")
+    todo = cut_lineage(state)
+    n_changed = todo.count()
+    if not n_changed:
+        return 0
+    own = cut_lineage(todo.select(F.explode("arrived.file_id").alias("file_id")))
+    folders = [r["folder"] for r in own.select(_folder_of("file_id").alias("folder")).distinct().collect()]
+    lines = spark.read.schema(_ARRIVED_LINES).parquet(f"{root}/lines").filter(F.col("folder").isin(folders))
+    beats = beat_table(files.join(own, "file_id", "left_semi"), lines.filter("kind = 'signal'"), lines.filter("kind = 'annotation'"))
+    md.score(model, beats, keep=["record_name", "line_no"]).write.mode("overwrite").parquet(f"{root}/predictions/turn={turn}")
+    todo.write.mode("overwrite").parquet(f"{root}/scored/turn={turn}")
+    return n_changed
+
+
+def latest_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The predictions of each recording's last scoring."""
+    if not path_exists(spark, f"{root}/scored"):
+        return spark.createDataFrame([], "record_name string, line_no long, label int, prediction int")
+    last = spark.read.schema(_SCORED).parquet(f"{root}/scored").groupBy("record_name").agg(F.max("turn").alias("turn"))
+    scores = spark.read.schema("record_name string, line_no long, label int, prediction int, turn long").parquet(f"{root}/predictions")
+    return scores.join(broadcast_if_small(last), ["record_name", "turn"]).drop("turn")
 
-    def scored_beats(arrived: DataFrame) -> DataFrame:
-        files = tb.read_files(spark, tables_dir)  # as listed now
-        named = fl.classified_files(files)
-        todo = named.join(named.join(arrived, "file_id", "left_semi").select("record_name").distinct(), "record_name", "left_semi").select("file_id")
-        beats = beat_table(files.join(todo, "file_id", "left_semi"), tb.read_samples(spark, tables_dir), tb.read_annotation_lines(spark, tables_dir))
-        return md.score(model, beats, keep=["record_name", "line_no"])
 
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select("file_id").distinct()
-        arrived.write.mode("overwrite").parquet(f"{root}/arrived/batch={batch_id}")
-        scored_beats(spark.read.parquet(f"{root}/arrived/batch={batch_id}")).write.mode("overwrite").parquet(f"{root}/predictions/batch={batch_id}")
+def stream_beat_scoring_job(spark: SparkSession, tables_dir: str, root: str | None = None, model_path: str | None = None,
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Score beats with a saved network as signal and annotation lines stream in.
 
-    (annotation_line_stream(spark, tables_dir).writeStream.foreachBatch(score_batch)
-     .option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
+    Every micro-batch stages its lines and scores the recordings that it adds
+    to.  Whatever the order in which lines and files arrive, the result is that of
+    scoring everything at once.  Returns one row per beat.
+    """
+    from beatline.plans.training import saved_raw_model
+    root = root or new_output_path(spark, "stream_scoring")
+    model = md.load("mlp", model_path) if model_path else saved_raw_model(spark, tables_dir)
+    listed = lambda: tb.read_files(spark, tables_dir)
+
+    def take(batch: DataFrame, batch_id: int) -> None:
+        path = f"{root}/lines/batch={batch_id}"
+        batch.withColumn("folder", _folder_of("file_id")).write.mode("overwrite").partitionBy("kind", "folder").parquet(path)
+        staged = spark.read.schema(_ARRIVED_LINES).parquet(path)
+        staged.select("file_id").distinct().coalesce(1).write.mode("overwrite").parquet(f"{root}/arrived/batch={batch_id}")
+        score_changed_recordings(spark, listed(), model, root)
+
+    lines = (signal_line_stream(spark, tables_dir, max_files_per_trigger).withColumn("kind", F.lit("signal"))
+             .unionByName(annotation_line_stream(spark, tables_dir, max_files_per_trigger).withColumn("kind", F.lit("annotation")), allowMissingColumns=True))
+    (lines.writeStream.foreachBatch(take).option("checkpointLocation", f"{root}/_checkpoint").trigger(availableNow=True)
      .start().awaitTermination())
     if path_exists(spark, f"{root}/arrived"):
-        done = (fl.classified_files(tb.read_files(spark, tables_dir))
-                .join(spark.read.parquet(f"{root}/predictions").select("record_name").distinct(), "record_name", "left_semi").select("file_id"))
-        waiting = cut_lineage(spark.read.parquet(f"{root}/arrived").select("file_id").distinct().join(done, "file_id", "left_anti"))
-        if waiting.head(1):
-            scored_beats(waiting).write.mode("append").parquet(f"{root}/predictions/batch=-1")
-    if not path_exists(spark, f"{root}/predictions"):
-        return spark.createDataFrame([], "record_name string, line_no long, label int, prediction int")
-    scored = spark.read.parquet(f"{root}/predictions")
-    return (scored.groupBy("record_name", "line_no")
-            .agg(F.max_by(F.struct("label", "prediction"), "batch").alias("_s"))
-            .select("record_name", "line_no", "_s.label", "_s.prediction"))
+        score_changed_recordings(spark, listed(), model, root)  # files listed since their lines arrived
+    return latest_scores(spark, root)
 
 
 # ---------------------------------------------------------------------------

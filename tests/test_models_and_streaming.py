@@ -1,4 +1,6 @@
+import datetime
 import os
+import random
 import shutil
 import tempfile
 
@@ -67,7 +69,7 @@ def _landing_copy(src: str, split_day: bool) -> str:
     import pyarrow.parquet as pq
     folder = tempfile.mkdtemp(prefix="beatline-landing-")
     for name in ("ecg_files", "holter_devices"):
-        shutil.copy(os.path.join(src, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+        shutil.copyfile(os.path.join(src, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     table = pq.read_table(os.path.join(src, "annotation_lines.parquet")).to_pandas()
     os.makedirs(os.path.join(folder, "annotation_lines.parquet"))
     cut = table["received_at"].sort_values().iloc[len(table) // 2]
@@ -100,7 +102,7 @@ def test_annotation_stream_restarts_without_loss_or_doubles(spark, sf_tiny):
 def test_lines_of_files_listed_late_are_kept(spark, sf_tiny):
     import pyarrow.parquet as pq
     folder, _ = _landing_copy(sf_tiny, split_day=False)
-    shutil.copy(os.path.join(sf_tiny, "ecg_samples.parquet"), os.path.join(folder, "ecg_samples.parquet"))
+    shutil.copyfile(os.path.join(sf_tiny, "ecg_samples.parquet"), os.path.join(folder, "ecg_samples.parquet"))
     listing = pq.read_table(os.path.join(sf_tiny, "ecg_files.parquet"))
     pq.write_table(listing.slice(0, listing.num_rows // 2), os.path.join(folder, "ecg_files.parquet"))
     jobs = (ingest.stream_ingest_annotations_job, ingest.stream_ingest_samples_job, ingest.stream_class_counts_job)
@@ -131,12 +133,53 @@ def test_signal_merge_repeat_is_noop(spark, sf_tiny):
              .join(tb.read_files(spark, sf_tiny).filter(F.col("file_name").endswith(".csv"))
                    .select("file_id", F.expr("substring(file_name, 1, length(file_name) - 4)").alias("record_name")),
                    "file_id"))
-    merges.merge_signal_batch(spark, staged, lines)
-    first = sorted(map(tuple, spark.read.schema(merges.STAGED_SIGNAL_SCHEMA).parquet(staged).collect()), key=str)
-    merges.merge_signal_batch(spark, staged, lines)
-    second = sorted(map(tuple, spark.read.schema(merges.STAGED_SIGNAL_SCHEMA).parquet(staged).collect()), key=str)
-    assert first == second
-    assert len({(r[5], r[0]) for r in second}) == len(second)
+    view = lambda: sorted(map(tuple, merges.merged_signal_lines(spark, staged).collect()), key=str)
+    merges.merge_signal_batch(lines, staged)
+    first = view()
+    merges.merge_signal_batch(lines, staged)
+    assert first == view() and len({r[:2] for r in first}) == len(first)
+
+
+def test_a_late_line_leaves_large_pieces_alone(spark):
+    # Thirty small batches; some repeat a line with an earlier or later arrival.
+    staged = os.path.join(tempfile.mkdtemp(prefix="beatline-pieces-"), "staged")
+    pick, want = random.Random(2), {}
+    when = lambda minute: datetime.datetime(2026, 3, 2, 0, minute, tzinfo=datetime.timezone.utc)
+    for k in range(30):
+        rows = [("r", pick.randrange(2, 60), 0, str(k), "0", when(pick.randrange(60))) for _ in range(4)]
+        for r in rows:
+            want[r[1]] = min(want.get(r[1], (when(59), "x")), (r[5], r[3]))
+        before = {p for level, own in merges._pieces(spark, staged).items() if level for p in own}
+        merges.merge_signal_batch(spark.createDataFrame(rows, merges.STAGED_SIGNAL_SCHEMA), staged)
+        assert before <= {p for own in merges._pieces(spark, staged).values() for p in own}
+    assert {level: len(own) for level, own in merges._pieces(spark, staged).items()} == {0: 6, 1: 3}
+    got = {r.line_no: (r.received_at.astimezone(datetime.timezone.utc), r.lead_1) for r in merges.merged_signal_lines(spark, staged).collect()}
+    assert got == want
+
+
+def test_signal_that_arrives_late_is_scored_as_in_one_run(spark, sf_tiny):
+    import pyarrow.parquet as pq
+    folder = tempfile.mkdtemp(prefix="beatline-landing-")
+    for name in ("ecg_files", "holter_devices"):
+        shutil.copyfile(os.path.join(sf_tiny, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    parts = {}
+    for name in ("ecg_samples", "annotation_lines"):
+        os.makedirs(os.path.join(folder, f"{name}.parquet"))
+        table = pq.read_table(os.path.join(sf_tiny, f"{name}.parquet"))
+        # Every recording comes in three parts, and the first of them is the middle of its file.
+        third = table.column("line_no").to_numpy() // (700 if name == "ecg_samples" else 3) % 3
+        parts[name] = [table.filter(third == k) for k in (1, 0, 2)]
+    root = tempfile.mkdtemp(prefix="beatline-scoring-")
+    training.saved_raw_model(spark, sf_tiny)
+    model_path = training.model_dir(spark, "raw_mlp", sf_tiny)
+    rows = []
+    for name, k in (("ecg_samples", 0), ("annotation_lines", 0), ("annotation_lines", 1), ("ecg_samples", 1), ("annotation_lines", 2), ("ecg_samples", 2)):
+        pq.write_table(parts[name][k], os.path.join(folder, f"{name}.parquet", f"part-{k}.parquet"))
+        if k:
+            rows = sorted(map(tuple, merges.stream_beat_scoring_job(spark, folder, root=root, model_path=model_path).collect()))
+    at_once = sorted(map(tuple, merges.stream_beat_scoring_job(spark, sf_tiny, model_path=model_path).collect()))
+    beats = training.beat_table(tb.read_files(spark, sf_tiny), tb.read_samples(spark, sf_tiny), tb.read_annotation_lines(spark, sf_tiny))
+    assert rows == at_once and [r[:3] for r in rows] == sorted((r.record_name, r.line_no, r.label) for r in beats.collect()) and rows
 
 
 def test_recording_scores_add_up_to_test_predictions(spark, sf_tiny):
