@@ -10,10 +10,10 @@ Two exact execution paths give the same result:
 
 - recordings of at most ``max_group_samples`` samples are handled as one
   Arrow batch each (``applyInPandas``), a single shuffle;
-- longer recordings run level by level as Spark aggregations: every sample
-  scatters its weighted contributions to the coefficients it feeds
-  (``explode``), and a grouped sum per ``(record, index)`` collects them.  No
-  task ever holds a whole recording.
+- longer recordings are cut into blocks that overlap by what the filters reach.
+  A block filters its whole array through ``PASS_LEVELS`` levels at once, so a
+  pass shortens the series 256-fold and a few passes do for any length.  No task
+  ever holds a whole recording.
 
 Band numbering: band 0 is the final approximation, band ``j`` the detail
 coefficients of level ``j`` (band 1 the finest).
@@ -23,10 +23,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatline.functions.joins import small_side
+from beatline.operators.series import overlapping_blocks
 from beatline.session import cut_lineage
 
 # sym4 decomposition low-pass filter taps.
@@ -124,10 +126,6 @@ def level_expr(n: Column) -> Column:
         F.when(span(up) > n, up - 1).otherwise(up)).cast("int")
 
 
-def _taps(values: list[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
 # ---------------------------------------------------------------------------
 # Grouped (one recording per Arrow batch) path.
 
@@ -178,102 +176,119 @@ def _make_denoise_group(ratio: float):
 
 
 # ---------------------------------------------------------------------------
-# Distributed (level by level) path for recordings too long for one task.
+# Path by overlapping blocks, for recordings too long for one task.
 
-def _dwt_level(cur: DataFrame) -> DataFrame:
-    """One analysis level over ``(record_name, idx, v, p)``; returns ``(record_name, idx, a, d, q)``.
+#: Levels that a block goes through at once.
+PASS_LEVELS = 8
+BLOCK_SAMPLES = 1 << 16
+#: A step reaches 6 values back, and an end mirrors up to 7; counted at the deepest level of a pass.
+ANALYSIS_HALO = 16
+#: Coefficients beyond a block's end that its samples need, at any level.
+SYNTHESIS_HALO = 8
 
-    Each sample ``s[j]`` occupies extended positions ``t`` in ``{j, -1-j, 2p-1-j}``
-    inside ``[-6, 2q-1]`` and feeds outputs ``i`` with ``k = 2i + 1 - t`` in 0..7.
-    """
-    q = F.floor((F.col("p") + FILTER_LEN - 1) / 2).cast("long")
-    j = F.col("idx")
-    cand = F.array(j, -1 - j, 2 * F.col("p") - 1 - j)
-    contrib = (cur.withColumn("q", q)
-               .withColumn("t", F.explode(F.array_distinct(F.filter(
-                   cand, lambda t: (t >= -(FILTER_LEN - 2)) & (t <= 2 * F.col("q") - 1)))))
-               .withColumn("i", F.explode(F.sequence(
-                   F.greatest(F.floor(F.col("t") / 2), F.lit(0)).cast("long"),
-                   F.least(F.floor((F.col("t") + FILTER_LEN - 2) / 2), F.col("q") - 1).cast("long"))))
-               .withColumn("k", (2 * F.col("i") + 1 - F.col("t")).cast("int")))
-    return (contrib.groupBy("record_name", "i")
-            .agg(F.sum(F.col("v") * F.element_at(_taps(SYM4_LO), F.col("k") + 1)).alias("a"),
-                 F.sum(F.col("v") * F.element_at(_taps(SYM4_HI), F.col("k") + 1)).alias("d"),
-                 F.first("q").alias("q"))
-            .withColumnRenamed("i", "idx"))
-
-
-def _idwt_level(a: DataFrame, d: DataFrame) -> DataFrame:
-    """One synthesis level from ``(record_name, idx, v)`` bands of equal length ``q``.
-
-    Each coefficient ``i`` feeds outputs ``j`` in ``[2i-6, 2i+1]`` within ``[0, 2q-7]``.
+_BAND_ROWS = "record_name string, band int, idx long, v double, p long, level int"
+
+
+def _dwt_part(s: np.ndarray, start: int, p: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """:func:`dwt_step` for the stretch of a series of length ``p`` that begins at ``start``.
+
+    Returns the coefficients that the stretch determines, the index of the first
+    one, and the length of the whole band.
     """
-    rlo = _taps(SYM4_LO[::-1])
-    rhi = _taps(SYM4_HI[::-1])
-    both = (a.withColumn("detail", F.lit(False))
-            .unionByName(d.withColumn("detail", F.lit(True))))
-    contrib = both.withColumn("j", F.explode(F.sequence(
-        F.greatest(2 * F.col("idx") - (FILTER_LEN - 2), F.lit(0)).cast("long"),
-        F.least(2 * F.col("idx") + 1, 2 * F.col("q") - (FILTER_LEN - 1)).cast("long"))))
-    m = (F.col("j") + (FILTER_LEN - 2) - 2 * F.col("idx")).cast("int") + 1
-    w = F.when(F.col("detail"), F.element_at(rhi, m)).otherwise(F.element_at(rlo, m))
-    return (contrib.groupBy("record_name", "j")
-            .agg(F.sum(F.col("v") * w).alias("v"))
-            .withColumnRenamed("j", "idx"))
-
-
-def decompose_distributed(series: DataFrame, levels: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Bands ``(record_name, band, coeff_idx, coeff)`` computed level by level.
+    q, reach = (p + FILTER_LEN - 1) // 2, FILTER_LEN - 1
+    at_start, at_end = start == 0, start + len(s) == p
+    ext = np.pad(s, (reach * at_start, reach * at_end), mode="symmetric")
+    origin = start - reach * at_start
+    first = 0 if at_start else (start + reach) // 2
+    last = q - 1 if at_end else (start + len(s)) // 2 - 1
+    wanted = slice(2 * first + 1 - origin, 2 * last + 2 - origin, 2)
+    return np.convolve(ext, _LO)[wanted], np.convolve(ext, _HI)[wanted], first, q
+
+
+def _in_order(table: pa.Table, name: str) -> tuple[np.ndarray, int]:
+    """The values of consecutive indices, and the first index."""
+    idx = table.column(name).to_numpy()
+    out = np.empty(len(idx))
+    first = int(idx.min())
+    out[idx - first] = table.column("v").to_numpy()
+    return out, first
+
+
+def decompose_distributed(series: DataFrame, levels: DataFrame) -> DataFrame:
+    """Bands ``(record_name, band, coeff_idx, coeff)`` of long recordings.
 
     ``series`` is ``(record_name, sample_idx, x)``; ``levels`` is
     ``(record_name, n, level)`` for the same records.
     """
-    max_lvl = levels.agg(F.max("level")).first()[0] or 0
-    lv = levels.select("record_name", "level", F.col("n").alias("p"))
-    cur = (series.join(lv, "record_name")
-           .select("record_name", F.col("sample_idx").alias("idx"), F.col("x").cast("double").alias("v"),
-                   "p", "level"))
-    bands = []
-    for depth in range(1, max_lvl + 1):
-        done = cur.filter(F.col("level") < depth)
-        bands.append(done.select("record_name", F.lit(0).alias("band"), F.col("idx").alias("coeff_idx"),
-                                 F.col("v").alias("coeff")))
-        step = _dwt_level(cur.filter(F.col("level") >= depth).select("record_name", "idx", "v", "p"))
-        if checkpoint:
-            step = cut_lineage(step)
-        bands.append(step.select("record_name", F.lit(depth).alias("band"), F.col("idx").alias("coeff_idx"),
-                                 F.col("d").alias("coeff")))
-        cur = (step.join(lv.select("record_name", "level"), "record_name")
-               .select("record_name", "idx", F.col("a").alias("v"), F.col("q").alias("p"), "level"))
-    bands.append(cur.select("record_name", F.lit(0).alias("band"), F.col("idx").alias("coeff_idx"),
-                            F.col("v").alias("coeff")))
-    out = bands[0]
-    for b in bands[1:]:
-        out = out.unionByName(b)
-    return out.withColumn("band", F.col("band").cast("int")).withColumn("coeff_idx", F.col("coeff_idx").cast("long"))
-
-
-def reconstruct_distributed(coeffs: DataFrame, checkpoint: bool = True) -> DataFrame:
-    """Inverse transform of ``(record_name, band, coeff_idx, coeff)`` level by level."""
+    block_size, passes = BLOCK_SAMPLES, PASS_LEVELS
+
+    def analysed(base: int):
+        def analyse(key, block):
+            name, number, p, level = (k.as_py() for k in key)
+            values, first = _in_order(block, "sample_idx")
+            own, is_last = number * block_size, number == (p - 1) // block_size
+            out = []
+            for depth in range(1, min(passes, level - base) + 1 if number * block_size < p else 0):
+                values, detail, first, p = _dwt_part(values, first, p)
+                low, high = own >> depth, p if is_last else (own + block_size) >> depth
+                out.append((base + depth, low, detail[low - first:high - first], p))
+                deepest = (0, low, values[low - first:high - first], p)
+            out += [deepest] if out else []
+            sizes = [len(v) for *_, v, _ in out]
+            repeat = lambda values, kind: pa.array(np.repeat(np.array(values, kind), sizes))
+            return pa.table({"record_name": pa.array([name] * sum(sizes), pa.string()), "band": repeat([b for b, *_ in out], np.int32),
+                             "idx": pa.array(np.concatenate([np.arange(low, low + len(v)) for _, low, v, _ in out] or [np.empty(0, np.int64)])),
+                             "v": pa.array(np.concatenate([v for *_, v, _ in out] or [np.empty(0)])),
+                             "p": repeat([q for *_, q in out], np.int64), "level": repeat([level] * len(out), np.int32)})
+        return analyse
+
+    rows = (series.join(levels.select("record_name", F.col("n").alias("p"), "level"), "record_name")
+            .select("record_name", "sample_idx", F.col("x").cast("double").alias("v"), "p", "level"))
+    out = rows.filter("level = 0").select("record_name", F.lit(0).alias("band"), F.col("sample_idx").alias("coeff_idx"), F.col("v").alias("coeff"))
+    for base in range(0, levels.agg(F.max("level")).first()[0] or 0, passes):
+        blocks = overlapping_blocks(rows.filter(F.col("level") > base), block_size, ANALYSIS_HALO << passes)
+        found = cut_lineage(blocks.groupBy("record_name", "block", "p", "level").applyInArrow(analysed(base), _BAND_ROWS))
+        goes_on = (F.col("band") == 0) & (F.col("level") > base + passes)
+        out = out.unionByName(found.filter(~goes_on).select("record_name", "band", F.col("idx").alias("coeff_idx"), F.col("v").alias("coeff")))
+        rows = found.filter(goes_on).select("record_name", F.col("idx").alias("sample_idx"), "v", "p", "level")
+    return out
+
+
+def reconstruct_distributed(coeffs: DataFrame) -> DataFrame:
+    """Inverse transform of ``(record_name, band, coeff_idx, coeff)`` for long recordings."""
+    block_size, passes = BLOCK_SAMPLES, PASS_LEVELS
+
+    def synthesise(key, block):
+        """The samples of one block from its coefficients, the deepest ones first."""
+        own = key[1].as_py() * block_size
+        depths, details = block.column("depth").to_numpy(), block.column("detail").to_numpy()
+        part = lambda mask: _in_order(block.filter(pa.array(mask)), "idx") if mask.any() else (np.empty(0), 0)
+        values, first = part(~details)
+        for depth in range(int(depths[~details].max()) if len(values) else 0, 0, -1):
+            detail, start = part(details & (depths == depth))
+            low, high = max(first, start), min(first + len(values), start + len(detail))
+            values = idwt_step(values[low - first:high - first], detail[low - start:high - start]) if high - low >= FILTER_LEN // 2 else np.empty(0)
+            first = 2 * low
+        low, high = max(own, first), min(own + block_size, first + len(values))
+        kept = values[low - first:high - first] if low < high else np.empty(0)
+        return pa.table({"record_name": pa.array([key[0].as_py()] * len(kept), pa.string()), "idx": pa.array(np.arange(low, low + len(kept))), "v": pa.array(kept)})
+
     levels = small_side(coeffs.groupBy("record_name").agg(F.max("band").alias("level")), "band_levels")
-    max_lvl = levels.agg(F.max("level")).first()[0] or 0
-    c = coeffs.join(levels, "record_name").select(
-        "record_name", "band", F.col("coeff_idx").alias("idx"), F.col("coeff").alias("v"), "level")
-    cur = c.filter((F.col("band") == 0) & (F.col("level") == 0)).select("record_name", "idx", "v")
-    approx = None
-    for depth in range(max_lvl, 0, -1):
-        start = c.filter((F.col("band") == 0) & (F.col("level") == depth)).select("record_name", "idx", "v")
-        approx = start if approx is None else approx.unionByName(start)
-        detail = c.filter(F.col("band") == depth).select("record_name", "idx", "v")
-        q = small_side(detail.groupBy("record_name").agg(F.count(F.lit(1)).alias("q")), "band_lengths")
-        a = approx.join(q, "record_name").filter(F.col("idx") < F.col("q"))
-        dq = detail.join(q, "record_name")
-        approx = _idwt_level(a, dq)
-        if checkpoint:
-            approx = cut_lineage(approx)
-    if approx is not None:
-        cur = cur.unionByName(approx)
-    return cur.select("record_name", F.col("idx").alias("sample_idx"), F.col("v").alias("value"))
+    rows = coeffs.join(levels, "record_name").select("record_name", "band", F.col("coeff_idx").alias("idx"), F.col("coeff").alias("v"), "level")
+    values = ["record_name", "idx", "v"]
+    approx = rows.filter("level < 0").select(*values, F.lit(0).alias("depth"))
+    top = levels.agg(F.max("level")).first()[0] or 0
+    for base in range((top - 1) // passes * passes, -1, -passes):
+        # A recording joins in the pass that holds its deepest level.
+        start = rows.filter((F.col("band") == 0) & (F.col("level") > base) & (F.col("level") <= base + passes)).select(*values, (F.col("level") - base).alias("depth"))
+        detail = rows.filter((F.col("band") > base) & (F.col("band") <= base + passes)).select(*values, (F.col("band") - base).alias("depth"))
+        both = approx.unionByName(start).withColumn("detail", F.lit(False)).unionByName(detail.withColumn("detail", F.lit(True)))
+        size = F.expr(f"shiftright({block_size}L, depth)")
+        number, place = F.expr(f"idx div shiftright({block_size}L, depth)"), F.col("idx") % size
+        near = F.array_compact(F.array(number, F.when(place < SYNTHESIS_HALO, number - 1), F.when(place >= size - SYNTHESIS_HALO, number + 1)))
+        blocks = both.withColumn("block", F.explode(near)).filter("block >= 0")
+        approx = cut_lineage(blocks.groupBy("record_name", "block").applyInArrow(synthesise, "record_name string, idx long, v double")).withColumn("depth", F.lit(passes))
+    return approx.select(*values).unionByName(rows.filter("level = 0").select(*values)).select("record_name", F.col("idx").alias("sample_idx"), F.col("v").alias("value"))
 
 
 def threshold_coeffs(coeffs: DataFrame, ratio: float = DEFAULT_RATIO) -> DataFrame:

@@ -101,3 +101,23 @@ def test_distributed_decompose_matches_numpy(spark):
     for name, x in records.items():
         got = rebuilt[rebuilt.record_name == name].sort_values("sample_idx")["value"].to_numpy()
         assert np.allclose(got[:len(x)], x, atol=1e-8)
+
+
+@pytest.mark.parametrize("lengths", [(256, 255, 257, 2048, 13), (300, 1001, 512, 14, 2047)])
+def test_blocks_give_the_bands_of_the_whole_array(spark, monkeypatch, lengths):
+    # Blocks of 256 samples and three levels a pass: every length below takes several of both.
+    monkeypatch.setattr(wv, "BLOCK_SAMPLES", 256)
+    monkeypatch.setattr(wv, "PASS_LEVELS", 3)
+    rng = np.random.default_rng(sum(lengths))
+    records = {f"r{n}": rng.integers(900, 1100, n) for n in lengths}
+    series = _series_frame(spark, records)
+    bands = wv.decompose(series, max_group_samples=0).cache()
+    rebuilt = wv.reconstruct(bands, max_group_samples=0).toPandas()
+    found = bands.toPandas().sort_values("coeff_idx")
+    for name, x in records.items():
+        coeffs = wv.wavedec(x.astype(float), wv.max_level(len(x)))
+        assert len(found[found.record_name == name]) == sum(map(len, coeffs))
+        for band, c in zip([0, *range(len(coeffs) - 1, 0, -1)], coeffs):
+            assert np.allclose(found[(found.record_name == name) & (found.band == band)]["coeff"], c, atol=1e-8)
+        got = rebuilt[rebuilt.record_name == name].sort_values("sample_idx")
+        assert list(got["sample_idx"]) == list(range(len(got))) and np.allclose(got["value"], wv.waverec(coeffs), atol=1e-8)
