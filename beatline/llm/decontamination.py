@@ -1,13 +1,16 @@
 """Find benchmark passages in documents with one Aho-Corasick automaton.
 
 The automaton holds every window of consecutive words of the normalised test
-questions and answers.  Each document is normalised and scanned once; matches map
-back to word positions and to offsets in the original text.
+questions and answers.  It reads words, not letters: each word of the benchmark is
+one symbol, and all other words share one that no window holds.  Each document is
+normalised and scanned once; matches map back to offsets in the original text.
 """
 
 from __future__ import annotations
 
-import hashlib
+import math
+import uuid
+from functools import reduce
 
 import ahocorasick
 import numpy as np
@@ -21,11 +24,14 @@ from beatline.session import stage
 
 WINDOW_WORDS = 10
 
-#: The automaton is sent to every executor, so the benchmark's size is bounded.
-MAX_BENCHMARK_BYTES = 32 * 1024 * 1024
+#: Windows that one automaton holds, which takes about 250 MB in a worker.  More of them are searched in several passes.
+MAX_WINDOWS = 250_000
 
 _IS_WORD = np.frombuffer(WORD_BYTES, np.uint8) != 0x20
-_built: dict[int, tuple[ahocorasick.Automaton, list[list[str]]]] = {}
+_built: dict[str, tuple[ahocorasick.Automaton, dict[bytes, str]]] = {}
+
+#: Stands for every word that the benchmark lacks.
+_OTHER = "\0"
 
 
 def normalised_words(text: bytes) -> list[bytes]:
@@ -33,41 +39,32 @@ def normalised_words(text: bytes) -> list[bytes]:
     return text.translate(WORD_BYTES).split()
 
 
-def windows(items: list[tuple[str, bytes]], width: int) -> tuple[list[str], list[int], list[list[str]]]:
-    """The distinct windows of all items, their word counts, and the ids of the items that hold each.
+def windows(items: list[tuple[str, bytes]], width: int) -> dict[tuple[bytes, ...], list[str]]:
+    """The distinct windows of all items, and the ids of the items that hold each.
 
     An item of fewer than ``width`` words is one window; an item without words has none.
     """
-    owners: dict[bytes, set[str]] = {}
+    owners: dict[tuple[bytes, ...], set[str]] = {}
     for item_id, text in items:
         words = normalised_words(text)
         for k in range(max(1, len(words) - width + 1) if words else 0):
-            owners.setdefault(b" " + b" ".join(words[k:k + width]) + b" ", set()).add(item_id)
-    return [w.decode() for w in owners], [w.count(b" ") - 1 for w in owners], [sorted(o) for o in owners.values()]
-
-
-def _automaton(shared) -> tuple[ahocorasick.Automaton, list[list[str]]]:
-    """Built once in each Python worker."""
-    if shared.id not in _built:
-        patterns, sizes, owners = shared.value
-        automaton = ahocorasick.Automaton()
-        for k, pattern in enumerate(patterns):
-            automaton.add_word(pattern, (k, sizes[k]))
-        automaton.make_automaton()
-        _built.clear()
-        _built[shared.id] = automaton, owners
-    return _built[shared.id]
+            owners.setdefault(tuple(words[k:k + width]), set()).add(item_id)
+    return {w: sorted(o) for w, o in owners.items()}
 
 
-class _Shared:
-    """A broadcast value and a number that tells it from others."""
+def _symbol(number: int) -> str:
+    """One character per word number; surrogates are no characters."""
+    return chr(number + 1 if number < 0xD7FF else number + 0x801)
 
-    def __init__(self, broadcast, number: int):
-        self.broadcast, self.id = broadcast, number
 
-    @property
-    def value(self):
-        return self.broadcast.value
+def build_automaton(found: dict[tuple[bytes, ...], list[str]]) -> tuple[ahocorasick.Automaton, dict[bytes, str]]:
+    """The automaton over word symbols, and the symbol of every word."""
+    symbols: dict[bytes, str] = {}
+    automaton = ahocorasick.Automaton()
+    for window, owners in found.items():
+        automaton.add_word("".join([symbols.setdefault(w, _symbol(len(symbols))) for w in window]), (len(window), owners))
+    automaton.make_automaton()
+    return automaton, symbols
 
 
 def _merged(found: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -80,64 +77,83 @@ def _merged(found: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def scan(text: bytes, automaton, owners) -> tuple[int, list[tuple[int, int]], set[str]]:
+def scan(text: bytes, automaton: ahocorasick.Automaton, symbols: dict[bytes, str]) -> tuple[int, list[tuple[int, int]], set[str]]:
     """The number of words, the merged word ranges inside any window, and the items found."""
     words = normalised_words(text)
     if not words or not len(automaton):
         return len(words), [], set()
-    line = " " + b" ".join(words).decode() + " "
-    ends, counts, items = [], [], set()
-    for end, (k, size) in automaton.iter(line):
-        ends.append(end)
-        counts.append(size)
-        items.update(owners[k])
-    if not ends:
-        return len(words), [], items
-    # The space at each match's end has as many spaces before it as words have ended there.
-    spaces = np.flatnonzero(np.array([line]).view(np.uint32) == 32)
-    last = np.searchsorted(spaces, ends)
-    return len(words), _merged([(int(e) - c, int(e)) for e, c in zip(last, counts)]), items
+    hits, items = [], set()
+    for last, (size, owners) in automaton.iter("".join([symbols.get(w, _OTHER) for w in words])):
+        hits.append((last + 1 - size, last + 1))
+        items.update(owners)
+    return len(words), _merged(hits), items
 
 
-def find_passages(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, id_col: str = "doc_id",
-                  text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
-    """Words of documents that lie inside a window of ``width`` consecutive benchmark words.
+_RANGES = "array<struct<first:bigint,last:bigint,start:bigint,end:bigint>>"
 
-    One row per document: its id, ``n_words``, ``n_hit``, ``items`` (ids as strings,
-    sorted), and ``spans``, the matched ranges as code-point offsets of the
-    original text, end exclusive.  Null and empty texts have no words.  The
-    benchmark must stay under ``MAX_BENCHMARK_BYTES``; run a larger one in parts.
-    """
-    spark = documents.sparkSession
-    items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.coalesce(F.col(item_text_col), F.lit("")).cast("binary").alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes, more than {MAX_BENCHMARK_BYTES}")
-    patterns = windows([(r["item"] or "", bytes(r["text"])) for r in items.collect()], width)
-    digest = int.from_bytes(hashlib.sha256(repr(patterns).encode()).digest()[:8], "big")
-    shared = _Shared(spark.sparkContext.broadcast(patterns), digest)
+
+def _scanned(texts: DataFrame, found: dict[tuple[bytes, ...], list[str]]) -> DataFrame:
+    """(id, n_words, ranges, items) of (id, text) rows; a range has word numbers and offsets."""
+    shared = texts.sparkSession.sparkContext.broadcast(found)
+    name = uuid.uuid4().hex
+    fields = ("first", "last", "start", "end")
 
     def scanned(batches):
-        automaton, owners = _automaton(shared)
+        if name not in _built:  # once in each Python worker
+            _built.clear()
+            _built[name] = build_automaton(shared.value)
         for batch in batches:
             data, offsets = utf8(batch.column("text"))
-            n_words, n_hit, found, spans = [], [], [], []
+            n_words, ranges, items = [], [], []
             for i in range(batch.num_rows):
                 text = data[offsets[i]:offsets[i + 1]]
-                n, hits, items = scan(text.tobytes(), automaton, owners)
+                n, hits, own = scan(text.tobytes(), *_built[name])
                 n_words.append(n)
-                n_hit.append(sum(e - s for s, e in hits))
-                found.append(sorted(items))
-                spans.append(_original(text, hits) if hits else [])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n_words, pa.int64()), pa.array(n_hit, pa.int64()), pa.array(found, pa.list_(pa.string())),
-                 pa.array([[{"start": s, "end": e} for s, e in x] for x in spans], pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))],
-                names=["id", "n_words", "n_hit", "items", "spans"])
+                items.append(sorted(own))
+                ranges.append([dict(zip(fields, (*hit, *place))) for hit, place in zip(hits, _original(text, hits) if hits else [])])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(n_words, pa.int64()), pa.array(ranges, pa.list_(pa.struct([(f, pa.int64()) for f in fields]))),
+                                              pa.array(items, pa.list_(pa.string()))], names=["id", "n_words", "ranges", "items"])
+    return texts.mapInArrow(scanned, f"id {texts.schema['id'].dataType.simpleString()}, n_words long, ranges {_RANGES}, items array<string>")
 
+
+def _joined(ranges):
+    """Sorted ranges of several passes, with those that overlap or touch made one."""
+    last = lambda done: F.element_at(done, -1)
+    wider = lambda done, r: F.struct(last(done)["first"].alias("first"), F.greatest(last(done)["last"], r["last"]).alias("last"),
+                                     last(done)["start"].alias("start"), F.greatest(last(done)["end"], r["end"]).alias("end"))
+    touches = lambda done, r: (F.size(done) > 0) & (r["first"] <= F.try_element_at(done, F.lit(-1))["last"])
+    return F.aggregate(ranges, F.array().cast(_RANGES), lambda done, r: F.when(
+        touches(done, r), F.concat(F.slice(done, F.lit(1), F.size(done) - 1), F.array(wider(done, r)))).otherwise(F.concat(done, F.array(r))))
+
+
+def find_passages(documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, id_col: str = "doc_id",
+                  text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", max_windows: int = MAX_WINDOWS) -> DataFrame:
+    """Words of documents that lie inside a window of ``width`` consecutive benchmark words.
+
+    One row per document: its id, ``n_words``, ``n_hit``, ``items`` (ids as strings,
+    sorted), and ``spans``, the matched ranges as code-point offsets of the
+    original text, end exclusive.  Null and empty texts have no words.  A benchmark
+    with more than about ``max_windows`` windows is searched in parts, one after another.
+    """
+    items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("")).alias("item"), F.coalesce(F.col(item_text_col), F.lit("")).cast("binary").alias("text"))
+    # An item has at most one window for every word.
+    n_words = F.regexp_count(F.col(item_text_col), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    parts = max(1, math.ceil((benchmark.agg(F.sum(n_words)).first()[0] or 0) / max_windows))
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    kind = docs.schema["id"].dataType.simpleString()
-    return (docs.mapInArrow(scanned, f"id {kind}, n_words long, n_hit long, items array<string>, spans array<struct<start:bigint,end:bigint>>")
-            .withColumnRenamed("id", id_col))
+    part_of = F.pmod(F.xxhash64("item", "text"), F.lit(parts))
+    patterns = lambda k: windows([(r["item"], bytes(r["text"])) for r in items.filter(part_of == k).collect()], width)
+    if parts == 1:
+        found = _scanned(docs, patterns(0))
+    else:
+        numbered = stage(docs.withColumn("row", F.monotonically_increasing_id()), "benchmark-documents")
+        rows = numbered.select(F.col("row").alias("id"), "text")
+        passes = [stage(_scanned(rows, patterns(k)).filter(F.lit(k == 0) | (F.size("ranges") > 0)), "benchmark-pass") for k in range(parts)]
+        merged = (reduce(DataFrame.unionByName, passes).groupBy(F.col("id").alias("row"))
+                  .agg(F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("ranges"))).alias("ranges"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")))
+        found = numbered.select("id", "row").join(merged.withColumn("ranges", _joined(F.col("ranges"))), "row")
+    n_hit = F.aggregate("ranges", F.lit(0).cast("long"), lambda n, r: n + r["last"] - r["first"])
+    return found.select(F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "items",
+                        F.transform("ranges", lambda r: F.struct(r["start"].alias("start"), r["end"].alias("end"))).alias("spans"))
 
 
 def _original(text: np.ndarray, hits: list[tuple[int, int]]) -> list[tuple[int, int]]:
