@@ -2,7 +2,7 @@
 
 The automaton holds every window of consecutive words of the normalised test
 questions and answers.  It reads words, not letters: each word of the benchmark is
-one symbol, and all other words share one that no window holds.  Each document is
+a short number, and all other words share one that no window holds.  Each document is
 normalised and scanned once; matches map back to offsets in the original text.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import uuid
 from functools import reduce
+from itertools import repeat
 
 import ahocorasick
 import numpy as np
@@ -24,14 +25,12 @@ from beatline.session import stage
 
 WINDOW_WORDS = 10
 
-#: Windows that one automaton holds, which takes about 250 MB in a worker.  More of them are searched in several passes.
-MAX_WINDOWS = 250_000
+#: Windows that one automaton holds, which takes about 170 MB in a worker.  More of them are searched in several passes.
+MAX_WINDOWS = 100_000
 
 _IS_WORD = np.frombuffer(WORD_BYTES, np.uint8) != 0x20
-_built: dict[str, tuple[ahocorasick.Automaton, dict[bytes, str]]] = {}
-
-#: Stands for every word that the benchmark lacks.
-_OTHER = "\0"
+_built: dict[str, tuple[ahocorasick.Automaton, dict[bytes, str], int]] = {}
+_DIGITS = 64
 
 
 def normalised_words(text: bytes) -> list[bytes]:
@@ -52,19 +51,25 @@ def windows(items: list[tuple[str, bytes]], width: int) -> dict[tuple[bytes, ...
     return {w: sorted(o) for w, o in owners.items()}
 
 
-def _symbol(number: int) -> str:
-    """One character per word number; surrogates are no characters."""
-    return chr(number + 1 if number < 0xD7FF else number + 0x801)
+def _number(k: int, digits: int) -> str:
+    """``k`` in few digits.  The first one comes from a set of its own, so a match begins with a word."""
+    return chr(0x100 + k % _DIGITS) + "".join([chr(0x200 + k // _DIGITS ** place % _DIGITS) for place in range(1, digits)])
+
 
+def build_automaton(found: dict[tuple[bytes, ...], list[str]]) -> tuple[ahocorasick.Automaton, dict[bytes, str], int]:
+    """The automaton over word numbers, the number of every word, and its digits.
 
-def build_automaton(found: dict[tuple[bytes, ...], list[str]]) -> tuple[ahocorasick.Automaton, dict[bytes, str]]:
-    """The automaton over word symbols, and the symbol of every word."""
-    symbols: dict[bytes, str] = {}
+    With one symbol per word the automaton's first state would have a branch for
+    every word, and searching those takes most of the time.
+    """
+    words = sorted({w for window in found for w in window})
+    digits = max(1, math.ceil(math.log(len(words) + 1, _DIGITS)))
+    numbers = {w: _number(k, digits) for k, w in enumerate(words)}
     automaton = ahocorasick.Automaton()
     for window, owners in found.items():
-        automaton.add_word("".join([symbols.setdefault(w, _symbol(len(symbols))) for w in window]), (len(window), owners))
+        automaton.add_word("".join([numbers[w] for w in window]), (len(window), owners))
     automaton.make_automaton()
-    return automaton, symbols
+    return automaton, numbers, digits
 
 
 def _merged(found: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -77,14 +82,15 @@ def _merged(found: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return out
 
 
-def scan(text: bytes, automaton: ahocorasick.Automaton, symbols: dict[bytes, str]) -> tuple[int, list[tuple[int, int]], set[str]]:
+def scan(text: bytes, automaton: ahocorasick.Automaton, numbers: dict[bytes, str], digits: int) -> tuple[int, list[tuple[int, int]], set[str]]:
     """The number of words, the merged word ranges inside any window, and the items found."""
     words = normalised_words(text)
     if not words or not len(automaton):
         return len(words), [], set()
     hits, items = [], set()
-    for last, (size, owners) in automaton.iter("".join([symbols.get(w, _OTHER) for w in words])):
-        hits.append((last + 1 - size, last + 1))
+    for last, (size, owners) in automaton.iter("".join(map(numbers.get, words, repeat("\0" * digits)))):
+        end = last // digits + 1
+        hits.append((end - size, end))
         items.update(owners)
     return len(words), _merged(hits), items
 
