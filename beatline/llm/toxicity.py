@@ -34,7 +34,7 @@ MIN_DOCUMENTS = 3
 FOLDS = 2
 
 #: Words whose terms a task keeps at hand, since few words make up most of any text.
-REMEMBERED_WORDS = 1 << 17
+REMEMBERED_WORDS = 1 << 15
 
 #: Second-person pronouns of English, German, French and Spanish.
 SECOND_PERSON = frozenset(w.encode() for w in (
