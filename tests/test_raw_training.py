@@ -6,8 +6,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from beatline.evaluation import metrics as mt
+from beatline.operators.series import record_series
 from beatline.plans import beats as jobs
 from beatline.plans import training
 from beatline.plans.rhythm import detect_r_peaks_job
@@ -87,5 +89,11 @@ def test_recordings_are_annotated_from_the_signal(spark, sf_small):
         gap, label = min(((abs(pos - p), c) for p, c in true.get(name, ())), default=(99, None))
         if gap <= 54:
             pairs.append((label, r.label))
-    assert len(pairs) > 500 and len({name for name, _ in rows} - set(true)) > 0
+    assert len(pairs) > 500
     assert f1(spark, pairs) > f1(spark, [(label, 0) for label, _ in pairs])
+
+    # The same signal under a name that no annotation file has gives the same rows.
+    name = max(rows)[0]
+    series = record_series(files, tb.read_samples(spark, sf_small)).filter(F.col("record_name") == name).withColumn("record_name", F.lit("unknown"))
+    again = {r.pos: r.label for r in training.annotate(series, training.saved_raw_model(spark, sf_small)).collect()}
+    assert again == {pos: r.label for (own, pos), r in rows.items() if own == name}
