@@ -25,6 +25,7 @@ CASES = {
     "class_mix_by_site": (beats.class_mix_by_site_job, beats.CLASS_MIX_BY_SITE_SQL),
     "segment_beats": (beats.segment_beats_job, beats.SEGMENT_BEATS_SQL),
     "holter_report": (rhythm.holter_report_job, rhythm.HOLTER_REPORT_SQL),
+    "rhythm_episodes": (rhythm.rhythm_episodes_job, rhythm.RHYTHM_EPISODES_SQL),
     "sample_sequence_check": (quality.sample_sequence_check_job, quality.SAMPLE_SEQUENCE_CHECK_SQL),
     "late_chunk_report": (quality.late_chunk_report_job, quality.LATE_CHUNK_REPORT_SQL),
     "recording_quality_report": (quality.recording_quality_report_job, quality.RECORDING_QUALITY_REPORT_SQL),

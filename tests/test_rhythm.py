@@ -117,3 +117,51 @@ def test_hourly_rhythm_equals_a_plain_loop(spark):
     for r in got:
         assert tuple(r)[2:] == pytest.approx(want[r.record_name, r.hour], nan_ok=True)
     assert rhythm.hourly_rhythm(spark.createDataFrame([], "record_name string, line_no long, pos long, label int")).count() == 0
+
+
+def plain_episodes(marks, beats, lengths):
+    """Rhythm episodes by one loop over each recording's marks in order."""
+    out = {}
+    for name in {m[0] for m in marks}:
+        n = lengths.get(name)
+        at = {pos: rhythm_name for _, _, pos, rhythm_name in sorted((m for m in marks if m[0] == name), key=lambda m: m[1]) if n is None or pos < n}
+        starts = []
+        for pos in sorted(at):
+            if not starts or at[pos] != at[starts[-1]]:
+                starts.append(pos)
+        for start, end in zip(starts, [*starts[1:], n]):
+            own = [(pos, label) for record, _, pos, label in beats if record == name and pos >= start and (end is None or pos < end)]
+            span = max(own)[0] - min(own)[0] if own else 0
+            out[name, start] = (end, at[start], len(own), sum(label == 2 for _, label in own), 21600 * (len(own) - 1) / span if span else None)
+    return out
+
+
+def test_rhythm_episodes_equal_a_plain_loop(spark):
+    # Few marks an hour, so that most episodes cross borders; some marks and beats share a position.
+    pick = random.Random(7)
+    place = lambda: pick.randrange(60) * rhythm.HOUR // 5
+    marks = [(f"r{pick.randrange(5)}", k, place(), pick.choice(["(N", "(N", "(AFIB", "(VT"])) for k in range(150)]
+    beats = [(f"r{pick.randrange(6)}", k, place() + pick.choice([0, 0, 9]), pick.choice([0, 2, None])) for k in range(500)]
+    lengths = {"r0": 9 * rhythm.HOUR, "r1": 99 * rhythm.HOUR, "r2": 1, "r5": 10}
+    frames = (spark.createDataFrame(marks, "record_name string, line_no long, pos long, rhythm string"),
+              spark.createDataFrame(beats, "record_name string, line_no long, pos long, label int"),
+              spark.createDataFrame(list(lengths.items()), "record_name string, n long"))
+    got = rhythm.rhythm_episodes(*frames).collect()
+    want = plain_episodes(marks, [(a, b, c, -1 if d is None else d) for a, b, c, d in beats], lengths)
+    assert len(got) == len(want) > 50
+    for r in got:
+        assert tuple(r)[2:] == pytest.approx(want[r.record_name, r.start_pos])
+    shares = rhythm.rhythm_shares(spark.createDataFrame(got, rhythm.rhythm_episodes(*frames).schema), frames[2]).collect()
+    assert {r.record_name for r in shares} <= {"r0", "r1", "r2"}
+    for name in {r.record_name for r in shares}:
+        assert sum(r.share for r in shares if r.record_name == name) == pytest.approx(1)
+    empty = [f.limit(0) for f in frames]
+    assert rhythm.rhythm_episodes(*empty).count() == 0
+
+
+def test_rhythm_marks_are_told_from_notes(spark):
+    # Made-up annotation lines.
+    lines = ["0 1 + 0\t(AFIB\r", "0 2 + 0\t paced ", "0 3 + 0", "0 4 N 0\t(N", "0 5 + 0\t (N\tx "]
+    rows = spark.createDataFrame([("r", k, k, line, line.split()[2], True) for k, line in enumerate(lines)],
+                                 "record_name string, line_no long, pos long, line string, symbol string, valid boolean")
+    assert [(r.pos, r.rhythm) for r in rhythm.rhythm_marks(rows).orderBy("pos").collect()] == [(0, "(AFIB"), (4, "(N\tx")]
