@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 from beatline.functions.joins import broadcast_if_small
 from beatline.operators import beats as bt
-from beatline.plans.beats import SERIES_SQL
+from beatline.operators.drift import sample_drift
+from beatline.plans.beats import SERIES_SQL, beat_table
 from beatline.plans.landing import FILES_SQL
 from beatline.session import stage
 from beatline.sources import files as fl
 from beatline.sources import lines as ln
 from beatline.sources import tables as tb
+from beatline.sources.wide import clean_beats
 
 DEFAULT_BLOCK_SIZE = 1 << 18
 
@@ -110,6 +112,13 @@ def recording_quality_report_job(spark: SparkSession, tables_dir: str, w: int =
                     F.coalesce("past_end", zero).alias("past_end")))
 
 
+def _record_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``(record_name, site)`` of every signal record; null for unknown devices."""
+    devices = broadcast_if_small(tb.read_devices(spark, tables_dir).select("device_id", "site"))
+    return (fl.signal_files(tb.read_files(spark, tables_dir)).select("record_name", "device_id")
+            .join(devices, "device_id", "left").select("record_name", "site"))
+
+
 def site_quality_summary_job(spark: SparkSession, tables_dir: str, w: int = bt.DEFAULT_HALF_WINDOW) -> DataFrame:
     """The recording quality report rolled up per clinic site.
 
@@ -120,10 +129,7 @@ def site_quality_summary_job(spark: SparkSession, tables_dir: str, w: int = bt.D
     training cannot use.
     """
     report = recording_quality_report_job(spark, tables_dir, w)
-    devices = broadcast_if_small(tb.read_devices(spark, tables_dir).select("device_id", "site"))
-    record_site = (fl.signal_files(tb.read_files(spark, tables_dir)).select("record_name", "device_id")
-                   .join(devices, "device_id", "left").select("record_name", "site"))
-    return (report.join(record_site, "record_name", "left")
+    return (report.join(_record_sites(spark, tables_dir), "record_name", "left")
             .groupBy("site")
             .agg(F.count(F.lit(1)).alias("recordings"),
                  F.sum("n").alias("samples"),
@@ -136,6 +142,18 @@ def site_quality_summary_job(spark: SparkSession, tables_dir: str, w: int = bt.D
                         F.when(F.col("classified") > 0, F.col("usable") / F.col("classified"))))
 
 
+def site_drift_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """At which clinic sites do beats look unlike the training beats, so that the classifier needs checking?
+
+    One row per site and sample of the beat window, with the distance between the
+    distributions of the site's values and of the wide export's.
+    """
+    beats = beat_table(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir), tb.read_annotation_lines(spark, tables_dir))
+    own = stage(beats.join(broadcast_if_small(_record_sites(spark, tables_dir)), "record_name", "left").select("site", "features"), "site-beats")
+    training = stage(clean_beats(tb.read_beat_sheet(spark, tables_dir)).select("features"), "training-beats")
+    return sample_drift(own, training, "site")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
