@@ -28,6 +28,8 @@ MLP_MAX_ITER, MLP_BLOCK_SIZE, MLP_SEED = 100, 64, 123
 LOGISTIC_MAX_ITER, LOGISTIC_REG, LOGISTIC_ELASTIC_NET = 50, 0.01, 0.0
 TREE_MAX_DEPTH = 5
 FOREST_SEED = 42
+# The forest that reviews labels: deep enough for rare classes, and steady where some labels are wrong.
+REVIEW_TREES, REVIEW_MAX_DEPTH = 40, 10
 
 MODEL_CLASSES = {
     "mlp": MultilayerPerceptronClassificationModel,
@@ -45,7 +47,7 @@ def mlp_estimator(layers: list[int] | None = None, initial_weights=None) -> Mult
 
 
 def estimator(kind: str, layers: list[int] | None = None):
-    """The estimator of one model kind: 'mlp', 'logistic', 'tree' or 'forest'."""
+    """The estimator of one model kind: 'mlp', 'logistic', 'tree', 'forest' or 'review'."""
     if kind == "mlp":
         return mlp_estimator(layers)
     if kind == "logistic":
@@ -55,6 +57,8 @@ def estimator(kind: str, layers: list[int] | None = None):
         return DecisionTreeClassifier(maxDepth=TREE_MAX_DEPTH, impurity="gini")
     if kind == "forest":
         return RandomForestClassifier(seed=FOREST_SEED)
+    if kind == "review":
+        return RandomForestClassifier(seed=FOREST_SEED, numTrees=REVIEW_TREES, maxDepth=REVIEW_MAX_DEPTH)
     raise ValueError(f"unknown model kind {kind!r}")
 
 

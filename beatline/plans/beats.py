@@ -9,7 +9,9 @@ from beatline.functions.classes import all_labels_frame
 from beatline.functions.joins import broadcast_if_small, small_side
 from beatline.operators import beats as bt
 from beatline.operators import wavelets as wv
-from beatline.operators.series import record_series
+from beatline.operators.peaks import detect_r_peaks
+from beatline.operators.series import denoised_length, record_series
+from beatline.operators.shapes import group_shapes
 from beatline.plans.landing import FILES_SQL, paired_annotation_counts
 from beatline.session import new_output_path, stage
 from beatline.sources import files as fl
@@ -112,6 +114,32 @@ def clean_series(files: DataFrame, samples: DataFrame, ratio: float = wv.DEFAULT
     return wv.denoise(series, ratio).select("record_name", "sample_idx", F.col("z").alias("value"))
 
 
+def detected_beats(series: DataFrame, w: int = W) -> DataFrame:
+    """``(record_name, pos, features)`` of every heartbeat found in gap-filled series, without annotations.
+
+    Windows are cut from the denoised, z-scored series; peaks whose window does
+    not fit into it are left out.
+    """
+    lengths = wv.series_lengths_of(series).withColumn("m", denoised_length(F.col("n")))
+    peaks = bt.filter_bounds(detect_r_peaks(series), lengths, w).drop("flat")
+    clean = wv.denoise(series).select("record_name", "sample_idx", F.col("z").alias("value"))
+    return bt.cut_windows(clean, peaks, w)
+
+
+def group_beat_shapes_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which heartbeats of a recording look alike, so that a few typical ones can be reviewed for all?
+
+    Writes the beats with their groups (``beats``) and every group's mean beat and
+    size (``groups``) below ``out_dir``; returns the beats.
+    """
+    out_dir = out_dir or new_output_path(spark, "beat_shapes")
+    series = stage(record_series(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir)), "series")
+    beats, groups = group_shapes(detected_beats(series))
+    groups.write.parquet(f"{out_dir}/groups")
+    beats.write.parquet(f"{out_dir}/beats")
+    return spark.read.parquet(f"{out_dir}/beats")
+
+
 def build_beat_dataset_job(spark: SparkSession, tables_dir: str, w: int = W,
                            out_dir: str | None = None) -> DataFrame:
     """Cut every labelled beat from raw files, write the beat table and the class counts.

@@ -19,10 +19,8 @@ from beatline.functions.joins import small_side
 from beatline.operators import beats as bt
 from beatline.operators import models as md
 from beatline.operators import sampling as sp
-from beatline.operators import wavelets as wv
-from beatline.operators.peaks import detect_r_peaks
-from beatline.operators.series import denoised_length, record_series
-from beatline.plans.beats import beat_table
+from beatline.operators.series import record_series
+from beatline.plans.beats import beat_table, detected_beats
 from beatline.plans.resampling import rebalance
 from beatline.session import cut_lineage, new_output_path, stage, work_dir
 from beatline.sources import tables as tb
@@ -293,10 +291,7 @@ def annotate(series: DataFrame, model, w: int = bt.DEFAULT_HALF_WINDOW) -> DataF
     ``model`` scores the denoised, z-scored window of each detected peak; peaks
     whose window does not fit into the series are left out.
     """
-    lengths = wv.series_lengths_of(series).withColumn("m", denoised_length(F.col("n")))
-    peaks = bt.filter_bounds(detect_r_peaks(series), lengths, w).drop("flat")
-    clean = wv.denoise(series).select("record_name", "sample_idx", F.col("z").alias("value"))
-    scored = md.score(model, bt.cut_windows(clean, peaks, w), keep=["record_name", "pos"], probabilities=True)
+    scored = md.score(model, detected_beats(series, w), keep=["record_name", "pos"], probabilities=True)
     return scored.select("record_name", "pos", F.col("prediction").alias("label"), F.get("probability", "prediction").alias("probability"))
 
 
@@ -313,6 +308,47 @@ def annotate_recordings_job(spark: SparkSession, tables_dir: str, out_path: str
     return spark.read.parquet(path)
 
 
+def review_labels(beats: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """``(beat_id, label, suggested, label_probability)``: a second opinion on every beat's label.
+
+    Beats are dealt into folds by their features, so the forest that judges a beat
+    has seen neither it nor a copy under another id.  ``suggested`` is the
+    class that the forest finds most probable.  A label outside the classes trains
+    nothing and has probability 0.  Beats of a single shape cannot be judged.
+    """
+    # Adding zero turns -0.0 into 0.0, so that equal features share a fold.
+    values = F.transform("features", lambda x: x + F.lit(0.0))
+    dealt = stage(beats.select("beat_id", "label", "features", F.pmod(F.xxhash64(values), F.lit(folds)).cast("int").alias("fold")), "review-beats")
+    known = dealt.filter(F.col("label").between(0, N_CLASSES - 1))
+    held = sorted(r["fold"] for r in dealt.select("fold").distinct().collect())
+    reviewed = dealt.limit(0).select("beat_id", "label", F.col("label").alias("suggested"), F.lit(0.0).alias("label_probability"))
+    for fold in held:
+        training = known.filter(F.col("fold") != fold)
+        if not training.head(1):
+            raise ValueError("labels can only be reviewed against beats of other shapes")
+        forest = md.fit("review", training)
+        scored = md.score(forest, dealt.filter(F.col("fold") == fold), keep=["beat_id"], probabilities=True)
+        own = F.when(F.col("label") >= 0, F.get("probability", "label"))
+        reviewed = reviewed.unionByName(scored.select("beat_id", "label", F.col("prediction").alias("suggested"),
+                                                      F.coalesce(own, F.lit(0.0)).alias("label_probability")))
+    return reviewed
+
+
+def find_label_errors_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Which archived beats probably carry a wrong label?
+
+    Writes all reviewed beats (``beats``) and, for a cardiologist, those whose
+    label and suggestion differ, least probable label first (``suspects``), below
+    ``out_dir``; returns all beats.
+    """
+    out_dir = out_dir or new_output_path(spark, "label_review")
+    review_labels(clean_beats(tb.read_beat_archive(spark, tables_dir))).write.parquet(f"{out_dir}/beats")
+    reviewed = spark.read.parquet(f"{out_dir}/beats")
+    (reviewed.filter(~F.col("suggested").eqNullSafe(F.col("label"))).orderBy("label_probability", "beat_id")
+     .write.parquet(f"{out_dir}/suspects"))
+    return reviewed
+
+
 def score_recordings_job(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Predicted classes per recording for every usable beat, scored with the saved network."""
     model = saved_raw_model(spark, tables_dir)
