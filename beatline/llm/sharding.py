@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from beatline.functions.joins import broadcast_if_small
 from beatline.llm.grouping import small
 from beatline.session import stage
 
@@ -24,6 +25,11 @@ def _leading(bits: int) -> Column:
     return F.shiftrightunsigned("hash", HASH_BITS - bits) if bits else F.lit(0).cast("long")
 
 
+def shard_name(prefix: Column, depth: Column) -> Column:
+    """The name of the shard at ``depth`` bits: its prefix in binary."""
+    return F.concat(F.lit("shard-"), F.when(depth == 0, "").otherwise(F.call_function("lpad", F.bin(prefix), depth, F.lit("0"))))
+
+
 def build_directory(sizes: DataFrame, limit: int) -> DataFrame:
     """The shards of (hash, bytes) rows: ``depth``, ``prefix``, ``shard``, ``shard_bytes``, ``shard_rows``, ``over_limit``.
 
@@ -49,8 +55,7 @@ def build_directory(sizes: DataFrame, limit: int) -> DataFrame:
     directory = settled[0]
     for more in settled[1:]:
         directory = directory.unionByName(more)
-    bits = F.when(F.col("depth") == 0, "").otherwise(F.expr("lpad(bin(prefix), depth, '0')"))
-    return directory.withColumn("shard", F.concat(F.lit("shard-"), bits)).withColumn("over_limit", F.col("shard_bytes") > limit)
+    return directory.withColumn("shard", shard_name(F.col("prefix"), F.col("depth"))).withColumn("over_limit", F.col("shard_bytes") > limit)
 
 
 def assign_shards(df: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -76,14 +81,18 @@ def assign_shards(df: DataFrame, limit: int = SHARD_BYTES, id_col: str = "doc_id
         bytes_of = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long").alias("bytes")
         sizes = stage(sizes.join(crowded, F.col("hash") == F.col("_hash"), "left_anti").unionByName(numbered.select(F.col("_hash").alias("hash"), bytes_of)), "shard-sizes")
         directory = stage(build_directory(sizes, limit), "shard-directory")
-    # Shards lie at a few depths, of at most 64: one lookup for each.
+    # Shards lie at a few depths, of at most 64: one lookup for each.  It holds three numbers a shard, and the
+    # shard's name is read off the row's own hash, so the lookup stays a broadcast up to over a million shards a depth.
     depths = sorted(r["depth"] for r in directory.select("depth").distinct().collect())
     hits = []
     for depth in depths:
-        entries = directory.filter(F.col("depth") == depth).select(F.col("prefix").alias(f"_prefix{depth}"), F.struct(*added).alias(f"_hit{depth}"))
         leading = F.shiftrightunsigned("_hash", HASH_BITS - depth) if depth else F.lit(0).cast("long")
-        out = out.join(small(entries), leading == F.col(f"_prefix{depth}"), "left")
-        hits.append(F.col(f"_hit{depth}"))
+        entries = directory.filter(F.col("depth") == depth).select(
+            F.col("prefix").alias(f"_prefix{depth}"), F.col("shard_bytes").alias(f"_bytes{depth}"), F.col("shard_rows").alias(f"_rows{depth}"))
+        out = out.join(broadcast_if_small(entries), leading == F.col(f"_prefix{depth}"), "left")
+        hits.append(F.when(F.col(f"_prefix{depth}").isNotNull(), F.struct(
+            shard_name(leading, F.lit(depth)).alias("shard"), F.col(f"_bytes{depth}").alias("shard_bytes"),
+            F.col(f"_rows{depth}").alias("shard_rows"), (F.col(f"_bytes{depth}") > limit).alias("over_limit"))))
     empty = F.lit(None).cast("struct<shard:string,shard_bytes:bigint,shard_rows:bigint,over_limit:boolean>")
     hit = F.coalesce(*hits, empty)
     return out.withColumn("_hit", hit).select(*[c for c in df.columns if c not in added], *[F.col("_hit")[c].alias(c) for c in added])
