@@ -1,7 +1,10 @@
-"""Validation and parsing of raw text cells, written as built-in expressions."""
+"""Validation and parsing of raw text cells: built-in expressions, and one function for use inside tasks."""
 
 from __future__ import annotations
 
+import re
+
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,6 +32,13 @@ def integer_text_value(cell: Column) -> Column:
     return F.when(is_integer_text(cell), F.trim(cell).try_cast("int"))
 
 
+def integer_values(cells: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`integer_text_value` inside a task: the values of UTF-8 cells, and which of them are integers."""
+    found = [int(c) if re.fullmatch(rb" *[+-]?[0-9]+ *", c) else None for c in cells]
+    known = np.array([v is not None and -1 << 31 <= v < 1 << 31 for v in found], bool)
+    return np.array([v if k else 0 for v, k in zip(found, known)], np.int64), known
+
+
 def annotation_fields(line: Column) -> Column:
     """The line split on the space character with empty pieces dropped.
 

@@ -4,12 +4,10 @@ A beat is the window ``[pos - w, pos + w)`` of a recording's series around a
 classified annotation at ``pos``.  Windows may overlap, so the same sample can
 serve several beats.
 
-The range join is written as an equi-join: samples are packed into
-"pair blocks" of ``2 * W`` consecutive indices (``W = 2w``), starting every
-``W`` indices, so each sample lands in exactly two pair blocks and every
-window lies inside exactly one of them.  Each annotation then joins a single
-pair block on ``(record, block)`` and slices its window out.  Keys include the
-block, so the longest recording spreads over many tasks.
+The range join is written as an equi-join: the series comes in blocks, each
+extended by the values that a window beginning in it can reach.  An annotation
+joins the one block on ``(record, block)`` in which its window begins and slices
+the window out, so the longest recording spreads over many tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ from pyspark.sql import functions as F
 
 from beatline.functions.joins import broadcast_if_small, small_side
 from beatline.functions.parsing import integer_text_value
-from beatline.operators.series import denoised_length
+from beatline.operators.series import BLOCK, as_blocks, denoised_length, with_following
 from beatline.sources.files import signal_files
 
 DEFAULT_HALF_WINDOW = 140
@@ -61,17 +59,6 @@ def filter_bounds(annotations: DataFrame, lengths: DataFrame, w: int = DEFAULT_H
             .drop("_len"))
 
 
-def pair_blocks(series: DataFrame, value_col: str, window: int) -> DataFrame:
-    """``(record_name, block, vals)``: values of indices ``[block*W, block*W + 2W)`` in order."""
-    blk = F.floor(F.col("sample_idx") / window).cast("long")
-    return (series.select("record_name", "sample_idx", F.col(value_col).alias("_v"),
-                          F.explode(F.array(blk, blk - 1)).alias("block"))
-            .filter(F.col("block") >= 0)
-            .groupBy("record_name", "block")
-            .agg(F.sort_array(F.collect_list(F.struct("sample_idx", "_v"))).alias("_pts"))
-            .select("record_name", "block", F.transform("_pts", lambda p: p["_v"]).alias("vals")))
-
-
 def cut_windows(series: DataFrame, annotations: DataFrame, w: int = DEFAULT_HALF_WINDOW,
                 value_col: str = "value", out_col: str = "features") -> DataFrame:
     """Attach the window ``series[pos - w .. pos + w - 1]`` to every annotation.
@@ -79,14 +66,18 @@ def cut_windows(series: DataFrame, annotations: DataFrame, w: int = DEFAULT_HALF
     ``series`` must be complete (every index present); ``annotations`` must be
     already bounds-checked.  Returns the annotation columns plus ``out_col``.
     """
-    window = 2 * w
-    blocks = pair_blocks(series, value_col, window)
+    return slice_windows(with_following(as_blocks(series, value_col), value_col, 2 * w - 1), annotations, w, value_col, out_col)
+
+
+def slice_windows(blocks: DataFrame, annotations: DataFrame, w: int = DEFAULT_HALF_WINDOW,
+                  value_col: str = "value", out_col: str = "features") -> DataFrame:
+    """:func:`cut_windows` from blocks that also hold the ``2 * w - 1`` values that follow them."""
     start = F.col("pos") - w
-    ann = (annotations.withColumn("block", F.floor(start / window).cast("long"))
-           .withColumn("_offset", (start - F.col("block") * window).cast("int")))
-    return (ann.join(blocks, ["record_name", "block"])
-            .withColumn(out_col, F.slice(F.col("vals"), F.col("_offset") + 1, window))
-            .drop("block", "_offset", "vals"))
+    ann = (annotations.withColumn("block", F.floor(start / BLOCK).cast("long"))
+           .withColumn("_offset", (start - F.col("block") * BLOCK).cast("int")))
+    values = blocks.select("record_name", "block", F.col(value_col).alias("_values"))
+    return (ann.join(values, ["record_name", "block"])
+            .select(*annotations.columns, F.slice("_values", F.col("_offset") + 1, 2 * w).alias(out_col)))
 
 
 def first_annotation(annotations: DataFrame) -> DataFrame:
@@ -94,13 +85,3 @@ def first_annotation(annotations: DataFrame) -> DataFrame:
     cols = [c for c in annotations.columns if c != "record_name"]
     best = F.min_by(F.struct(*cols), F.struct("pos", "line_no"))
     return annotations.groupBy("record_name").agg(best.alias("_b")).select("record_name", "_b.*")
-
-
-def cut_single_windows(series: DataFrame, annotations: DataFrame, w: int = DEFAULT_HALF_WINDOW,
-                       value_col: str = "value", out_col: str = "features") -> DataFrame:
-    """As :func:`cut_windows`, for at most one annotation per record: only samples inside its window are shuffled."""
-    inside = (F.col("sample_idx") >= F.col("pos") - w) & (F.col("sample_idx") < F.col("pos") + w)
-    points = F.sort_array(F.collect_list(F.struct("sample_idx", F.col(value_col).alias("_v"))))
-    return (series.select("record_name", "sample_idx", value_col).join(annotations, "record_name").filter(inside)
-            .groupBy(*annotations.columns).agg(points.alias("_pts"))
-            .select(*annotations.columns, F.transform("_pts", lambda p: p["_v"]).alias(out_col)))

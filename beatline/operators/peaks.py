@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatline.operators.series import overlapping_blocks
+from beatline.operators.series import BLOCK, as_blocks
 
 #: All lengths are samples; 360 of them are one second.
 DEAD_TIME = 72        # two peaks are at least 200 ms apart
@@ -31,7 +31,6 @@ BASELINE = 72
 
 #: How far a peak looks: it may lose to a neighbour, whose burst looks around in turn.
 HALO = 2 * (DEAD_TIME + 2 * BURST) + SECONDS_AROUND * 360 + WINDOW + BURST + SLOPE_SPAN + BASELINE
-DEFAULT_BLOCK_SIZE = 1 << 17
 
 _MAX_SLOPE = 1 << 20  # keeps sums of squares within 64-bit integers
 
@@ -97,16 +96,23 @@ def sliding_sum(values: np.ndarray, reach: int) -> np.ndarray:
     return total[2 * reach + 1:] - total[:-2 * reach - 1]
 
 
-def detect_r_peaks(series: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """``(record_name, pos)`` of every heartbeat in complete integer series ``(record_name, sample_idx, x)``."""
-    def found(key, block):
-        at = block.column("sample_idx").to_numpy()
-        first, own = int(at.min()), key[1].as_py() * block_size
-        x = np.empty(len(at), np.int64)
-        x[at - first] = block.column("x").to_numpy()
-        pos = find_peaks(x) + first
-        pos = pos[(pos >= own) & (pos < own + block_size)]
+def detect_r_peaks(series: DataFrame, block_size: int = BLOCK) -> DataFrame:
+    """``(record_name, pos)`` of every heartbeat in complete integer series, given as rows or, of ``BLOCK`` indices, as blocks."""
+    if HALO > block_size:
+        raise ValueError(f"blocks of {block_size} samples cannot overlap by {HALO}")
+
+    def found(key, parts):
+        parts = parts.sort_by("part")
+        own = int(np.searchsorted(parts.column("part").to_numpy(), 0))
+        before = sum(map(len, parts.column("x")[:own]))
+        x = parts.column("x").combine_chunks().flatten()
+        pos = find_peaks(x.to_numpy()) - before if not x.null_count else np.empty(0, np.int64)
+        pos = pos[(pos >= 0) & (pos < block_size)] + key[1].as_py() * block_size
         return pa.table({"record_name": pa.array([key[0].as_py()] * len(pos), pa.string()), "pos": pa.array(pos, pa.int64())})
 
-    blocks = overlapping_blocks(series.filter(F.col("x").isNotNull()), block_size, HALO)
-    return blocks.groupBy("record_name", "block").applyInArrow(found, "record_name string, pos long")
+    # Each block goes to its own task whole, and to its neighbours' as far as they look.
+    part = lambda shift, x: F.struct((F.col("block") + shift).alias("block"), F.lit(-shift).alias("part"), x.alias("x"))
+    ends = F.when(F.size("x") == block_size, part(1, F.slice("x", block_size - HALO + 1, HALO)))
+    parts = F.array_compact(F.array(part(0, F.col("x")), part(-1, F.slice("x", 1, HALO)), ends))
+    blocks = as_blocks(series, block_size=block_size).select("record_name", F.explode(parts).alias("_p")).select("record_name", "_p.*")
+    return blocks.filter("block >= 0").groupBy("record_name", "block").applyInArrow(found, "record_name string, pos long")

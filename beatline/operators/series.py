@@ -5,132 +5,221 @@ line carrying sample ``i`` when it is valid, else the closest earlier valid
 value; indices before the first valid value take that value.  ``n`` is one
 more than the largest sample number seen, valid or not.
 
+A series has two forms.  As *blocks*, ``(record_name, block, x)``, one row holds
+the values of up to ``BLOCK`` consecutive indices; as *rows*,
+``(record_name, sample_idx, x)``, it holds one.  Blocks take a few bytes per sample
+wherever they are shuffled or written, so jobs work on blocks and expand them last.
+
 Recordings can be very long (one may hold a tenth of all lines), so nothing
-here partitions by recording alone.  Rows are partitioned by
-``(record, block)`` with blocks of ``block_size`` indices; a small per-block
-table carries the last valid value across block borders, and missing indices
-are generated only where a gap lies.
+here partitions by recording alone: lines meet by ``(record, block)``, and a small
+table of block edges carries the last valid value across.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatline.functions.joins import broadcast_if_small, small_side
-from beatline.functions.parsing import integer_text_value
+from beatline.functions.parsing import integer_values
+from beatline.session import stage
 from beatline.sources.files import signal_files
 
-DEFAULT_BLOCK_SIZE = 1 << 18
+#: Indices per block of a series.
+BLOCK = 1 << 16
+#: Lines that are packed at once.
+_LINES_AT_ONCE = 1 << 18
+
+_PACKED = ("file_id long, block long, first array<long>, line_no array<long>, received array<long>, counts array<int>, "
+           "sizes array<int>, cells binary")
+_FOUND = "record_name string, block long, n int, lead int, first int, last int, x array<int>"
 
 
 def _block(block_size: int) -> Column:
     return F.floor(F.col("sample_idx") / block_size).cast("long")
 
 
-def _sample_values_by_block(files: DataFrame, samples: DataFrame, block_size: int) -> DataFrame:
-    """:func:`sample_values` plus ``block``, hash-partitioned by ``(record_name, block)``.
+# ---------------------------------------------------------------------------
+# Blocks and rows.
+
+def to_rows(blocks: DataFrame, *values: str, index: str = "sample_idx", block_size: int = BLOCK) -> DataFrame:
+    """One row per index of the arrays ``values``; all other columns of ``blocks`` stay."""
+    others = [c for c in blocks.columns if c not in ("block", *values)]
+    place = (F.col("block") * block_size + F.col("_place")).alias(index)
+    if len(values) == 1:
+        return blocks.select(*others, "block", F.posexplode(values[0]).alias("_place", values[0])).select(*others, place, *values)
+    return (blocks.select(*others, "block", F.posexplode(F.arrays_zip(*values)).alias("_place", "_v"))
+            .select(*others, place, *(F.col(f"_v.{v}").alias(v) for v in values)))
+
+
+def to_blocks(rows: DataFrame, *values: str, index: str = "sample_idx", keys: tuple[str, ...] = ("record_name",),
+              block_size: int = BLOCK) -> DataFrame:
+    """Pack complete rows, every index present once, into ``(keys, block, values)``."""
+    points = F.sort_array(F.collect_list(F.struct(F.col(index).alias("_i"), *values)))
+    return (rows.groupBy(*keys, F.floor(F.col(index) / block_size).cast("long").alias("block")).agg(points.alias("_p"))
+            .select(*keys, "block", *(F.col(f"_p.{v}").alias(v) for v in values)))
+
+
+def as_blocks(series: DataFrame, value: str = "x", block_size: int = BLOCK) -> DataFrame:
+    """A series of either form as blocks."""
+    return series if "block" in series.columns else stage(to_blocks(series, value, block_size=block_size), "series-blocks")
+
+
+def with_following(blocks: DataFrame, value: str, reach: int) -> DataFrame:
+    """Extend every block by the ``reach`` values that follow it, so that a window that begins in it lies inside."""
+    own = F.struct("block", F.lit(0).alias("part"), F.col(value).alias("v"))
+    ahead = F.struct((F.col("block") - 1).alias("block"), F.lit(1).alias("part"), F.slice(value, 1, reach).alias("v"))
+    parts = blocks.select("record_name", F.explode(F.array(own, ahead)).alias("_p")).select("record_name", "_p.*").filter("block >= 0")
+    return (parts.groupBy("record_name", "block").agg(F.sort_array(F.collect_list(F.struct("part", "v"))).alias("_p"))
+            .select("record_name", "block", F.flatten("_p.v").alias(value)))
+
+
+def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of consecutive values; NaN becomes null."""
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, from_pandas=True))
+
+
+def block_offsets(n: int, block_size: int = BLOCK) -> np.ndarray:
+    """Where the blocks of ``n`` values begin, and ``n``."""
+    return np.append(np.arange(0, n, block_size), n)
+
+
+# ---------------------------------------------------------------------------
+# From lines to series.
 
-    The collapse of copies groups by ``(record_name, block, sample_idx)``,
-    which that partitioning already satisfies, so filling the series needs no
-    second shuffle of the samples.
+def _pack_lines(batches):
+    """One row per file and block for many lines at once, in whatever order they come.
+
+    Lines that follow each other and arrived together form a stretch, which needs
+    one sample number, line number and time (``first``, ``line_no``, ``received``,
+    ``counts``).  The text of all lines stands in ``cells``, cut by ``sizes``.
+    """
+    def packed(lines):
+        lines = lines.take(np.lexsort((lines.column("sample_no").to_numpy(), lines.column("file_id").to_numpy())))
+        file_id, number, line, received = (lines.column(c).to_numpy() for c in ("file_id", "sample_no", "line_no", "received"))
+        n = len(number)
+        new_row = np.append(True, (np.diff(file_id) != 0) | (np.diff(number // BLOCK) != 0))
+        begins = new_row | np.append(True, (np.diff(number) != 1) | (np.diff(line) != 1) | (np.diff(received) != 0))
+        row, first = np.flatnonzero(new_row), np.flatnonzero(begins)
+        of_rows = np.append(np.searchsorted(first, row), len(first))
+        cells = pc.cast(lines.column("lead_1"), pa.large_binary()).combine_chunks()
+        text = np.frombuffer(cells.buffers()[1], np.int64)[cells.offset:cells.offset + n + 1]
+        ends = pa.array(text[np.append(row, n)] - text[0], pa.int32())
+        data = (cells.buffers()[2] or pa.py_buffer(b""))[int(text[0]):int(text[-1])]
+        return pa.record_batch({
+            "file_id": file_id[row], "block": number[row] // BLOCK, "first": list_array(number[first], of_rows),
+            "line_no": list_array(line[first], of_rows), "received": list_array(received[first], of_rows),
+            "counts": list_array(np.diff(np.append(first, n)).astype(np.int32), of_rows),
+            "sizes": list_array(np.diff(text).astype(np.int32), np.append(row, n)),
+            "cells": pa.Array.from_buffers(pa.binary(), len(row), [None, ends.buffers()[1], data])})
+
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += batch.num_rows
+        if n >= _LINES_AT_ONCE:
+            yield packed(pa.Table.from_batches(held))
+            held, n = [], 0
+    if n:
+        yield packed(pa.Table.from_batches(held))
+
+
+def _found(key, place: np.ndarray, values: np.ndarray, known: np.ndarray) -> pa.Table:
+    """One block with each known value carried forward; ``lead`` places lie before the first one."""
+    n = int(place.max()) + 1
+    source = np.full(n, -1)
+    source[place[known]] = np.flatnonzero(known)
+    latest = np.maximum.accumulate(np.where(source >= 0, np.arange(n), -1))
+    lead = int((latest < 0).sum())
+    x = values[source[latest[lead:]]].astype(np.int32)
+    edge = lambda at: pa.array([int(x[at]) if len(x) else None], pa.int32())
+    return pa.table({"record_name": pa.array([key[0].as_py()], pa.string()), "block": pa.array([key[1].as_py()], pa.int64()),
+                     "n": pa.array([n], pa.int32()), "lead": pa.array([lead], pa.int32()), "first": edge(0), "last": edge(-1),
+                     "x": list_array(x, np.array([0, len(x)]))})
+
+
+def _merge_lines(key, rows):
+    """The lines of one block: the smallest line number wins an index, then the earliest delivery, then the smallest text."""
+    flat = lambda name: rows.column(name).combine_chunks().flatten().to_numpy()
+    counts = flat("counts")
+    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    spread = lambda name: np.repeat(flat(name), counts)
+    place = spread("first") + within - key[1].as_py() * BLOCK
+    ends = np.concatenate([[0], np.cumsum(flat("sizes"), dtype=np.int64)])
+    data = pa.py_buffer(b"".join(rows.column("cells").to_pylist()))
+    cells = pa.Array.from_buffers(pa.large_binary(), len(place), [None, pa.py_buffer(ends), data]).dictionary_encode()
+    code, texts = cells.indices.to_numpy(), cells.dictionary.to_pylist()
+    values, known = integer_values(texts)
+    if len(np.unique(place)) < len(place):
+        rank = np.empty(len(texts), np.int64)
+        rank[sorted(range(len(texts)), key=texts.__getitem__)] = np.arange(len(texts))
+        order = np.lexsort((rank[code], spread("received"), spread("line_no") + within, place))
+        kept = order[np.append(True, np.diff(place[order]) != 0)]
+        place, code = place[kept], code[kept]
+    return _found(key, place, values[code], known[code])
+
+
+def _complete(found: DataFrame, block_size: int) -> DataFrame:
+    """Fill what single blocks cannot: their first places, their last ones, and blocks without any line.
+
+    Only the edges of the blocks are compared across a recording.  A gap of any
+    length spreads over many tasks.
     """
-    sig = broadcast_if_small(signal_files(files))
-    return (samples.filter((F.col("line_no") >= 2) & F.col("sample_no").isNotNull())
-            .select("file_id", "line_no", F.col("sample_no").alias("sample_idx"), "received_at", "lead_1")
-            .join(sig.select("file_id", "record_name"), "file_id")
-            .withColumn("block", _block(block_size))
-            .repartition("record_name", "block")
-            .groupBy("record_name", "block", "sample_idx")
-            .agg(F.min(F.struct("line_no", "received_at", "lead_1")).alias("_c"))
-            .select("record_name", "sample_idx", integer_text_value(F.col("_c.lead_1")).alias("amplitude"),
-                    "block"))
-
-
-def sample_values(files: DataFrame, samples: DataFrame) -> DataFrame:
-    """``(record_name, sample_idx, amplitude)`` per signal record and sample number.
-
-    Repeated deliveries of a line collapse here to the earliest one (the line
-    with the smallest number when two lines claim one sample number).
-    ``amplitude`` is null for invalid cells.
+    found = stage(found, "series-blocks")
+    by_rec = Window.partitionBy("record_name").orderBy("block")
+    whole = by_rec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.last("last", ignorenulls=True).over(by_rec.rowsBetween(Window.unboundedPreceding, -1))
+    edges = small_side(found.select("record_name", "block", F.coalesce(before, F.first("first", ignorenulls=True).over(whole)).alias("carry"), "last",
+                                    F.lead("block").over(by_rec).alias("next"), F.lag("block").over(by_rec).alias("previous")), "series-edges")
+    latest = F.coalesce("last", "carry")
+    size = F.when(F.col("next").isNull(), F.col("n")).otherwise(block_size)
+    x = F.concat(F.array_repeat("carry", F.col("lead")), "x", F.array_repeat(latest, size - F.col("n")))
+    own = (found.drop("last").join(edges, ["record_name", "block"])
+           .select("record_name", "block", F.when((F.col("lead") == 0) & (size == F.col("n")), F.col("x")).otherwise(x).alias("x")))
+    after = edges.filter("next > block + 1").select("record_name", latest.alias("x"), F.explode(F.expr("sequence(block + 1, next - 1)")).alias("block"))
+    leading = (edges.filter("previous is null and block > 0")
+               .select("record_name", F.col("carry").alias("x"), F.explode(F.expr("sequence(0L, block - 1)")).alias("block")))
+    gaps = after.unionByName(leading).repartition("record_name", "block")
+    return own.unionByName(gaps.select("record_name", "block", F.array_repeat("x", F.lit(block_size)).alias("x")))
+
+
+def series_blocks(files: DataFrame, samples: DataFrame) -> DataFrame:
+    """The gap-filled first-lead series of every signal record as blocks ``(record_name, block, x)``.
+
+    Repeated deliveries of a line collapse to the earliest one (the line with the
+    smallest number when two lines claim one sample number).  The merged lines
+    are written once, so the result can be read repeatedly.
     """
-    return _sample_values_by_block(files, samples, DEFAULT_BLOCK_SIZE).drop("block")
+    sig = broadcast_if_small(signal_files(files).select("file_id", "record_name"))
+    lines = (samples.filter((F.col("line_no") >= 2) & (F.col("sample_no") >= 0)).join(sig.select("file_id"), "file_id", "left_semi")
+             .select("file_id", F.col("sample_no").cast("long").alias("sample_no"), F.col("line_no").cast("long").alias("line_no"),
+                     F.coalesce(F.unix_micros("received_at"), F.lit(-1 << 63)).alias("received"), F.coalesce("lead_1", F.lit("")).alias("lead_1")))
+    packed = lines.mapInArrow(_pack_lines, _PACKED).join(sig, "file_id")
+    return _complete(packed.groupBy("record_name", "block").applyInArrow(_merge_lines, _FOUND), BLOCK)
 
 
-def fill_series(values: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+def record_series(files: DataFrame, samples: DataFrame) -> DataFrame:
+    """The gap-filled first-lead series of every signal record as rows."""
+    return to_rows(series_blocks(files, samples), "x")
+
+
+def fill_series(values: DataFrame, block_size: int = BLOCK) -> DataFrame:
     """Complete, gap-filled series ``(record_name, sample_idx, x)`` from sparse values.
 
     ``values`` holds ``(record_name, sample_idx, amplitude)`` with at most one
     row per index.  Every index ``0..n-1`` appears once in the output.
     """
-    v = values.withColumn("block", _block(block_size)).repartition("record_name", "block")
-    return _fill_blocks(v, block_size)
+    def merge(key, rows):
+        amplitude = rows.column("amplitude").combine_chunks()
+        return _found(key, rows.column("sample_idx").to_numpy() - key[1].as_py() * block_size,
+                      amplitude.fill_null(0).to_numpy(), amplitude.is_valid().to_numpy(zero_copy_only=False))
 
-
-def _fill_blocks(v: DataFrame, block_size: int) -> DataFrame:
-    """:func:`fill_series` over values that carry ``block`` and are partitioned by ``(record_name, block)``.
-
-    Each value row fills forward only up to the end of its own block, so no
-    row yields more than ``block_size`` indices.  Gaps that run past a block
-    end, and the gap before a record's first value, are cut into block-sized
-    pieces from the small per-block table, shuffled by ``(record, block)``
-    and expanded there: a gap of any length spreads over many tasks.
-    """
-    blocks = (v.groupBy("record_name", "block")
-              .agg(F.min("sample_idx").alias("first_idx"),
-                   F.max("sample_idx").alias("last_idx"),
-                   F.max_by("amplitude", F.when(F.col("amplitude").isNotNull(), F.col("sample_idx")))
-                   .alias("last_valid"),
-                   F.min_by("amplitude", F.when(F.col("amplitude").isNotNull(), F.col("sample_idx")))
-                   .alias("first_valid")))
-    by_rec = Window.partitionBy("record_name").orderBy("block")
-    whole = by_rec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    blocks = (blocks
-              .withColumn("carry", F.last("last_valid", ignorenulls=True)
-                          .over(by_rec.rowsBetween(Window.unboundedPreceding, -1)))
-              .withColumn("rec_first_valid", F.first("first_valid", ignorenulls=True).over(whole))
-              .withColumn("n", F.max("last_idx").over(whole) + 1)
-              .withColumn("rec_first_idx", F.min("first_idx").over(whole))
-              .withColumn("next_first", F.coalesce(F.lead("first_idx").over(by_rec), F.col("n"))))
-    in_block = Window.partitionBy("record_name", "block").orderBy("sample_idx")
-    block_end = (F.col("block") + 1) * block_size
-    filled = (v.join(blocks.select("record_name", "block", "carry", "rec_first_valid", "next_first"),
-                     ["record_name", "block"])
-              .withColumn("x", F.coalesce(
-                  F.last("amplitude", ignorenulls=True)
-                  .over(in_block.rowsBetween(Window.unboundedPreceding, 0)),
-                  F.col("carry"), F.col("rec_first_valid")))
-              .withColumn("upto", F.least(
-                  F.coalesce(F.lead("sample_idx").over(in_block), F.col("next_first")), block_end))
-              .select("record_name",
-                      F.explode(F.sequence(F.col("sample_idx"), F.col("upto") - 1)).alias("sample_idx"),
-                      "x"))
-    # Gap after a block's last row up to the next block's first row, filled
-    # with the last valid value seen so far.
-    after = (blocks.filter(F.col("next_first") > block_end)
-             .select("record_name", block_end.alias("_s"), F.col("next_first").alias("_e"),
-                     F.coalesce("last_valid", "carry", "rec_first_valid").alias("x")))
-    # Indices before a record's first row take its first valid value.
-    leading = (blocks.filter((F.col("first_idx") == F.col("rec_first_idx")) & (F.col("rec_first_idx") > 0))
-               .select("record_name", F.lit(0).cast("long").alias("_s"), F.col("rec_first_idx").alias("_e"),
-                       F.col("rec_first_valid").alias("x")))
-    piece = F.explode(F.sequence(F.floor(F.col("_s") / block_size).cast("long"),
-                                 F.floor((F.col("_e") - 1) / block_size).cast("long"))).alias("_piece")
-    gaps = (after.unionByName(leading)
-            .select("record_name", "x", "_s", "_e", piece)
-            .select("record_name", "x", "_piece",
-                    F.greatest(F.col("_s"), F.col("_piece") * block_size).alias("_from"),
-                    F.least(F.col("_e"), (F.col("_piece") + 1) * block_size).alias("_to"))
-            .repartition("record_name", "_piece")
-            .select("record_name",
-                    F.explode(F.sequence(F.col("_from"), F.col("_to") - 1)).alias("sample_idx"), "x"))
-    return filled.unionByName(gaps)
-
-
-def record_series(files: DataFrame, samples: DataFrame,
-                  block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
-    """The gap-filled first-lead series of every signal record."""
-    return _fill_blocks(_sample_values_by_block(files, samples, block_size), block_size)
+    found = (values.select("record_name", "sample_idx", F.col("amplitude").cast("int").alias("amplitude"), _block(block_size).alias("block"))
+             .groupBy("record_name", "block").applyInArrow(merge, _FOUND))
+    return to_rows(_complete(found, block_size), "x", block_size=block_size)
 
 
 def overlapping_blocks(series: DataFrame, block_size: int, halo: int) -> DataFrame:
@@ -146,43 +235,22 @@ def overlapping_blocks(series: DataFrame, block_size: int, halo: int) -> DataFra
     return series.withColumn("block", F.explode(near)).filter("block >= 0")
 
 
-def series_lengths(values: DataFrame) -> DataFrame:
-    """Per record: ``n`` (1 + largest sample number) and whether it is flat.
-
-    ``flat`` is true when every valid amplitude is equal (or none is valid).
-    Works on ``sample_values`` output with partial aggregation, so the longest
-    recording does not concentrate in one task.
-    """
-    return (values.groupBy("record_name")
-            .agg((F.max("sample_idx") + 1).alias("n"),
-                 F.min("amplitude").alias("_lo"), F.max("amplitude").alias("_hi"))
-            .select("record_name", "n",
-                    F.coalesce(F.col("_lo") == F.col("_hi"), F.lit(True)).alias("flat")))
-
-
 def denoised_length(n):
     """Length of the denoised series: one more than ``n`` when ``n`` is odd and >= 14."""
     return F.when((n % 2 == 1) & (n >= 14), n + 1).otherwise(n)
 
 
-def zscore(series: DataFrame, value_col: str = "x", flat: DataFrame | None = None) -> DataFrame:
+def zscore(series: DataFrame, value_col: str = "x") -> DataFrame:
     """``(record_name, sample_idx, value)``: per-record z-scores with population sd.
 
-    A record whose values are all equal (or listed as flat in ``flat``) gets
-    null at every index instead of a division by zero.  Statistics are one
-    partially aggregated row per record, joined back.
+    A record whose values are all equal gets null at every index instead of a
+    division by zero.  Statistics are one partially aggregated row per record,
+    joined to the blocks before they are expanded.
     """
-    stats = (series.groupBy("record_name")
-             .agg(F.avg(value_col).alias("_mean"), F.stddev_pop(value_col).alias("_sd"),
-                  F.min(value_col).alias("_lo"), F.max(value_col).alias("_hi")))
-    if flat is not None:
-        stats = stats.join(flat.select("record_name", "flat"), "record_name", "left")
-    else:
-        stats = stats.withColumn("flat", F.lit(False))
-    stats = small_side(stats.withColumn(
-        "_constant", F.coalesce(F.col("flat"), F.lit(False)) | F.coalesce(F.col("_lo") == F.col("_hi"), F.lit(True))),
-        "zscore_stats")
-    return (series.join(stats, "record_name")
-            .select("record_name", "sample_idx",
-                    F.when(~F.col("_constant"),
-                           (F.col(value_col) - F.col("_mean")) / F.col("_sd")).alias("value")))
+    blocks = as_blocks(series, value_col)
+    v = F.col(value_col)
+    stats = small_side(to_rows(blocks, value_col).groupBy("record_name")
+                       .agg(F.avg(v).alias("_mean"), F.stddev_pop(v).alias("_sd"),
+                            F.coalesce(F.min(v) == F.max(v), F.lit(True)).alias("_constant")), "zscore_stats")
+    return (to_rows(blocks.join(stats, "record_name"), value_col)
+            .select("record_name", "sample_idx", F.when(~F.col("_constant"), (v - F.col("_mean")) / F.col("_sd")).alias("value")))

@@ -8,8 +8,8 @@ cut into independent pieces.
 
 Two exact execution paths give the same result:
 
-- recordings of at most ``max_group_samples`` samples are handled as one
-  Arrow batch each (``applyInPandas``), a single shuffle;
+- recordings of at most ``max_group_samples`` samples are handled whole by one
+  task each, which gets and returns blocks of values (see ``series``);
 - longer recordings are cut into blocks that overlap by what the filters reach.
   A block filters its whole array through ``PASS_LEVELS`` levels at once, so a
   pass shortens the series 256-fold and a few passes do for any length.  No task
@@ -22,13 +22,12 @@ coefficients of level ``j`` (band 1 the finest).
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatline.functions.joins import small_side
-from beatline.operators.series import overlapping_blocks
+from beatline.operators.series import BLOCK, as_blocks, block_offsets, list_array, overlapping_blocks, to_blocks, to_rows, with_following
 from beatline.session import cut_lineage
 
 # sym4 decomposition low-pass filter taps.
@@ -127,51 +126,56 @@ def level_expr(n: Column) -> Column:
 
 
 # ---------------------------------------------------------------------------
-# Grouped (one recording per Arrow batch) path.
+# Grouped (one recording per task) path.
 
-DECOMPOSE_SCHEMA = "record_name string, band int, coeff_idx long, coeff double"
-SERIES_SCHEMA = "record_name string, sample_idx long, value double"
-DENOISED_SCHEMA = "record_name string, sample_idx long, y double, z double"
+BAND_BLOCKS = "record_name string, band int, block long, coeff array<double>"
+SERIES_BLOCKS = "record_name string, block long, value array<double>"
 
 
-def _sorted_x(pdf: pd.DataFrame) -> np.ndarray:
-    pdf = pdf.sort_values("sample_idx")
-    return pdf["x"].to_numpy(dtype=float)
+def _joined(table: pa.Table, column: str) -> np.ndarray:
+    """The values of consecutive blocks as one array."""
+    return table.sort_by("block").column(column).combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float)
 
 
-def _decompose_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    x = _sorted_x(pdf)
+def _named(key, n: int) -> pa.Array:
+    return pa.array([key[0].as_py()] * n, pa.string())
+
+
+def _decompose_group(key, table):
+    x = _joined(table, "x")
     coeffs = wavedec(x, max_level(len(x)))
     bands = [0] + list(range(len(coeffs) - 1, 0, -1))
-    rec = pdf["record_name"].iloc[0]
-    return pd.DataFrame({
-        "record_name": rec,
-        "band": np.concatenate([np.full(len(c), b) for b, c in zip(bands, coeffs)]).astype("int32"),
-        "coeff_idx": np.concatenate([np.arange(len(c)) for c in coeffs]).astype("int64"),
-        "coeff": np.concatenate(coeffs),
-    })
-
-
-def _reconstruct_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    rec = pdf["record_name"].iloc[0]
-    pdf = pdf.sort_values(["band", "coeff_idx"])
-    level = int(pdf["band"].max())
-    by_band = {b: g["coeff"].to_numpy(dtype=float) for b, g in pdf.groupby("band")}
-    coeffs = [by_band[0]] + [by_band.get(b, np.zeros(0)) for b in range(level, 0, -1)]
-    y = waverec(coeffs)
-    return pd.DataFrame({"record_name": rec, "sample_idx": np.arange(len(y), dtype="int64"), "value": y})
-
-
-def _make_denoise_group(ratio: float):
-    def denoise_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        x = _sorted_x(pdf)
+    offsets = [block_offsets(len(c)) for c in coeffs]
+    counts = [len(o) - 1 for o in offsets]
+    starts = np.cumsum([0] + [len(c) for c in coeffs])
+    return pa.table({"record_name": _named(key, sum(counts)), "band": pa.array(np.repeat(bands, counts), pa.int32()),
+                     "block": pa.array(np.concatenate([np.arange(n) for n in counts]), pa.int64()),
+                     "coeff": list_array(np.concatenate(coeffs), np.concatenate([o[:-1] + s for o, s in zip(offsets, starts)] + [starts[-1:]]))})
+
+
+def _reconstruct_group(key, table):
+    band = table.column("band").to_numpy()
+    own = lambda b: _joined(table.filter(pa.array(band == b)), "coeff")
+    y = waverec([own(b) for b in [0, *range(int(band.max()), 0, -1)]])
+    offsets = block_offsets(len(y))
+    return pa.table({"record_name": _named(key, len(offsets) - 1), "block": pa.array(np.arange(len(offsets) - 1)), "value": list_array(y, offsets)})
+
+
+def _make_denoise_group(ratio: float, columns: tuple[str, ...], reach: int):
+    def denoise_group(key, table):
+        x = _joined(table, "x")
         y = denoise_array(x, ratio)
-        if len(x) == 0 or np.isnan(x).any() or np.all(x == x[0]):
-            z = np.full(len(y), np.nan)
-        else:
-            z = (y - y.mean()) / y.std()
-        return pd.DataFrame({"record_name": pdf["record_name"].iloc[0],
-                             "sample_idx": np.arange(len(y), dtype="int64"), "y": y, "z": z})
+        out = {"y": y}
+        if "z" in columns:
+            flat = len(x) == 0 or np.isnan(x).any() or np.all(x == x[0])
+            out["z"] = np.full(len(y), np.nan) if flat else (y - y.mean()) / y.std()
+        offsets = block_offsets(len(y))
+        if reach:
+            parts = [slice(a, b + reach) for a, b in zip(offsets[:-1], offsets[1:])]
+            out = {c: np.concatenate([v[p] for p in parts]) for c, v in out.items()}
+            offsets = np.cumsum([0] + [len(y[p]) for p in parts])
+        return pa.table({"record_name": _named(key, len(offsets) - 1), "block": pa.array(np.arange(len(offsets) - 1)),
+                         **{c: list_array(out[c], offsets) for c in columns}})
     return denoise_group
 
 
@@ -295,32 +299,35 @@ def threshold_coeffs(coeffs: DataFrame, ratio: float = DEFAULT_RATIO) -> DataFra
     """Soft-threshold every detail band at ``ratio`` times its largest signed coefficient.
 
     Band 0, the approximation, is unchanged.  The band maxima are one row per
-    record and band, joined back.
+    record and band, joined back.  ``coeffs`` may be rows or blocks; the result is rows.
     """
+    packed = "block" in coeffs.columns
+    largest = F.array_max("coeff") if packed else F.col("coeff")
     peaks = small_side(coeffs.filter(F.col("band") >= 1).groupBy("record_name", "band")
-                       .agg((F.max("coeff") * F.lit(ratio)).alias("_t")), "band_peaks")
+                       .agg((F.max(largest) * F.lit(ratio)).alias("_t")), "band_peaks")
     c = F.col("coeff")
     shrunk = F.signum(c) * F.greatest(F.abs(c) - F.col("_t"), F.lit(0.0))
-    return (coeffs.join(peaks, ["record_name", "band"], "left")
+    joined = coeffs.join(peaks, ["record_name", "band"], "left")
+    return ((to_rows(joined, "coeff", index="coeff_idx") if packed else joined)
             .select("record_name", "band", "coeff_idx",
                     F.when(F.col("band") == 0, c).otherwise(shrunk).alias("coeff")))
 
 
 # ---------------------------------------------------------------------------
-# Hybrid entry points.
+# Hybrid entry points.  Those named ``_blocks`` return blocks, the others rows; a series may come in either form.
 
 def _split_by_length(series: DataFrame, lengths: DataFrame, max_group_samples: int):
     small = lengths.filter(F.col("n") <= max_group_samples).select("record_name")
     large = lengths.filter(F.col("n") > max_group_samples)
     has_large = large.limit(1).count() > 0
-    return (series.join(small, "record_name", "left_semi"),
+    return (series.join(small, "record_name", "left_semi") if has_large else series,
             large if has_large else None)
 
 
 def series_lengths_of(series: DataFrame) -> DataFrame:
-    return (series.groupBy("record_name")
-            .agg((F.max("sample_idx") + 1).alias("n"),
-                 F.min("x").alias("_lo"), F.max("x").alias("_hi"))
+    return (as_blocks(series).groupBy("record_name")
+            .agg(F.max(F.col("block") * BLOCK + F.size("x")).alias("n"),
+                 F.min(F.array_min("x")).alias("_lo"), F.max(F.array_max("x")).alias("_hi"))
             .select("record_name", "n", level_expr(F.col("n")).alias("level"),
                     F.coalesce(F.col("_lo") == F.col("_hi"), F.lit(True)).alias("flat")))
 
@@ -330,47 +337,62 @@ def wavelet_levels(series: DataFrame) -> DataFrame:
     return series_lengths_of(series).select("record_name", "n", "level")
 
 
-def decompose(series: DataFrame, max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
-    """Wavelet bands of every record: ``(record_name, band, coeff_idx, coeff)``."""
+def decompose_blocks(series: DataFrame, max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
+    """Wavelet bands of every record, in blocks: ``(record_name, band, block, coeff)``."""
+    series = as_blocks(series)
     lengths = small_side(series_lengths_of(series), "series_lengths")
     small, large = _split_by_length(series, lengths, max_group_samples)
-    out = small.groupBy("record_name").applyInPandas(_decompose_group, DECOMPOSE_SCHEMA)
+    out = small.groupBy("record_name").applyInArrow(_decompose_group, BAND_BLOCKS)
     if large is not None:
-        big = series.join(large.select("record_name"), "record_name", "left_semi")
-        out = out.unionByName(decompose_distributed(big, large))
+        big = to_rows(series.join(large.select("record_name"), "record_name", "left_semi"), "x")
+        out = out.unionByName(to_blocks(decompose_distributed(big, large), "coeff", index="coeff_idx", keys=("record_name", "band")))
     return out
 
 
+def decompose(series: DataFrame, max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
+    """Wavelet bands of every record: ``(record_name, band, coeff_idx, coeff)``."""
+    return to_rows(decompose_blocks(series, max_group_samples), "coeff", index="coeff_idx")
+
+
 def reconstruct(coeffs: DataFrame, max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
-    """Series ``(record_name, sample_idx, value)`` rebuilt from wavelet bands."""
-    sizes = small_side(coeffs.filter(F.col("band") <= 1).groupBy("record_name")
-                       .agg(F.count(F.lit(1)).alias("n")), "band_sizes")
-    small_names = sizes.filter(F.col("n") <= max_group_samples).select("record_name")
-    large_names = sizes.filter(F.col("n") > max_group_samples).select("record_name")
-    out = (coeffs.join(small_names, "record_name", "left_semi")
-           .groupBy("record_name").applyInPandas(_reconstruct_group, SERIES_SCHEMA))
-    if large_names.limit(1).count() > 0:
-        out = out.unionByName(reconstruct_distributed(coeffs.join(large_names, "record_name", "left_semi")))
+    """Series ``(record_name, sample_idx, value)`` rebuilt from wavelet bands, given as rows or blocks."""
+    if "block" not in coeffs.columns:
+        coeffs = cut_lineage(to_blocks(coeffs, "coeff", index="coeff_idx", keys=("record_name", "band")))
+    sizes = small_side(coeffs.filter(F.col("band") <= 1).groupBy("record_name").agg(F.sum(F.size("coeff")).alias("n")), "band_sizes")
+    small, large = _split_by_length(coeffs, sizes, max_group_samples)
+    out = to_rows(small.groupBy("record_name").applyInArrow(_reconstruct_group, SERIES_BLOCKS), "value")
+    if large is not None:
+        big = coeffs.join(large.select("record_name"), "record_name", "left_semi")
+        out = out.unionByName(reconstruct_distributed(to_rows(big, "coeff", index="coeff_idx")))
     return out
 
 
-def denoise(series: DataFrame, ratio: float = DEFAULT_RATIO,
-            max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
-    """Denoised and z-scored series ``(record_name, sample_idx, y, z)``.
+def denoise_blocks(series: DataFrame, ratio: float = DEFAULT_RATIO, max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES,
+                   columns: tuple[str, ...] = ("y", "z"), reach: int = 0) -> DataFrame:
+    """Denoised (``y``) and z-scored (``z``) series in blocks: ``(record_name, block)`` and the ``columns`` asked for.
 
     ``z`` is null at every index of a record whose input values are all equal.
+    With ``reach``, blocks also hold that many values that follow them; then
+    ``columns`` names one.
     """
+    series = as_blocks(series)
     lengths = small_side(series_lengths_of(series), "series_lengths")
     small, large = _split_by_length(series, lengths, max_group_samples)
-    out = small.groupBy("record_name").applyInPandas(_make_denoise_group(ratio), DENOISED_SCHEMA)
+    schema = ", ".join(["record_name string, block long", *(f"{c} array<double>" for c in columns)])
+    out = small.groupBy("record_name").applyInArrow(_make_denoise_group(ratio, columns, reach), schema)
     if large is not None:
-        big = series.join(large.select("record_name"), "record_name", "left_semi")
+        big = to_rows(series.join(large.select("record_name"), "record_name", "left_semi"), "x")
         coeffs = threshold_coeffs(decompose_distributed(big, large), ratio)
         y = reconstruct_distributed(coeffs).withColumnRenamed("value", "y")
         stats = small_side(y.groupBy("record_name").agg(F.avg("y").alias("_m"), F.stddev_pop("y").alias("_s"))
                            .join(large.select("record_name", "flat"), "record_name"), "denoised_stats")
-        out = out.unionByName(
-            y.join(stats, "record_name")
-            .select("record_name", "sample_idx", "y",
-                    F.when(~F.col("flat"), (F.col("y") - F.col("_m")) / F.col("_s")).alias("z")))
+        z = F.when(~F.col("flat"), (F.col("y") - F.col("_m")) / F.col("_s"))
+        blocks = to_blocks(y.join(stats, "record_name").withColumn("z", z), *columns)
+        out = out.unionByName(with_following(blocks, *columns, reach) if reach else blocks)
     return out
+
+
+def denoise(series: DataFrame, ratio: float = DEFAULT_RATIO,
+            max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
+    """Denoised and z-scored series ``(record_name, sample_idx, y, z)``; see :func:`denoise_blocks`."""
+    return to_rows(denoise_blocks(series, ratio, max_group_samples), "y", "z")

@@ -10,10 +10,10 @@ from beatline.functions.joins import broadcast_if_small, small_side
 from beatline.operators import beats as bt
 from beatline.operators import wavelets as wv
 from beatline.operators.peaks import detect_r_peaks
-from beatline.operators.series import denoised_length, record_series
+from beatline.operators.series import as_blocks, denoised_length, record_series, series_blocks, to_rows
 from beatline.operators.shapes import group_shapes
 from beatline.plans.landing import FILES_SQL, paired_annotation_counts
-from beatline.session import new_output_path, stage
+from beatline.session import new_output_path
 from beatline.sources import files as fl
 from beatline.sources import lines as ln
 from beatline.sources import tables as tb
@@ -93,7 +93,7 @@ def segment_beats_job(spark: SparkSession, tables_dir: str, w: int = W) -> DataF
     files, samples, lines = _inputs(spark, tables_dir)
     ann = bt.filter_bounds(ln.classified_annotations(files, lines),
                            bt.record_lengths(files, samples), w, length_col="n")
-    series = record_series(files, samples)
+    series = series_blocks(files, samples)
     return (bt.cut_windows(series, ann.select("record_name", "line_no", "pos", "label"), w,
                            value_col="x", out_col="samples"))
 
@@ -105,13 +105,19 @@ def beat_table(files: DataFrame, samples: DataFrame, lines: DataFrame, w: int =
     Windows are cut from the denoised, z-scored series; flat records give none.
     """
     ann = usable_annotations(files, samples, lines, w).select("record_name", "line_no", "pos", "label")
-    return bt.cut_windows(clean_series(files, samples, ratio), ann, w, value_col="value", out_col="features")
+    return clean_windows(series_blocks(files, samples), ann, w, ratio)
+
+
+def clean_windows(series: DataFrame, positions: DataFrame, w: int = W, ratio: float = wv.DEFAULT_RATIO) -> DataFrame:
+    """Add ``features`` to every position: its window of the denoised, z-scored series."""
+    clean = wv.denoise_blocks(series, ratio, columns=("z",), reach=2 * w - 1)
+    return bt.slice_windows(clean, positions, w, value_col="z")
 
 
 def clean_series(files: DataFrame, samples: DataFrame, ratio: float = wv.DEFAULT_RATIO) -> DataFrame:
     """Denoised, z-scored series ``(record_name, sample_idx, value)`` from raw lines."""
-    series = stage(record_series(files, samples), "series")
-    return wv.denoise(series, ratio).select("record_name", "sample_idx", F.col("z").alias("value"))
+    clean = wv.denoise_blocks(series_blocks(files, samples), ratio, columns=("z",))
+    return to_rows(clean.withColumnRenamed("z", "value"), "value")
 
 
 def detected_beats(series: DataFrame, w: int = W) -> DataFrame:
@@ -120,10 +126,10 @@ def detected_beats(series: DataFrame, w: int = W) -> DataFrame:
     Windows are cut from the denoised, z-scored series; peaks whose window does
     not fit into it are left out.
     """
+    series = as_blocks(series)
     lengths = wv.series_lengths_of(series).withColumn("m", denoised_length(F.col("n")))
     peaks = bt.filter_bounds(detect_r_peaks(series), lengths, w).drop("flat")
-    clean = wv.denoise(series).select("record_name", "sample_idx", F.col("z").alias("value"))
-    return bt.cut_windows(clean, peaks, w)
+    return clean_windows(series, peaks, w)
 
 
 def group_beat_shapes_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -133,7 +139,7 @@ def group_beat_shapes_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     size (``groups``) below ``out_dir``; returns the beats.
     """
     out_dir = out_dir or new_output_path(spark, "beat_shapes")
-    series = stage(record_series(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir)), "series")
+    series = series_blocks(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir))
     beats, groups = group_shapes(detected_beats(series))
     groups.write.parquet(f"{out_dir}/groups")
     beats.write.parquet(f"{out_dir}/beats")
@@ -162,7 +168,7 @@ def first_beat_job(spark: SparkSession, tables_dir: str, w: int = W) -> DataFram
     """
     files, samples, lines = _inputs(spark, tables_dir)
     ann = usable_annotations(files, samples, lines, w).select("record_name", "line_no", "pos", "label")
-    return bt.cut_single_windows(clean_series(files, samples), small_side(bt.first_annotation(ann), "first_annotations"), w)
+    return clean_windows(series_blocks(files, samples), small_side(bt.first_annotation(ann), "first_annotations"), w)
 
 
 # ---------------------------------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatline.operators.beats import record_lengths
 from beatline.operators.peaks import detect_r_peaks
 from beatline.operators.rhythm import all_beats, hourly_rhythm, rhythm_episodes, rhythm_marks, rhythm_shares
-from beatline.operators.series import record_series
+from beatline.operators.series import series_blocks
 from beatline.plans.landing import FILES_SQL
 from beatline.session import new_output_path, stage
 from beatline.sources import lines as ln
@@ -16,7 +16,7 @@ from beatline.sources import tables as tb
 
 def detect_r_peaks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main peak of every heartbeat of every recording, found without annotations."""
-    return detect_r_peaks(record_series(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir)))
+    return detect_r_peaks(series_blocks(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir)))
 
 
 def holter_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from beatline.operators import wavelets as wv
 from beatline.operators.beats import record_lengths
-from beatline.operators.series import record_series, zscore
+from beatline.operators.series import BLOCK, series_blocks, to_rows, zscore
 from beatline.plans.beats import SERIES_SQL, clean_series
 from beatline.session import new_output_path, stage
 from beatline.sources import tables as tb
 
 
 def _series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gap-filled series, staged: every wavelet step reads it twice (lengths, then values)."""
-    return stage(record_series(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir)), "series")
+    """The gap-filled series in blocks."""
+    return series_blocks(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir))
 
 
 def wavelet_levels_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -31,18 +31,18 @@ def wavelet_decompose_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_coeffs_job(spark: SparkSession, tables_dir: str, ratio: float = wv.DEFAULT_RATIO) -> DataFrame:
     """Wavelet bands with every detail band soft-thresholded at ``ratio`` of its maximum."""
-    return wv.threshold_coeffs(stage(wv.decompose(_series(spark, tables_dir)), "coeffs"), ratio)
+    return wv.threshold_coeffs(stage(wv.decompose_blocks(_series(spark, tables_dir)), "coeffs"), ratio)
 
 
 def wavelet_reconstruct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The untouched decomposition inverted back into a series per record."""
-    return wv.reconstruct(stage(wv.decompose(_series(spark, tables_dir)), "coeffs"))
+    return wv.reconstruct(stage(wv.decompose_blocks(_series(spark, tables_dir)), "coeffs"))
 
 
 def denoise_signals_job(spark: SparkSession, tables_dir: str, ratio: float = wv.DEFAULT_RATIO) -> DataFrame:
     """Wavelet-denoised first lead ``(record_name, sample_idx, value)``."""
-    return wv.denoise(_series(spark, tables_dir), ratio).select(
-        "record_name", "sample_idx", F.col("y").alias("value"))
+    clean = wv.denoise_blocks(_series(spark, tables_dir), ratio, columns=("y",))
+    return to_rows(clean.withColumnRenamed("y", "value"), "value")
 
 
 def zscore_signals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,8 +65,10 @@ def signal_preview_job(spark: SparkSession, tables_dir: str, n_preview: int = 70
     Denoising runs on the whole recording; only the output is cut.
     """
     series = _series(spark, tables_dir)
-    den = wv.denoise(series, ratio).filter(F.col("sample_idx") < n_preview)
-    raw = series.filter(F.col("sample_idx") < n_preview)
+    # Blocks beyond the preview are dropped before they are expanded.
+    begin = lambda blocks, *values: to_rows(blocks.filter(F.col("block") * BLOCK < n_preview), *values).filter(F.col("sample_idx") < n_preview)
+    den = begin(wv.denoise_blocks(series, ratio), "y", "z")
+    raw = begin(series, "x")
     return (raw.join(den, ["record_name", "sample_idx"], "left")
             .select("record_name", "sample_idx", F.col("x").alias("raw"),
                     F.col("y").alias("denoised"), F.col("z").alias("normalised")))

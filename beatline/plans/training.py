@@ -19,7 +19,7 @@ from beatline.functions.joins import small_side
 from beatline.operators import beats as bt
 from beatline.operators import models as md
 from beatline.operators import sampling as sp
-from beatline.operators.series import record_series
+from beatline.operators.series import series_blocks
 from beatline.plans.beats import beat_table, detected_beats
 from beatline.plans.resampling import rebalance
 from beatline.session import cut_lineage, new_output_path, stage, work_dir
@@ -302,7 +302,7 @@ def annotate_recordings_job(spark: SparkSession, tables_dir: str, out_path: str
     only serve to train the network, if none is saved yet.
     """
     model = saved_raw_model(spark, tables_dir)
-    series = stage(record_series(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir)), "series")
+    series = series_blocks(tb.read_files(spark, tables_dir), tb.read_samples(spark, tables_dir))
     path = out_path or new_output_path(spark, "annotations")
     annotate(series, model).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -155,6 +155,10 @@ def upsert_recording_catalogue_job(spark: SparkSession, tables_dir: str, root: s
 # ---------------------------------------------------------------------------
 # Resumable beat extraction.
 
+#: Beats of a recording within ``2 ** FILE_BITS`` samples, some three hours, share a file.
+FILE_BITS = 22
+
+
 def extract_new_recordings(spark: SparkSession, files: DataFrame, samples: DataFrame, lines: DataFrame,
                            root: str) -> int:
     """Cut beats of ready recordings not yet done; return how many recordings were added.
@@ -174,7 +178,8 @@ def extract_new_recordings(spark: SparkSession, files: DataFrame, samples: DataF
         return 0
     todo_files = fl.classified_files(files).join(ready, "record_name", "left_semi").select("file_id")
     todo = files.join(todo_files, "file_id", "left_semi")
-    beats = beat_table(todo, samples, lines)
+    # A recording's beats meet in one task per few million samples; else every task would write a file for every recording.
+    beats = beat_table(todo, samples, lines).repartition("record_name", F.shiftright("pos", FILE_BITS))
     (beats.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("record_name").parquet(f"{root}/beats"))
     run_id = uuid.uuid4().hex
