@@ -25,34 +25,43 @@ from beatline.sources.wide import clean_beats
 DEFAULT_BLOCK_SIZE = 1 << 18
 
 
-def _signal_rows(files: DataFrame, samples: DataFrame) -> DataFrame:
-    sig = broadcast_if_small(fl.signal_files(files).select("file_id", "record_name"))
-    return samples.filter(F.col("line_no") >= 2).join(sig, "file_id")
-
-
 def sample_sequence_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per signal file: lines, copies, largest sample number, missing and mismatched numbers."""
     files = tb.read_files(spark, tables_dir)
-    rows = _signal_rows(files, tb.read_samples(spark, tables_dir, ["file_id", "line_no", "sample_no"]))
-    per_line = (rows.groupBy("file_id", "record_name", "line_no")
+    sig = broadcast_if_small(fl.signal_files(files).select("file_id", "record_name"))
+    rows = (tb.read_samples(spark, tables_dir, ["file_id", "line_no", "sample_no"]).filter(F.col("line_no") >= 2)
+            .join(sig.select("file_id"), "file_id", "left_semi"))
+    per_line = (rows.groupBy("file_id", "line_no")
                 .agg(F.count(F.lit(1)).alias("rows"), F.min("sample_no").alias("sample_no")))
-    summary = per_line.groupBy("file_id", "record_name").agg(
+    summary = per_line.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         (F.sum("rows") - F.count(F.lit(1))).alias("copies"),
         F.max("sample_no").alias("max_sample_no"),
         F.count_if(~F.col("sample_no").eqNullSafe(F.col("line_no") - 2)).alias("mismatched"))
-    present = per_line.select("file_id", "sample_no").filter(F.col("sample_no") >= 0).distinct()
-    n_present = present.groupBy("file_id").agg(F.count(F.lit(1)).alias("n_present"), F.min("sample_no").alias("lowest"))
-    # The smallest missing number is 0 or follows a present number; past the largest number nothing is missing.
-    gaps = (present.select("file_id", (F.col("sample_no") + 1).alias("sample_no"))
-            .join(present, ["file_id", "sample_no"], "left_anti")
-            .groupBy("file_id").agg(F.min("sample_no").alias("gap")))
-    first_missing = F.when(F.col("lowest") > 0, F.lit(0).cast("long")).when(F.col("gap") <= F.col("max_sample_no"), F.col("gap"))
-    return (summary.join(n_present, "file_id", "left").join(gaps, "file_id", "left")
+    present = _first_missing(per_line.select("file_id", "sample_no").filter(F.col("sample_no") >= 0))
+    return (summary.join(sig, "file_id").join(present, "file_id", "left")
             .select("record_name", "n_lines", "copies", "max_sample_no",
                     F.coalesce(F.col("max_sample_no") + 1 - F.coalesce("n_present", F.lit(0)),
                                F.lit(0)).cast("long").alias("missing"),
-                    first_missing.alias("first_missing"), "mismatched"))
+                    F.when(F.col("gap") <= F.col("max_sample_no"), F.col("gap")).alias("first_missing"), "mismatched"))
+
+
+def _first_missing(numbers: DataFrame, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
+    """Per file: how many different numbers it has (``n_present``) and the smallest number from 0 that it lacks (``gap``).
+
+    In order, numbers equal their rank until the first one is missing.  That
+    holds within a block, and for the blocks of a file.
+    """
+    size = F.lit(block_size)
+    in_block = Window.partitionBy("file_id", "block").orderBy("sample_no")
+    blocks = (numbers.withColumn("block", F.floor(F.col("sample_no") / size).cast("long")).repartition("file_id", "block")
+              .groupBy("file_id", "block", "sample_no").agg(F.lit(1))
+              .withColumn("in_place", F.col("sample_no") == F.col("block") * size + F.row_number().over(in_block) - 1)
+              .groupBy("file_id", "block").agg(F.count(F.lit(1)).alias("n"), F.count_if("in_place").alias("run")))
+    rank = F.row_number().over(Window.partitionBy("file_id").orderBy("block")) - 1
+    gap = F.when(F.col("block") != F.col("rank"), F.col("rank") * size).when(F.col("run") < size, F.col("block") * size + F.col("run"))
+    return (blocks.withColumn("rank", rank.cast("long")).groupBy("file_id")
+            .agg(F.sum("n").alias("n_present"), F.min(gap).alias("gap")))
 
 
 def late_chunk_report_job(spark: SparkSession, tables_dir: str,
@@ -64,7 +73,8 @@ def late_chunk_report_job(spark: SparkSession, tables_dir: str,
     those later lines.
     """
     files = tb.read_files(spark, tables_dir)
-    rows = _signal_rows(files, tb.read_samples(spark, tables_dir, ["file_id", "line_no", "received_at"]))
+    sig = broadcast_if_small(fl.signal_files(files).select("file_id", "record_name"))
+    rows = tb.read_samples(spark, tables_dir, ["file_id", "line_no", "received_at"]).filter(F.col("line_no") >= 2).join(sig, "file_id")
     per_line = (rows.groupBy("file_id", "record_name", "line_no")
                 .agg(F.min("received_at").alias("first"), F.count(F.lit(1)).alias("rows"))
                 .withColumn("t", F.unix_micros("first"))
