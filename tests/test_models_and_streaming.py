@@ -190,3 +190,17 @@ def test_recording_scores_add_up_to_test_predictions(spark, sf_tiny):
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == F.col("prediction")).alias("hits")).collect()}
     assert {r.record_name: (r.beats, r.correct) for r in scores} == per_record
     assert all(0.0 <= r.accuracy <= 1.0 for r in scores)
+
+
+def test_network_trains_on_equal_shares(spark, monkeypatch):
+    seen = []
+
+    class Recorder:
+        def fit(self, rows):
+            seen.extend(len(part) for part in rows.rdd.glom().collect())
+
+    monkeypatch.setattr(md, "estimator", lambda kind, layers=None: Recorder())
+    beats = spark.range(0, 400, 1, 1).union(spark.range(0, 4, 1, 3)).selectExpr("cast(id % 5 as int) AS label", "array(double(id)) AS features")
+    md.fit("mlp", beats)
+    assert sum(seen) == 404 and len(seen) == spark.sparkContext.defaultParallelism
+    assert max(seen) - min(seen) <= 4
