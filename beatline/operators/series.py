@@ -222,19 +222,6 @@ def fill_series(values: DataFrame, block_size: int = BLOCK) -> DataFrame:
     return to_rows(_complete(found, block_size), "x", block_size=block_size)
 
 
-def overlapping_blocks(series: DataFrame, block_size: int, halo: int) -> DataFrame:
-    """Add ``block``: every sample goes to its own block and to a neighbour that lies within ``halo`` indices.
-
-    A kernel that looks at most ``halo`` indices around then works on each
-    ``(record_name, block)`` alone, however long the recording is.
-    """
-    if halo > block_size:
-        raise ValueError(f"blocks of {block_size} samples cannot overlap by {halo}")
-    own, place = _block(block_size), F.pmod("sample_idx", F.lit(block_size))
-    near = F.array_compact(F.array(own, F.when(place < halo, own - 1), F.when(place >= block_size - halo, own + 1)))
-    return series.withColumn("block", F.explode(near)).filter("block >= 0")
-
-
 def denoised_length(n):
     """Length of the denoised series: one more than ``n`` when ``n`` is odd and >= 14."""
     return F.when((n % 2 == 1) & (n >= 14), n + 1).otherwise(n)

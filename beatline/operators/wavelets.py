@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatline.functions.joins import small_side
-from beatline.operators.series import BLOCK, as_blocks, block_offsets, list_array, overlapping_blocks, to_blocks, to_rows, with_following
+from beatline.operators.series import BLOCK, as_blocks, block_offsets, list_array, to_blocks, to_rows
 from beatline.session import cut_lineage
 
 # sym4 decomposition low-pass filter taps.
@@ -97,14 +97,16 @@ def waverec(coeffs: list[np.ndarray]) -> np.ndarray:
     return a
 
 
-def soft_threshold(d: np.ndarray, ratio: float) -> np.ndarray:
-    """``sign(d) * max(|d| - t, 0)`` with ``t = ratio * max(d)`` (signed maximum)."""
-    if len(d) == 0:
-        return d
-    t = ratio * np.max(d)
+def shrink(d: np.ndarray, t: float) -> np.ndarray:
+    """``sign(d) * max(|d| - t, 0)``."""
     return np.sign(d) * np.maximum(np.abs(d) - t, 0.0)
 
 
+def soft_threshold(d: np.ndarray, ratio: float) -> np.ndarray:
+    """:func:`shrink` with ``t = ratio * max(d)`` (signed maximum)."""
+    return shrink(d, ratio * np.max(d)) if len(d) else d
+
+
 def denoise_array(x: np.ndarray, ratio: float = DEFAULT_RATIO) -> np.ndarray:
     coeffs = wavedec(x, max_level(len(x)))
     coeffs = [coeffs[0]] + [soft_threshold(d, ratio) for d in coeffs[1:]]
@@ -128,13 +130,18 @@ def level_expr(n: Column) -> Column:
 # ---------------------------------------------------------------------------
 # Grouped (one recording per task) path.
 
-BAND_BLOCKS = "record_name string, band int, block long, coeff array<double>"
+#: Bands come in stretches: the coefficients of consecutive indices from ``start`` on.
+BANDS = "record_name string, band int, start long, coeff array<double>"
 SERIES_BLOCKS = "record_name string, block long, value array<double>"
 
 
-def _joined(table: pa.Table, column: str) -> np.ndarray:
-    """The values of consecutive blocks as one array."""
-    return table.sort_by("block").column(column).combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float)
+def _clean_schema(columns: tuple[str, ...]) -> str:
+    return ", ".join(["record_name string, block long", *(f"{c} array<double>" for c in columns)])
+
+
+def _joined(table: pa.Table, column: str, place: str = "block") -> np.ndarray:
+    """The values of consecutive blocks or stretches as one array."""
+    return table.sort_by(place).column(column).combine_chunks().flatten().to_numpy(zero_copy_only=False).astype(float)
 
 
 def _named(key, n: int) -> pa.Array:
@@ -149,13 +156,13 @@ def _decompose_group(key, table):
     counts = [len(o) - 1 for o in offsets]
     starts = np.cumsum([0] + [len(c) for c in coeffs])
     return pa.table({"record_name": _named(key, sum(counts)), "band": pa.array(np.repeat(bands, counts), pa.int32()),
-                     "block": pa.array(np.concatenate([np.arange(n) for n in counts]), pa.int64()),
+                     "start": pa.array(np.concatenate([o[:-1] for o in offsets]), pa.int64()),
                      "coeff": list_array(np.concatenate(coeffs), np.concatenate([o[:-1] + s for o, s in zip(offsets, starts)] + [starts[-1:]]))})
 
 
 def _reconstruct_group(key, table):
     band = table.column("band").to_numpy()
-    own = lambda b: _joined(table.filter(pa.array(band == b)), "coeff")
+    own = lambda b: _joined(table.filter(pa.array(band == b)), "coeff", "start")
     y = waverec([own(b) for b in [0, *range(int(band.max()), 0, -1)]])
     offsets = block_offsets(len(y))
     return pa.table({"record_name": _named(key, len(offsets) - 1), "block": pa.array(np.arange(len(offsets) - 1)), "value": list_array(y, offsets)})
@@ -184,13 +191,17 @@ def _make_denoise_group(ratio: float, columns: tuple[str, ...], reach: int):
 
 #: Levels that a block goes through at once.
 PASS_LEVELS = 8
-BLOCK_SAMPLES = 1 << 16
+#: Samples per task.  Denoising returns these blocks as those of a series.
+BLOCK_SAMPLES = BLOCK
 #: A step reaches 6 values back, and an end mirrors up to 7; counted at the deepest level of a pass.
 ANALYSIS_HALO = 16
 #: Coefficients beyond a block's end that its samples need, at any level.
 SYNTHESIS_HALO = 8
 
-_BAND_ROWS = "record_name string, band int, idx long, v double, p long, level int"
+#: Long series and bands travel as stretches: the values ``v`` of consecutive indices from ``start`` on.
+_APPROXIMATIONS = "record_name string, p long, level int, length long, peaks array<double>, start long, v array<double>"
+_BAND_STRETCHES = "record_name string, band int, start long, v array<double>"
+_STRETCHES = "record_name string, start long, v array<double>"
 
 
 def _dwt_part(s: np.ndarray, start: int, p: int) -> tuple[np.ndarray, np.ndarray, int, int]:
@@ -209,114 +220,239 @@ def _dwt_part(s: np.ndarray, start: int, p: int) -> tuple[np.ndarray, np.ndarray
     return np.convolve(ext, _LO)[wanted], np.convolve(ext, _HI)[wanted], first, q
 
 
-def _in_order(table: pa.Table, name: str) -> tuple[np.ndarray, int]:
-    """The values of consecutive indices, and the first index."""
-    idx = table.column(name).to_numpy()
-    out = np.empty(len(idx))
-    first = int(idx.min())
-    out[idx - first] = table.column("v").to_numpy()
-    return out, first
+def _idwt_part(values: np.ndarray, first: int, detail: np.ndarray, start: int) -> tuple[np.ndarray, int]:
+    """:func:`idwt_step` where a stretch of approximations and one of details overlap, and the first index of the result."""
+    low, high = max(first, start), min(first + len(values), start + len(detail))
+    if high - low < FILTER_LEN // 2:
+        return np.empty(0), 2 * low
+    return idwt_step(values[low - first:high - first], detail[low - start:high - start]), 2 * low
+
+
+def _in_order(table: pa.Table) -> tuple[np.ndarray, int]:
+    """The values of stretches that follow each other, and the first index."""
+    if not table.num_rows:
+        return np.empty(0), 0
+    table = table.sort_by("start")
+    return table.column("v").combine_chunks().flatten().to_numpy(zero_copy_only=False), table.column("start")[0].as_py()
+
+
+def _stretches(name: str, parts: list[tuple[int, np.ndarray]], **columns) -> pa.Table:
+    """``(start, values)`` of one record as rows, without the empty ones; ``columns`` hold a value per part."""
+    kept = [i for i, (_, v) in enumerate(parts) if len(v)]
+    return pa.table({"record_name": pa.array([name] * len(kept), pa.string()),
+                     **{c: pa.array([values[i] for i in kept], kind) for c, (values, kind) in columns.items()},
+                     "start": pa.array([parts[i][0] for i in kept], pa.int64()),
+                     "v": pa.array([parts[i][1] for i in kept], pa.list_(pa.float64()))})
+
+
+def _dealt(stretches: DataFrame, size: Column, halo: Column) -> DataFrame:
+    """Add ``block``: every block of ``size`` indices gets its own values and ``halo`` more on both sides."""
+    end = F.col("start") + F.size("v")
+    first, last = F.floor((F.col("start") - halo) / size), F.floor((end - 1 + halo) / size)
+    low = F.greatest(F.col("start"), F.col("block") * size - halo)
+    high = F.least(end, (F.col("block") + 1) * size + halo)
+    others = [c for c in stretches.columns if c not in ("start", "v")]
+    return (stretches.withColumn("block", F.explode(F.sequence(F.greatest(first, F.lit(0).cast("long")), last)))
+            .select(*others, "block", low.alias("start"), F.slice("v", (low - F.col("start") + 1).cast("int"), (high - low).cast("int")).alias("v")))
+
+
+def _analysed(values: np.ndarray, first: int, p: int, depths: int) -> tuple[np.ndarray, list[tuple[np.ndarray, int, int]]]:
+    """The deepest approximations of a stretch, and each level's details with their first index and the length of their band."""
+    details = []
+    for _ in range(depths):
+        values, detail, first, p = _dwt_part(values, first, p)
+        details.append((detail, first, p))
+    return values, details
+
+
+def _own_parts(details: list[tuple[np.ndarray, int, int]], number: int, p: int, size: int) -> list[tuple[int, np.ndarray]]:
+    """What block ``number``, of ``size`` samples, of a series of length ``p`` adds to the band of each level: its first index and its details."""
+    own, is_last = number * size, number == (p - 1) // size
+    return [(own >> d, v[(own >> d) - first:(q if is_last else (own + size) >> d) - first]) for d, (v, first, q) in enumerate(details, 1)]
+
+
+def _long_series(series: DataFrame, levels: DataFrame) -> DataFrame:
+    """Blocks ``(record_name, block, x)`` as stretches, with the length ``p`` and the depth ``level`` of their record."""
+    return (series.join(levels.select("record_name", F.col("n").alias("p"), "level"), "record_name")
+            .select("record_name", (F.col("block") * BLOCK).alias("start"), F.col("x").cast("array<double>").alias("v"), "p", "level"))
+
+
+def _analysis_passes(values: DataFrame, top: int, reach: int = 0) -> list[tuple[int, DataFrame, DataFrame]]:
+    """``(base, blocks, found)`` per pass of ``PASS_LEVELS`` levels.
+
+    ``blocks`` are the approximations of level ``base`` as they are dealt to tasks.
+    ``found`` holds those of the pass's deepest level, 256 times fewer, the
+    ``length`` at level ``base``, and each block's largest detail per level
+    (``peaks``).  Only ``found`` is written.  ``reach`` widens the blocks.
+    """
+    block_size, passes = BLOCK_SAMPLES, PASS_LEVELS
+
+    def approximations(base: int):
+        def approximate(key, table):
+            name, number, p, level = (k.as_py() for k in key)
+            deepest, details = _analysed(*_in_order(table), p, min(passes, level - base))
+            own = _own_parts(details, number, p, block_size)
+            _, first, q = details[-1]
+            low, last = own[-1]
+            return _stretches(name, [(low, deepest[low - first:low - first + len(last)])], p=([q], pa.int64()), level=([level], pa.int32()),
+                              length=([p], pa.int64()), peaks=([[float(v.max()) for _, v in own]], pa.list_(pa.float64())))
+        return approximate
+
+    out = []
+    for base in range(0, top, passes):
+        blocks = _dealt(values.filter(F.col("level") > base), F.lit(block_size), F.lit((ANALYSIS_HALO << passes) + reach)).filter(F.col("block") * block_size < F.col("p"))
+        found = cut_lineage(blocks.groupBy("record_name", "block", "p", "level").applyInArrow(approximations(base), _APPROXIMATIONS))
+        out.append((base, blocks, found))
+        values = found.select("record_name", "start", "v", "p", "level")
+    return out
+
+
+def _top_level(levels: DataFrame) -> int:
+    return levels.agg(F.max("level")).first()[0] or 0
 
 
 def decompose_distributed(series: DataFrame, levels: DataFrame) -> DataFrame:
-    """Bands ``(record_name, band, coeff_idx, coeff)`` of long recordings.
+    """Bands ``(record_name, band, start, v)`` of long recordings, in stretches.
 
-    ``series`` is ``(record_name, sample_idx, x)``; ``levels`` is
-    ``(record_name, n, level)`` for the same records.
+    ``series`` holds blocks ``(record_name, block, x)``; ``levels`` is
+    ``(record_name, n, level)`` for the same records, each of one level or more.
     """
     block_size, passes = BLOCK_SAMPLES, PASS_LEVELS
 
-    def analysed(base: int):
-        def analyse(key, block):
+    def details_of(base: int):
+        def detail(key, table):
             name, number, p, level = (k.as_py() for k in key)
-            values, first = _in_order(block, "sample_idx")
-            own, is_last = number * block_size, number == (p - 1) // block_size
-            out = []
-            for depth in range(1, min(passes, level - base) + 1 if number * block_size < p else 0):
-                values, detail, first, p = _dwt_part(values, first, p)
-                low, high = own >> depth, p if is_last else (own + block_size) >> depth
-                out.append((base + depth, low, detail[low - first:high - first], p))
-                deepest = (0, low, values[low - first:high - first], p)
-            out += [deepest] if out else []
-            sizes = [len(v) for *_, v, _ in out]
-            repeat = lambda values, kind: pa.array(np.repeat(np.array(values, kind), sizes))
-            return pa.table({"record_name": pa.array([name] * sum(sizes), pa.string()), "band": repeat([b for b, *_ in out], np.int32),
-                             "idx": pa.array(np.concatenate([np.arange(low, low + len(v)) for _, low, v, _ in out] or [np.empty(0, np.int64)])),
-                             "v": pa.array(np.concatenate([v for *_, v, _ in out] or [np.empty(0)])),
-                             "p": repeat([q for *_, q in out], np.int64), "level": repeat([level] * len(out), np.int32)})
-        return analyse
-
-    rows = (series.join(levels.select("record_name", F.col("n").alias("p"), "level"), "record_name")
-            .select("record_name", "sample_idx", F.col("x").cast("double").alias("v"), "p", "level"))
-    out = rows.filter("level = 0").select("record_name", F.lit(0).alias("band"), F.col("sample_idx").alias("coeff_idx"), F.col("v").alias("coeff"))
-    for base in range(0, levels.agg(F.max("level")).first()[0] or 0, passes):
-        blocks = overlapping_blocks(rows.filter(F.col("level") > base), block_size, ANALYSIS_HALO << passes)
-        found = cut_lineage(blocks.groupBy("record_name", "block", "p", "level").applyInArrow(analysed(base), _BAND_ROWS))
-        goes_on = (F.col("band") == 0) & (F.col("level") > base + passes)
-        out = out.unionByName(found.filter(~goes_on).select("record_name", "band", F.col("idx").alias("coeff_idx"), F.col("v").alias("coeff")))
-        rows = found.filter(goes_on).select("record_name", F.col("idx").alias("sample_idx"), "v", "p", "level")
+            parts = _own_parts(_analysed(*_in_order(table), p, min(passes, level - base))[1], number, p, block_size)
+            return _stretches(name, parts, band=([base + d for d in range(1, len(parts) + 1)], pa.int32()))
+        return detail
+
+    approximation = lambda rows: rows.select("record_name", F.lit(0).alias("band"), "start", "v")
+    out = None
+    for base, blocks, found in _analysis_passes(_long_series(series, levels), _top_level(levels)):
+        own = (blocks.groupBy("record_name", "block", "p", "level").applyInArrow(details_of(base), _BAND_STRETCHES)
+               .unionByName(approximation(found.filter(F.col("level") <= base + passes))))
+        out = own if out is None else out.unionByName(own)
     return out
 
 
 def reconstruct_distributed(coeffs: DataFrame) -> DataFrame:
-    """Inverse transform of ``(record_name, band, coeff_idx, coeff)`` for long recordings."""
+    """Inverse transform of bands ``(record_name, band, start, v)``: stretches ``(record_name, start, v)`` of long recordings."""
     block_size, passes = BLOCK_SAMPLES, PASS_LEVELS
 
-    def synthesise(key, block):
+    def synthesise(key, table):
         """The samples of one block from its coefficients, the deepest ones first."""
         own = key[1].as_py() * block_size
-        depths, details = block.column("depth").to_numpy(), block.column("detail").to_numpy()
-        part = lambda mask: _in_order(block.filter(pa.array(mask)), "idx") if mask.any() else (np.empty(0), 0)
+        depths, details = table.column("depth").to_numpy(), table.column("detail").to_numpy(zero_copy_only=False)
+        part = lambda mask: _in_order(table.filter(pa.array(mask)))
         values, first = part(~details)
         for depth in range(int(depths[~details].max()) if len(values) else 0, 0, -1):
-            detail, start = part(details & (depths == depth))
-            low, high = max(first, start), min(first + len(values), start + len(detail))
-            values = idwt_step(values[low - first:high - first], detail[low - start:high - start]) if high - low >= FILTER_LEN // 2 else np.empty(0)
-            first = 2 * low
-        low, high = max(own, first), min(own + block_size, first + len(values))
-        kept = values[low - first:high - first] if low < high else np.empty(0)
-        return pa.table({"record_name": pa.array([key[0].as_py()] * len(kept), pa.string()), "idx": pa.array(np.arange(low, low + len(kept))), "v": pa.array(kept)})
+            values, first = _idwt_part(values, first, *part(details & (depths == depth)))
+        return _stretches(key[0].as_py(), [(own, values[max(own - first, 0):max(own + block_size - first, 0)])])
 
     levels = small_side(coeffs.groupBy("record_name").agg(F.max("band").alias("level")), "band_levels")
-    rows = coeffs.join(levels, "record_name").select("record_name", "band", F.col("coeff_idx").alias("idx"), F.col("coeff").alias("v"), "level")
-    values = ["record_name", "idx", "v"]
-    approx = rows.filter("level < 0").select(*values, F.lit(0).alias("depth"))
-    top = levels.agg(F.max("level")).first()[0] or 0
-    for base in range((top - 1) // passes * passes, -1, -passes):
+    rows = coeffs.join(levels, "record_name")
+    columns = ["record_name", "start", "v"]
+    approx = None
+    for base in range((_top_level(levels) - 1) // passes * passes, -1, -passes):
         # A recording joins in the pass that holds its deepest level.
-        start = rows.filter((F.col("band") == 0) & (F.col("level") > base) & (F.col("level") <= base + passes)).select(*values, (F.col("level") - base).alias("depth"))
-        detail = rows.filter((F.col("band") > base) & (F.col("band") <= base + passes)).select(*values, (F.col("band") - base).alias("depth"))
-        both = approx.unionByName(start).withColumn("detail", F.lit(False)).unionByName(detail.withColumn("detail", F.lit(True)))
-        size = F.expr(f"shiftright({block_size}L, depth)")
-        number, place = F.expr(f"idx div shiftright({block_size}L, depth)"), F.col("idx") % size
-        near = F.array_compact(F.array(number, F.when(place < SYNTHESIS_HALO, number - 1), F.when(place >= size - SYNTHESIS_HALO, number + 1)))
-        blocks = both.withColumn("block", F.explode(near)).filter("block >= 0")
-        approx = cut_lineage(blocks.groupBy("record_name", "block").applyInArrow(synthesise, "record_name string, idx long, v double")).withColumn("depth", F.lit(passes))
-    return approx.select(*values).unionByName(rows.filter("level = 0").select(*values)).select("record_name", F.col("idx").alias("sample_idx"), F.col("v").alias("value"))
+        start = rows.filter((F.col("band") == 0) & (F.col("level") > base) & (F.col("level") <= base + passes)).select(*columns, (F.col("level") - base).alias("depth"))
+        detail = rows.filter((F.col("band") > base) & (F.col("band") <= base + passes)).select(*columns, (F.col("band") - base).alias("depth"))
+        both = (start if approx is None else start.unionByName(approx)).withColumn("detail", F.lit(False)).unionByName(detail.withColumn("detail", F.lit(True)))
+        blocks = _dealt(both, F.expr(f"shiftright({block_size}L, depth)"), F.lit(SYNTHESIS_HALO))
+        approx = blocks.groupBy("record_name", "block").applyInArrow(synthesise, _STRETCHES)
+        approx = (cut_lineage(approx) if base else approx).withColumn("depth", F.lit(passes))
+    return approx.select(*columns)
+
+
+def _cleaned(base: int, blocks: DataFrame, above: DataFrame, facts: DataFrame, make, schema: str, reach: int = 0) -> DataFrame:
+    """What ``make(name, own, y, facts)`` returns for the denoised values ``y`` of every block, from index ``own`` on.
+
+    ``above`` holds the denoised approximations of the pass's deepest level,
+    ``facts`` one row per record.  Details are computed again from the signal,
+    since they take several times its space.
+    """
+    block_size, passes = BLOCK_SAMPLES, PASS_LEVELS
+    known = [c for c in facts.columns if c != "record_name"]
+
+    def clean(key, table):
+        fact, own = {c: table.column(c)[0].as_py() for c in known}, key[1].as_py() * block_size
+        signal = table.column("signal").to_numpy(zero_copy_only=False)
+        part = lambda mask: _in_order(table.filter(pa.array(mask)))
+        _, details = _analysed(*part(signal), fact["length"], min(passes, fact["level"] - base))
+        y, first = part(~signal)
+        for (detail, start, _), limit in reversed(list(zip(details, fact["limits"]))):
+            y, first = _idwt_part(y, first, shrink(detail, limit), start)
+        return make(key[0].as_py(), own, y[own - first:own - first + block_size + reach], fact)
+
+    size = F.expr(f"shiftright({block_size}L, least({passes}, level - {base}))")
+    columns = ["record_name", "block", "start", "v"]
+    deep = _dealt(above.join(facts.select("record_name", "level"), "record_name"), size, F.lit(SYNTHESIS_HALO + reach))
+    both = (blocks.select(*columns, F.lit(True).alias("signal")).unionByName(deep.select(*columns, F.lit(False).alias("signal"))))
+    return (both.join(facts, "record_name").filter(F.col("block") * block_size < F.col("length"))
+            .groupBy("record_name", "block").applyInArrow(clean, schema))
+
+
+def denoise_distributed(series: DataFrame, lengths: DataFrame, ratio: float, columns: tuple[str, ...], reach: int) -> DataFrame:
+    """:func:`denoise_blocks` for long recordings, each of one level or more."""
+    above = None
+    for base, blocks, found in reversed(_analysis_passes(_long_series(series, lengths), _top_level(lengths), reach)):
+        deepest = found.filter(F.col("level") <= base + PASS_LEVELS).select("record_name", "start", "v")
+        above = deepest if above is None else above.unionByName(deepest)
+        limits = F.array(*[F.max(F.get("peaks", F.lit(i))) * ratio for i in range(PASS_LEVELS)])
+        facts = small_side(found.groupBy("record_name").agg(F.max("length").alias("length"), F.max("level").alias("level"), limits.alias("limits")), "denoising-limits")
+        if base:
+            above = cut_lineage(_cleaned(base, blocks, above, facts, lambda name, own, y, _: _stretches(name, [(own, y)]), _STRETCHES))
+
+    if "z" in columns:
+        def moments(name, own, y, _):
+            return pa.table({"record_name": pa.array([name]), "n": pa.array([len(y)]), "mean": pa.array([y.mean()]), "squares": pa.array([((y - y.mean()) ** 2).sum()])})
+
+        parts = cut_lineage(_cleaned(0, blocks, above, facts, moments, "record_name string, n long, mean double, squares double"))
+        means = parts.groupBy("record_name").agg((F.sum(F.col("n") * F.col("mean")) / F.sum("n")).alias("_m"))
+        spread = F.sqrt(F.sum(F.col("squares") + F.col("n") * F.pow(F.col("mean") - F.col("_m"), 2)) / F.sum("n"))
+        scales = parts.join(means, "record_name").groupBy("record_name", F.col("_m").alias("mean")).agg(spread.alias("sd"))
+        facts = small_side(facts.join(scales, "record_name").join(lengths.select("record_name", "flat"), "record_name"), "denoised-scales")
+
+    def finished(name, own, y, fact):
+        out = {"y": y}
+        if "z" in columns:
+            out["z"] = np.full(len(y), np.nan) if fact["flat"] else (y - fact["mean"]) / fact["sd"]
+        return pa.table({"record_name": pa.array([name]), "block": pa.array([own // BLOCK]), **{c: list_array(out[c], np.array([0, len(y)])) for c in columns}})
+
+    return _cleaned(0, blocks, above, facts, finished, _clean_schema(columns), reach)
+
+
+def _spread(stretches: DataFrame, value: str, index: str) -> DataFrame:
+    """One row per index of stretches."""
+    others = [c for c in stretches.columns if c not in ("start", value)]
+    return (stretches.select(*others, "start", F.posexplode(value).alias("_place", value))
+            .select(*others, (F.col("start") + F.col("_place")).alias(index), value))
 
 
 def threshold_coeffs(coeffs: DataFrame, ratio: float = DEFAULT_RATIO) -> DataFrame:
     """Soft-threshold every detail band at ``ratio`` times its largest signed coefficient.
 
     Band 0, the approximation, is unchanged.  The band maxima are one row per
-    record and band, joined back.  ``coeffs`` may be rows or blocks; the result is rows.
+    record and band, joined back.  ``coeffs`` may be rows or stretches; the result is rows.
     """
-    packed = "block" in coeffs.columns
+    packed = "start" in coeffs.columns
     largest = F.array_max("coeff") if packed else F.col("coeff")
     peaks = small_side(coeffs.filter(F.col("band") >= 1).groupBy("record_name", "band")
                        .agg((F.max(largest) * F.lit(ratio)).alias("_t")), "band_peaks")
     c = F.col("coeff")
     shrunk = F.signum(c) * F.greatest(F.abs(c) - F.col("_t"), F.lit(0.0))
     joined = coeffs.join(peaks, ["record_name", "band"], "left")
-    return ((to_rows(joined, "coeff", index="coeff_idx") if packed else joined)
+    return ((_spread(joined, "coeff", "coeff_idx") if packed else joined)
             .select("record_name", "band", "coeff_idx",
                     F.when(F.col("band") == 0, c).otherwise(shrunk).alias("coeff")))
 
 
 # ---------------------------------------------------------------------------
-# Hybrid entry points.  Those named ``_blocks`` return blocks, the others rows; a series may come in either form.
+# Hybrid entry points.  Those named ``_blocks`` and ``_stretches`` return arrays, the others rows; a series may come in either form.
 
 def _split_by_length(series: DataFrame, lengths: DataFrame, max_group_samples: int):
+    # Fewer than 14 values have no levels and need no passes.
+    max_group_samples = max(max_group_samples, 13)
     small = lengths.filter(F.col("n") <= max_group_samples).select("record_name")
     large = lengths.filter(F.col("n") > max_group_samples)
     has_large = large.limit(1).count() > 0
@@ -337,33 +473,31 @@ def wavelet_levels(series: DataFrame) -> DataFrame:
     return series_lengths_of(series).select("record_name", "n", "level")
 
 
-def decompose_blocks(series: DataFrame, max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
-    """Wavelet bands of every record, in blocks: ``(record_name, band, block, coeff)``."""
+def decompose_stretches(series: DataFrame, max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
+    """Wavelet bands of every record, in stretches: ``(record_name, band, start, coeff)``."""
     series = as_blocks(series)
     lengths = small_side(series_lengths_of(series), "series_lengths")
     small, large = _split_by_length(series, lengths, max_group_samples)
-    out = small.groupBy("record_name").applyInArrow(_decompose_group, BAND_BLOCKS)
-    if large is not None:
-        big = to_rows(series.join(large.select("record_name"), "record_name", "left_semi"), "x")
-        out = out.unionByName(to_blocks(decompose_distributed(big, large), "coeff", index="coeff_idx", keys=("record_name", "band")))
-    return out
+    out = small.groupBy("record_name").applyInArrow(_decompose_group, BANDS)
+    return out if large is None else out.unionByName(decompose_distributed(series, large).withColumnRenamed("v", "coeff"))
 
 
 def decompose(series: DataFrame, max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
     """Wavelet bands of every record: ``(record_name, band, coeff_idx, coeff)``."""
-    return to_rows(decompose_blocks(series, max_group_samples), "coeff", index="coeff_idx")
+    return _spread(decompose_stretches(series, max_group_samples), "coeff", "coeff_idx")
 
 
 def reconstruct(coeffs: DataFrame, max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
-    """Series ``(record_name, sample_idx, value)`` rebuilt from wavelet bands, given as rows or blocks."""
-    if "block" not in coeffs.columns:
-        coeffs = cut_lineage(to_blocks(coeffs, "coeff", index="coeff_idx", keys=("record_name", "band")))
+    """Series ``(record_name, sample_idx, value)`` rebuilt from wavelet bands, given as rows or stretches."""
+    if "start" not in coeffs.columns:
+        blocks = to_blocks(coeffs, "coeff", index="coeff_idx", keys=("record_name", "band"))
+        coeffs = cut_lineage(blocks.select("record_name", "band", (F.col("block") * BLOCK).alias("start"), "coeff"))
     sizes = small_side(coeffs.filter(F.col("band") <= 1).groupBy("record_name").agg(F.sum(F.size("coeff")).alias("n")), "band_sizes")
     small, large = _split_by_length(coeffs, sizes, max_group_samples)
     out = to_rows(small.groupBy("record_name").applyInArrow(_reconstruct_group, SERIES_BLOCKS), "value")
     if large is not None:
-        big = coeffs.join(large.select("record_name"), "record_name", "left_semi")
-        out = out.unionByName(reconstruct_distributed(to_rows(big, "coeff", index="coeff_idx")))
+        big = coeffs.join(large.select("record_name"), "record_name", "left_semi").withColumnRenamed("coeff", "v")
+        out = out.unionByName(_spread(reconstruct_distributed(big).withColumnRenamed("v", "value"), "value", "sample_idx"))
     return out
 
 
@@ -378,18 +512,8 @@ def denoise_blocks(series: DataFrame, ratio: float = DEFAULT_RATIO, max_group_sa
     series = as_blocks(series)
     lengths = small_side(series_lengths_of(series), "series_lengths")
     small, large = _split_by_length(series, lengths, max_group_samples)
-    schema = ", ".join(["record_name string, block long", *(f"{c} array<double>" for c in columns)])
-    out = small.groupBy("record_name").applyInArrow(_make_denoise_group(ratio, columns, reach), schema)
-    if large is not None:
-        big = to_rows(series.join(large.select("record_name"), "record_name", "left_semi"), "x")
-        coeffs = threshold_coeffs(decompose_distributed(big, large), ratio)
-        y = reconstruct_distributed(coeffs).withColumnRenamed("value", "y")
-        stats = small_side(y.groupBy("record_name").agg(F.avg("y").alias("_m"), F.stddev_pop("y").alias("_s"))
-                           .join(large.select("record_name", "flat"), "record_name"), "denoised_stats")
-        z = F.when(~F.col("flat"), (F.col("y") - F.col("_m")) / F.col("_s"))
-        blocks = to_blocks(y.join(stats, "record_name").withColumn("z", z), *columns)
-        out = out.unionByName(with_following(blocks, *columns, reach) if reach else blocks)
-    return out
+    out = small.groupBy("record_name").applyInArrow(_make_denoise_group(ratio, columns, reach), _clean_schema(columns))
+    return out if large is None else out.unionByName(denoise_distributed(series, large, ratio, columns, reach))
 
 
 def denoise(series: DataFrame, ratio: float = DEFAULT_RATIO,

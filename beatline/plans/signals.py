@@ -31,12 +31,12 @@ def wavelet_decompose_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threshold_coeffs_job(spark: SparkSession, tables_dir: str, ratio: float = wv.DEFAULT_RATIO) -> DataFrame:
     """Wavelet bands with every detail band soft-thresholded at ``ratio`` of its maximum."""
-    return wv.threshold_coeffs(stage(wv.decompose_blocks(_series(spark, tables_dir)), "coeffs"), ratio)
+    return wv.threshold_coeffs(stage(wv.decompose_stretches(_series(spark, tables_dir)), "coeffs"), ratio)
 
 
 def wavelet_reconstruct_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The untouched decomposition inverted back into a series per record."""
-    return wv.reconstruct(stage(wv.decompose_blocks(_series(spark, tables_dir)), "coeffs"))
+    return wv.reconstruct(stage(wv.decompose_stretches(_series(spark, tables_dir)), "coeffs"))
 
 
 def denoise_signals_job(spark: SparkSession, tables_dir: str, ratio: float = wv.DEFAULT_RATIO) -> DataFrame:

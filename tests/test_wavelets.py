@@ -121,3 +121,29 @@ def test_blocks_give_the_bands_of_the_whole_array(spark, monkeypatch, lengths):
             assert np.allclose(found[(found.record_name == name) & (found.band == band)]["coeff"], c, atol=1e-8)
         got = rebuilt[rebuilt.record_name == name].sort_values("sample_idx")
         assert list(got["sample_idx"]) == list(range(len(got))) and np.allclose(got["value"], wv.waverec(coeffs), atol=1e-8)
+
+
+def test_long_recordings_stay_in_blocks(spark, monkeypatch):
+    # One recording of three blocks and one that ends right behind the first block.
+    rng = np.random.default_rng(8)
+    records = {f"r{n}": rng.integers(900, 1100, n) for n in (150_001, wv.BLOCK + 1)}
+    blocks = spark.createDataFrame([(name, i // wv.BLOCK, x[i:i + wv.BLOCK].tolist()) for name, x in records.items() for i in range(0, len(x), wv.BLOCK)],
+                                   "record_name string, block long, x array<int>")
+    written, write = [], wv.cut_lineage
+
+    def counted(rows, *name):
+        out = write(rows, *name)
+        written.append(out.count())
+        return out
+
+    monkeypatch.setattr(wv, "cut_lineage", counted)
+    found = wv.denoise_blocks(blocks, max_group_samples=0, columns=("y", "z"), reach=279).collect()
+    assert sorted((r.record_name, r.block) for r in found) == [("r150001", 0), ("r150001", 1), ("r150001", 2), ("r65537", 0), ("r65537", 1)]
+    for r in found:
+        y = wv.denoise_array(records[r.record_name].astype(float))
+        own = slice(r.block * wv.BLOCK, (r.block + 1) * wv.BLOCK + 279)
+        assert np.allclose(r.y, y[own], atol=1e-8) and np.allclose(r.z, ((y - y.mean()) / y.std())[own], atol=1e-8)
+    rebuilt = wv.reconstruct(wv.decompose_stretches(blocks, max_group_samples=0), max_group_samples=0).toPandas()
+    for name, x in records.items():
+        assert np.allclose(rebuilt[rebuilt.record_name == name].sort_values("sample_idx")["value"][:len(x)], x, atol=1e-8)
+    assert max(written) <= 10
