@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from beatline.operators.drift import sample_drift
+from beatline.operators.drift import _pack, sample_drift
 from beatline.plans import quality
 
 
@@ -45,3 +46,10 @@ def test_drift_of_sites(spark, sf_tiny):
     rows = quality.site_drift_report_job(spark, sf_tiny).groupBy("site").agg(
         F.count("*").alias("samples"), F.count_distinct("n").alias("sizes"), F.min("drift").alias("low"), F.max("drift").alias("high")).collect()
     assert rows and all(r.samples == 280 and r.sizes == 1 and 0 <= r.low <= r.high <= 1 for r in rows)
+
+
+def test_values_travel_in_few_rows():
+    beats = pa.RecordBatch.from_pydict({"group": ["a", None] * 500, "size": [500] * 1000, "features": [[k % 10 / 100, 3.0] for k in range(1000)]})
+    rows = [r for batch in _pack([beats, beats]) for r in batch.to_pylist()]
+    assert len(rows) == 4 and sum(sum(r["n"]) for r in rows) == 4000
+    assert sorted(len(r["value"]) for r in rows) == [1, 1, 5, 5]
