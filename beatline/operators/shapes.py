@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatline.functions.classes import N_CLASSES
-from beatline.functions.joins import broadcast_if_small
+from beatline.functions.joins import broadcast_if_small, small_side
 from beatline.operators.sampling import hash_rank
 from beatline.session import stage
 
@@ -96,11 +96,12 @@ def group_shapes(beats: DataFrame, k: int = N_CLASSES, seed: int = SEED) -> tupl
     beats = stage(beats.select("record_name", "pos", "features"), "shape-beats")
     drawn = (hash_rank(beats.select("record_name", "pos"), seed, ["record_name", "pos"], "record_name", below=FIT_BEATS)
              .filter(F.col("_rank") < FIT_BEATS).select("record_name", "pos"))
-    means = (beats.join(drawn, ["record_name", "pos"]).groupBy("record_name")
+    means = (beats.join(small_side(drawn, "shape-sample"), ["record_name", "pos"]).groupBy("record_name")
              .applyInArrow(fit, "record_name string, shape int, mean array<double>"))
     for _ in range(REFINEMENTS):
         centres = stage(_as_centres(means), "shape-centres")
-        grouped = stage(_join_nearest(beats, centres), "shape-groups")
+        # Found anew wherever it is read: written, it would hold every window once more.
+        grouped = _join_nearest(beats, centres)
         means = stage(group_means(grouped), "shape-means")
     own = broadcast_if_small(means.select("record_name", "shape", "mean"), max_rows=MAX_BROADCAST * k)
     distance = F.sqrt(_square_distance("features", "mean"))

@@ -75,3 +75,10 @@ def test_wrong_labels_are_found(spark, sf_tiny, true, wrong):
     relabelled = [r.suggested == true for r in rows if r.label != was[r.beat_id]]
     assert len(relabelled) > 20 and np.mean(relabelled) >= 0.9
     assert np.mean([r.suggested != r.label for r in rows if r.label == was[r.beat_id]]) <= 0.06
+
+
+def test_windows_are_written_once(spark, monkeypatch):
+    written, write = [], shapes.stage
+    monkeypatch.setattr(shapes, "stage", lambda rows, name: (written.append(rows.columns), write(rows, name))[1])
+    shapes.group_shapes(spark.range(40).selectExpr("'a' AS record_name", "id AS pos", "array(double(id % 4), 1.0) AS features"))
+    assert sum("features" in columns for columns in written) == 1
