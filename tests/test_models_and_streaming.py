@@ -192,15 +192,17 @@ def test_recording_scores_add_up_to_test_predictions(spark, sf_tiny):
     assert all(0.0 <= r.accuracy <= 1.0 for r in scores)
 
 
-def test_network_trains_on_equal_shares(spark, monkeypatch):
-    seen = []
-
-    class Recorder:
-        def fit(self, rows):
-            seen.extend(len(part) for part in rows.rdd.glom().collect())
-
-    monkeypatch.setattr(md, "estimator", lambda kind, layers=None: Recorder())
-    beats = spark.range(0, 400, 1, 1).union(spark.range(0, 4, 1, 3)).selectExpr("cast(id % 5 as int) AS label", "array(double(id)) AS features")
-    md.fit("mlp", beats)
-    assert sum(seen) == 404 and len(seen) == spark.sparkContext.defaultParallelism
-    assert max(seen) - min(seen) <= 4
+def test_folds_train_on_equal_shares(spark, monkeypatch, tmp_path):
+    fit, seen = md.fit, []
+
+    def recorded(kind, beats):
+        seen.append([len(part) for part in beats.rdd.glom().collect()])
+        return fit(kind, beats, layers=[4, 3, 5])
+
+    monkeypatch.setattr(md, "fit", recorded)
+    monkeypatch.setattr(training, "rebalance_raw", lambda beats: beats.repartition(1).union(beats.limit(3)))
+    beats = spark.range(400).selectExpr("concat('r', id % 2) AS record_name", "id AS line_no", "cast(id % 5 as int) AS label", "array(double(id % 5), 1.0, 2.0, 3.0) AS features")
+    assert training.cross_validate(beats, str(tmp_path / "out")).count() == 400
+    assert [sum(shares) for shares in seen] == [203, 203]
+    for shares in seen:
+        assert len(shares) == spark.sparkContext.defaultParallelism and max(shares) - min(shares) <= 2
