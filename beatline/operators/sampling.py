@@ -48,6 +48,9 @@ def hash_rank(df: DataFrame, seed: int, key_cols: list[str], group_col: str | No
         .select(*groups, "_bucket", F.coalesce("_offset", F.lit(0)).alias("_offset")))
     if below is not None:
         offsets = offsets.filter(F.col("_offset") < below)
+        if not groups:
+            # At most 65,536 small rows: all other rows of ``df`` are dropped where they are read.
+            offsets = F.broadcast(offsets)
     in_bucket = Window.partitionBy(*groups, "_bucket").orderBy("_h", *key_cols)
     return (h.join(offsets, [*groups, "_bucket"])
             .withColumn("_rank", F.col("_offset") + F.row_number().over(in_bucket) - 1)

@@ -194,7 +194,7 @@ def rebalance_raw(train: DataFrame) -> DataFrame:
     names = sp.hash_rank(train.select("record_name").distinct(), SPLIT_SEED, ["record_name"])
     names = small_side(names.select("record_name", F.col("_rank").alias("_number")), "record_numbers")
     beat_id = F.shiftleft("_number", LINE_BITS) + F.col("line_no")
-    keyed = cut_lineage(train.join(names, "record_name").select(beat_id.alias("beat_id"), "label", "features"))
+    keyed = train.join(names, "record_name").select(beat_id.alias("beat_id"), "label", "features")
     out = rebalance(keyed, lower_to_available=True)
     keys = []
     for id_col, prefix in (("beat_id", ""), ("source_id", "source_"), ("neighbour_id", "neighbour_")):
@@ -226,9 +226,9 @@ def train_beat_classifier_job(spark: SparkSession, tables_dir: str, out_dir: str
     beat_table(files, tb.read_samples(spark, tables_dir), tb.read_annotation_lines(spark, tables_dir)) \
         .write.mode("overwrite").parquet(f"{out_dir}/beats")
     beats = spark.read.parquet(f"{out_dir}/beats")
-    raw_beat_parts(beats).select("record_name", "line_no", "part") \
-        .write.mode("overwrite").parquet(f"{out_dir}/parts")
-    parts = beats.join(spark.read.parquet(f"{out_dir}/parts"), ["record_name", "line_no"])
+    # A beat's part follows from its own key, so the written assignment need not be joined back.
+    parts = raw_beat_parts(beats)
+    parts.select("record_name", "line_no", "part").write.mode("overwrite").parquet(f"{out_dir}/parts")
     train = parts.filter(F.col("part") == "train")
     test = parts.filter(F.col("part") == "test")
     model = md.fit("mlp", rebalance_raw(train))

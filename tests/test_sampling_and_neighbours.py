@@ -303,3 +303,16 @@ def test_wide_round_trip(spark, sf_tiny):
     sheet = tables.read_beat_sheet(spark, sf_tiny)
     back = wide.to_wide(wide.load_wide_beats(sheet)).select(sheet.columns)
     assert sorted(map(str, back.collect())) == sorted(map(str, sheet.collect()))
+
+
+def test_rows_that_cannot_be_drawn_are_not_shuffled(spark):
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        drawn = sp.hash_rank(spark.range(5000).withColumnRenamed("id", "beat_id"), 3, ["beat_id"], below=10)
+        plan = drawn._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r["_rank"] for r in drawn.collect())[:10] == list(range(10))
+    finally:
+        spark.conf.set(setting, before)
