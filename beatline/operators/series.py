@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,14 +26,11 @@ from beatline.functions.joins import broadcast_if_small, small_side
 from beatline.functions.parsing import integer_values
 from beatline.session import stage
 from beatline.sources.files import signal_files
+from beatline.sources.packed import BLOCK, LINES_AT_ONCE, Unpacked, list_array, pack_lines, text_order
 
-#: Indices per block of a series.
-BLOCK = 1 << 16
 #: Lines that are packed at once.
-_LINES_AT_ONCE = 1 << 18
+_LINES_AT_ONCE = LINES_AT_ONCE
 
-_PACKED = ("file_id long, block long, first array<long>, line_no array<long>, received array<long>, counts array<int>, "
-           "sizes array<int>, cells binary")
 _FOUND = "record_name string, block long, n int, lead int, first int, last int, x array<int>"
 
 
@@ -77,11 +73,6 @@ def with_following(blocks: DataFrame, value: str, reach: int) -> DataFrame:
             .select("record_name", "block", F.flatten("_p.v").alias(value)))
 
 
-def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Lists of consecutive values; NaN becomes null."""
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, from_pandas=True))
-
-
 def block_offsets(n: int, block_size: int = BLOCK) -> np.ndarray:
     """Where the blocks of ``n`` values begin, and ``n``."""
     return np.append(np.arange(0, n, block_size), n)
@@ -90,43 +81,6 @@ def block_offsets(n: int, block_size: int = BLOCK) -> np.ndarray:
 # ---------------------------------------------------------------------------
 # From lines to series.
 
-def _pack_lines(batches):
-    """One row per file and block for many lines at once, in whatever order they come.
-
-    Lines that follow each other and arrived together form a stretch, which needs
-    one sample number, line number and time (``first``, ``line_no``, ``received``,
-    ``counts``).  The text of all lines stands in ``cells``, cut by ``sizes``.
-    """
-    def packed(lines):
-        lines = lines.take(np.lexsort((lines.column("sample_no").to_numpy(), lines.column("file_id").to_numpy())))
-        file_id, number, line, received = (lines.column(c).to_numpy() for c in ("file_id", "sample_no", "line_no", "received"))
-        n = len(number)
-        new_row = np.append(True, (np.diff(file_id) != 0) | (np.diff(number // BLOCK) != 0))
-        begins = new_row | np.append(True, (np.diff(number) != 1) | (np.diff(line) != 1) | (np.diff(received) != 0))
-        row, first = np.flatnonzero(new_row), np.flatnonzero(begins)
-        of_rows = np.append(np.searchsorted(first, row), len(first))
-        cells = pc.cast(lines.column("lead_1"), pa.large_binary()).combine_chunks()
-        text = np.frombuffer(cells.buffers()[1], np.int64)[cells.offset:cells.offset + n + 1]
-        ends = pa.array(text[np.append(row, n)] - text[0], pa.int32())
-        data = (cells.buffers()[2] or pa.py_buffer(b""))[int(text[0]):int(text[-1])]
-        return pa.record_batch({
-            "file_id": file_id[row], "block": number[row] // BLOCK, "first": list_array(number[first], of_rows),
-            "line_no": list_array(line[first], of_rows), "received": list_array(received[first], of_rows),
-            "counts": list_array(np.diff(np.append(first, n)).astype(np.int32), of_rows),
-            "sizes": list_array(np.diff(text).astype(np.int32), np.append(row, n)),
-            "cells": pa.Array.from_buffers(pa.binary(), len(row), [None, ends.buffers()[1], data])})
-
-    held, n = [], 0
-    for batch in batches:
-        held.append(batch)
-        n += batch.num_rows
-        if n >= _LINES_AT_ONCE:
-            yield packed(pa.Table.from_batches(held))
-            held, n = [], 0
-    if n:
-        yield packed(pa.Table.from_batches(held))
-
-
 def _found(key, place: np.ndarray, values: np.ndarray, known: np.ndarray) -> pa.Table:
     """One block with each known value carried forward; ``lead`` places lie before the first one."""
     n = int(place.max()) + 1
@@ -143,20 +97,13 @@ def _found(key, place: np.ndarray, values: np.ndarray, known: np.ndarray) -> pa.
 
 def _merge_lines(key, rows):
     """The lines of one block: the smallest line number wins an index, then the earliest delivery, then the smallest text."""
-    flat = lambda name: rows.column(name).combine_chunks().flatten().to_numpy()
-    counts = flat("counts")
-    within = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    spread = lambda name: np.repeat(flat(name), counts)
-    place = spread("first") + within - key[1].as_py() * BLOCK
-    ends = np.concatenate([[0], np.cumsum(flat("sizes"), dtype=np.int64)])
-    data = pa.py_buffer(b"".join(rows.column("cells").to_pylist()))
-    cells = pa.Array.from_buffers(pa.large_binary(), len(place), [None, pa.py_buffer(ends), data]).dictionary_encode()
-    code, texts = cells.indices.to_numpy(), cells.dictionary.to_pylist()
-    values, known = integer_values(texts)
+    lines = Unpacked(rows)
+    place, cells = lines.sample_no - key[1].as_py() * BLOCK, lines.cells("lead_1")
+    coded = cells.cast(pa.binary()).dictionary_encode()
+    code = coded.indices.to_numpy()
+    values, known = integer_values(coded.dictionary.to_pylist())
     if len(np.unique(place)) < len(place):
-        rank = np.empty(len(texts), np.int64)
-        rank[sorted(range(len(texts)), key=texts.__getitem__)] = np.arange(len(texts))
-        order = np.lexsort((rank[code], spread("received"), spread("line_no") + within, place))
+        order = np.lexsort((text_order(cells), lines.received, lines.line_no, place))
         kept = order[np.append(True, np.diff(place[order]) != 0)]
         place, code = place[kept], code[kept]
     return _found(key, place, values[code], known[code])
@@ -195,9 +142,8 @@ def series_blocks(files: DataFrame, samples: DataFrame) -> DataFrame:
     """
     sig = broadcast_if_small(signal_files(files).select("file_id", "record_name"))
     lines = (samples.filter((F.col("line_no") >= 2) & (F.col("sample_no") >= 0)).join(sig.select("file_id"), "file_id", "left_semi")
-             .select("file_id", F.col("sample_no").cast("long").alias("sample_no"), F.col("line_no").cast("long").alias("line_no"),
-                     F.coalesce(F.unix_micros("received_at"), F.lit(-1 << 63)).alias("received"), F.coalesce("lead_1", F.lit("")).alias("lead_1")))
-    packed = lines.mapInArrow(_pack_lines, _PACKED).join(sig, "file_id")
+             .withColumn("lead_1", F.coalesce("lead_1", F.lit(""))))
+    packed = pack_lines(lines, "file_id", "sample_no", ("lead_1",), at_once=_LINES_AT_ONCE).join(sig, "file_id")
     return _complete(packed.groupBy("record_name", "block").applyInArrow(_merge_lines, _FOUND), BLOCK)
 
 

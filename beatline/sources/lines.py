@@ -2,7 +2,7 @@
 
 Lines arrive as rows of ``ecg_samples`` and ``annotation_lines``; line 1 of every
 file is its header.  Repeated deliveries of a line carry equal cells, so a
-line is keyed by ``(file_id, line_no)`` and collapsed with one aggregation.
+line is keyed by ``(file_id, line_no)`` and its copies are collapsed in packed blocks.
 The file listing is joined with a checked broadcast, so the large line tables
 are never shuffled to attach record names.
 """
@@ -16,12 +16,7 @@ from beatline.functions.classes import beat_class
 from beatline.functions.joins import broadcast_if_small
 from beatline.functions.parsing import annotation_parts, integer_text_value
 from beatline.sources.files import annotation_files, signal_files
-
-
-def earliest_copy():
-    """The earliest delivery of a line, as a struct; copies arriving at the same
-    instant are ordered by their cell text, so the choice is deterministic."""
-    return F.min(F.struct("received_at", "lead_1", "lead_2", "sample_no"))
+from beatline.sources.packed import earliest_lines, pack_lines
 
 
 def signal_lines(files: DataFrame, samples: DataFrame) -> DataFrame:
@@ -31,16 +26,12 @@ def signal_lines(files: DataFrame, samples: DataFrame) -> DataFrame:
     lead_2, first_received_at, copies, lead_1_value, lead_2_value, valid.
     """
     sig = broadcast_if_small(signal_files(files).select("file_id", "record_name", "device_id"))
-    # Collapse copies on the line key alone, then attach the file's names with
-    # a map-side join: the shuffle carries no per-file strings.
-    lines = (samples.filter(F.col("line_no") >= 2)
-             .join(sig.select("file_id"), "file_id", "left_semi")
-             .groupBy("file_id", "line_no")
-             .agg(earliest_copy().alias("_c"),
-                  F.count(F.lit(1)).alias("copies"))
-             .join(sig, "file_id")
-             .select("file_id", "line_no", "record_name", "device_id", "_c.sample_no", "_c.lead_1", "_c.lead_2",
-                     F.col("_c.received_at").alias("first_received_at"), "copies"))
+    # Collapse copies by file, then attach the file's names with a map-side
+    # join: the shuffle carries no per-file strings.
+    own = samples.filter(F.col("line_no") >= 2).join(sig.select("file_id"), "file_id", "left_semi")
+    lines = (earliest_lines(pack_lines(own, "file_id"), "file_id").join(sig, "file_id")
+             .select("file_id", "line_no", "record_name", "device_id", "sample_no", "lead_1", "lead_2",
+                     F.col("received_at").alias("first_received_at"), "copies"))
     return (lines
             .withColumn("lead_1_value", integer_text_value(F.col("lead_1")))
             .withColumn("lead_2_value", integer_text_value(F.col("lead_2")))
