@@ -8,10 +8,12 @@ a whole file.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from beatline.functions.joins import broadcast_if_small
+from beatline.functions.joins import broadcast_if_small, small_side
 from beatline.operators import beats as bt
 from beatline.operators.drift import sample_drift
 from beatline.plans.beats import SERIES_SQL, beat_table
@@ -20,6 +22,7 @@ from beatline.session import stage
 from beatline.sources import files as fl
 from beatline.sources import lines as ln
 from beatline.sources import tables as tb
+from beatline.sources.packed import NOTHING, Unpacked, pack_lines
 from beatline.sources.wide import clean_beats
 
 DEFAULT_BLOCK_SIZE = 1 << 18
@@ -74,27 +77,33 @@ def late_chunk_report_job(spark: SparkSession, tables_dir: str,
     """
     files = tb.read_files(spark, tables_dir)
     sig = broadcast_if_small(fl.signal_files(files).select("file_id", "record_name"))
-    rows = tb.read_samples(spark, tables_dir, ["file_id", "line_no", "received_at"]).filter(F.col("line_no") >= 2).join(sig, "file_id")
-    per_line = (rows.groupBy("file_id", "record_name", "line_no")
-                .agg(F.min("received_at").alias("first"), F.count(F.lit(1)).alias("rows"))
-                .withColumn("t", F.unix_micros("first"))
-                .withColumn("block", F.floor(F.col("line_no") / block_size).cast("long")))
-    blocks = (per_line.groupBy("file_id", "block").agg(F.min("t").alias("block_min")))
-    later = Window.partitionBy("file_id").orderBy(F.col("block").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("after_min", F.min("block_min").over(later))
-    after_in_block = Window.partitionBy("file_id", "block").orderBy(F.col("line_no").desc()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    lines = (per_line.join(blocks.select("file_id", "block", "after_min"), ["file_id", "block"])
-             .withColumn("later_min", F.least(F.min("t").over(after_in_block), F.col("after_min")))
-             .withColumn("late", F.col("later_min") < F.col("t"))
-             .withColumn("lateness", F.when(F.col("late"), (F.col("t") - F.col("later_min")) / 1e6)))
-    return (lines.groupBy("file_id", "record_name")
-            .agg(F.count(F.lit(1)).alias("n_lines"),
-                 F.count_if("late").alias("late_lines"),
-                 F.coalesce(F.max("lateness"), F.lit(0.0)).alias("max_late_seconds"),
-                 F.count_if(F.col("rows") > 1).alias("resent_lines"))
-            .select("record_name", "n_lines", "late_lines", "max_late_seconds", "resent_lines"))
+    rows = (tb.read_samples(spark, tables_dir, ["file_id", "line_no", "received_at"]).filter(F.col("line_no") >= 2)
+            .join(sig.select("file_id"), "file_id", "left_semi").withColumn("sample_no", F.col("line_no")))
+    packed = stage(pack_lines(rows, "file_id", cells=(), block_size=block_size), "packed-arrivals")
+    known = F.filter("received", lambda t: t != NOTHING)
+    later = Window.partitionBy("file_id").orderBy(F.col("block").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    borders = small_side(packed.groupBy("file_id", "block").agg(F.min(F.array_min(known)).alias("own"))
+                         .select("file_id", "block", F.min("own").over(later).alias("after")), "arrival-borders")
+    blocks = (packed.join(borders, ["file_id", "block"]).groupBy("file_id", "block")
+              .applyInArrow(_late_lines, "file_id long, n_lines long, late_lines long, latest long, resent_lines long"))
+    return (blocks.groupBy("file_id")
+            .agg(F.sum("n_lines").alias("n_lines"), F.sum("late_lines").alias("late_lines"),
+                 (F.max("latest") / 1e6).alias("max_late_seconds"), F.sum("resent_lines").alias("resent_lines"))
+            .join(sig, "file_id").select("record_name", "n_lines", "late_lines", "max_late_seconds", "resent_lines"))
+
+
+def _late_lines(key, rows):
+    """Counts of one block; ``after`` is the earliest arrival of all lines beyond it."""
+    never = np.iinfo(np.int64).max
+    lines, after = Unpacked(rows), rows.column("after")[0].as_py()
+    arrived = np.where(lines.received == NOTHING, never, lines.received)
+    order = np.lexsort((arrived, lines.line_no))
+    first = np.flatnonzero(np.append(True, np.diff(lines.line_no[order]) != 0))
+    arrived = arrived[order[first]]
+    later = np.minimum.accumulate(np.append(arrived[1:], never if after is None else after)[::-1])[::-1]
+    late = (later < arrived) & (arrived != never)
+    return pa.table({"file_id": pa.array([key[0].as_py()], pa.int64()), "n_lines": [len(first)], "late_lines": [int(late.sum())],
+                     "latest": [int((arrived - later)[late].max(initial=0))], "resent_lines": [int((np.diff(np.append(first, len(order))) > 1).sum())]})
 
 
 def recording_quality_report_job(spark: SparkSession, tables_dir: str, w: int = bt.DEFAULT_HALF_WINDOW) -> DataFrame:
