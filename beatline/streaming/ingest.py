@@ -21,7 +21,7 @@ from beatline.functions.parsing import annotation_parts, integer_text_value
 from beatline.plans.landing import FILES_SQL
 from beatline.session import new_output_path, path_exists
 from beatline.sources import files as fl
-from beatline.sources.lines import earliest_copy
+from beatline.sources.packed import earliest_lines, pack_lines
 from beatline.sources import tables as tb
 
 
@@ -78,9 +78,7 @@ def with_record_names(staged: DataFrame, listed: DataFrame) -> DataFrame:
 
 def staged_signal_lines(staged: DataFrame) -> DataFrame:
     """One row per ``(record_name, line_no)``: earliest arrival, parsed leads and validity."""
-    return with_parsed_leads(staged.groupBy("record_name", "line_no")
-                             .agg(earliest_copy().alias("_c"))
-                             .select("record_name", "line_no", "_c.sample_no", "_c.lead_1", "_c.lead_2", "_c.received_at"))
+    return with_parsed_leads(earliest_lines(pack_lines(staged, "record_name"), "record_name"))
 
 
 def with_parsed_leads(lines: DataFrame) -> DataFrame:
