@@ -22,6 +22,7 @@ from beatline.plans.beats import beat_table
 from beatline.session import cut_lineage, new_output_path, path_exists
 from beatline.sources import files as fl
 from beatline.sources import tables as tb
+from beatline.sources.packed import earliest_lines, pack_lines, packed_schema
 from beatline.plans.landing import FILES_SQL
 from beatline.streaming.ingest import (STREAM_INGEST_SAMPLES_SQL, annotation_line_stream, signal_line_stream, with_parsed_leads)
 
@@ -59,18 +60,17 @@ def _pieces(spark: SparkSession, staged_path: str) -> dict[int, list[str]]:
 
 
 def _add_piece(rows: DataFrame, staged_path: str, level: int, replaces: list[str]) -> None:
-    """Write a piece, then log it: a run that stops in between leaves the table as it was."""
+    """Write a piece, packed, then log it: a run that stops in between leaves the table as it was."""
     spark, piece = rows.sparkSession, uuid.uuid4().hex
-    rows.select(*STAGED_SIGNAL_COLUMNS).write.parquet(f"{staged_path}/pieces/{piece}")
+    pack_lines(rows, "record_name").write.option("compression", "zstd").parquet(f"{staged_path}/pieces/{piece}")
     (spark.createDataFrame([(piece, level, replaces)], "piece string, level int, replaces array<string>").coalesce(1)
      .write.mode("append").parquet(f"{staged_path}/log"))
 
 
 def _merged(spark: SparkSession, staged_path: str, pieces: list[str]) -> DataFrame:
     """One row per record and line of some pieces: its earliest arrival."""
-    rows = spark.read.schema(STAGED_SIGNAL_SCHEMA).parquet(*[f"{staged_path}/pieces/{p}" for p in pieces])
-    return (rows.groupBy("record_name", "line_no").agg(F.min(F.struct("received_at", "lead_1", "lead_2", "sample_no")).alias("_r"))
-            .select("record_name", "line_no", "_r.sample_no", "_r.lead_1", "_r.lead_2", "_r.received_at"))
+    packed = spark.read.schema(packed_schema("record_name string")).parquet(*[f"{staged_path}/pieces/{p}" for p in pieces])
+    return earliest_lines(packed, "record_name").select(*STAGED_SIGNAL_COLUMNS)
 
 
 def merge_signal_batch(batch: DataFrame, staged_path: str) -> None:
@@ -101,7 +101,7 @@ def merge_late_chunks_job(spark: SparkSession, tables_dir: str, staged_path: str
     # The arrivals are written once, partitioned by day, so every batch reads
     # only its own partition instead of rescanning the sample table.
     arrivals_path = new_output_path(spark, "arrivals_by_day")
-    lines.write.partitionBy("day").parquet(arrivals_path)
+    lines.write.option("compression", "zstd").partitionBy("day").parquet(arrivals_path)
     arrivals = spark.read.schema(ARRIVALS_SCHEMA).parquet(arrivals_path)
     days = [r[0] for r in arrivals.select("day").distinct().orderBy("day").collect()]
     for day in days:
