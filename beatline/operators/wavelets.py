@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatline.functions.joins import small_side
+from beatline.operators.beats import slice_windows
 from beatline.operators.series import BLOCK, as_blocks, block_offsets, list_array, to_blocks, to_rows
 from beatline.session import cut_lineage
 
@@ -516,6 +517,35 @@ def denoise_blocks(series: DataFrame, ratio: float = DEFAULT_RATIO, max_group_sa
     return out if large is None else out.unionByName(denoise_distributed(series, large, ratio, columns, reach))
 
 
+def denoised_windows(series: DataFrame, positions: DataFrame, w: int, ratio: float = DEFAULT_RATIO,
+                     max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
+    """Add ``features`` to every position ``pos`` of a record: the ``2 * w`` values around it of the denoised, z-scored series.
+
+    A recording that one task handles meets its positions there, so only the
+    windows leave the task and the denoised series is never shuffled.
+    """
+    series = as_blocks(series)
+    lengths = small_side(series_lengths_of(series), "series_lengths")
+    small, large = _split_by_length(series, lengths, max_group_samples)
+    if large is not None:
+        positions = cut_lineage(positions)
+    columns = positions.columns
+    clean = _make_denoise_group(ratio, ("z",), 0)
+
+    def cut(key, blocks, at):
+        n = at.num_rows if blocks.num_rows else 0
+        at = at.select(columns).slice(0, n)
+        z = _joined(clean(key, blocks), "z") if n else np.empty(0)
+        windows = z[at.column("pos").to_numpy()[:, None] + np.arange(-w, w)] if n else z
+        return at.append_column("features", list_array(windows.ravel(), np.arange(n + 1) * 2 * w))
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in positions.schema) + ", features array<double>"
+    out = small.groupBy("record_name").cogroup(positions.groupBy("record_name")).applyInArrow(cut, schema)
+    if large is None:
+        return out
+    return out.unionByName(slice_windows(denoise_distributed(series, large, ratio, ("z",), 2 * w - 1), positions, w, value_col="z"))
+
+
 def denoise(series: DataFrame, ratio: float = DEFAULT_RATIO,
             max_group_samples: int = DEFAULT_MAX_GROUP_SAMPLES) -> DataFrame:
     """Denoised and z-scored series ``(record_name, sample_idx, y, z)``; see :func:`denoise_blocks`."""

@@ -110,8 +110,7 @@ def beat_table(files: DataFrame, samples: DataFrame, lines: DataFrame, w: int =
 
 def clean_windows(series: DataFrame, positions: DataFrame, w: int = W, ratio: float = wv.DEFAULT_RATIO) -> DataFrame:
     """Add ``features`` to every position: its window of the denoised, z-scored series."""
-    clean = wv.denoise_blocks(series, ratio, columns=("z",), reach=2 * w - 1)
-    return bt.slice_windows(clean, positions, w, value_col="z")
+    return wv.denoised_windows(series, positions, w, ratio)
 
 
 def clean_series(files: DataFrame, samples: DataFrame, ratio: float = wv.DEFAULT_RATIO) -> DataFrame:

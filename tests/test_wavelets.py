@@ -147,3 +147,20 @@ def test_long_recordings_stay_in_blocks(spark, monkeypatch):
     for name, x in records.items():
         assert np.allclose(rebuilt[rebuilt.record_name == name].sort_values("sample_idx")["value"][:len(x)], x, atol=1e-8)
     assert max(written) <= 10
+
+
+def test_windows_are_the_same_for_short_and_long_recordings(spark):
+    from beatline.operators import beats as bt
+    series = spark.range(3000).selectExpr("concat('r', id % 2) AS record_name", "id div 2 AS sample_idx", "cast(900 + (id * id) % 97 AS int) AS x")
+    positions = spark.createDataFrame([("r0", 20, 2), ("r0", 20, 3), ("r1", 1480, 2), ("unknown", 50, 2)], "record_name string, pos long, line_no long")
+    z = wv.denoise(series).select("record_name", "sample_idx", "z")
+    order = ["record_name", "line_no"]
+    want = bt.cut_windows(z, positions, 20, "z").orderBy(order).collect()
+    short, long = (wv.denoised_windows(series, positions, 20, max_group_samples=n).orderBy(order) for n in (4000, 100))
+    assert len(want) == 3
+    for found in (short, long):
+        got = found.collect()
+        assert [r[:3] for r in got] == [r[:3] for r in want]
+        np.testing.assert_allclose([r.features for r in got], [r.features for r in want], atol=1e-9)
+    # Series and positions are shuffled once each; the denoised values are not.
+    assert short.select("features")._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(record_name") == 2
