@@ -5,11 +5,12 @@ of about ``block_size`` neighbouring projections.  Two points are never closer
 than their projections, and their distances to a reference point never differ by
 more than they lie apart.  So once a point knows ``k`` neighbours from its own
 block, it visits only the blocks that both bounds leave within that distance; a
-search with a threshold visits those within the threshold.  Every (query block,
-reference block) pair becomes one group, which computes exact distances in NumPy
-and keeps the ``k`` best per query point (or every pair, for the all-pairs job).
-No task holds more than two blocks.  A final top-k per point gives the exact
-answer.
+search with a threshold visits those within the threshold.  The more blocks there
+are, the more of them meet in one task, so a point is shuffled some ``MEETINGS``
+times and not once per block that it visits.  A task rules most pairs out by a
+matrix product, computes exact distances for the others, and keeps the ``k`` best
+per query point (or every pair, for the all-pairs job).  No task holds more than
+two stretches of ``MAX_TOGETHER`` blocks.  A final top-k per point gives the exact answer.
 
 Neighbours are other points at distance > 0 (identical vectors are never
 neighbours), ordered by distance with ties to the smaller ``neighbour_id``.
@@ -21,7 +22,8 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import BucketedRandomProjectionLSH
+import pyarrow as pa
+from pyspark.ml.feature import BucketedRandomProjectionLSH, Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,39 +39,61 @@ AXIS_SAMPLE = 1000
 MAX_RANGES = 2048
 REFERENCE_POINTS = 8
 PAIR_SCHEMA = "beat_id long, neighbour_id long, distance double"
-_CHUNK_VALUES = 1 << 23
-
-
-def _pairs_kernel(k: int | None, threshold: float):
-    """Exact distances between the query and reference points of one block pair."""
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        q = pdf[pdf["_role"] == 0]
-        r = pdf[pdf["_role"] == 1]
-        if q.empty or r.empty:
-            return pd.DataFrame({"beat_id": [], "neighbour_id": [], "distance": []})
-        rx = np.stack(r["features"].to_numpy()).astype(float)
-        rid = r["beat_id"].to_numpy(dtype="int64")
-        qx = np.stack(q["features"].to_numpy()).astype(float)
-        qid = q["beat_id"].to_numpy(dtype="int64")
-        out_a, out_b, out_d = [], [], []
-        step = max(1, _CHUNK_VALUES // max(1, rx.size))
+_CHUNK_VALUES = 1 << 21
+#: Stretches that the blocks are joined into for comparing, until one holds ``MAX_TOGETHER`` blocks.
+MEETINGS = 8
+MAX_TOGETHER = 12
+
+
+def _vectors(points: pa.Table) -> np.ndarray:
+    values = points.column("features").combine_chunks().flatten().to_numpy(zero_copy_only=False)
+    return values.astype(float, copy=False).reshape(points.num_rows, -1)
+
+
+def _near_pairs(queries: pa.Table, refs: pa.Table, k: int | None, apart: bool = False) -> pa.Table:
+    """Exact distances from each query to the references within its ``radius``, the ``k`` closest if given.
+
+    With ``apart``, points of one ``block`` are not compared.
+    """
+    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    if queries.num_rows and refs.num_rows:
+        qx, rx = _vectors(queries), _vectors(refs)
+        (qid, rid), radius = (t.column("beat_id").to_numpy() for t in (queries, refs)), queries.column("radius").to_numpy()
+        q_size, r_size = (np.einsum("ij,ij->i", x, x) for x in (qx, rx))
+        # More than the product and the sums can be off by rounding.
+        slack = 8 * (qx.shape[1] + 8) * np.finfo(float).eps * (math.sqrt(q_size.max()) + math.sqrt(r_size.max())) ** 2
+        step = max(1, _CHUNK_VALUES // len(rx))
         for start in range(0, len(qx), step):
-            chunk = qx[start:start + step]
-            ids = qid[start:start + step]
-            dist = np.sqrt(((chunk[:, None, :] - rx[None, :, :]) ** 2).sum(axis=2))
-            for row, a in enumerate(ids):
-                d = dist[row]
-                ok = (rid != a) & (d > 0) & (d <= threshold)
-                cand_d, cand_b = d[ok], rid[ok]
-                if k is not None and len(cand_d) > k:
-                    order = np.lexsort((cand_b, cand_d))[:k]
-                    cand_d, cand_b = cand_d[order], cand_b[order]
-                out_a.append(np.full(len(cand_d), a, dtype="int64"))
-                out_b.append(cand_b)
-                out_d.append(cand_d)
-        return pd.DataFrame({"beat_id": np.concatenate(out_a), "neighbour_id": np.concatenate(out_b),
-                             "distance": np.concatenate(out_d)})
-    return kernel
+            own = slice(start, start + step)
+            rough = q_size[own, None] + r_size - 2 * (qx[own] @ rx.T)
+            other = qid[own, None] != rid
+            if apart:
+                other &= queries.column("block").to_numpy()[own, None] != refs.column("block").to_numpy()
+            reach = radius[own] ** 2
+            if k is not None and k < len(rx):
+                reach = np.minimum(reach, np.partition(np.where(other & (rough > slack), rough, np.inf), k - 1, axis=1)[:, k - 1])
+            a, b = np.nonzero(other & ~(rough > reach[:, None] + 2 * slack))
+            a += start
+            at_once = max(1, _CHUNK_VALUES // qx.shape[1])
+            distance = np.concatenate([np.empty(0)] + [np.sqrt(((qx[a[i:i + at_once]] - rx[b[i:i + at_once]]) ** 2).sum(axis=1))
+                                                       for i in range(0, len(a), at_once)])
+            near = (distance > 0) & (distance <= radius[a])
+            a, b, distance = a[near], rid[b[near]], distance[near]
+            if k is not None and len(a):
+                order = np.lexsort((b, distance, a))
+                a, b, distance = a[order], b[order], distance[order]
+                best = np.arange(len(a)) - np.searchsorted(a, a) < k
+                a, b, distance = a[best], b[best], distance[best]
+            found.append((qid[a], b, distance))
+    return pa.table(dict(zip(("beat_id", "neighbour_id", "distance"), map(np.concatenate, zip(*found)))))
+
+
+def _compare_groups(queries: DataFrame, refs: DataFrame, keys: list[str], k: int | None, apart: bool = False) -> DataFrame:
+    """:func:`_near_pairs` for the queries and references that share ``keys``."""
+    # Both come from the same points; new aliases keep their columns apart.
+    refs = refs.select(*[F.col(c).alias(c) for c in refs.columns])
+    return (queries.groupBy(*keys).cogroup(refs.groupBy(*keys))
+            .applyInArrow(lambda queries, refs: _near_pairs(queries, refs, k, apart), PAIR_SCHEMA))
 
 
 def _block_pairs(points: DataFrame, block_size: int, k: int | None, threshold: float,
@@ -90,12 +114,9 @@ def _block_pairs(points: DataFrame, block_size: int, k: int | None, threshold: f
             .withColumn("_blk", F.pmod(F.xxhash64(F.col("beat_id")), F.col("_nb"))))
     others = F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1)
     queries = base.select(*keys, "beat_id", "features", F.col("_blk").alias("_qb"),
-                          F.explode(others).alias("_rb"), F.lit(0).alias("_role"))
-    refs = base.select(*keys, "beat_id", "features", F.explode(others).alias("_qb"),
-                       F.col("_blk").alias("_rb"), F.lit(1).alias("_role"))
-    return (queries.unionByName(refs)
-            .groupBy(*keys, "_qb", "_rb")
-            .applyInPandas(_pairs_kernel(k, threshold), PAIR_SCHEMA))
+                          F.explode(others).alias("_rb"), F.lit(float(threshold)).alias("radius"))
+    refs = base.select(*keys, "beat_id", "features", F.explode(others).alias("_qb"), F.col("_blk").alias("_rb"))
+    return _compare_groups(queries, refs, [*keys, "_qb", "_rb"], k)
 
 
 class ProjectedBlocks:
@@ -123,12 +144,13 @@ class ProjectedBlocks:
         ranges = min(MAX_RANGES, math.ceil(n / block_size))
         shares = [k / ranges for k in range(1, ranges)]
         self.borders = np.unique(placed.select(F.percentile_approx("at", shares, 20 * ranges)).first()[0] or []) if shares else np.empty(0)
-        placed = placed.withColumn("_range", self._range(F.col("at")))
+        placed = self._with_range(placed)
         sizes = {r["_range"]: r["count"] for r in placed.groupBy("_range").count().collect()}
         parts = [max(1, math.ceil(sizes.get(i, 0) / (2 * block_size))) for i in range(len(self.borders) + 1)]
         self.first = np.concatenate([[0], np.cumsum(parts)])
-        first, last = self._blocks(F.col("_range"), F.col("_range"))
-        self.points = placed.withColumn("block", first + F.pmod(F.xxhash64("beat_id"), last - first + 1)).drop("_range")
+        begins = F.lit([int(b) for b in self.first])
+        begin, end = F.get(begins, F.col("_range")), F.get(begins, F.col("_range") + 1)
+        self.points = placed.withColumn("block", begin + F.pmod(F.xxhash64("beat_id"), end - begin)).drop("_range")
 
     @staticmethod
     def _landmarks(points: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,47 +168,63 @@ class ProjectedBlocks:
             chosen.append(sample[nearest.argmax()])
         return axis, np.array(chosen)
 
-    def _range(self, value: Column) -> Column:
-        borders = self.borders
-
-        @F.pandas_udf("long")
-        def find(at: pd.Series) -> pd.Series:
-            return pd.Series(np.searchsorted(borders, at.to_numpy(), side="right"))
-        return find(value)
+    def _with_range(self, placed: DataFrame) -> DataFrame:
+        """Add ``_range``, found in the JVM: a Python worker for it would stand beside those that compare."""
+        if not len(self.borders):
+            return placed.withColumn("_range", F.lit(0))
+        ranges = Bucketizer(splits=[-math.inf, *self.borders.tolist(), math.inf], inputCol="at", outputCol="_range", handleInvalid="keep")
+        return ranges.transform(placed).withColumn("_range", F.least(F.col("_range").cast("int"), F.lit(len(self.borders))))
 
-    def _blocks(self, low: Column, high: Column) -> tuple[Column, Column]:
-        """The first and the last block of the ranges ``low`` to ``high``."""
-        first = self.first
-
-        @F.pandas_udf("long")
-        def begin(i: pd.Series) -> pd.Series:
-            return pd.Series(first[i.to_numpy()])
-        return begin(low), begin(high + 1) - 1
+    def _met(self, radius: Column, together: int) -> Column:
+        """The stretches of ``together`` blocks that may hold a point within ``radius``, as an array of numbers."""
+        borders, first, n_blocks = self.borders, self.first, int(self.first[-1])
+        each = range(REFERENCE_POINTS)
+        rings = self.points.groupBy("block").agg(F.array(*[F.min(F.col("away")[k]) for k in each]).alias("near"),
+                                                 F.array(*[F.max(F.col("away")[k]) for k in each]).alias("far")).collect()
+        filled, near, far = np.zeros(n_blocks, bool), np.zeros((REFERENCE_POINTS, n_blocks)), np.zeros((REFERENCE_POINTS, n_blocks))
+        for r in rings:
+            filled[r["block"]], near[:, r["block"]], far[:, r["block"]] = True, r["near"], r["far"]
+
+        def stretches(at: np.ndarray, away: np.ndarray, reach: np.ndarray) -> list[np.ndarray]:
+            low, high = first[np.searchsorted(borders, at - reach, side="right")], first[np.searchsorted(borders, at + reach, side="right") + 1]
+            number = np.arange(n_blocks)
+            within = filled & (number >= low[:, None]) & (number < high[:, None])
+            # The triangle inequality: a block whose distances to a reference point all differ by more than the radius holds no neighbour.
+            for k in each:
+                within &= ((away[:, k] + reach)[:, None] >= near[k]) & ((away[:, k] - reach)[:, None] <= far[k])
+            row, found = np.nonzero(np.logical_or.reduceat(within, np.arange(0, n_blocks, together), axis=1))
+            return np.split(found, np.searchsorted(row, np.arange(1, len(at))))
+
+        @F.pandas_udf("array<long>")
+        def met(at: pd.Series, away: pd.Series, reach: pd.Series) -> pd.Series:
+            step, out = max(1, _CHUNK_VALUES // n_blocks), []
+            for i in range(0, len(at), step):
+                out += stretches(at.to_numpy()[i:i + step], np.stack(away.to_numpy()[i:i + step]), reach.to_numpy()[i:i + step])
+            return pd.Series(out, dtype=object)
+        return met("at", "away", radius * (1 + 1e-9) + 1e-9)
 
     def visits(self, radius: Column) -> DataFrame:
         """One row per point and block that may hold a point within ``radius`` of it: adds ``other``."""
-        reach = radius * (1 + 1e-9) + 1e-9
-        ranged = self.points.withColumn("_low", self._range(F.col("at") - reach)).withColumn("_high", self._range(F.col("at") + reach))
-        first, last = self._blocks(F.col("_low"), F.col("_high"))
-        met = (ranged.withColumn("_reach", reach).withColumn("_first", first).withColumn("_last", last)
-               .withColumn("other", F.explode(F.sequence("_first", "_last"))).drop("_low", "_high", "_first", "_last"))
-        # The triangle inequality: a block whose distances to a reference point all differ by more than the radius holds no neighbour.
-        each = range(REFERENCE_POINTS)
-        rings = small_side(self.points.groupBy(F.col("block").alias("other")).agg(
-            *[f(F.col("away")[k]).alias(f"_{name}{k}") for k in each for name, f in (("near", F.min), ("far", F.max))]), "neighbour-rings")
-        within = lambda k: (F.col("away")[k] + F.col("_reach") >= F.col(f"_near{k}")) & (F.col("away")[k] - F.col("_reach") <= F.col(f"_far{k}"))
-        kept = met.join(rings, "other")
-        for k in each:
-            kept = kept.filter(within(k))
-        return kept.select(*self.points.columns, "other")
-
-    def compare(self, visits: DataFrame, k: int | None, threshold: float = math.inf) -> DataFrame:
-        """Exact distances between the points of ``visits`` and those of the blocks they visit."""
-        met = visits.select("block", "other").distinct()
-        refs = (self.points.select("beat_id", "features", F.col("block").alias("other"))
-                .join(met, "other").select("block", "other", "beat_id", "features", F.lit(1).alias("_role")))
-        return (visits.select("block", "other", "beat_id", "features", F.lit(0).alias("_role")).unionByName(refs)
-                .groupBy("block", "other").applyInPandas(_pairs_kernel(k, threshold), PAIR_SCHEMA))
+        return self.points.withColumn("other", F.explode(self._met(radius, 1)))
+
+    def within_blocks(self, k: int) -> DataFrame:
+        """The ``k`` nearest points of every point's own block."""
+        return (self.points.select("beat_id", "features", "block", F.lit(math.inf).alias("radius"))
+                .groupBy("block").applyInArrow(lambda points: _near_pairs(points, points, k), PAIR_SCHEMA))
+
+    def meetings(self, radius: Column) -> tuple[DataFrame, DataFrame]:
+        """Points as queries, once per stretch of blocks that they visit, and the points of the stretches that are visited."""
+        together = min(MAX_TOGETHER, math.ceil(int(self.first[-1]) / MEETINGS))
+        own = F.floor(F.col("block") / together).cast("long")
+        queries = self.points.select("beat_id", "features", "block", radius.alias("radius"), own.alias("_here"),
+                                     F.explode(self._met(radius, together)).alias("_there"))
+        met = small_side(queries.select("_here", "_there").distinct(), "neighbour-meetings")
+        return queries, self.points.select("beat_id", "features", "block", own.alias("_there")).join(met, "_there")
+
+    def compare(self, radius: Column, k: int | None, apart: bool = False) -> DataFrame:
+        """Exact distances between all points within ``radius`` of each other; with ``apart``, only between different blocks."""
+        queries, refs = self.meetings(radius)
+        return _compare_groups(queries, refs, ["_here", "_there"], k, apart)
 
 
 def class_points(beats: DataFrame, label: int) -> DataFrame:
@@ -205,11 +243,10 @@ def rank_neighbours(pairs: DataFrame, k: int) -> DataFrame:
 def nearest_k(points: DataFrame, k: int = 10, block_size: int = DEFAULT_BLOCK_SIZE) -> DataFrame:
     """Exact ``k`` nearest other points: ``(beat_id, rank, neighbour_id, distance)``."""
     blocks = ProjectedBlocks(points, block_size)
-    near = stage(blocks.compare(blocks.points.withColumn("other", F.col("block")), k), "neighbours-in-block")
-    bounds = near.groupBy("beat_id").agg(F.when(F.count("*") >= k, F.max("distance")).alias("bound"))
-    blocks.points = stage(blocks.points.join(bounds, "beat_id", "left")
-                          .withColumn("bound", F.coalesce("bound", F.lit(math.inf))), "neighbour-bounds")
-    far = blocks.compare(blocks.visits(F.col("bound")).filter("other != block"), k)
+    near = stage(blocks.within_blocks(k), "neighbours-in-block")
+    bounds = small_side(near.groupBy("beat_id").agg(F.when(F.count("*") >= k, F.max("distance")).alias("bound")), "neighbour-bounds")
+    blocks.points = blocks.points.join(bounds, "beat_id", "left").withColumn("bound", F.coalesce("bound", F.lit(math.inf)))
+    far = blocks.compare(F.col("bound"), k, apart=True)
     return rank_neighbours(near.unionByName(far), k)
 
 
@@ -221,7 +258,7 @@ def pair_distances(points: DataFrame, threshold: float = math.inf,
     """
     if math.isfinite(threshold):
         blocks = ProjectedBlocks(points, block_size)
-        return blocks.compare(blocks.visits(F.lit(float(threshold))), None, threshold)
+        return blocks.compare(F.lit(float(threshold)), None)
     return _block_pairs(points.withColumn("_all", F.lit(0)), block_size, None, threshold, ("_all",))
 
 

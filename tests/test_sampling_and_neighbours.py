@@ -131,6 +131,14 @@ def test_driver_holds_a_fixed_number_of_borders(spark, monkeypatch):
         assert blocks.points.groupBy("block").count().agg(F.max("count")).first()[0] <= 80
 
 
+def test_points_are_copied_a_few_times_however_many_blocks_they_visit(spark):
+    points = nb.class_points(_beats(spark, {4: 600}, dim=4, seed=5), 4)
+    blocks = nb.ProjectedBlocks(points, 10)
+    assert blocks.first[-1] > 5 * nb.MEETINGS
+    queries, refs = blocks.meetings(F.lit(math.inf))
+    assert 600 <= queries.count() <= 600 * nb.MEETINGS and 600 <= refs.count() <= 600 * nb.MEETINGS
+
+
 def test_neighbours_of_few_or_no_points(spark):
     none = spark.createDataFrame([], "beat_id long, features array<double>")
     one = spark.createDataFrame([(1, [0.0, 1.0])], "beat_id long, features array<double>")
