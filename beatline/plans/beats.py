@@ -91,9 +91,8 @@ def class_mix_by_site_job(spark: SparkSession, tables_dir: str, w: int = W) -> D
 def segment_beats_job(spark: SparkSession, tables_dir: str, w: int = W) -> DataFrame:
     """Raw sample windows around every classified annotation: ``samples array<int>``."""
     files, samples, lines = _inputs(spark, tables_dir)
-    ann = bt.filter_bounds(ln.classified_annotations(files, lines),
-                           bt.record_lengths(files, samples), w, length_col="n")
     series = series_blocks(files, samples)
+    ann = bt.filter_bounds(ln.classified_annotations(files, lines), wv.series_lengths_of(series), w, length_col="n")
     return (bt.cut_windows(series, ann.select("record_name", "line_no", "pos", "label"), w,
                            value_col="x", out_col="samples"))
 
@@ -104,8 +103,19 @@ def beat_table(files: DataFrame, samples: DataFrame, lines: DataFrame, w: int =
 
     Windows are cut from the denoised, z-scored series; flat records give none.
     """
-    ann = usable_annotations(files, samples, lines, w).select("record_name", "line_no", "pos", "label")
-    return clean_windows(series_blocks(files, samples), ann, w, ratio)
+    series = series_blocks(files, samples)
+    return clean_windows(series, annotations_within(series, files, lines, w), w, ratio)
+
+
+def annotations_within(series: DataFrame, files: DataFrame, lines: DataFrame, w: int = W) -> DataFrame:
+    """:func:`usable_annotations` with the lengths of series at hand, so the signal lines are not read again."""
+    return (bt.filter_bounds(ln.classified_annotations(files, lines), series_bounds(series), w)
+            .filter(~F.col("flat")).select("record_name", "line_no", "pos", "label"))
+
+
+def series_bounds(series: DataFrame) -> DataFrame:
+    """:func:`~beatline.operators.beats.record_lengths` of series in blocks."""
+    return wv.series_lengths_of(series).withColumn("m", denoised_length(F.col("n")))
 
 
 def clean_windows(series: DataFrame, positions: DataFrame, w: int = W, ratio: float = wv.DEFAULT_RATIO) -> DataFrame:
@@ -126,8 +136,7 @@ def detected_beats(series: DataFrame, w: int = W) -> DataFrame:
     not fit into it are left out.
     """
     series = as_blocks(series)
-    lengths = wv.series_lengths_of(series).withColumn("m", denoised_length(F.col("n")))
-    peaks = bt.filter_bounds(detect_r_peaks(series), lengths, w).drop("flat")
+    peaks = bt.filter_bounds(detect_r_peaks(series), series_bounds(series), w).drop("flat")
     return clean_windows(series, peaks, w)
 
 
@@ -166,8 +175,9 @@ def first_beat_job(spark: SparkSession, tables_dir: str, w: int = W) -> DataFram
     The annotation is chosen first, so only one window per record is cut.
     """
     files, samples, lines = _inputs(spark, tables_dir)
-    ann = usable_annotations(files, samples, lines, w).select("record_name", "line_no", "pos", "label")
-    return clean_windows(series_blocks(files, samples), small_side(bt.first_annotation(ann), "first_annotations"), w)
+    series = series_blocks(files, samples)
+    first = small_side(bt.first_annotation(annotations_within(series, files, lines, w)), "first_annotations")
+    return clean_windows(series, first, w)
 
 
 # ---------------------------------------------------------------------------
