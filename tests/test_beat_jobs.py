@@ -45,6 +45,15 @@ def test_beats_are_slices_of_the_clean_series(dataset, recordings, usable):
         assert np.allclose(r.features, recordings[name][2][r.pos - 140:r.pos + 140], atol=1e-8)
 
 
+def test_lengths_come_from_the_series_and_not_from_a_second_pass_over_the_lines(spark, sf_tiny, monkeypatch):
+    def second_pass(*_):
+        raise AssertionError("the signal lines are read again")
+
+    monkeypatch.setattr(beats.bt, "record_lengths", second_pass)
+    assert beats.first_beat_job(spark, sf_tiny).count() > 0
+    assert beats.segment_beats_job(spark, sf_tiny).count() > 0
+
+
 def test_first_beat_is_the_earliest(spark, sf_tiny, dataset):
     want = {}
     for (name, line), r in dataset.items():
